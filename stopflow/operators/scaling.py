@@ -1,0 +1,71 @@
+"""Size-checked broadcasts and joins that hold up when one key has a large share of the rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_BYTES = 16 << 20
+BYTES_PER_TASK = 32 << 20
+ROWS_PER_TASK = 1_000_000
+
+# How many of the busiest keys are salted. Any other key has under 1/10,000 of the rows.
+MAX_HOT_KEYS = 10_000
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: from file sizes, and enormous when it has none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast only after checking the size; otherwise the join shuffles.
+
+    An aggregate of a large table looks large to the optimizer. If it has at most a few rows for
+    each row of another table, such as the manifest, pass that table as ``bound``.
+    """
+    small = estimated_bytes(rows if bound is None else bound) <= BROADCAST_BYTES
+    return F.broadcast(rows) if small else rows
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of an input that is small but costly to process.
+
+    A large input already has enough splits and is left unshuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters may test without computing it again.
+
+    The optimizer copies a projected expression into each filter that it pushes down, but it moves
+    no filter below a generator.
+    """
+    return F.explode_outer(F.array(value))
+
+
+def salted_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    n_rows: str,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Left-join a stored ``lookup`` that has one row per key, splitting hot keys over tasks.
+
+    Column ``n_rows`` of the lookup says how many ``rows`` have its key, and is dropped. The salt
+    is a hash of a row's content, so a retried task sends every row where it went before.
+    """
+    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup.drop(n_rows)), on, "left")
+    n_salts = F.greatest(F.ceil(F.col(n_rows) / rows_per_task), F.lit(1))
+    hot_keys = (
+        lookup.where(n_salts > 1)
+        .orderBy(F.desc(n_rows), *on)
+        .limit(MAX_HOT_KEYS)
+        .select(*on, n_salts.alias("n_salts"))
+    )
+    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_salts", F.lit(1)))
+    salted = rows.join(F.broadcast(hot_keys), on, "left").withColumn("salt", salt)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*on, "salt"], "left").drop("salt", "n_salts", n_rows)

@@ -1,0 +1,41 @@
+"""File access from inside Python tasks, for the formats that Spark cannot write itself."""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def open_input(uri: str) -> pa.NativeFile:
+    """Open a file for reading."""
+    filesystem, path = _locate(uri)
+    return filesystem.open_input_file(path)
+
+
+def read_bytes(uri: str) -> bytes:
+    """The whole content of a file."""
+    with open_input(uri) as file:
+        return file.read()
+
+
+@contextmanager
+def atomic_output(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write ``name`` under a hidden name of its own and move it into place once it is whole.
+
+    Retried and speculative tasks therefore leave one complete file and never a partial one.
+    """
+    filesystem, folder = _locate(folder_uri)
+    path = f"{folder}/{name}"
+    parent = posixpath.dirname(path)
+    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+    filesystem.create_dir(parent)
+    with filesystem.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    filesystem.move(draft, path)
