@@ -8,12 +8,11 @@ from stopflow.functions.measures import ratio, sum_or_zero, sums
 from stopflow.functions.projection import position, project_line
 from stopflow.operators.areas import containing_areas
 from stopflow.operators.feeds import FEED, latest_located_stops
-from stopflow.operators.geo import GEOMETRY
 from stopflow.operators.lines import distances_to_line, locate_along
 from stopflow.operators.proximity import cell_of, join_within
 from stopflow.operators.release import mapped_weekday_stops
 from stopflow.operators.scaling import computed_once, spread
-from stopflow.sources.geojson import polygons
+from stopflow.sources.geojson import geometry_type, polygons
 from stopflow.storage import materialize
 
 
@@ -39,12 +38,9 @@ def _boardings_per_place(release: DataFrame, *also_by: str) -> DataFrame:
 
 def ridership_by_zone(release: DataFrame, features: DataFrame) -> DataFrame:
     """Weekday boardings per planning zone and per resident. Features with one ID are one zone."""
-    geometry = F.col(GEOMETRY)
-    is_zone = (F.col("layer") == "zone") & geometry["type"].isin("Polygon", "MultiPolygon")
-    parts = features.where(is_zone & F.col("feature_id").isNotNull()).select(
-        "feature_id", "population", polygons(geometry).alias("polygons")
-    )
-    parts = materialize(parts, "zones")
+    is_zone = (F.col("layer") == "zone") & geometry_type().isin("Polygon", "MultiPolygon")
+    zones = features.where(is_zone & F.col("feature_id").isNotNull())
+    parts = materialize(zones.select("feature_id", "population", polygons()), "zones")
     inside = containing_areas(_boardings_per_place(release), parts, "feature_id")
     return (
         parts.select("feature_id", "population")

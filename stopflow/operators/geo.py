@@ -60,3 +60,9 @@ def from_wkt(rows: DataFrame, column: str, geometry_type: str) -> DataFrame:
         raise ValueError(f"unknown geometry type {geometry_type!r}; use point or line")
     geo_table = with_geometry(rows, readers[geometry_type](column))
     return geo_table if column == GEOMETRY else geo_table.drop(column)
+
+
+def split_axes(geo_table: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+    """Replace the geometry by two plain columns: numbers for points, arrays for lines."""
+    geometry = F.col(GEOMETRY)
+    return geo_table.withColumns({x: geometry["x"], y: geometry["y"]}).drop(GEOMETRY)

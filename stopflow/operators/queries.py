@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopflow import schemas
-from stopflow.functions import calendar, keys, measures, text
 from stopflow.functions.geometry import is_located, make_point
-from stopflow.functions.keys import PERIOD, SERVICE, STOP
-from stopflow.functions.measures import AVERAGES, FROM_DAILY, FROM_TOTAL, MEASURES, REPORTED
+from stopflow.functions.keys import PERIOD, STOP
+from stopflow.functions.measures import FROM_DAILY, FROM_TOTAL, REPORTED
 from stopflow.functions.projection import ALBERS_FEET, ALBERS_METRES, project_point
 from stopflow.operators import averages, catalog, counts, enrich, feeds, geo, release, standardize
 from stopflow.operators.averages import METHOD, AveragingRules
-from stopflow.operators.feeds import SNAPSHOT, STOP_DETAILS
 from stopflow.sources.tables import Tables
 
 
@@ -89,3 +87,115 @@ def reproject_points(spark: SparkSession, data_dir: str) -> DataFrame:
     projected = stops.withColumns({unit: project_point(point, crs) for unit, crs in systems.items()})
     axes = [F.col(unit)[axis].alias(f"{axis}_{unit}") for unit in systems for axis in "xy"]
     return projected.select(*stops.columns, *axes)
+
+
+def points_from_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make WGS84 points from the coordinates of all GTFS stops."""
+    return geo.split_axes(geo.points_from_lonlat(Tables(spark, data_dir).gtfs_stops))
+
+
+def points_from_wkt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the WKT point of every scheduled stop."""
+    return geo.split_axes(geo.from_wkt(Tables(spark, data_dir).schedule, "pt_geom", "point"))
+
+
+def lines_from_wkt_array(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the WKT points of every vehicle path as a line."""
+    return geo.split_axes(geo.from_wkt(Tables(spark, data_dir).vehicle_paths, "pt_array", "line"))
+
+
+def _mapped_records(tables: Tables) -> DataFrame:
+    sheets = standardize.submitted_sheets(tables.uploads, tables.datasets)
+    return standardize.map_fields(sheets.where(F.col("refusal").isNull()))
+
+
+def drop_timepoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submitted records that are not virtual time points, with their fields still as text."""
+    records = _mapped_records(Tables(spark, data_dir)).where(~standardize.is_timepoint())
+    return records.select("file_id", "row_no", "dataset_name", *schemas.MAPPED_FIELDS)
+
+
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the accepted files in the shared schema, with any reason to doubt it."""
+    conformed = standardize.conform(_mapped_records(Tables(spark, data_dir)))
+    return conformed.select(*schemas.LONG_TABLE.names, "row_no", "reason")
+
+
+def wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reshape the files that have a column per day label to a row per day label."""
+    conformed = standardize.conform(_mapped_records(Tables(spark, data_dir)))
+    return standardize.long_rows(conformed.where(F.size("wide_cells") > 0))
+
+
+def union_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack all agencies' newly standardized rows on their stored ones, keeping repeats."""
+    tables = Tables(spark, data_dir)
+    submitted = standardize.standardize(tables.uploads, tables.datasets)
+    return standardize.union_agencies([submitted, tables.counts])
+
+
+def attach_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported stop with what the manifest declares about its dataset."""
+    tables = Tables(spark, data_dir)
+    stops = enrich.stop_profiles(tables.counts).select(*STOP, "n_records")
+    return catalog.attach_catalog(stops, tables.datasets)
+
+
+def _filled_by_id(tables: Tables) -> DataFrame:
+    return enrich.fill_by_id(enrich.stop_profiles(tables.counts), feed_of(tables))
+
+
+def enrich_by_stop_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported stop with the name and coordinates that its ID alone settles."""
+    return _filled_by_id(Tables(spark, data_dir)).select(*STOP, *enrich.STOP_ATTRIBUTES)
+
+
+def resolve_coord_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stops with several coordinate pairs, and the feed's pair that replaces them."""
+    conflicting = _filled_by_id(Tables(spark, data_dir)).where("coords_conflict")
+    return conflicting.select(*STOP, "stop_lat", "stop_lon")
+
+
+def enrich_by_stop_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop without an ID, with the ID of the one feed stop that has its name."""
+    tables = Tables(spark, data_dir)
+    without_id = enrich.stop_profiles(tables.counts.where(F.col("stop_id").isNull()))
+    return enrich.match_by_name(without_id, feed_of(tables)).select(
+        "dataset_name", "stop_name", F.col("named_stop_id").alias("stop_id"), "n_records"
+    )
+
+
+def count_stop_coords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the distinct coordinate pairs of each stop."""
+    return enrich.count_stop_coords(Tables(spark, data_dir).counts)
+
+
+def collection_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each dataset's earliest and latest date."""
+    return catalog.collection_window(Tables(spark, data_dir).counts)
+
+
+def field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which optional fields each dataset has."""
+    return catalog.field_presence(Tables(spark, data_dir).counts)
+
+
+def gtfs_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which datasets take stop names or coordinates from GTFS."""
+    tables = Tables(spark, data_dir)
+    return catalog.gtfs_provenance(enrich.enriched_stops(tables.counts, feed_of(tables)))
+
+
+def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The period that the release shows for each dataset, and how many records lie in it."""
+    tables = Tables(spark, data_dir)
+    methods = averages.with_methods(tables.datasets)
+    records = averages.in_latest_period(tables.counts, methods, AveragingRules())
+    by_period = records.select("dataset_name", "period.*").groupBy("dataset_name", *PERIOD)
+    return by_period.agg(F.count("*").alias("n_records"))
+
+
+def record_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ID of each release row next to the five values that it is made from."""
+    parts = ["dataset_id", "stop_key", "day_type", *PERIOD]
+    return release_of(Tables(spark, data_dir)).select("record_id", *parts)

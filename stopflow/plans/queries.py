@@ -3,38 +3,30 @@
 Each runs its job for real, with scratch folders as targets, and returns what the job stored.
 """
 
-import logging
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from stopflow import schemas
 from stopflow.functions.calendar import fiscal_year
-from stopflow.functions.geometry import line_length, located_line
 from stopflow.functions.keys import PERIOD
 from stopflow.functions.measures import MEASURES, sums
-from stopflow.functions.projection import ALBERS_METRES
 from stopflow.functions.text import quoted
 from stopflow.operators.averages import AveragingRules
 from stopflow.operators.catalog import dataset_catalog
 from stopflow.operators.enrich import enriched_stops
-from stopflow.operators.feeds import SNAPSHOT, feed_stops
-from stopflow.operators.geo import GEOMETRY, from_wkt, points_from_lonlat, reproject, with_geometry
+from stopflow.operators.feeds import feed_stops
+from stopflow.operators.geo import GEOMETRY
 from stopflow.operators.release import stop_ridership
-from stopflow.operators.scaling import broadcast_if_small, spread
+from stopflow.operators.scaling import broadcast_if_small
 from stopflow.operators.standardize import checked_records, quarantined, standardize
 from stopflow.plans import ingest, ledger, stages, updates
 from stopflow.plans.collection import run_collection
 from stopflow.schemas import LONG, TEXT, struct_of
-from stopflow.sinks.geojson import write_geojson
-from stopflow.sinks.geoparquet import write_geoparquet
 from stopflow.sinks.tabular import write_parquet
-from stopflow.sources import geojson
 from stopflow.sources.delimited import load_catalog, load_release
-from stopflow.sources.geoparquet import read_geoparquet
-from stopflow.sources.landing import read_landing, unpack_files, unpack_uploads
+from stopflow.sources.landing import read_landing, unpack_uploads
 from stopflow.sources.sheets import (
     CONVERTED_FORMATS,
     decode_files,
@@ -42,12 +34,9 @@ from stopflow.sources.sheets import (
     labelled_cells,
     sheet_records,
 )
-from stopflow.sources.tables import Tables, read_parquet
-from stopflow.sources.warehouse import extract, register_table
+from stopflow.sources.tables import Tables
 from stopflow.storage import materialize, scratch_path
 
-log = logging.getLogger(__name__)
-
 
 def _landed(uploads: DataFrame) -> str:
     """A landing folder that holds the given uploads."""
@@ -221,136 +210,3 @@ def feed_stop_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     updates.merge_snapshots(gtfs_stops.where(~is_newest), table)
     updates.merge_snapshots(gtfs_stops.where(is_newest), table)
     return table.read().drop("last_seen", table.partition_column)
-
-
-def _extract(spark: SparkSession, data_dir: str, table: str, **options) -> DataFrame:
-    return extract(spark, *register_table(Tables(spark, data_dir), table), **options)
-
-
-def _split_axes(geo_table: DataFrame, x: str, y: str) -> DataFrame:
-    geometry = F.col(GEOMETRY)
-    return geo_table.withColumns({x: geometry["x"], y: geometry["y"]}).drop(GEOMETRY)
-
-
-def extract_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the IDs and names of all GTFS stops from the warehouse."""
-    return _extract(spark, data_dir, "gtfs_stops", columns=["stop_id", "stop_name", *SNAPSHOT])
-
-
-def extract_stop_points(
-    spark: SparkSession, data_dir: str, start: str = "2025-09-29", end: str = "2025-10-05"
-) -> DataFrame:
-    """Extract a date range of scheduled stops as points."""
-    dates = dict(date_column="service_date", start=start, end=end)
-    stops = _extract(spark, data_dir, "scheduled_stops", **dates, geometry_column="pt_geom")
-    return _split_axes(stops, "lon", "lat")
-
-
-def extract_shape_lines(
-    spark: SparkSession, data_dir: str, start: str = "2025-09-01", end: str = "2025-10-01"
-) -> DataFrame:
-    """Extract a range of months of route shapes as lines."""
-    dates = dict(date_column="month_first_day", start=start, end=end)
-    line = dict(geometry_column="pt_array", geometry_type="line")
-    return _split_axes(_extract(spark, data_dir, "route_shapes", **dates, **line), "lons", "lats")
-
-
-def extract_paths_filtered(
-    spark: SparkSession,
-    data_dir: str,
-    start: str = "2025-09-01",
-    end: str = "2025-09-30",
-    predicate: str = "direction_id = 1 OR shape_key IS NULL",
-) -> DataFrame:
-    """Extract the vehicle paths of a date range that satisfy a predicate, as lines."""
-    paths = _extract(
-        spark,
-        data_dir,
-        "vehicle_paths",
-        columns=["path_key", "service_date", "gtfs_dataset_name", "trip_id", "pt_array"],
-        date_column="service_date",
-        start=start,
-        end=end,
-        predicate=predicate,
-        geometry_column="pt_array",
-        geometry_type="line",
-    )
-    return _split_axes(paths, "lons", "lats")
-
-
-def _geometry_type() -> Column:
-    return F.col(GEOMETRY)["type"].alias("geometry_type")
-
-
-def _coordinates() -> Column:
-    return geojson.flat_coordinates(F.col(GEOMETRY)).alias("coords")
-
-
-def _read_layers(spark: SparkSession, data_dir: str, geojson_type: str) -> DataFrame:
-    """Unpack one type of map layer to a folder, report the damaged ones and read the rest."""
-    files = Tables(spark, data_dir).geo_files.where(F.col("file_name").endswith(f".{geojson_type}"))
-    folder, report = scratch_path(spark, "layers"), scratch_path(spark, "broken-layers")
-    name = F.concat_ws("~", "geo_file_id", "file_name")
-    unpack_files(spread(files, "geo_file_id"), [name], folder)
-
-    documents = geojson.read_documents(spark, folder, geojson_type)
-    write_parquet(geojson.broken_documents(documents, geojson_type), report)
-    log.info("damaged GeoJSON is listed in %s", report)
-    return geojson.parse_features(documents, schemas.LAYER_PROPERTIES, geojson_type).select(
-        F.substring_index("source_file", "~", 1).cast("long").alias("geo_file_id"),
-        *schemas.LAYER_PROPERTIES.names,
-        _geometry_type(),
-        geojson.ring_count(F.col(GEOMETRY)).alias("n_rings"),
-        _coordinates(),
-    )
-
-
-def read_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the FeatureCollection files among the map layers as one table of features."""
-    return _read_layers(spark, data_dir, geojson.COLLECTION)
-
-
-def read_geojsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the line-delimited files among the map layers as one table of features."""
-    return _read_layers(spark, data_dir, geojson.LINES)
-
-
-def _exported(geo_table: DataFrame, name: str, geojson_type: str) -> DataFrame:
-    """A geo table as it reads back after a GeoJSON export."""
-    spark, properties = geo_table.sparkSession, geo_table.drop(GEOMETRY).schema
-    folder = scratch_path(spark, "export")
-    write_geojson(geo_table, folder, name, geojson_type)
-    return geojson.read_geojson(spark, folder, properties, geojson_type, name)
-
-
-def export_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all GTFS stops as FeatureCollections of points; return what reads back."""
-    stops = points_from_lonlat(Tables(spark, data_dir).gtfs_stops)
-    x, y = (F.get(_coordinates(), index).alias(axis) for index, axis in enumerate("xy"))
-    exported = _exported(stops, "stops", geojson.COLLECTION)
-    return exported.select(*SNAPSHOT, "stop_id", "stop_name", _geometry_type(), x, y)
-
-
-def export_geojsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all vehicle paths as line-delimited GeoJSON; return what reads back."""
-    paths = spread(Tables(spark, data_dir).vehicle_paths, "path_key")
-    exported = _exported(from_wkt(paths, "pt_array", "line"), "vehicle_paths", geojson.LINES)
-    properties = ["path_key", "service_date", "trip_id", "shape_key"]
-    return exported.select(*properties, _geometry_type(), _coordinates())
-
-
-def export_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all route shapes as GeoParquet lines in metres; measure what reads back."""
-    shapes = from_wkt(spread(Tables(spark, data_dir).shapes, "shape_key"), "pt_array", "line")
-    line = F.col(GEOMETRY)
-    projected = reproject(with_geometry(shapes, located_line(line)), ALBERS_METRES)
-    path = write_geoparquet(projected, scratch_path(spark, "export"), "lines/route_shapes")
-    return read_geoparquet(spark, path).select(
-        "shape_key",
-        "gtfs_dataset_name",
-        "shape_id",
-        F.array_size(line).alias("n_points"),
-        *(F.array_min(line[axis]).alias(f"min_{axis}") for axis in "xy"),
-        *(F.array_max(line[axis]).alias(f"max_{axis}") for axis in "xy"),
-        line_length(line).alias("length_m"),
-    )

@@ -113,23 +113,27 @@ def layer_features(geo_files: DataFrame, properties: StructType, geojson_type: s
     return parse_features(documents, properties, geojson_type)
 
 
-def flat_coordinates(geometry: Column) -> Column:
-    """All numbers of a GeoJSON geometry in document order."""
-    text = F.coalesce(geometry["coordinates"], F.lit(""))
+def geometry_type() -> Column:
+    """The type of a feature's geometry, as written."""
+    return F.col(GEOMETRY)["type"].alias("geometry_type")
+
+
+def flat_coordinates() -> Column:
+    """All numbers of a feature's geometry in document order."""
+    text = F.coalesce(F.col(GEOMETRY)["coordinates"], F.lit(""))
     numbers = F.regexp_extract_all(text, F.lit(_NUMBER), 0).cast("array<double>")
-    return F.when(geometry.isNotNull(), numbers)
+    return F.when(F.col(GEOMETRY).isNotNull(), numbers).alias("coords")
 
 
-def polygons(geometry: Column) -> Column:
+def polygons() -> Column:
     """A Polygon or MultiPolygon as polygons of rings of positions; null for other types."""
-    kind, text = geometry["type"], geometry["coordinates"]
-    nested = F.when(kind == "MultiPolygon", text).when(
-        kind == "Polygon", F.concat(F.lit("["), text, F.lit("]"))
-    )
-    return F.from_json(nested, "array<array<array<array<double>>>>")
+    kind, text = F.col(GEOMETRY)["type"], F.col(GEOMETRY)["coordinates"]
+    in_brackets = F.concat(F.lit("["), text, F.lit("]"))
+    nested = F.when(kind == "MultiPolygon", text).when(kind == "Polygon", in_brackets)
+    return F.from_json(nested, "array<array<array<array<double>>>>").alias("polygons")
 
 
-def ring_count(geometry: Column) -> Column:
+def ring_count() -> Column:
     """The rings of an area, holes included; 0 for points and lines."""
-    n_rings = F.coalesce(F.array_size(F.flatten(polygons(geometry))), F.lit(0))
-    return F.when(geometry.isNotNull(), n_rings)
+    n_rings = F.coalesce(F.array_size(F.flatten(polygons())), F.lit(0))
+    return F.when(F.col(GEOMETRY).isNotNull(), n_rings).alias("n_rings")
