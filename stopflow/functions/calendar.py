@@ -22,10 +22,23 @@ LABEL_DAY_TYPES = {
     "all": "all",
 }
 
-# The days of the week that a label covers, first and last, with Monday as 0.
-_LABEL_WEEKDAYS = {"weekday": (0, 4), "saturday": (5, 5), "sunday": (6, 6), "weekend": (5, 6)}
+# The days of the week on which a label can fall, as bits with Monday as the lowest.
+_LABEL_WEEKDAYS = {
+    "weekday": 0b0011111,
+    "saturday": 0b0100000,
+    "sunday": 0b1000000,
+    "weekend": 0b1100000,
+    "holiday": 0b1111111,
+}
+
+
+def _look_up(table: dict, key: Column) -> Column:
+    entries = ", ".join(f"{name!r}, {value!r}" for name, value in table.items())
+    return F.try_element_at(F.expr(f"map({entries})"), key)
 
-_A_MONDAY = date(1970, 1, 5)
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
 
 def date_array(days: Collection[date]) -> Column:
@@ -57,8 +70,7 @@ def standard_label(label: Column | str = "day_label") -> Column:
 
 def label_day_type(label: Column) -> Column:
     """The day type of a standard label, or null for a label that is not understood."""
-    entries = [F.lit(text) for entry in LABEL_DAY_TYPES.items() for text in entry]
-    return F.try_element_at(F.create_map(*entries), label)
+    return _look_up(LABEL_DAY_TYPES, label)
 
 
 def days_in_period(start: Column, end: Column, label: Column, holidays: Holidays = ()) -> Column:
@@ -67,25 +79,21 @@ def days_in_period(start: Column, end: Column, label: Column, holidays: Holidays
     A holiday counts under ``holiday`` and ``all`` only. The count is arithmetic, so its cost does
     not depend on the length of the period.
     """
-
-    def n_within(days: Holidays) -> Column:
-        return F.size(F.filter(date_array(days), lambda day: day.between(start, end)))
-
-    def n_before(day: Column, first: int, last: int) -> Column:
-        per_week = last - first + 1
-        this_week = F.least(F.greatest(F.weekday(day) - first, F.lit(0)), F.lit(per_week))
-        return F.floor(F.datediff(day, F.lit(_A_MONDAY)) / 7) * per_week + this_week
-
-    n_days = (
+    weekdays, length = _look_up(_LABEL_WEEKDAYS, label), F.datediff(end, start) + 1
+    two_weeks = weekdays * 0b10000001
+    leftover_days = _bit(F.weekday(start) + length % 7) - _bit(F.weekday(start))
+    n_dates = F.floor(length / 7) * F.bit_count(weekdays) + F.bit_count(
+        leftover_days.bitwiseAND(two_weeks)
+    )
+    inside = F.filter(date_array(holidays), lambda day: day.between(start, end))
+    n_holidays = F.size(F.filter(inside, lambda day: F.bit_get(weekdays, F.weekday(day)) == 1))
+    return (
         F.when(start > end, 0)
-        .when(label == "all", F.datediff(end, start) + 1)
-        .when(label == "holiday", n_within(holidays))
+        .when(label == "all", length)
+        .when(label == "holiday", n_holidays)
+        .otherwise(n_dates - n_holidays)
+        .cast("int")
     )
-    for name, (first, last) in _LABEL_WEEKDAYS.items():
-        n_dates = n_before(F.date_add(end, 1), first, last) - n_before(start, first, last)
-        days_off = [day for day in holidays if first <= day.weekday() <= last]
-        n_days = n_days.when(label == name, n_dates - n_within(days_off))
-    return n_days.cast("int")
 
 
 def period(start: Column | str, end: Column | str) -> Column:
@@ -124,7 +132,7 @@ def day_bit(day: Column | str) -> Column:
     ``bit_or`` and ``bit_count`` then count a month's distinct dates exactly, in a single integer
     that partial aggregates and streaming state can merge.
     """
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth(day))
+    return _bit(F.dayofmonth(day))
 
 
 def hour_start(local_time: Column | str) -> Column:

@@ -143,9 +143,8 @@ GROUP BY ALL
 
 DAYS_IN_PERIOD = f"""
 SELECT dataset_name, start_date, end_date, label AS day_label, n_records,
-    if(day_type IS NOT NULL, coalesce(n_days, 0), NULL) AS n_days
-FROM (SELECT dataset_name, start_date, end_date, {LABEL} AS label, {LABEL_TYPE} AS day_type,
-          count(*) AS n_records
+    if(start_date > end_date, 0, n_days) AS n_days
+FROM (SELECT dataset_name, start_date, end_date, {LABEL} AS label, count(*) AS n_records
       FROM stop_counts GROUP BY ALL)
 LEFT JOIN {LABEL_DAYS} USING (start_date, end_date, label)
 """

@@ -2,7 +2,7 @@
 
 import re
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,10 +33,14 @@ def quoted(name: str) -> str:
 
 
 def fold(text: Column | str) -> Column:
-    """Lower-case, collapse white space and trim, for comparing names. Null if nothing is left."""
+    """Lower-case, collapse white space and trim, for comparing names. Null if nothing is left.
+
+    Most text has nothing to collapse, and testing for that is far cheaper than a pattern.
+    """
     text = as_column(text)
-    collapsed = F.regexp_replace(F.lower(text), r"[ \t\r\n]{2,}|[\t\r\n]", " ")
-    return F.when(text.rlike(r"[^ \t\r\n]"), F.trim(collapsed))
+    is_untidy = reduce(or_, (text.contains(space) for space in ("  ", "\t", "\r", "\n")))
+    collapsed = F.when(text.rlike(r"[^ \t\r\n]"), F.regexp_replace(text, r"[ \t\r\n]+", " "))
+    return F.lower(F.trim(F.when(is_untidy, collapsed).when(F.trim(text) != "", text)))
 
 
 def empty_to_null(text: Column) -> Column:

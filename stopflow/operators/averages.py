@@ -144,9 +144,10 @@ def in_latest_period(counts: DataFrame, methods: DataFrame, rules: AveragingRule
         .where(F.col("period_rank") == 1)
         .select("dataset_name", METHOD, period(*PERIOD).alias("period"))
     )
+    own, wanted = _reporting_period(rules, F.col("period")), F.col("period")
     return (
         counts.join(broadcast_if_small(latest, methods), "dataset_name")
-        .where(_reporting_period(rules, F.col("period")) == F.col("period"))
+        .where((own["start_date"] == wanted["start_date"]) & (own["end_date"] == wanted["end_date"]))
         .where(_left_out_reason().isNull())
     )
 

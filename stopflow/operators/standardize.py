@@ -19,6 +19,7 @@ from stopflow.functions.text import (
     snakecase,
 )
 from stopflow.operators.catalog import attach_catalog
+from stopflow.operators.scaling import computed_once
 from stopflow.sources.sheets import cell_at, column_position, read_sheets
 
 UPLOAD = ["file_id", "dataset_name", "file_name", "received_at"]
@@ -129,7 +130,7 @@ def conform(records: DataFrame) -> DataFrame:
         "start_date": bounds["start_date"],
         "end_date": bounds["end_date"],
         "stop_id": F.coalesce("stop_id", extract_stop_id("stop_name")),
-        "reason": F.coalesce("refusal", reason),
+        "reason": computed_once(F.coalesce("refusal", reason)),
     }
     doubted = F.col("reason").isNotNull()
     originals = [F.when(doubted, F.col(name)).alias(name) for name in ("header", "cells")]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopflow.analysis import queries as analysis
 from stopflow.functions import queries as functions
+from stopflow.models import queries as models
 from stopflow.operators import queries as operators
 from stopflow.plans import queries as plans
 from stopflow.sinks import queries as sinks
@@ -17,7 +18,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (plans, sources, sinks, operators, functions, analysis, streaming)
+    for module in (plans, sources, sinks, operators, functions, analysis, models, streaming)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and not name.startswith("_")
