@@ -1,9 +1,11 @@
-"""File access from inside Python tasks, for the formats that Spark cannot write itself."""
+"""File access through Arrow, for what Spark's own readers and writers cannot do."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +27,16 @@ def read_bytes(uri: str) -> bytes:
         return file.read()
 
 
+def empty_files(folder_uri: str) -> list[tuple[str, datetime]]:
+    """The relative path and time of each visible file without content. Spark's scans skip these."""
+    filesystem, folder = _locate(folder_uri)
+    if filesystem.get_file_info(folder).type != fs.FileType.Directory:
+        return []
+    listing = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
+    found = [(posixpath.relpath(f.path, folder), f.mtime) for f in listing if f.size == 0]
+    return [(path, time) for path, time in found if not re.search("(^|/)[._]", path)]
+
+
 @contextmanager
 def atomic_output(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write ``name`` under a hidden name of its own and move it into place once it is whole.

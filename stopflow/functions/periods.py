@@ -38,7 +38,8 @@ def named_dates(cell: Column, period_format: Column) -> tuple[Column, Column]:
 
 def named_period(first: Column, second: Column, period_format: Column) -> Column:
     """The period that the ``named_dates`` of a cell stand for, or null if they are not real."""
-    bounds = F.when((period_format == _RANGE_FORMAT) & (F.year(second) > 0), period(first, second))
+    both_real = (F.year(first) > 0) & (F.year(second) > 0)
+    bounds = F.when((period_format == _RANGE_FORMAT) & both_real, period(first, second))
     for unit in ("day", "month", "fiscal_year"):
         formats = [name for name, (_, _, its_unit) in _UNIT_FORMATS.items() if its_unit == unit]
         around = period_bounds(first, unit)

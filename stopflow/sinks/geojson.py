@@ -89,6 +89,10 @@ def write_geojson(
         lines = _as_collections(lines, features_per_collection)
         lines_per_file = features_per_collection + 2
     lines.write.mode("overwrite").option("maxRecordsPerFile", lines_per_file).text(path)
+    if geojson_type == COLLECTION and spark.read.text(path).isEmpty():
+        spark.range(1, numPartitions=1).select(F.lit(_OPENING + _CLOSING)).write.save(
+            path, "text", "overwrite"
+        )
     for part in storage.list_names(spark, path):
         if part.endswith(".txt"):
             renamed = f"{part.removesuffix('.txt')}.{geojson_type}"

@@ -15,7 +15,7 @@ from stopflow import storage
 from stopflow.functions import wkb
 from stopflow.operators.geo import GEOMETRY, MIXED, crs_of, geometry_kind
 from stopflow.sinks.projjson import projjson
-from stopflow.task_files import atomic_output
+from stopflow.arrow_files import atomic_output
 
 FileWriter = Callable[[str, Iterable[pa.RecordBatch]], pa.RecordBatch]
 

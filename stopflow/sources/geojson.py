@@ -1,5 +1,7 @@
 """GeoJSON FeatureCollections and line-delimited features as geo tables, parsed in the JVM."""
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StructField, StructType
@@ -9,6 +11,8 @@ from stopflow.operators.geo import GEOMETRY, with_geometry
 from stopflow.operators.scaling import computed_once
 from stopflow.schemas import TEXT, struct_of
 from stopflow.sources.landing import unescaped
+from stopflow.storage import to_uri
+from stopflow.arrow_files import empty_files
 
 COLLECTION = "geojson"
 LINES = "geojsonl"
@@ -83,13 +87,19 @@ def read_documents(
     split between tasks; a collection has to be read whole.
     """
     path = geojson_path(folder, name or "", geojson_type)
+    source = path if name else folder
     text = spark.read.text(
-        path if name else folder,
+        source,
         wholetext=geojson_type == COLLECTION,
         pathGlobFilter=f"*.{geojson_type}",
         recursiveFileLookup=True,
     )
-    return text.select(unescaped(F.col("_metadata.file_name")).alias("source_file"), "value")
+    documents = text.select(unescaped(F.col("_metadata.file_name")).alias("source_file"), "value")
+    if geojson_type == LINES:
+        return documents
+    names = [posixpath.basename(file) for file, _ in empty_files(to_uri(spark, source))]
+    empty = [dict(source_file=file, value="") for file in names if file.endswith(f".{COLLECTION}")]
+    return documents.union(spark.createDataFrame(empty, documents.schema)) if empty else documents
 
 
 def read_geojson(

@@ -9,7 +9,7 @@ from stopflow.functions.projection import WGS84
 from stopflow.functions.text import quoted
 from stopflow.functions.wkb import LINE, POINT, from_wkb
 from stopflow.operators.geo import GEOMETRY, with_geometry
-from stopflow.task_files import open_input
+from stopflow.arrow_files import open_input
 
 
 def _declared_crs(column: dict) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stopflow.sources.landing import describe_landed
+from stopflow.sources.landing import as_uploads, with_relative_path
 from stopflow.sources.tables import TABLE_SCHEMAS, Tables
 from stopflow.storage import scratch_path
 
@@ -25,10 +25,11 @@ def read_deliveries(
 def watch_landing(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The agency files that arrive in a landing folder, as a stream of upload rows."""
+    """The files that arrive in a landing folder, as a stream of uploads. Empty ones are skipped."""
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return describe_landed(reader.load(folder, recursiveFileLookup=True, **options), folder)
+    files = reader.load(folder, recursiveFileLookup=True, **options)
+    return as_uploads(with_relative_path(files, folder))
 
 
 def replay_table(tables: Tables, name: str, n_batches: int = 3) -> DataFrame:
