@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopflow.functions.columns import all_present
 from stopflow.functions.geometry import is_located
 from stopflow.functions.projection import position
-from stopflow.functions.text import all_present, fold
+from stopflow.functions.text import fold
 from stopflow.operators.feeds import (
     FEED,
     SNAPSHOT,

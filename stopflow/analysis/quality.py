@@ -9,6 +9,7 @@ from stopflow.functions.keys import PERIOD, STOP, UNKNOWN_STOP, identity_columns
 from stopflow.functions.measures import MEASURES, sum_or_zero, sums
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import daily_rows, stop_days
+from stopflow.operators.scaling import shuffled
 from stopflow.operators.standardize import expected_headers, submitted_sheets
 
 
@@ -27,9 +28,8 @@ def count_quality_report(counts: DataFrame, datasets: DataFrame) -> DataFrame:
         "unknown_label": ~F.col("day_label").isin(*LABEL_DAY_TYPES),
     }
     n = F.col("n")
-    identities = counts.groupBy(*identity_columns()).agg(
-        F.count("*").alias("n"), *(F.count_if(test).alias(rule) for rule, test in value_rules.items())
-    )
+    value_tallies = [F.count_if(test).alias(rule) for rule, test in value_rules.items()]
+    identities = counts.groupBy(*identity_columns()).agg(F.count("*").alias("n"), *value_tallies)
     rules = [*value_rules, *identity_rules, "repeated_identity"]
     return (
         attach_catalog(identities, datasets, [F.lit(True).alias("listed")])
@@ -118,7 +118,7 @@ def period_overlaps(counts: DataFrame) -> DataFrame:
     same_start = start == outer_start
     return (
         periods.withColumn("month", _month_number(start))
-        .join(outer, [*STOP, "month"])
+        .join(shuffled(outer), [*STOP, "month"])
         .where(start.between(outer_start, outer_end) & (~same_start | (end < outer_end)))
         .groupBy(
             "dataset_name",
@@ -143,9 +143,8 @@ def daily_outliers(
         stop_days(counts)
         .where(~is_holiday("service_date", holidays))
         .withColumn("weekday", F.weekday("service_date"))
-        .withColumns(
-            {"n_days": F.count("*").over(peers), "median_boardings": F.median("boardings").over(peers)}
-        )
+        .withColumn("n_days", F.count("*").over(peers))
+        .withColumn("median_boardings", F.median("boardings").over(peers))
         .where(F.col("n_days") >= min_days)
         .withColumn("mad", F.median(F.abs(excess)).over(peers))
         .where(F.abs(excess) > threshold * scale)

@@ -52,8 +52,9 @@ def ridership_concentration(release: DataFrame) -> DataFrame:
     lower, upper = F.floor((n + 1) / 2), F.ceil((n + 1) / 2)
     median = (sum_of_ranks(lower, lower) + sum_of_ranks(upper, upper)) / 2
     total = F.sum(value * copies)
+    offsets = bucket_offsets(values, GROUP, copies)
     return (
-        with_weight_before(values, bucket_offsets(values, GROUP, copies), GROUP, [RIDERSHIP], copies)
+        with_weight_before(values, offsets, GROUP, [RIDERSHIP], copies)
         .groupBy(*GROUP)
         .agg(
             F.sum(copies).alias("n_stops"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopflow.functions.columns import computed_once
 from stopflow.functions.geometry import is_located, line_from_wkt, located_line, point_is_located
 from stopflow.functions.measures import ratio, sum_or_zero, sums
 from stopflow.functions.projection import position, project_line
@@ -11,7 +12,7 @@ from stopflow.operators.feeds import FEED, latest_located_stops
 from stopflow.operators.lines import distances_to_line, locate_along
 from stopflow.operators.proximity import cell_of, join_within
 from stopflow.operators.release import mapped_weekday_stops
-from stopflow.operators.scaling import computed_once, spread
+from stopflow.operators.scaling import shuffled, spread
 from stopflow.sources.geojson import geometry_type, polygons
 from stopflow.storage import materialize
 
@@ -98,7 +99,7 @@ def path_deviation(paths: DataFrame, shapes: DataFrame, off_route_m: float = 100
     )
     deviations = F.col("deviations")
     return (
-        driven.join(planned_lines(shapes).select("shape_key", "line"), "shape_key")
+        driven.join(shuffled(planned_lines(shapes).select("shape_key", "line")), "shape_key")
         .withColumn("deviations", distances_to_line("points", "line"))
         .select(
             "path_key",

@@ -12,9 +12,10 @@ from stopflow.functions.calendar import (
     month_start,
     standard_label,
 )
+from stopflow.functions.columns import all_present
 from stopflow.functions.keys import PERIOD, SERVICE, STOP, stop_key
 from stopflow.functions.measures import ratio, sums
-from stopflow.functions.text import all_present, fold
+from stopflow.functions.text import fold
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import daily_boardings, stop_days
 

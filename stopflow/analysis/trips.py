@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopflow.functions.calendar import Holidays, day_bit, day_type, month_start
+from stopflow.functions.columns import all_present
 from stopflow.functions.measures import ratio, sum_or_zero, sums
-from stopflow.functions.text import all_present
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import daily_boardings, daily_rows
 from stopflow.operators.feeds import FEED
 from stopflow.operators.ranking import bucket_offsets, with_weight_before
+from stopflow.operators.scaling import spread
 from stopflow.storage import materialize
 
 RUN = ["dataset_name", "trip_id", "service_date"]
@@ -191,6 +192,7 @@ def route_od_fitting(counts: DataFrame, iterations: int = 20) -> DataFrame:
         .groupBy(*PATTERN, "stop_sequence")
         .agg(positive_sum("boardings"), positive_sum("alightings"))
         .withColumns({"push": F.signum("boardings"), "pull": F.signum("alightings")})
+        .transform(spread, "route_id")
     )
     for _ in range(iterations):
         calls = calls.withColumn("push", push).withColumn("pull", pull)

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopflow.functions.text import as_column, fold
+from stopflow.functions.columns import as_column, look_up
+from stopflow.functions.text import fold
 
 Holidays = Collection[date]
 
@@ -32,11 +33,6 @@ _LABEL_WEEKDAYS = {
 }
 
 
-def _look_up(table: dict, key: Column) -> Column:
-    entries = ", ".join(f"{name!r}, {value!r}" for name, value in table.items())
-    return F.try_element_at(F.expr(f"map({entries})"), key)
-
-
 def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number)
 
@@ -70,7 +66,7 @@ def standard_label(label: Column | str = "day_label") -> Column:
 
 def label_day_type(label: Column) -> Column:
     """The day type of a standard label, or null for a label that is not understood."""
-    return _look_up(LABEL_DAY_TYPES, label)
+    return look_up(LABEL_DAY_TYPES, label)
 
 
 def days_in_period(start: Column, end: Column, label: Column, holidays: Holidays = ()) -> Column:
@@ -79,7 +75,7 @@ def days_in_period(start: Column, end: Column, label: Column, holidays: Holidays
     A holiday counts under ``holiday`` and ``all`` only. The count is arithmetic, so its cost does
     not depend on the length of the period.
     """
-    weekdays, length = _look_up(_LABEL_WEEKDAYS, label), F.datediff(end, start) + 1
+    weekdays, length = look_up(_LABEL_WEEKDAYS, label), F.datediff(end, start) + 1
     two_weeks = weekdays * 0b10000001
     leftover_days = _bit(F.weekday(start) + length % 7) - _bit(F.weekday(start))
     n_dates = F.floor(length / 7) * F.bit_count(weekdays) + F.bit_count(

@@ -1,11 +1,9 @@
 """Points and lines as native columns: ``struct<x, y>`` and ``array<struct<x, y>>``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopflow.functions.text import as_column
+from stopflow.functions.columns import as_column, let
 
 # The region served, in WGS84 degrees. Positions outside it are zeros, swapped pairs or typos.
 REGION_LON = (-125.0, -114.0)
@@ -15,14 +13,6 @@ _DECIMAL = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _WKT_POINT = rf"^ *(?i:POINT) *\( *({_DECIMAL} +{_DECIMAL}) *\) *\z"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once however often ``body`` uses it.
-
-    Spark shares no subexpressions between array functions, so it would parse a line once per use.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def xy(x: Column, y: Column) -> Column:
     """Two coordinates as a point struct."""
     return F.struct(x.alias("x"), y.alias("y"))

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopflow.functions.text import as_column, fold
+from stopflow.functions.columns import as_column
+from stopflow.functions.text import fold
 
 STOP = ["dataset_name", "stop_key"]
 SERVICE = ["organization_name", "service_name"]

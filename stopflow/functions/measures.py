@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopflow.functions.text import as_column
+from stopflow.functions.columns import as_column
 
 MEASURES = ["boardings", "alightings", "ridership"]
 AVERAGES = [f"avg_daily_{measure}" for measure in MEASURES]

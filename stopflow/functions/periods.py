@@ -3,46 +3,36 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopflow.functions.calendar import period, period_bounds
+from stopflow.functions.calendar import period
+from stopflow.functions.columns import look_up
 
-_ISO_DATE = r"\d{4}-\d{2}-\d{2}"
+_ISO_DATE = r"(\d{4}-\d{2}-\d{2})"
 _CLOCK_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
-# Per period format: what a cell must look like, how to rewrite it as a date inside the period,
-# and the unit of the period.
-_UNIT_FORMATS = {
-    "yyyy-MM-dd": (f"({_ISO_DATE})", "$1", "day"),
-    "M/d/yyyy": (r"(\d{1,2})/(\d{1,2})/(\d{4})", "$3-$1-$2", "day"),
-    "yyyyMMdd": (r"(\d{4})(\d{2})(\d{2})", "$1-$2-$3", "day"),
-    "yyyy-MM-dd HH:mm:ss": (f"({_ISO_DATE}) {_CLOCK_TIME}", "$1", "day"),
-    "yyyy-MM": (r"(\d{4}-\d{2})", "$1-01", "month"),
-    "FYyyyy": (r"FY(\d{4})", "$1-01-01", "fiscal_year"),
+# Per period format: what a cell must look like, and how its groups spell one or two ISO dates.
+_FORMATS = {
+    "yyyy-MM-dd": (_ISO_DATE, "$1"),
+    "M/d/yyyy": (r"(\d{1,2})/(\d{1,2})/(\d{4})", "$3-$1-$2"),
+    "yyyyMMdd": (r"(\d{4})(\d{2})(\d{2})", "$1-$2-$3"),
+    "yyyy-MM-dd HH:mm:ss": (f"{_ISO_DATE} {_CLOCK_TIME}", "$1"),
+    "yyyy-MM": (r"(\d{4})-(\d{2})", "$1-$2-01"),
+    "FYyyyy": (r"FY(\d{4})", "$1-07-01/$1-06-30"),
+    "yyyy-MM-dd/yyyy-MM-dd": (f"{_ISO_DATE}/{_ISO_DATE}", "$1/$2"),
 }
-_RANGE_FORMAT = "yyyy-MM-dd/yyyy-MM-dd"
-
-
-def _read_date(cell: Column, pattern: str, rewrite: str) -> Column:
-    whole = rf"^{pattern}\z"
-    return F.when(cell.rlike(whole), F.regexp_replace(cell, whole, rewrite).try_cast("date"))
-
-
-def named_dates(cell: Column, period_format: Column) -> tuple[Column, Column]:
-    """The one or two dates that a period cell names; null unless it fits its format whole."""
-    span = f"({_ISO_DATE})/({_ISO_DATE})"
-    is_range = period_format == _RANGE_FORMAT
-    first = F.when(is_range, _read_date(cell, span, "$1"))
-    for name, (pattern, rewrite, _) in _UNIT_FORMATS.items():
-        first = first.when(period_format == name, _read_date(cell, pattern, rewrite))
-    return first, F.when(is_range, _read_date(cell, span, "$2"))
-
-
-def named_period(first: Column, second: Column, period_format: Column) -> Column:
-    """The period that the ``named_dates`` of a cell stand for, or null if they are not real."""
-    both_real = (F.year(first) > 0) & (F.year(second) > 0)
-    bounds = F.when((period_format == _RANGE_FORMAT) & both_real, period(first, second))
-    for unit in ("day", "month", "fiscal_year"):
-        formats = [name for name, (_, _, its_unit) in _UNIT_FORMATS.items() if its_unit == unit]
-        around = period_bounds(first, unit)
-        is_real = F.year(around["start_date"]) > 0
-        bounds = bounds.when(period_format.isin(formats) & is_real, around)
-    return bounds
+
+
+def iso_dates(cell: Column, period_format: Column) -> Column:
+    """A period cell as ``date`` or ``date/date``; empty unless it fits its format whole."""
+    patterns = {name: rf"^{pattern}\z" for name, (pattern, _) in _FORMATS.items()}
+    rewrites = {name: rewrite for name, (_, rewrite) in _FORMATS.items()}
+    pattern, rewrite = look_up(patterns, period_format), look_up(rewrites, period_format)
+    fitting = F.call_function("regexp_extract", cell, pattern, F.lit(0))
+    return F.regexp_replace(fitting, pattern, rewrite)
+
+
+def named_period(dates: Column, period_format: Column) -> Column:
+    """The period that the ``iso_dates`` of a cell stand for, or null if they are not real dates."""
+    first, last = (F.substring_index(dates, "/", side).try_cast("date") for side in (1, -1))
+    start = F.add_months(first, F.when(period_format == "FYyyyy", -12).otherwise(0))
+    end = F.when(period_format == "yyyy-MM", F.last_day(last)).otherwise(last)
+    return F.when((F.year(start) > 0) & (F.year(last) > 0), period(start, end))

@@ -30,10 +30,9 @@ _E2 = (2 - 1 / INVERSE_FLATTENING) / INVERSE_FLATTENING
 _E = math.sqrt(_E2)
 
 
-def _q(sine, log=math.log):
-    """Snyder's q for the sine of a latitude, as a number or, with ``F.log``, as a column."""
-    spread = log((1 + _E * sine) / (1 - _E * sine)) / (2 * _E)
-    return (1 - _E2) * (sine / (1 - _E2 * sine * sine) + spread)
+def _q(sine, atanh=math.atanh):
+    """Snyder's q for the sine of a latitude, as a number or, with ``F.atanh``, as a column."""
+    return (1 - _E2) * (sine / (1 - _E2 * sine * sine) + atanh(_E * sine) / _E)
 
 
 def _cone() -> tuple[float, float, float]:
@@ -54,7 +53,7 @@ def _angles(point: Column) -> Column:
 
 
 def _polar(angles: Column) -> Column:
-    rho = F.sqrt(_C - _N * _q(angles["sine"], F.log)) * SEMI_MAJOR_AXIS / _N
+    rho = F.sqrt(_C - _N * _q(angles["sine"], F.atanh)) * SEMI_MAJOR_AXIS / _N
     return F.struct(rho.alias("rho"), angles["theta"].alias("theta"))
 
 

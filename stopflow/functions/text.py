@@ -2,11 +2,13 @@
 
 import re
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stopflow.functions.columns import as_column
+
 # Header characters that become an underscore, and those that are deleted.
 HEADER_SEPARATORS = " &().-/"
 HEADER_QUOTES = "\"'"
@@ -17,21 +19,6 @@ _HEADER_TABLE = str.maketrans(HEADER_SEPARATORS, "_" * len(HEADER_SEPARATORS), H
 ID_IN_NAME = r" \[([0-9]+)\]\z"
 
 
-def as_column(value: Column | str) -> Column:
-    """A column, given itself or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def all_present(*columns: str) -> Column:
-    """Whether none of the columns is null, in a form that is pushed down to Parquet."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
-
-
-def quoted(name: str) -> str:
-    """An identifier that Spark takes literally, dots and backticks included."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def fold(text: Column | str) -> Column:
     """Lower-case, collapse white space and trim, for comparing names. Null if nothing is left.
 

@@ -42,9 +42,10 @@ def _value_clue(cell: Column) -> Column:
 
 
 def _value_tallies(uploads: DataFrame, datasets: DataFrame) -> DataFrame:
-    """How often each value clue occurs per column and set of headers, in one pass over the files."""
+    """How often each value clue occurs per column and set of headers, in one pass."""
     sheets = submitted_sheets(uploads, datasets).select("dataset_name", "header", "records")
-    cells = F.arrays_zip(F.col("header").alias("name"), F.coalesce("cells", F.array()).alias("cell"))
+    texts = F.coalesce("cells", F.array())
+    cells = F.arrays_zip(F.col("header").alias("name"), texts.alias("cell"))
     return (
         sheet_records(sheets.withColumn("layout", F.to_json(F.array_sort("header"))), True)
         .select("dataset_name", "layout", F.inline(cells))

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stopflow.analysis.matching import usual_positions
+from stopflow.functions.columns import all_present, look_up
 from stopflow.functions.geometry import is_located
 from stopflow.functions.keys import STOP, UNKNOWN_STOP, id_key, stop_key
 from stopflow.functions.projection import position
-from stopflow.functions.text import all_present, fold, without_stop_id
+from stopflow.functions.text import fold, without_stop_id
 from stopflow.models.holdout import train_or_test
 from stopflow.operators.edit_distance import join_similar
+from stopflow.operators.feeds import STOP_DETAILS
 from stopflow.operators.proximity import join_within
 from stopflow.operators.scaling import spread
 from stopflow.storage import materialize
@@ -74,8 +76,7 @@ def _learn_rewrites(train: DataFrame) -> dict[str, str]:
 def _rewritten(name: str, rewrites: dict[str, str]) -> Column:
     if not rewrites:
         return F.col(name)
-    words = F.create_map(*(F.lit(word) for pair in rewrites.items() for word in pair))
-    spelt = F.transform(F.split(name, " "), lambda w: F.coalesce(F.try_element_at(words, w), w))
+    spelt = F.transform(F.split(name, " "), lambda word: F.coalesce(look_up(rewrites, word), word))
     return F.array_join(spelt, " ")
 
 
@@ -127,8 +128,8 @@ def _learn_log_odds(candidates: DataFrame) -> Column:
 
 def match_stops(counts: DataFrame, feed: DataFrame) -> DataFrame:
     """Propose one of ``feed_stops`` for every stop that has a name or a position."""
-    described = [fold("stop_name").alias("name"), F.when(is_located(), position()).alias("position")]
-    feed = materialize(feed.select("dataset_name", "stop_id", *described), "feed")
+    described = {"name": fold("stop_name"), "position": F.when(is_located(), position())}
+    feed = materialize(feed.withColumns(described).drop(*STOP_DETAILS), "feed")
     stops = materialize(_reported_stops(counts, feed), "stops")
     candidates = materialize(_candidates(stops, feed), "candidates")
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from stopflow.analysis.trends import MONTH, year_over_year
 from stopflow.analysis.trips import weekday_service
 from stopflow.functions.calendar import Holidays
+from stopflow.functions.columns import all_present
 from stopflow.functions.keys import PERIOD, STOP, UNKNOWN_STOP, id_key
 from stopflow.functions.measures import ratio, sums
-from stopflow.functions.text import all_present
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.feeds import FEED
 from stopflow.storage import materialize
@@ -42,8 +42,9 @@ def trend_and_season(counts: DataFrame, holidays: Holidays) -> tuple[float, list
     stop = Window.partitionBy(*STOP)
     level = F.log("avg_boardings") - growth * F.unix_date(MONTH) / _DAYS_PER_YEAR
     effects = dict(
-        months.withColumns({"effect": level - F.avg(level).over(stop), "n": F.count("*").over(stop)})
-        .where(F.col("n") >= 12)
+        months.withColumn("effect", level - F.avg(level).over(stop))
+        .withColumn("n_months", F.count("*").over(stop))
+        .where(F.col("n_months") >= 12)
         .groupBy(F.month(MONTH))
         .agg(F.percentile_approx("effect", 0.5))
         .collect()

@@ -76,7 +76,8 @@ def estimate_boardings(stops: DataFrame) -> DataFrame:
 
     n, own_level = F.col("n"), F.col("mean_label") - service_effect("mean_")
     overall = means.agg(F.sum(n * own_level) / F.sum(n)).first()[0]
-    level = F.coalesce((n * own_level + _PRIOR_STOPS * overall) / (n + _PRIOR_STOPS), F.lit(overall))
+    shrunk = (n * own_level + _PRIOR_STOPS * overall) / (n + _PRIOR_STOPS)
+    level = F.coalesce(shrunk, F.lit(overall))
     predicted = F.greatest(F.expm1(level + service_effect()), F.lit(0.0))
     scored = stops.join(broadcast_if_small(means), "dataset_name", "left")
     return scored.select(*stops.drop(*FEATURES).columns, predicted.alias("predicted"))

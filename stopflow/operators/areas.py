@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.functions.geometry import REGION_LAT, REGION_LON, segments, xy
+from stopflow.operators.scaling import shuffled
 
 CELL_DEGREES = 0.01
 
@@ -65,7 +66,7 @@ def containing_areas(points: DataFrame, areas: DataFrame, key: str) -> DataFrame
 
     return (
         points.withColumns({"cell_x": _cell(lon), "cell_y": _cell(lat)})
-        .join(_ring_cells(areas, key).hint("shuffle_merge"), ["cell_x", "cell_y"])
+        .join(shuffled(_ring_cells(areas, key)), ["cell_x", "cell_y"])
         .where(F.size(F.filter("edges", crosses_ray)) % 2 == 1)
         .groupBy(key, "polygon_id", *points.columns)
         .agg(F.max("ring_no").alias("last_ring"))

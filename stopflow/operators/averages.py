@@ -21,6 +21,7 @@ from stopflow.functions.calendar import (
     period_bounds,
     standard_label,
 )
+from stopflow.functions.columns import computed_once
 from stopflow.functions.keys import PERIOD, SERVICE, STOP, stop_key
 from stopflow.functions.measures import (
     AVERAGES,
@@ -147,7 +148,8 @@ def in_latest_period(counts: DataFrame, methods: DataFrame, rules: AveragingRule
     own, wanted = _reporting_period(rules, F.col("period")), F.col("period")
     return (
         counts.join(broadcast_if_small(latest, methods), "dataset_name")
-        .where((own["start_date"] == wanted["start_date"]) & (own["end_date"] == wanted["end_date"]))
+        .where(own["start_date"] == wanted["start_date"])
+        .where(own["end_date"] == wanted["end_date"])
         .where(_left_out_reason().isNull())
     )
 
@@ -206,10 +208,11 @@ def stop_averages(
     label = F.col("label")
     last_day = F.least("end_date", F.lit(rules.counted_through).cast("date"))
     label_days = days_in_period(F.col("start_date"), last_day, label, rules.holidays)
+    own_day_type = F.coalesce(label_day_type(label), day_type("day", rules.holidays))
     parts = _stop_sums(records, feed).withColumns(
         {
             "ridership": total_ridership(rules.derive_ridership_from),
-            "day_type": F.coalesce(label_day_type(label), day_type("day", rules.holidays)),
+            "day_type": computed_once(own_day_type),
             "n_days": F.when(_is_daily(), 1).otherwise(label_days),
         }
     )

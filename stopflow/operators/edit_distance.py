@@ -8,9 +8,11 @@ common word such as "Station" is too short to pull whole feeds together.
 
 from itertools import accumulate, combinations, combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopflow.operators.scaling import shuffled
+
 
 def _alignments(max_edits: int) -> list[tuple[int, ...]]:
     """Each way edits can fall: the change in length, the intact segments, then their shifts."""
@@ -62,7 +64,7 @@ def join_similar(
     probes = _signed(written, "written_name", within, _alignments(max_edits), max_edits)
     index = _signed(known, "known_name", within, unshifted, max_edits)
     return (
-        probes.join(index.hint("shuffle_merge"), ["signature", *within])
+        probes.join(shuffled(index), ["signature", *within])
         .withColumn("n_edits", F.levenshtein("written_name", "known_name", max_edits))
         .where(F.col("n_edits") >= 0)
         .drop("signature")

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopflow.functions.columns import computed_once
 from stopflow.functions.geometry import (
     closest_fraction,
     distance,
@@ -13,9 +14,10 @@ from stopflow.functions.geometry import (
     segments,
 )
 from stopflow.functions.wkb import line_matrices
-from stopflow.operators.proximity import cell_of, cover_with_cells
+from stopflow.operators.proximity import cover_with_cells
+from stopflow.operators.scaling import shuffled
 
-_CELL_METRES = 250.0
+_CELL_METRES = 500.0
 
 # Offsets that differ by less than this are equal: a street that a line runs along in both ways.
 _TIE_METRES = 1e-9
@@ -49,9 +51,13 @@ def locate_along(
         "piece", F.explode(F.sequence(F.lit(0), n_pieces - 1))
     )
     ends = (point_between(a, b, (F.col("piece") + step) / n_pieces) for step in (0, 1))
-    candidates = cover_with_cells(pieces, *ends, radius, size).join(
-        points.withColumns(cell_of(here, size)), ["cell_x", "cell_y", *within]
+    placed = points.withColumn("position", computed_once(here))
+    candidates = cover_with_cells(pieces, *ends, 0.0, size).join(
+        shuffled(cover_with_cells(placed, here, here, radius, size)), ["cell_x", "cell_y", *within]
     )
+    for axis in "xy":
+        low, high = F.least(a[axis], b[axis]) - radius, F.greatest(a[axis], b[axis]) + radius
+        candidates = candidates.where(here[axis].between(low, high))
 
     fraction, offset = F.col("fraction"), F.col("offset_m")
     nearest = point_between(relative_to(a, here), relative_to(b, here), fraction)

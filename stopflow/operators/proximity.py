@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopflow.functions.columns import computed_once
 from stopflow.functions.geometry import distance
 from stopflow.operators.graph import connected_components
+from stopflow.operators.scaling import shuffled
 
 # Search areas grow by this many metres, so that floating-point error never hides a candidate.
 _MARGIN = 1e-3
@@ -37,6 +39,8 @@ def join_within(
     """
     size, here = 2 * radius, F.col("position")
     keys = ["cell_x", "cell_y", *on]
+    probes = probes.withColumn("position", computed_once(here))
+    targets = targets.withColumn("position", computed_once(here))
     placed = targets.withColumns(cell_of(here, size)).withColumnsRenamed(
         {name: f"target_{name}" for name in [*keys, "position"]}
     )
@@ -44,7 +48,7 @@ def join_within(
     same_cell = [F.col(key) == F.col(f"target_{key}") for key in keys]
     return (
         cover_with_cells(probes, here, here, radius, size)
-        .join(placed, [*same_cell, gap <= radius], how)
+        .join(shuffled(placed), [*same_cell, gap <= radius], how)
         .withColumn("distance_m", gap)
         .drop("cell_x", "cell_y", *(f"target_{name}" for name in [*keys, "position"]))
     )
@@ -71,7 +75,7 @@ def chain_clusters(points: DataFrame, radius: float) -> DataFrame:
     probes = places.select("position", own_cell.alias("a"), F.explode(nearby_cells).alias("b"))
     targets = places.select(here.alias("target"), own_cell.alias("target_cell"))
     linked = (F.col("b") == F.col("target_cell")) & (distance(here, F.col("target")) <= radius)
-    components = connected_components(probes.join(targets, linked, "left_semi").select("a", "b"))
+    components = connected_components(probes.join(shuffled(targets), linked, "left_semi"))
     return (
         points.withColumn("node", own_cell)
         .join(components, "node", "left")

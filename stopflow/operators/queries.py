@@ -82,9 +82,9 @@ def stop_ridership_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def reproject_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project the GTFS stops inside the region to California Albers metres and feet."""
     stops = Tables(spark, data_dir).gtfs_stops.drop("stop_name")
-    point = F.when(is_located(), make_point())
+    located, point = stops.withColumn("point", F.when(is_located(), make_point())), F.col("point")
     systems = {"m": ALBERS_METRES, "ft": ALBERS_FEET}
-    projected = stops.withColumns({unit: project_point(point, crs) for unit, crs in systems.items()})
+    projected = located.withColumns({u: project_point(point, crs) for u, crs in systems.items()})
     axes = [F.col(unit)[axis].alias(f"{axis}_{unit}") for unit in systems for axis in "xy"]
     return projected.select(*stops.columns, *axes)
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopflow.operators.scaling import shuffled
+
 
 def bucket_offsets(rows: DataFrame, group: list[str], weight: Column) -> DataFrame:
     """Per group and ``bucket``: the ``offset`` of weight in earlier buckets and the ``group_size``.
@@ -33,4 +35,5 @@ def with_weight_before(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     n_before = F.col("offset") + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-    return rows.join(offsets, [*group, "bucket"]).withColumn("n_before", n_before).drop("offset")
+    placed = rows.join(shuffled(offsets), [*group, "bucket"])
+    return placed.withColumn("n_before", n_before).drop("offset")

@@ -1,9 +1,9 @@
 """Size-checked broadcasts and joins that hold up when one key has a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 8 << 20
 BYTES_PER_TASK = 32 << 20
 ROWS_PER_TASK = 1_000_000
 
@@ -26,6 +26,15 @@ def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataF
     return F.broadcast(rows) if small else rows
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Make a join with ``rows`` a sort-merge join, which spills and is split where it is skewed.
+
+    The optimizer sizes a table by its files, not by what it is exploded into, and would otherwise
+    broadcast millions of generated rows.
+    """
+    return rows.hint("shuffle_merge")
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Give every core a share of an input that is small but costly to process.
 
@@ -35,15 +44,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
 
 
-def computed_once(value: Column) -> Column:
-    """A costly column that later filters may test without computing it again.
-
-    The optimizer copies a projected expression into each filter that it pushes down, but it moves
-    no filter below a generator.
-    """
-    return F.explode_outer(F.array(value))
-
-
 def salted_lookup(
     rows: DataFrame,
     lookup: DataFrame,

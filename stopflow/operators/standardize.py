@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow import schemas
+from stopflow.functions.columns import computed_once
 from stopflow.functions.measures import MEASURES
-from stopflow.functions.periods import named_dates, named_period
+from stopflow.functions.periods import iso_dates, named_period
 from stopflow.functions.text import (
     clean_header,
     empty_to_null,
@@ -19,8 +20,7 @@ from stopflow.functions.text import (
     snakecase,
 )
 from stopflow.operators.catalog import attach_catalog
-from stopflow.operators.scaling import computed_once
-from stopflow.sources.sheets import cell_at, column_position, read_sheets
+from stopflow.sources.sheets import column_position, read_sheets
 
 UPLOAD = ["file_id", "dataset_name", "file_name", "received_at"]
 
@@ -71,10 +71,6 @@ def _wide_columns() -> Column:
     )
 
 
-def _text_at(position: Column) -> Column:
-    return empty_to_null(F.trim(cell_at(position)))
-
-
 def map_fields(sheets: DataFrame) -> DataFrame:
     """One row per data record with a text column per standard field; absent fields are null.
 
@@ -88,14 +84,15 @@ def map_fields(sheets: DataFrame) -> DataFrame:
         sheets.withColumns({**positions, "wide_columns": _wide_columns()})
         .select("*", F.inline_outer(F.when(F.col("refusal").isNull(), F.col("records"))))
         .where((F.col("refusal").isNotNull() & F.col("is_first")) | F.col("row_no").isNotNull())
+        .withColumn("texts", F.transform("cells", lambda cell: empty_to_null(F.trim(cell))))
     )
     wide_cells = F.transform(
         "wide_columns",
         lambda column: F.struct(
-            column["label"].alias("label"), _text_at(column["position"]).alias("cell")
+            column["label"].alias("label"), F.get("texts", column["position"]).alias("cell")
         ),
     )
-    texts = [_text_at(F.col(field)).alias(field) for field in schemas.MAPPED_FIELDS]
+    texts = [F.get("texts", field).alias(field) for field in schemas.MAPPED_FIELDS]
     origin = [*UPLOAD, "refusal", "row_no", "header", "cells", "period_format"]
     return records.select(*origin, *texts, wide_cells.alias("wide_cells"))
 
@@ -108,10 +105,10 @@ def is_timepoint() -> Column:
 def conform(records: DataFrame) -> DataFrame:
     """Type the fields of ``map_fields``, and give the first ``reason`` to doubt each record."""
     period_format = F.col("period_format")
-    first, second = named_dates(F.col("period"), period_format)
+    dates = iso_dates(F.col("period"), period_format)
     numbers = F.struct(*(parse(F.col(name)).alias(name) for name, parse in _PARSERS.items()))
-    parsed = records.withColumns({"first": first, "second": second, "numbers": numbers}).withColumn(
-        "bounds", named_period(F.col("first"), F.col("second"), period_format)
+    parsed = records.withColumns({"dates": dates, "numbers": numbers}).withColumn(
+        "bounds", named_period(F.col("dates"), period_format)
     )
     bounds, numbers = F.col("bounds"), F.col("numbers")
     bad_number = F.exists(

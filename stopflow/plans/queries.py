@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from stopflow.functions.calendar import fiscal_year
+from stopflow.functions.columns import quoted
 from stopflow.functions.keys import PERIOD
 from stopflow.functions.measures import MEASURES, sums
-from stopflow.functions.text import quoted
 from stopflow.operators.averages import AveragingRules
 from stopflow.operators.catalog import dataset_catalog
 from stopflow.operators.enrich import enriched_stops
@@ -20,7 +20,7 @@ from stopflow.operators.feeds import feed_stops
 from stopflow.operators.geo import GEOMETRY
 from stopflow.operators.release import stop_ridership
 from stopflow.operators.scaling import broadcast_if_small
-from stopflow.operators.standardize import checked_records, quarantined, standardize
+from stopflow.operators.standardize import checked_records, quarantined, standardize, union_agencies
 from stopflow.plans import ingest, ledger, stages, updates
 from stopflow.plans.collection import run_collection
 from stopflow.schemas import LONG, TEXT, struct_of
@@ -49,14 +49,16 @@ def ingest_agency_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store agencies' CSV files as Parquet under cleaned headers; return the stored records."""
     landing = _landed(Tables(spark, data_dir).uploads.where(has_extension("csv")))
     written = ingest.ingest_csv_files(spark, landing, scratch_path(spark, "by-stop"))
-    headers = sorted(set().union(*written.values()))
     origin = dict(zip(ingest.ORIGIN_COLUMNS, (TEXT, LONG)))
-    schema = struct_of(**origin, **dict.fromkeys(headers, TEXT))
-    stored = spark.read.schema(schema).parquet(*written)
-    return stored.select(
-        *(F.col(name).alias(column) for name, column in ingest.ORIGIN_COLUMNS.items()),
-        labelled_cells(F.array(*map(F.lit, headers)), F.array(*map(quoted, headers))),
-    )
+
+    def stored_records(paths: list[str], headers: list[str]) -> DataFrame:
+        schema = struct_of(**origin, **dict.fromkeys(headers, TEXT))
+        cells = labelled_cells(F.lit(headers), F.array(*map(quoted, headers)))
+        return spark.read.schema(schema).parquet(*paths).select(*origin, cells)
+
+    datasets = [stored_records([path], headers) for path, headers in written.items()]
+    records = union_agencies(datasets or [stored_records([], [])])
+    return records.withColumnsRenamed(ingest.ORIGIN_COLUMNS)
 
 
 def ingest_excel_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow import storage
+from stopflow.functions.columns import quoted
 from stopflow.functions.projection import WGS84
-from stopflow.functions.text import quoted
 from stopflow.functions.wkb import POINT
 from stopflow.operators.geo import GEOMETRY, MIXED, crs_of, geometry_kind
 from stopflow.sources.geojson import COLLECTION, geojson_path
@@ -30,7 +30,7 @@ def _geometry_json(geo_table: DataFrame) -> Column:
     if kind == MIXED:
         name, coordinates = geometry["type"], geometry["coordinates"]
     elif kind == POINT:
-        name, coordinates = F.lit(kind), F.when(geometry.isNotNull(), F.to_json(_position(geometry)))
+        name, coordinates = F.when(geometry.isNotNull(), kind), F.to_json(_position(geometry))
     else:
         name, coordinates = F.lit(kind), F.to_json(F.transform(geometry, _position))
     text = F.concat(F.lit('{"type":"'), name, F.lit('","coordinates":'), coordinates, F.lit("}"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopflow.functions.text import quoted
+from stopflow.functions.columns import quoted
 from stopflow.sources.delimited import CSV_OPTIONS, scan_csv
 
 # Cells may hold line breaks, so a CSV file cannot be split between tasks and has to stay small.

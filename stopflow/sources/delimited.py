@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from stopflow import schemas
-from stopflow.functions.text import empty_to_null, quoted
+from stopflow.functions.columns import quoted
+from stopflow.functions.text import empty_to_null
 
 # RFC 4180 with a header row. Outer spaces belong to the cell.
 CSV_OPTIONS = {

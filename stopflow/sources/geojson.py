@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StructField, StructType
 
-from stopflow.functions.text import quoted
+from stopflow.arrow_files import empty_files
+from stopflow.functions.columns import computed_once, quoted
 from stopflow.operators.geo import GEOMETRY, with_geometry
-from stopflow.operators.scaling import computed_once
 from stopflow.schemas import TEXT, struct_of
 from stopflow.sources.landing import unescaped
 from stopflow.storage import to_uri
-from stopflow.arrow_files import empty_files
 
 COLLECTION = "geojson"
 LINES = "geojsonl"

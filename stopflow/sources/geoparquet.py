@@ -5,11 +5,11 @@ import json
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from stopflow.arrow_files import open_input
+from stopflow.functions.columns import quoted
 from stopflow.functions.projection import WGS84
-from stopflow.functions.text import quoted
 from stopflow.functions.wkb import LINE, POINT, from_wkb
 from stopflow.operators.geo import GEOMETRY, with_geometry
-from stopflow.arrow_files import open_input
 
 
 def _declared_crs(column: dict) -> str:

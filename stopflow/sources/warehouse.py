@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopflow.functions.text import quoted
+from stopflow.functions.columns import quoted
 from stopflow.operators.geo import from_wkt
 from stopflow.sources.tables import TABLE_SCHEMAS, Tables
 from stopflow.storage import scratch_path, to_uri

@@ -54,7 +54,7 @@ def _combined(facts: DataFrame) -> DataFrame:
 def start_submissions(
     uploads: DataFrame, datasets: DataFrame, store: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append to ``long`` and ``quarantine`` under ``store``, a folder per batch, and update facts."""
+    """Add a folder per batch to ``long`` and ``quarantine`` in ``store``, and update the facts."""
     facts = facts_table(uploads.sparkSession, store)
 
     def store_batch(files: DataFrame, number: int) -> None:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopflow.functions.calendar import date_array, hour_start
+from stopflow.functions.columns import all_present
 from stopflow.functions.measures import riders_paid_for, sums
-from stopflow.functions.text import all_present
 from stopflow.operators.counts import tap_totals
 from stopflow.schemas import DATE, LOCAL_TIME, LONG, TEXT, TEXTS, struct_of
 from stopflow.sinks.stored_table import StoredTable

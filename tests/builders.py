@@ -82,7 +82,7 @@ def workbook(rows: dict[int, list], shared_strings: bool = True) -> bytes:
         cells = [cell(f"{at}{number}", v) for at, v in zip(letters, values) if v is not None]
         return f'<row r="{number}">{"".join(cells)}</row>'
 
-    data = "".join(row(*entry) for entry in rows.items())
+    data = f"<sheetData>{''.join(row(*entry) for entry in rows.items())}</sheetData>"
     targets = {
         "a": ("worksheet", "/xl/worksheets/sheet2.xml"),
         "b": ("worksheet", "worksheets/sheet1.xml"),
@@ -101,7 +101,7 @@ def workbook(rows: dict[int, list], shared_strings: bool = True) -> bytes:
         "styles.xml": f"<styleSheet {_SHEET_NS}>{styles}</styleSheet>",
         "sharedStrings.xml": f"<sst {_SHEET_NS}>{''.join(strings)}</sst>",
         "worksheets/sheet1.xml": f"<worksheet {_SHEET_NS}><sheetData/></worksheet>",
-        "worksheets/sheet2.xml": f"<worksheet {_SHEET_NS}><sheetData>{data}</sheetData></worksheet>",
+        "worksheets/sheet2.xml": f"<worksheet {_SHEET_NS}>{data}</worksheet>",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as book:

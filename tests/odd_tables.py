@@ -16,7 +16,9 @@ from tests.builders import arrow_table, dataset, gtfs_stop, workbook
 
 SNAPSHOTS = [date(2024, month, 1) for month in range(1, 7)] + [date(2026, 1, 14)]
 IDS = ["1", "01", "2", "3", "4", "5", "é7", "name:x"]
-NAMES = ["Main St", " MAIN\tst ", "Main St [2]", "Mian St", "Élm Sq", "Elm Sq", "𝒳 Yard", "A", " \n"]
+MAIN_STREETS = ["Main St", " MAIN\tst ", "Main St [2]", "Mian St"]
+NAMES = [*MAIN_STREETS, "Élm Sq", "Elm Sq", "𝒳 Yard", "A", " \n"]
+FEED_NAMES = ["Main St", "Elm Sq", "elm  sq", "𝒴 Yard", "Élm Sq", None, ""]
 PAIRS = [
     (34.0, -118.0),
     (34.0003, -118.0),
@@ -87,7 +89,7 @@ def _counts(pick: random.Random) -> list[dict]:
     ]
     rows = []
     for _ in range(2500):
-        name = pick.choice(["bus", "bus", "bus", "gate", "tram", "rail", "rail bands", "van", "new"])
+        name = pick.choice([*["bus"] * 3, "gate", "tram", "rail", "rail bands", "van", "new"])
         day = date(pick.choice([2024, 2025, 2025]), 8, 20) + timedelta(days=pick.randrange(75))
         is_daily = pick.random() < (0.95 if name in ("bus", "gate", "new") else 0.1)
         start, end = (day, day) if is_daily else pick.choice(periods)
@@ -148,7 +150,7 @@ def _gtfs_stops(pick: random.Random) -> list[dict]:
         on = dict(gtfs_snapshot_date=snapshot)
         rows.append(gtfs_stop(f"r{number}", "Depot", 34.02 + number * 0.0003, **on))
         rows.append(gtfs_stop(f"s{number // 3}", " DEPOT", 34.0201 + number * 0.0003, **on))
-        for stop_id, name in zip(IDS, ["Main St", "Elm Sq", "elm  sq", "𝒴 Yard", "Élm Sq", None, ""]):
+        for stop_id, name in zip(IDS, FEED_NAMES):
             for _ in range(pick.choice([0, 1, 1, 1, 2])):
                 rows.append(gtfs_stop(stop_id, name, *pick.choice(PAIRS[:2] * 4 + PAIRS), **on))
     chain = [(f"c{step}", "Row", 34.0 + step * 0.00085) for step in range(40)]
@@ -241,7 +243,7 @@ def _geo_files(_) -> list[dict]:
 
 def _uploads(_) -> list[dict]:
     ragged = (
-        "﻿ONS,date,Stop-ID,Stop Name,Point Role,seq_,Lat,Lon,2nd 'Door'\r\n"
+        "\ufeffONS,date,Stop-ID,Stop Name,Point Role,seq_,Lat,Lon,2nd 'Door'\r\n"
         '"1,234",2025-09-02, 01 ,"Main ""St"",\r\n\\#",,3,34.0,-118.0,NA,beyond\r\n'
         "\r\n,,,,,,,,,beyond\r\n"
         "n/a,2025-09-02,,Main St [2],t,1.0\r\n"

@@ -69,7 +69,8 @@ def test_edit_distance_join_misses_nothing(spark, max_edits):
 
 def test_distance_join_misses_nothing(spark):
     here, there = scattered(200, 1), scattered(200, 2)
-    probes, targets = table(spark, f"a int, {POSITION}", here), table(spark, f"b int, {POSITION}", there)
+    probes = table(spark, f"a int, {POSITION}", here)
+    targets = table(spark, f"b int, {POSITION}", there)
     measured = [(a, b, math.dist(p, q)) for (a, p), (b, q) in product(here, there)]
     assert_same_rows(
         join_within(probes, targets, 100.0).select("a", "b", "distance_m").collect(),
@@ -81,11 +82,13 @@ def test_clusters_are_the_chains_of_near_points(spark):
     points = scattered(400, 3)
     links = [(a, b) for (a, p), (b, q) in product(points, points) if math.dist(p, q) <= 100]
     clustered = chain_clusters(table(spark, f"n int, {POSITION}", points), 100.0)
-    assert labelled_groups(clustered.select("n", "cluster").collect()) == groups_of(dict(points), links)
+    found = clustered.select("n", "cluster").collect()
+    assert labelled_groups(found) == groups_of(dict(points), links)
 
 
 def test_components_of_a_long_path_a_star_and_loops(spark):
-    links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1000, 1200)] + [(-1, -2)] * 2
+    path, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1000, 1200)]
+    links = [*path, *star, (-1, -2), (-1, -2)]
     found = connected_components(table(spark, "a long, b long", links)).collect()
     assert labelled_groups(found) == groups_of({node for link in links for node in link}, links)
     assert connected_components(table(spark, "a long, b long", [(1, 1)])).isEmpty()

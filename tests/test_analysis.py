@@ -37,7 +37,8 @@ def test_boarding_quantiles_keep_their_rank_error(spark, data_dir, sql):
     for key, boardings in groups:
         row, ordered = rows[key], sorted(boardings)
         assert (row.n_stop_days, row.min_boardings) == (len(ordered), ordered[0])
-        assert row.min_boardings <= row.p50 <= row.p90 <= row.p99 <= row.max_boardings == ordered[-1]
+        assert row.min_boardings <= row.p50 <= row.p90 <= row.p99 <= row.max_boardings
+        assert row.max_boardings == ordered[-1]
         for value, share in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
             assert has_rank_near(ordered, value, share, 0.002)
 
@@ -48,7 +49,8 @@ def test_distinct_cards_are_close(spark, data_dir, sql):
             count(DISTINCT card_id)
         FROM fare_taps WHERE card_id IS NOT NULL AND tapped_at IS NOT NULL AND stop_id IS NOT NULL
         GROUP BY dataset_name, CUBE (stop_id, week_start)""")
-    estimates = {row[:3]: row[3] for row in queries.approx_distinct_cards(spark, data_dir).collect()}
+    rows = queries.approx_distinct_cards(spark, data_dir).collect()
+    estimates = {row[:3]: row[3] for row in rows}
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
 

@@ -41,7 +41,8 @@ def test_empty_or_colliding_column_names_are_refused(spark, names):
 
 
 def test_folding(spark):
-    cases = {" Élm \t\r\n SQ ": "élm sq", "A  b": "a b", " a": "a", " ": None, "\n": None, None: None}
+    cases = {" Élm \t\r\n SQ ": "élm sq", "A  b": "a b", " a": "a"}
+    cases |= dict.fromkeys([" ", "\n", None])
     names = table(spark, "name string", [(name,) for name in cases])
     assert values(names, text.fold("name")) == list(cases.values())
 
@@ -76,8 +77,8 @@ def test_days_in_period_equals_counting_the_dates(spark):
                 n_days = sum(covers(label, day) for day in days)
                 expected.append((start, start + timedelta(length - 1), label, n_days))
     periods = table(spark, "start date, end date, label string", expected)
-    counted = periods.withColumn("n", calendar.days_in_period(*map(F.col, periods.columns), holidays))
-    assert_same_rows(counted.collect(), expected)
+    counted = calendar.days_in_period(*map(F.col, periods.columns), holidays)
+    assert_same_rows(periods.withColumn("n", counted).collect(), expected)
 
 
 @pytest.mark.parametrize(

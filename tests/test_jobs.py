@@ -86,7 +86,8 @@ def test_ingest_names_targets_after_their_sources(home, run):
     assert pq.read_table(home / "ingest-csv/refused")["file_name"].to_pylist() == ["empty.csv"]
     converted = pq.read_table(home / "ingest-excel/workbooks/bus/v1.2.parquet")
     assert converted.select(["Date", "Ons"]).to_pylist() == [{"Date": "2025-09-03", "Ons": "20"}]
-    assert b"geo" in pq.read_metadata(home / "ingest-sites/sites/bus/sites/clinics.parquet").metadata
+    places = pq.read_metadata(home / "ingest-sites/sites/bus/sites/clinics.parquet")
+    assert b"geo" in places.metadata
 
 
 def test_ledger_survives_a_stop_and_loads_each_file_once(spark, home):
@@ -153,7 +154,8 @@ def test_an_update_that_was_cut_short_is_finished_from_the_journal(spark, tmp_pa
 def test_merging_the_same_files_again_changes_nothing(spark, tmp_path):
     stored = updates.long_table(spark, f"{tmp_path}/long")
     old = [count("2025-08-01", boardings=1), *[count("2025-09-02", boardings=2)] * 2]
-    new = [count(day, file_id=n, boardings=n) for day in ("2025-09-02", "2025-10-01") for n in (5, 6)]
+    days = "2025-09-02", "2025-10-01"
+    new = [count(day, file_id=n, boardings=n) for day in days for n in (5, 6)]
     updates.store_counts(table(spark, schemas.STOP_COUNTS, old), stored)
     for _ in range(2):
         updates.merge_counts(table(spark, schemas.LONG_TABLE, new), stored)

@@ -64,7 +64,10 @@ def test_estimates_do_not_depend_on_test_counts(spark, n_train):
 
     def predictions(test_count: float) -> list:
         train = [("bus", f"{n}", "train", 3.0 * n, np.log1p(n), 1, 0) for n in range(n_train)]
-        others = [("bus", "t", "test", test_count, 2, 1, 0), ("van", "u", "uncounted", None, 0, 0, 1)]
+        others = [
+            ("bus", "t", "test", test_count, 2, 1, 0),
+            ("van", "u", "uncounted", None, 0, 0, 1),
+        ]
         estimates = uncounted.estimate_boardings(table(spark, columns, train + others))
         return estimates.select("stop_id", "predicted").collect()
 
