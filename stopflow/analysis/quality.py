@@ -11,6 +11,7 @@ from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import daily_rows, stop_days
 from stopflow.operators.scaling import shuffled
 from stopflow.operators.standardize import expected_headers, submitted_sheets
+from stopflow.sources.sheets import is_first_block
 
 
 def count_quality_report(counts: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def count_quality_report(counts: DataFrame, datasets: DataFrame) -> DataFrame:
 def header_drift(uploads: DataFrame, datasets: DataFrame) -> DataFrame:
     """Headers that accepted files lack though the layout names them, or have though it doesn't."""
     accepted = submitted_sheets(uploads, datasets).where(
-        F.col("is_first") & F.col("refusal").isNull()
+        is_first_block() & F.col("refusal").isNull()
     )
     differences = {
         "unmapped": F.array_except("header", "expected"),

@@ -206,7 +206,7 @@ def ridership_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_catchment_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the weekday boardings within 400 metres of each listed place."""
     tables = Tables(spark, data_dir)
-    sites = site_records(site_sheets(tables.uploads))
+    sites = site_records(site_sheets(tables.uploads, ["file_id"]))
     return spatial.site_catchment_ridership(release_of(tables), sites)
 
 

@@ -12,10 +12,12 @@ from stopflow.operators.feeds import FEED, latest_located_stops
 from stopflow.operators.lines import distances_to_line, locate_along
 from stopflow.operators.proximity import cell_of, join_within
 from stopflow.operators.release import mapped_weekday_stops
-from stopflow.operators.scaling import shuffled, spread
+from stopflow.operators.scaling import salted_lookup, spread
 from stopflow.sources.geojson import geometry_type, polygons
 from stopflow.storage import materialize
 
+_PATHS_PER_TASK = 1000
+
 
 def ridership_grid(release: DataFrame, cell_metres: float = 1000.0) -> DataFrame:
     """Weekday ridership of all agencies on an equal-area grid."""
@@ -90,7 +92,13 @@ def _array_sum(values: Column) -> Column:
 
 
 def path_deviation(paths: DataFrame, shapes: DataFrame, off_route_m: float = 100.0) -> DataFrame:
-    """How far each vehicle trip strayed from its planned line."""
+    """How far each vehicle trip strayed from its planned line.
+
+    Only the shapes in use are parsed, and the trips of a much-used shape are split over tasks.
+    """
+    usage = paths.groupBy("shape_key").agg(F.count("*").alias("n_paths"))
+    lines = planned_lines(shapes.join(usage, "shape_key", "left_semi")).join(usage, "shape_key")
+    lines = materialize(lines.select("shape_key", "line", "n_paths"), "planned-lines")
     points = project_line(F.filter(line_from_wkt("pt_array"), point_is_located))
     driven = (
         spread(paths.where(F.col("shape_key").isNotNull()), "path_key")
@@ -99,7 +107,8 @@ def path_deviation(paths: DataFrame, shapes: DataFrame, off_route_m: float = 100
     )
     deviations = F.col("deviations")
     return (
-        driven.join(shuffled(planned_lines(shapes).select("shape_key", "line")), "shape_key")
+        salted_lookup(driven, lines, ["shape_key"], "n_paths", _PATHS_PER_TASK)
+        .where(F.col("line").isNotNull())
         .withColumn("deviations", distances_to_line("points", "line"))
         .select(
             "path_key",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopflow.functions import calendar, keys, measures, text
 from stopflow.functions.keys import PERIOD
 from stopflow.operators.catalog import attach_catalog
-from stopflow.sources.sheets import decode_files
+from stopflow.sources.sheets import decode_files, is_first_block
 from stopflow.sources.tables import Tables
 
 
@@ -16,7 +16,7 @@ def _tally(counts: DataFrame, *by: Column | str) -> DataFrame:
 
 def snakecase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every header that agencies' files use, with its cleaned form and how often it occurs."""
-    files = decode_files(Tables(spark, data_dir).uploads).where("is_first")
+    files = decode_files(Tables(spark, data_dir).uploads, []).where(is_first_block())
     headers = files.select(F.explode("header").alias("header"))
     by_header = headers.groupBy("header", text.clean_header(F.col("header")).alias("column_name"))
     return by_header.agg(F.count("*").alias("n_columns"))

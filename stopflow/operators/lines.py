@@ -22,7 +22,8 @@ _CELL_METRES = 500.0
 # Offsets that differ by less than this are equal: a street that a line runs along in both ways.
 _TIE_METRES = 1e-9
 
-_PAIRS_AT_ONCE = 1 << 16
+_POINTS_AT_ONCE = 64
+_SEGMENTS_PER_RUN = 16
 
 
 def _measured_segments(lines: DataFrame, key: str, within: list[str]) -> DataFrame:
@@ -77,17 +78,34 @@ def locate_along(
     )
 
 
+def _possible_segments(points: np.ndarray, line: np.ndarray) -> np.ndarray | slice:
+    """The segments that can be the nearest to any of the points.
+
+    No part of a run of segments is nearer to a point than the run's start less the run's length.
+    """
+    if len(line) <= 8 * _SEGMENTS_PER_RUN:
+        return slice(None)
+    firsts = np.arange(0, len(line) - 1, _SEGMENTS_PER_RUN)
+    run_lengths = np.add.reduceat(np.abs(np.diff(line)), firsts)
+    gaps = np.abs(points[:, None] - line[firsts])
+    possible = (gaps - run_lengths <= gaps.min(axis=1, keepdims=True)).any(axis=0)
+    return np.repeat(possible, _SEGMENTS_PER_RUN)[: len(line) - 1]
+
+
 def _distances(points: np.ndarray, line: np.ndarray) -> np.ndarray:
-    """Each point's distance to the nearest segment, worked out in slices of bounded size."""
-    dx, dy = np.diff(line, axis=0).T
-    squared_lengths = np.maximum(dx * dx + dy * dy, np.finfo(float).tiny)
-    step = max(_PAIRS_AT_ONCE // len(line), 1)
+    """Each point's distance to the nearest segment of a line; positions are complex numbers."""
     nearest = [np.zeros(0)]
-    for start in range(0, len(points), step):
-        px, py = (points[start : start + step, [axis]] - line[:-1, axis] for axis in (0, 1))
-        fraction = np.clip((px * dx + py * dy) / squared_lengths, 0, 1)
-        nearest.append(((px - fraction * dx) ** 2 + (py - fraction * dy) ** 2).min(axis=1))
-    return np.sqrt(np.concatenate(nearest))
+    for start in range(0, len(points) if len(line) > 1 else 0, _POINTS_AT_ONCE):
+        some = points[start : start + _POINTS_AT_ONCE]
+        chosen = _possible_segments(some, line)
+        along, towards = np.diff(line)[chosen], some[:, None] - line[:-1][chosen]
+        fraction = np.clip((towards / np.where(along == 0, 1, along)).real, 0, 1)
+        nearest.append(np.abs(towards - fraction * along).min(axis=1))
+    return np.concatenate(nearest)
+
+
+def _as_complex(lines: pa.ListArray) -> list[np.ndarray]:
+    return [matrix.view(complex).ravel() for matrix in line_matrices(lines)]
 
 
 def distances_to_line(points: Column | str, line: Column | str) -> Column:
@@ -95,8 +113,7 @@ def distances_to_line(points: Column | str, line: Column | str) -> Column:
 
     @F.arrow_udf("array<double>")
     def measure(point_arrays: pa.Array, lines: pa.Array) -> pa.Array:
-        pairs = zip(line_matrices(point_arrays), line_matrices(lines))
-        found = [_distances(near, along) if len(along) > 1 else [] for near, along in pairs]
-        return pa.array(found, pa.list_(pa.float64()))
+        found = map(_distances, _as_complex(point_arrays), _as_complex(lines))
+        return pa.array(list(found), pa.list_(pa.float64()))
 
     return measure(points, line)

@@ -68,4 +68,4 @@ def salted_lookup(
     salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_salts", F.lit(1)))
     salted = rows.join(F.broadcast(hot_keys), on, "left").withColumn("salt", salt)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*on, "salt"], "left").drop("salt", "n_salts", n_rows)
+    return salted.join(shuffled(copies), [*on, "salt"], "left").drop("salt", "n_salts", n_rows)

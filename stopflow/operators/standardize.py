@@ -20,7 +20,7 @@ from stopflow.functions.text import (
     snakecase,
 )
 from stopflow.operators.catalog import attach_catalog
-from stopflow.sources.sheets import column_position, read_sheets
+from stopflow.sources.sheets import column_position, is_first_block, read_sheets
 
 UPLOAD = ["file_id", "dataset_name", "file_name", "received_at"]
 
@@ -48,9 +48,9 @@ def union_agencies(tables: Iterable[DataFrame]) -> DataFrame:
 
 def submitted_sheets(uploads: DataFrame, datasets: DataFrame) -> DataFrame:
     """The count files as ``read_sheets`` blocks, with their dataset's layout."""
-    files = uploads.where(F.col("file_kind") == "counts").select(*UPLOAD, "content")
+    files = uploads.where(F.col("file_kind") == "counts")
     day_headers = F.array_compact(F.coalesce("wide_headers", F.array())).alias("wide_headers")
-    blocks = read_sheets(files, clean_headers=True)
+    blocks = read_sheets(files, UPLOAD, clean_headers=True)
     laid_out = attach_catalog(blocks, datasets, ["period_format", "headers", day_headers])
     unlisted = F.when(F.col("period_format").isNull(), "unlisted_dataset")
     return laid_out.withColumn("refusal", F.coalesce(unlisted, "refusal"))
@@ -83,7 +83,7 @@ def map_fields(sheets: DataFrame) -> DataFrame:
     records = (
         sheets.withColumns({**positions, "wide_columns": _wide_columns()})
         .select("*", F.inline_outer(F.when(F.col("refusal").isNull(), F.col("records"))))
-        .where((F.col("refusal").isNotNull() & F.col("is_first")) | F.col("row_no").isNotNull())
+        .where((F.col("refusal").isNotNull() & is_first_block()) | F.col("row_no").isNotNull())
         .withColumn("texts", F.transform("cells", lambda cell: empty_to_null(F.trim(cell))))
     )
     wide_cells = F.transform(

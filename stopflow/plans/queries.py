@@ -65,7 +65,8 @@ def ingest_excel_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert agencies' workbooks to Parquet under their own headers; return the stored records."""
     landing = _landed(Tables(spark, data_dir).uploads.where(has_extension("xlsx")))
     folder = ingest.convert_workbooks(spark, landing, scratch_path(spark, "converted"))
-    stored = decode_files(read_landing(spark, folder, "parquet"), CONVERTED_FORMATS)
+    converted = read_landing(spark, folder, "parquet")
+    stored = decode_files(converted, ["dataset_name"], CONVERTED_FORMATS)
     return sheet_records(stored).select("file_id", "row_no", "dataset_name", labelled_cells())
 
 

@@ -1,6 +1,7 @@
 """The stages of a release, each of which can run alone: standardize, enrich, average, publish."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from stopflow.operators.enrich import enrich_counts, enriched_stops
 from stopflow.operators.feeds import feed_stops
 from stopflow.operators.release import stop_ridership
 from stopflow.operators.standardize import checked_records, long_rows, quarantined
+from stopflow.session import concurrently
 from stopflow.sinks.tabular import publish_dataset, write_csv, write_indexed_catalog, write_parquet
 
 log = logging.getLogger(__name__)
@@ -62,12 +64,16 @@ def release_stage(
     target: str,
 ) -> DataFrame:
     """Check the ridership table, write it and the left-out report as CSV, and return it."""
-    rows = stop_ridership(counts, datasets, gtfs_stops, rules).select(*schemas.RELEASE.names)
-    release = storage.materialize(rows, "release")
-    require_unique(release, "record_id")
-    write_csv(release, f"{target}/{PUBLIC_RELEASE}")
-    report_left_out(counts, datasets, f"{target}/left_out.csv")
-    return release
+
+    def write_release() -> DataFrame:
+        rows = stop_ridership(counts, datasets, gtfs_stops, rules).select(*schemas.RELEASE.names)
+        release = storage.materialize(rows, "release")
+        require_unique(release, "record_id")
+        write_csv(release, f"{target}/{PUBLIC_RELEASE}")
+        return release
+
+    report = partial(report_left_out, counts, datasets, f"{target}/left_out.csv")
+    return concurrently(counts.sparkSession, write_release, report)[0]
 
 
 def catalog_stage(
@@ -83,8 +89,9 @@ def catalog_stage(
 
 def store_privately(release: DataFrame, catalog: DataFrame, private: str) -> None:
     """Keep both release tables as Parquet in the private folder."""
-    write_parquet(release.select(*schemas.RELEASE.names), f"{private}/{PRIVATE_RELEASE}")
-    write_parquet(catalog, f"{private}/{PRIVATE_CATALOG}")
+    tables = {PRIVATE_RELEASE: release.select(*schemas.RELEASE.names), PRIVATE_CATALOG: catalog}
+    writes = (partial(write_parquet, rows, f"{private}/{name}") for name, rows in tables.items())
+    concurrently(release.sparkSession, *writes)
 
 
 def publish_stage(spark: SparkSession, private: str, public: str) -> None:
@@ -93,7 +100,13 @@ def publish_stage(spark: SparkSession, private: str, public: str) -> None:
     catalog = spark.read.parquet(f"{private}/{PRIVATE_CATALOG}")
     require_schema(release, schemas.RELEASE)
     require_schema(catalog, schemas.CATALOG)
-    require_unique(release, "record_id")
-    require_unique(catalog, "dataset_id")
-    publish_dataset(spark, f"{private}/{PRIVATE_RELEASE}", public, PUBLIC_RELEASE)
-    write_indexed_catalog(catalog, f"{public}/{PUBLIC_CATALOG}")
+    concurrently(
+        spark,
+        partial(require_unique, release, "record_id"),
+        partial(require_unique, catalog, "dataset_id"),
+    )
+    concurrently(
+        spark,
+        partial(publish_dataset, spark, f"{private}/{PRIVATE_RELEASE}", public, PUBLIC_RELEASE),
+        partial(write_indexed_catalog, catalog, f"{public}/{PUBLIC_CATALOG}"),
+    )

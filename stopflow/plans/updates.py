@@ -4,6 +4,7 @@ Each job rewrites only the partitions that it changes, and running it twice equa
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.feed_history import STOP_VERSIONS, fold_snapshots, unmerged_stops
 from stopflow.operators.feeds import FEED, STOP_DETAILS
 from stopflow.operators.release import stop_ridership
+from stopflow.operators.scaling import broadcast_if_small, shuffled
 from stopflow.operators.versions import from_latest_files
 from stopflow.schemas import DATE, DOUBLE, TEXT, struct_of
 from stopflow.sinks.stored_table import StoredTable
@@ -60,23 +62,30 @@ def store_counts(counts: DataFrame, table: StoredTable) -> None:
 
 
 def merge_counts(new_rows: DataFrame, table: StoredTable) -> None:
-    """Upsert standardized rows: an identity's rows from its latest file replace all stored ones."""
-    incoming = from_latest_files(new_rows).withColumns(
-        {"identity": record_identity(), "end_month": _end_month()}
+    """Upsert standardized rows: an identity's rows from its latest file replace all stored ones.
+
+    Only the stored rows of periods that were sent again are compared by identity.
+    """
+    dataset_period = ["dataset_name", *PERIOD]
+    sent = new_rows.select(*dataset_period, F.lit(True).alias("was_sent")).distinct()
+    sent = storage.materialize(sent, "periods")
+    months = table.partitions_of(sent.withColumn("end_month", _end_month()))
+    stored = table.read(months).join(broadcast_if_small(sent), dataset_period, "left")
+    contested = stored.where("was_sent").withColumn("identity", record_identity())
+    incoming = from_latest_files(new_rows).withColumn("identity", record_identity())
+
+    inserted_from = F.when(F.col("origin") == "inserted", F.col("file_id"))
+    known = contested.groupBy("identity").agg(
+        F.count("*").alias("n_stored"), F.max(inserted_from).alias("inserted_from")
+    )
+    is_new = F.col("n_stored").isNull() | (F.col("inserted_from") == F.col("file_id"))
+    merged = incoming.join(shuffled(known), "identity", "left").withColumns(
+        {"origin": F.when(is_new, "inserted").otherwise("updated"), "end_month": _end_month()}
     )
-    with storage.cached(incoming):
-        months = table.partitions_of(incoming)
-        stored = table.read(months).withColumn("identity", record_identity())
-        inserted_from = F.when(F.col("origin") == "inserted", F.col("file_id"))
-        known = stored.groupBy("identity").agg(
-            F.count("*").alias("n_stored"), F.max(inserted_from).alias("inserted_from")
-        )
-        is_new = F.col("n_stored").isNull() | (F.col("inserted_from") == F.col("file_id"))
-        merged = incoming.join(known, "identity", "left").withColumn(
-            "origin", F.when(is_new, "inserted").otherwise("updated")
-        )
-        kept = stored.join(incoming.select("identity").distinct(), "identity", "left_anti")
-        table.replace(months, kept.to(table.schema).union(merged.to(table.schema)))
+    replaced = shuffled(new_rows.select(record_identity()).distinct())
+    kept = contested.join(replaced, "identity", "left_anti")
+    parts = stored.where("was_sent IS NULL"), kept, merged
+    table.replace(months, reduce(DataFrame.union, (part.to(table.schema) for part in parts)))
 
 
 def release_table(spark: SparkSession, path: str) -> StoredTable:

@@ -13,13 +13,8 @@ _CSV_ROWS_PER_FILE = 1_000_000
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace whatever is at ``path``, stale partitions included, by a Parquet dataset.
-
-    Rows are rebalanced by partition first: small partitions get one file and large ones are
-    split between tasks.
-    """
-    clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Replace whatever is at ``path``, stale partitions included, by a Parquet dataset."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
 
 

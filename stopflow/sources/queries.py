@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 
 
 def _raw_records(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
-    blocks = decode_files(Tables(spark, data_dir).uploads.where(has_extension(extension)))
+    files = Tables(spark, data_dir).uploads.where(has_extension(extension))
+    blocks = decode_files(files, ["file_id"])
     return sheet_records(blocks).select("file_id", "row_no", labelled_cells())
 
 

@@ -28,12 +28,14 @@ Records = Iterator[tuple[int, list[str]]]
 # The column in which a workbook that was converted to Parquet keeps its row numbers.
 ROW_NUMBER_COLUMN = "__row_no__"
 
+LARGE_FILE_BYTES = 4 << 20
+
 _RECORDS_PER_BLOCK = 2048
 _RECORDS_PER_BATCH = 32768
 
 _TEXTS = pa.list_(pa.string())
 _RECORD = pa.struct([("row_no", pa.int32()), ("cells", _TEXTS)])
-_BLOCK = pa.schema([("header", _TEXTS), ("is_first", pa.bool_()), ("records", pa.list_(_RECORD))])
+_BLOCK = pa.schema([("header", _TEXTS), ("block_no", pa.int32()), ("records", pa.list_(_RECORD))])
 
 # What the decoders raise on bytes that are not the format they claim to be.
 _DAMAGE = (
@@ -88,24 +90,26 @@ def _file_blocks(files: pa.RecordBatch, formats: dict) -> Iterator[tuple]:
         except _DAMAGE:
             header, blocks = None, []
         for number, block in enumerate(blocks or [pa.array([], _RECORD)]):
-            yield index, header, number == 0, block
+            yield index, header, number, block
 
 
 def _as_batch(files: pa.RecordBatch, found: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    indices, headers, is_first, blocks = zip(*found)
+    indices, headers, numbers, blocks = zip(*found)
     records = pa.concat_arrays([pa.ListArray.from_arrays([0, len(b)], b) for b in blocks])
     described = files.drop_columns("content").take(list(indices)).columns
-    columns = [*described, pa.array(headers, _TEXTS), pa.array(is_first), records]
+    columns = [*described, pa.array(headers, _TEXTS), pa.array(numbers, pa.int32()), records]
     return pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def decode_files(files: DataFrame, formats: dict = AGENCY_FORMATS) -> DataFrame:
-    """Replace ``content`` by blocks of ``header`` and ``records``, at least one for every file.
+def decode_files(files: DataFrame, keep: list[str], formats: dict = AGENCY_FORMATS) -> DataFrame:
+    """Each file as one or more blocks of ``header`` and ``records``, with the columns in ``keep``.
 
-    The extension of ``file_name`` picks the format. An unreadable file has a null header, and
-    ``is_first`` marks each file's first block.
+    The extension of ``file_name`` picks the format, and an unreadable file has a null header.
+    Blocks are counted by ``block_no`` from 0. Those of a large file are dealt out over all tasks,
+    so that only the splitting into cells is serial; other files are not shuffled.
     """
-    schema = StructType([*files.drop("content").schema, *from_arrow_schema(_BLOCK)])
+    described = list(dict.fromkeys([*keep, "file_id", "file_name"]))
+    schema = StructType([*files.select(described).schema, *from_arrow_schema(_BLOCK)])
     arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +124,19 @@ def decode_files(files: DataFrame, formats: dict = AGENCY_FORMATS) -> DataFrame:
             if found:
                 yield _as_batch(batch, found, arrow_schema)
 
-    return files.mapInArrow(decode, schema)
+    # A folder scan knows the length of a file without reading it.
+    n_bytes = F.col("length") if "length" in files.columns else F.octet_length("content")
+    small, large = (
+        files.where(is_wanted).select(*described, "content").mapInArrow(decode, schema)
+        for is_wanted in (n_bytes <= LARGE_FILE_BYTES, n_bytes > LARGE_FILE_BYTES)
+    )
+    n_tasks = files.sparkSession.sparkContext.defaultParallelism
+    return small.union(large.repartition(n_tasks, "file_id", "block_no"))
+
+
+def is_first_block() -> Column:
+    """True for exactly one block of each file."""
+    return F.col("block_no") == 0
 
 
 def has_extension(extension: str) -> Column:
@@ -128,12 +144,12 @@ def has_extension(extension: str) -> Column:
     return F.lower("file_name").endswith(f".{extension}")
 
 
-def read_sheets(files: DataFrame, clean_headers: bool) -> DataFrame:
+def read_sheets(files: DataFrame, keep: list[str], clean_headers: bool) -> DataFrame:
     """``decode_files`` with a ``refusal``: ``unreadable``, ``bad_header`` or null.
 
     A header is bad if one of its names is empty or occurs twice, after cleaning if that is asked.
     """
-    blocks, header = decode_files(files), F.col("header")
+    blocks, header = decode_files(files, keep), F.col("header")
     if clean_headers:
         blocks = blocks.withColumn("header", F.transform(header, clean_header))
     is_bad = F.array_contains(header, "") | (F.size(F.array_distinct(header)) < F.size(header))

@@ -25,13 +25,11 @@ def register_table(tables: Tables, name: str) -> tuple[str, str, str]:
     folder = to_uri(spark, tables.folder)
     schema = f"stopflow_{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
     namespace = f"{SESSION_CATALOG}.{schema}"
-    if not spark.catalog.databaseExists(namespace):
-        spark.sql(f"CREATE SCHEMA {namespace} LOCATION {{home}}", home=scratch_path(spark, schema))
-    if spark.catalog.tableExists(f"{namespace}.{name}"):
-        spark.catalog.refreshTable(f"{namespace}.{name}")
-    else:
-        path = unquote(to_uri(spark, tables.path(name)))
-        spark.catalog.createTable(f"{namespace}.{name}", path, "parquet", TABLE_SCHEMAS[name])
+    table, definition = f"{namespace}.{name}", f"({TABLE_SCHEMAS[name].toDDL()}) USING parquet"
+    home, path = scratch_path(spark, schema), unquote(to_uri(spark, tables.path(name)))
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {{at}}", at=home)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition} LOCATION {{at}}", at=path)
+    spark.catalog.refreshTable(table)
     return SESSION_CATALOG, schema, name
 
 

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import product
+from itertools import accumulate, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stopflow.operators import scaling
 from stopflow.operators.edit_distance import join_similar
 from stopflow.operators.graph import connected_components, follow_chains
+from stopflow.operators.lines import distances_to_line
 from stopflow.operators.proximity import chain_clusters, join_within
 from tests.builders import table
 from tests.comparing import assert_same_rows
@@ -86,6 +87,26 @@ def test_clusters_are_the_chains_of_near_points(spark):
     assert labelled_groups(found) == groups_of(dict(points), links)
 
 
+def test_distances_to_a_long_line_miss_no_segment(spark):
+    pick = random.Random(4)
+    line = list(accumulate(complex(pick.gauss(0, 30), pick.gauss(0, 30)) for _ in range(700)))
+    line[5:8] = [line[5], line[5], 9000j]
+
+    def gap(p: complex, a: complex, b: complex) -> float:
+        turned = (p - a) * (b - a).conjugate()
+        is_beside = 0 < turned.real < abs(b - a) ** 2
+        return abs(turned.imag) / abs(b - a) if is_beside else min(abs(p - a), abs(p - b))
+
+    paths = [[point + 7] for point in line[::25]] + [[4000j], line[:150], []]
+    rows = [[[(p.real, p.imag) for p in points] for points in (path, line)] for path in paths]
+    points = "array<struct<x:double,y:double>>"
+    measured = table(spark, f"path {points}, line {points}", rows)
+    assert_same_rows(
+        measured.select(distances_to_line("path", "line")).collect(),
+        [([min(gap(p, a, b) for a, b in pairwise(line)) for p in path],) for path in paths],
+    )
+
+
 def test_components_of_a_long_path_a_star_and_loops(spark):
     path, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1000, 1200)]
     links = [*path, *star, (-1, -2), (-1, -2)]

@@ -1,14 +1,29 @@
 """Every query that SQL can state gives the columns and rows of its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stopflow.registry import QUERIES
 from tests.comparing import STATEMENTS, assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The columns and rows of the selected queries. They run side by side to save time."""
+
+    def run(name: str) -> tuple[list, list]:
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item.callspec.id: pool.submit(run, item.callspec.id) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    rows = result.collect()
+def test_query_agrees_with_its_sql(results, data_dir, name):
+    columns, rows = results[name].result()
     assert rows
-    assert_matches_sql(result.columns, rows, STATEMENTS[name], data_dir)
+    assert_matches_sql(columns, rows, STATEMENTS[name], data_dir)
