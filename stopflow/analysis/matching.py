@@ -22,7 +22,7 @@ from stopflow.operators.feeds import (
     snapshot_stops,
 )
 from stopflow.operators.proximity import join_within
-from stopflow.operators.scaling import spread
+from stopflow.scaling import spread
 from stopflow.storage import materialize
 
 _MATCHED = ("by_id", "by_name")

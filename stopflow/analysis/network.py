@@ -17,6 +17,7 @@ from stopflow.operators.feeds import (
 )
 from stopflow.operators.graph import fewest_hops, follow_chains
 from stopflow.operators.proximity import chain_clusters, join_within
+from stopflow.scaling import salted_lookup
 from stopflow.storage import materialize
 
 FEED_STOP = [FEED, "stop_id"]
@@ -33,7 +34,8 @@ def stop_hubs(gtfs_stops: DataFrame, radius: float = 100.0) -> DataFrame:
         F.count("*").alias("n_stops"),
         F.count_distinct(FEED).alias("n_feeds"),
     )
-    return members.join(materialize(hubs, "hubs"), "cluster").drop("cluster")
+    hubs = materialize(hubs.withColumn("n_members", F.col("n_stops")), "hubs")
+    return salted_lookup(members, hubs, ["cluster"], "n_members").drop("cluster")
 
 
 def _successors(lives: DataFrame, radius: float) -> DataFrame:

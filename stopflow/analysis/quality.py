@@ -9,8 +9,8 @@ from stopflow.functions.keys import PERIOD, STOP, UNKNOWN_STOP, identity_columns
 from stopflow.functions.measures import MEASURES, sum_or_zero, sums
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import daily_rows, stop_days
-from stopflow.operators.scaling import shuffled
 from stopflow.operators.standardize import expected_headers, submitted_sheets
+from stopflow.scaling import shuffled
 from stopflow.sources.sheets import is_first_block
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stopflow import schemas
 from stopflow.analysis import fares, matching, network, quality, rankings, spatial, trends, trips
 from stopflow.operators.queries import feed_of, release_of
-from stopflow.operators.scaling import spread
-from stopflow.plans.ingest import site_records, site_sheets
+from stopflow.scaling import spread
 from stopflow.sources import geojson
+from stopflow.sources.sites import read_sites
 from stopflow.sources.tables import Tables
 
 
@@ -206,7 +206,7 @@ def ridership_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_catchment_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the weekday boardings within 400 metres of each listed place."""
     tables = Tables(spark, data_dir)
-    sites = site_records(site_sheets(tables.uploads, ["file_id"]))
+    sites = read_sites(tables.uploads, ["file_id"])
     return spatial.site_catchment_ridership(release_of(tables), sites)
 
 

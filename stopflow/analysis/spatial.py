@@ -12,7 +12,7 @@ from stopflow.operators.feeds import FEED, latest_located_stops
 from stopflow.operators.lines import distances_to_line, locate_along
 from stopflow.operators.proximity import cell_of, join_within
 from stopflow.operators.release import mapped_weekday_stops
-from stopflow.operators.scaling import salted_lookup, spread
+from stopflow.scaling import salted_lookup, spread
 from stopflow.sources.geojson import geometry_type, polygons
 from stopflow.storage import materialize
 

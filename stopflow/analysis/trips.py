@@ -10,7 +10,7 @@ from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import daily_boardings, daily_rows
 from stopflow.operators.feeds import FEED
 from stopflow.operators.ranking import bucket_offsets, with_weight_before
-from stopflow.operators.scaling import spread
+from stopflow.scaling import spread
 from stopflow.storage import materialize
 
 RUN = ["dataset_name", "trip_id", "service_date"]
@@ -54,12 +54,12 @@ def trip_peak_load(counts: DataFrame) -> DataFrame:
     return (
         daily_rows(counts)
         .where(all_present("trip_id", "stop_sequence"))
-        .groupBy(*RUN, "stop_sequence", "stop_key")
-        .agg(change.alias("change"))
-        .withColumns({"load": F.sum("change").over(along), "call_no": F.dense_rank().over(along)})
+        .groupBy("trip_id", "service_date", "dataset_name", "stop_sequence")
+        .agg(change.alias("change"), F.min("stop_key").alias("stop_key"))
+        .withColumn("load", F.sum("change").over(along))
         .groupBy(*RUN)
         .agg(
-            F.max("call_no").alias("n_calls"),
+            F.count("*").cast("int").alias("n_calls"),
             F.max("load").alias("peak_load"),
             peak["stop_sequence"].alias("peak_sequence"),
             peak["stop_key"].alias("peak_stop_key"),

@@ -13,9 +13,14 @@ _SUNDAY, _HOLIDAY = 6, 7
 
 
 def forecast_stop_boardings(
-    counts: DataFrame, holidays: Holidays, first_day: date, horizon: int = 14, weeks: int = 8
+    counts: DataFrame,
+    holidays: Holidays,
+    first_day: date,
+    horizon: int = 14,
+    min_days: int = 14,
+    weeks: int = 8,
 ) -> DataFrame:
-    """Forecast ``horizon`` days from ``first_day`` for stops with at least as many earlier days.
+    """Forecast ``horizon`` days from ``first_day`` for stops with ``min_days`` earlier days.
 
     A day is predicted by the median of the stop's last ``weeks`` days of its kind: the same day of
     the week, or holidays. Medians shrug off the absurd counts that a faulty counter reports. Later
@@ -57,7 +62,7 @@ def forecast_stop_boardings(
         "baseline",
     )
     return (
-        by_stop.where(F.col("n_past") >= horizon)
+        by_stop.where(F.col("n_past") >= min_days)
         .withColumn("service_date", F.explode(date_array(days_ahead)))
         .withColumn("actual", F.try_element_at("actuals", day))
         .withColumn("predicted", F.greatest(predicted, F.lit(0.0)))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stopflow.functions.text import clean_header
 from stopflow.operators.catalog import attach_catalog
-from stopflow.operators.scaling import broadcast_if_small
 from stopflow.operators.standardize import submitted_sheets
+from stopflow.scaling import broadcast_if_small
 from stopflow.schemas import MAPPED_FIELDS
 from stopflow.sources.sheets import sheet_records
 from stopflow.storage import materialize

@@ -20,7 +20,7 @@ from stopflow.models.holdout import train_or_test
 from stopflow.operators.edit_distance import join_similar
 from stopflow.operators.feeds import STOP_DETAILS
 from stopflow.operators.proximity import join_within
-from stopflow.operators.scaling import spread
+from stopflow.scaling import spread
 from stopflow.storage import materialize
 
 MAX_EDITS = 2

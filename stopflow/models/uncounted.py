@@ -15,7 +15,7 @@ from stopflow.functions.calendar import Holidays
 from stopflow.models.holdout import train_or_test
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.feeds import FEED
-from stopflow.operators.scaling import broadcast_if_small
+from stopflow.scaling import broadcast_if_small
 from stopflow.storage import materialize
 
 FEATURES = ["log_trips", "log_routes", "is_unscheduled"]

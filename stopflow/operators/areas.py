@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.functions.geometry import REGION_LAT, REGION_LON, segments, xy
-from stopflow.operators.scaling import shuffled
+from stopflow.scaling import shuffled
 
 CELL_DEGREES = 0.01
 

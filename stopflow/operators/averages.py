@@ -35,7 +35,7 @@ from stopflow.functions.measures import (
 )
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.enrich import match_by_name
-from stopflow.operators.scaling import broadcast_if_small
+from stopflow.scaling import broadcast_if_small
 
 METHOD = "avg_daily_method"
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopflow import schemas
 from stopflow.functions.keys import SERVICE, dataset_id
-from stopflow.operators.scaling import broadcast_if_small
+from stopflow.scaling import broadcast_if_small
 
 DECLARED = [*SERVICE, "reporting_unit", "ridership_measure", "geographic_grain"]
 

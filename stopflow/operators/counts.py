@@ -4,7 +4,7 @@ Each is a hash aggregation with a map-side combine. Afterwards a stop has at mos
 or period, so windows and joins by stop are bounded by the calendar however busy the stop is.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopflow.functions.calendar import Holidays, day_type, standard_label
@@ -62,21 +62,32 @@ def strip_aliases(counts: DataFrame) -> DataFrame:
     )
 
 
-def _combined(measure: str, how: str) -> Column:
-    """Aggregate plain and alias rows as parts of one count (``sum``) or copies of it (``max``)."""
-    if how == "sum":
-        return F.sum(measure)
-    if how == "max":
-        is_alias, value = F.col("is_alias"), F.col(measure)
-        return F.greatest(F.sum(F.when(is_alias, value)), F.sum(F.when(~is_alias, value)))
-    raise ValueError(f"cannot combine aliases by {how!r}; use sum or max")
+def _sums_by_spelling(measure: str) -> list[Column]:
+    """Aggregates for a measure's sum over the alias rows and over the plain rows."""
+    is_alias = F.col("is_alias")
+    return [F.sum(F.when(side, F.col(measure))) for side in (is_alias, ~is_alias)]
 
 
 def merge_aliases(counts: DataFrame, how: str = "sum") -> DataFrame:
-    """Stop-level counts in which each stop's ``name`` and ``name [id]`` rows are one record."""
-    identified = ["dataset_name", "stop_id", "stop_name", "stop_lat", "stop_lon"]
-    by_record = strip_aliases(counts).groupBy(*identified, *PERIOD, standard_label())
-    return by_record.agg(*(_combined(measure, how).alias(measure) for measure in MEASURES))
+    """Make a stop's ``name`` and ``name [id]`` rows one stop, ready for the release.
+
+    With ``sum`` they are parts of one count. With ``max`` they are copies, and per period and label
+    only the spelling with the greater sum keeps its figures.
+    """
+    if how not in ("sum", "max"):
+        raise ValueError(f"cannot combine aliases by {how!r}; use sum or max")
+    if how == "sum":
+        return strip_aliases(counts)
+    spelling = ["dataset_name", "stop_id", "stop_name", "stop_lat", "stop_lon", "is_alias"]
+    record = Window.partitionBy("dataset_name", stop_key(), *PERIOD, "day_label")
+
+    def if_greater(measure: str) -> Column:
+        alias_sum, plain_sum = (total.over(record) for total in _sums_by_spelling(measure))
+        alias_wins = F.coalesce(alias_sum > plain_sum, plain_sum.isNull())
+        return F.when(F.col("is_alias") == alias_wins, F.col(measure))
+
+    by_spelling = strip_aliases(counts).groupBy(*spelling, *PERIOD, standard_label())
+    return by_spelling.agg(*sums(*MEASURES)).withColumns({m: if_greater(m) for m in MEASURES})
 
 
 def collapse_stop_aliases(counts: DataFrame) -> DataFrame:
@@ -97,8 +108,8 @@ def collapse_stop_aliases(counts: DataFrame) -> DataFrame:
             F.min("stop_name").alias("stop_name"),
             F.sum(F.when(is_alias, 0).otherwise(n)).alias("n_plain"),
             F.sum(F.when(is_alias, n).otherwise(0)).alias("n_alias"),
-            _combined("boardings", "sum").alias("boardings_as_parts"),
-            _combined("boardings", "max").alias("boardings_as_copies"),
+            F.sum("boardings").alias("boardings_as_parts"),
+            F.greatest(*_sums_by_spelling("boardings")).alias("boardings_as_copies"),
         )
     )
 

@@ -11,7 +11,7 @@ from itertools import accumulate, combinations, combinations_with_replacement, p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.operators.scaling import shuffled
+from stopflow.scaling import shuffled
 
 
 def _alignments(max_edits: int) -> list[tuple[int, ...]]:

@@ -10,7 +10,7 @@ from stopflow.functions.geometry import has_pair
 from stopflow.functions.keys import STOP, id_key, stop_key
 from stopflow.functions.measures import sums
 from stopflow.operators.feeds import STOP_DETAILS, feed_names
-from stopflow.operators.scaling import salted_lookup
+from stopflow.scaling import salted_lookup
 
 STOP_ATTRIBUTES = ["stop_id", *STOP_DETAILS, "name_from_gtfs", "coords_from_gtfs"]
 

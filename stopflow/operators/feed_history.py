@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopflow.operators.feeds import FEED, SNAPSHOT, STOP_DETAILS, snapshot_calendar, snapshot_stops
-from stopflow.operators.scaling import broadcast_if_small
+from stopflow.scaling import broadcast_if_small
 from stopflow.schemas import DATE, DOUBLE, INT, TEXT, struct_of
 from stopflow.storage import materialize
 

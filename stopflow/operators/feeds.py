@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stopflow.functions.geometry import has_pair, is_located
 from stopflow.functions.keys import name_key
 from stopflow.functions.projection import position
-from stopflow.operators.scaling import broadcast_if_small
+from stopflow.scaling import broadcast_if_small
 from stopflow.storage import materialize
 
 FEED = "gtfs_dataset_name"

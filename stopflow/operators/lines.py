@@ -15,7 +15,7 @@ from stopflow.functions.geometry import (
 )
 from stopflow.functions.wkb import line_matrices
 from stopflow.operators.proximity import cover_with_cells
-from stopflow.operators.scaling import shuffled
+from stopflow.scaling import shuffled
 
 _CELL_METRES = 500.0
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stopflow.functions.columns import computed_once
 from stopflow.functions.geometry import distance
 from stopflow.operators.graph import connected_components
-from stopflow.operators.scaling import shuffled
+from stopflow.scaling import shuffled
 
 # Search areas grow by this many metres, so that floating-point error never hides a candidate.
 _MARGIN = 1e-3

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopflow.operators.scaling import shuffled
+from stopflow.scaling import shuffled
 
 
 def bucket_offsets(rows: DataFrame, group: list[str], weight: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.functions.keys import record_identity
-from stopflow.operators.scaling import salted_lookup
+from stopflow.scaling import salted_lookup
 from stopflow.storage import materialize
 
 
@@ -25,5 +25,5 @@ def from_latest_files(long_rows: DataFrame) -> DataFrame:
         .drop("is_contested")
     )
     judged = salted_lookup(keyed, materialize(contested, "contested"), ["identity"], "n_rows")
-    stands = F.col("file_id") == F.coalesce("latest_file", "file_id")
+    stands = F.col("latest_file").isNull() | (F.col("file_id") == F.col("latest_file"))
     return judged.where(stands).select(*long_rows.columns)

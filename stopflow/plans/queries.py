@@ -19,11 +19,11 @@ from stopflow.operators.enrich import enriched_stops
 from stopflow.operators.feeds import feed_stops
 from stopflow.operators.geo import GEOMETRY
 from stopflow.operators.release import stop_ridership
-from stopflow.operators.scaling import broadcast_if_small
 from stopflow.operators.standardize import checked_records, quarantined, standardize, union_agencies
 from stopflow.plans import ingest, ledger, stages, updates
 from stopflow.plans.collection import run_collection
-from stopflow.schemas import LONG, TEXT, struct_of
+from stopflow.scaling import broadcast_if_small
+from stopflow.schemas import LONG, SITES, TEXT, struct_of
 from stopflow.sinks.tabular import write_parquet
 from stopflow.sources.delimited import load_catalog, load_release
 from stopflow.sources.landing import read_landing, unpack_uploads
@@ -74,9 +74,9 @@ def ingest_excel_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert workbooks of places to GeoParquet points; return the stored places."""
     landing = _landed(Tables(spark, data_dir).uploads.where(F.col("file_kind") == "sites"))
     folder = ingest.convert_site_workbooks(spark, landing, scratch_path(spark, "places"))
-    schema = StructType([*ingest.SITES]).add(GEOMETRY, BinaryType())
+    schema = StructType([*SITES]).add(GEOMETRY, BinaryType())
     stored = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
-    return stored.select(*ingest.SITES.names, F.hex(GEOMETRY).alias("wkb_hex"))
+    return stored.select(*SITES.names, F.hex(GEOMETRY).alias("wkb_hex"))
 
 
 def standardize_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.feed_history import STOP_VERSIONS, fold_snapshots, unmerged_stops
 from stopflow.operators.feeds import FEED, STOP_DETAILS
 from stopflow.operators.release import stop_ridership
-from stopflow.operators.scaling import broadcast_if_small, shuffled
 from stopflow.operators.versions import from_latest_files
+from stopflow.scaling import broadcast_if_small, shuffled
 from stopflow.schemas import DATE, DOUBLE, TEXT, struct_of
 from stopflow.sinks.stored_table import StoredTable
 from stopflow.sinks.tabular import write_parquet

@@ -1,6 +1,6 @@
 """Size-checked broadcasts and joins that hold up when one key has a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 8 << 20
@@ -44,6 +44,26 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
 
 
+def with_salt(rows: DataFrame, sizes: DataFrame, on: list[str], n_salts: Column) -> DataFrame:
+    """Add ``n_salts``, the parts that a key of ``sizes`` is split into, and each row's ``salt``.
+
+    The salt is a hash of a row's content, so a retried task sends every row where it went before.
+    """
+    hot_keys = (
+        sizes.select(*on, n_salts.alias("n_salts"))
+        .where(F.col("n_salts") > 1)
+        .orderBy(F.desc("n_salts"), *on)
+        .limit(MAX_HOT_KEYS)
+    )
+    split = rows.join(F.broadcast(hot_keys), on, "left").fillna({"n_salts": 1})
+    return split.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), "n_salts"))
+
+
+def with_every_salt(rows: DataFrame, n_salts: Column) -> DataFrame:
+    """Repeat each row for every ``salt`` of its key."""
+    return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+
+
 def salted_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -53,19 +73,10 @@ def salted_lookup(
 ) -> DataFrame:
     """Left-join a stored ``lookup`` that has one row per key, splitting hot keys over tasks.
 
-    Column ``n_rows`` of the lookup says how many ``rows`` have its key, and is dropped. The salt
-    is a hash of a row's content, so a retried task sends every row where it went before.
+    Column ``n_rows`` of the lookup says how many ``rows`` have its key, and is dropped.
     """
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup.drop(n_rows)), on, "left")
     n_salts = F.greatest(F.ceil(F.col(n_rows) / rows_per_task), F.lit(1))
-    hot_keys = (
-        lookup.where(n_salts > 1)
-        .orderBy(F.desc(n_rows), *on)
-        .limit(MAX_HOT_KEYS)
-        .select(*on, n_salts.alias("n_salts"))
-    )
-    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("n_salts", F.lit(1)))
-    salted = rows.join(F.broadcast(hot_keys), on, "left").withColumn("salt", salt)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted, copies = with_salt(rows, lookup, on, n_salts), with_every_salt(lookup, n_salts)
     return salted.join(shuffled(copies), [*on, "salt"], "left").drop("salt", "n_salts", n_rows)

@@ -18,7 +18,7 @@ from stopflow.operators.geo import (
     with_geometry,
 )
 from stopflow.operators.queries import feed_of
-from stopflow.operators.scaling import spread
+from stopflow.scaling import spread
 from stopflow.sinks import tabular
 from stopflow.sinks.geojson import write_geojson
 from stopflow.sinks.geoparquet import write_geoparquet

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,14 +16,15 @@ _EMPTIED = "_emptied."
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Plain Parquet that any reader can open, with one writer at a time.
+    """Plain Parquet that any reader can open. Only its one writer should use this class.
 
     Spark's partition overwrite survives lost executors, but not a job that is killed while it
     commits. New partitions therefore go to ``_journal`` first, and an update that was cut short is
-    finished from there before the table is next read. Updates are numbered, so that a caller can
-    tell whether one has already been made.
+    finished from there before the table is next read. Updates are numbered, and one whose number
+    has been used is skipped, so a streaming batch can safely be repeated.
 
     Values of ``partition_column`` must be non-null dates, numbers or ``folder_key`` digests.
+    Methods name partitions by the text of those values.
     """
 
     spark: SparkSession
@@ -31,64 +32,57 @@ class StoredTable:
     schema: StructType
     partition_column: str
 
-    @property
-    def _journal(self) -> str:
-        return f"{self.path}/_journal"
-
-    @property
-    def _staged_rows(self) -> str:
-        return f"{self._journal}/rows"
-
     def create(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``."""
         write_parquet(rows.to(self.schema), self.path, [self.partition_column])
 
     def version(self) -> int:
         """The number of the latest update, or -1. Finishes that update if it was cut short."""
-        marks = storage.list_names(self.spark, self._journal)
-        staged = [int(mark.removesuffix(".staged")) for mark in marks if mark.endswith(".staged")]
-        latest = max(staged, default=-1)
-        if staged and f"{latest}.applied" not in marks:
-            self._apply(latest)
-        return latest
-
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+        if (mark := self._mark()) is None:
+            return -1
+        number, state = mark.split(".")
+        if state == "staged":
+            self._apply(int(number))
+        return int(number)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
         self.version()
         if not storage.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = read_parquet(self.spark, self.path, self.schema)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_column).isin(list(partitions)))
+        return rows if partitions is None else rows.where(self._partition().isin(list(partitions)))
 
-    def partitions_of(self, rows: DataFrame) -> list:
+    def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
-        return [row[0] for row in rows.select(self.partition_column).distinct().collect()]
+        values = rows.select(self.partition_column).distinct()
+        return [row[0] for row in values.select(self._partition()).collect()]
+
+    def hold(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """Incoming rows, computed just once as a stateful stream needs, and their partitions."""
+        partitions = self._write_journal("incoming", rows)
+        return read_parquet(self.spark, self._journal("incoming"), self.schema), partitions
 
-    def replace(self, partitions: Collection, rows: DataFrame, version: int | None = None) -> None:
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, version: int | None = None
+    ) -> None:
         """Make ``rows`` the content of ``partitions`` and of any other partition they fall into."""
         latest = self.version()
         version = latest + 1 if version is None else version
         if version <= latest or not partitions:
             return
-        filled = Observation()
-        clustered = rows.to(self.schema).hint("rebalance", self.partition_column)
-        values = F.collect_set(F.col(self.partition_column).cast("string"))
-        observed = clustered.observe(filled, F.array_join(values, " ").alias("values"))
-        write_parquet(observed, self._staged_rows)
-        for value in set(map(str, partitions)) - set(filled.get["values"].split()):
-            storage.touch(self.spark, f"{self._staged_rows}/{_EMPTIED}{value}")
-        storage.touch(self.spark, f"{self._journal}/{version}.staged")
+        filled = self._write_journal("rows", rows.hint("rebalance", self.partition_column))
+        for value in set(partitions) - set(filled):
+            storage.touch(self.spark, self._journal(f"rows/{_EMPTIED}{value}"))
+        self._set_mark(f"{version}.staged")
         self._apply(version)
 
-    def upsert(self, rows: DataFrame, key: list[str], version: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, key: list[str], version: int) -> None:
         """Insert ``rows`` in place of the stored rows with their key. Nulls in a key are equal."""
-        with storage.cached(rows):
-            partitions = self.partitions_of(rows)
-            keyed = self.read(partitions).withColumn("key", F.struct(*key))
-            kept = keyed.join(rows.select(F.struct(*key).alias("key")), "key", "left_anti")
-            self.replace(partitions, kept.drop("key").unionByName(rows), version)
+        rows, partitions = self.hold(rows)
+        keyed = self.read(partitions).withColumn("key", F.struct(*key))
+        kept = keyed.join(rows.select(F.struct(*key).alias("key")), "key", "left_anti")
+        self.replace(partitions, kept.drop("key").union(rows), version)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int
@@ -98,13 +92,37 @@ class StoredTable:
         together = self.read(partitions).union(rows.to(self.schema))
         self.replace(partitions, combine(together), version)
 
+    def _journal(self, name: str = "") -> str:
+        return f"{self.path}/_journal/{name}"
+
+    def _mark(self) -> str | None:
+        """The name of the one empty file that tells the latest update's number and state."""
+        return next(iter(storage.list_names(self.spark, self._journal("mark"))), None)
+
+    def _set_mark(self, name: str) -> None:
+        folder = self._journal("mark")
+        if earlier := self._mark():
+            storage.rename(self.spark, f"{folder}/{earlier}", f"{folder}/{name}")
+        else:
+            storage.touch(self.spark, f"{folder}/{name}")
+
+    def _partition(self) -> Column:
+        return F.col(self.partition_column).cast("string")
+
+    def _write_journal(self, name: str, rows: DataFrame) -> list[str]:
+        """Store rows in the journal, and note in the same pass which partitions they fall into."""
+        seen, values = Observation(), F.array_join(F.collect_set(self._partition()), " ")
+        observed = rows.to(self.schema).observe(seen, values.alias("values"))
+        write_parquet(observed, self._journal(name))
+        return seen.get["values"].split()
+
     def _apply(self, version: int) -> None:
         """Copy the journal into the table. Doing so twice is harmless."""
-        rows = read_parquet(self.spark, self._staged_rows, self.schema)
+        rows = read_parquet(self.spark, self._journal("rows"), self.schema)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition_column).parquet(self.path)
-        for mark in storage.list_names(self.spark, self._staged_rows):
+        for mark in storage.list_names(self.spark, self._journal("rows")):
             if mark.startswith(_EMPTIED):
                 partition = f"{self.path}/{self.partition_column}={mark.removeprefix(_EMPTIED)}"
                 write_parquet(rows.drop(self.partition_column).limit(0), partition)
-        storage.touch(self.spark, f"{self._journal}/{version}.applied")
+        self._set_mark(f"{version}.applied")

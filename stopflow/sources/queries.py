@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stopflow import schemas
 from stopflow.operators.feeds import SNAPSHOT
 from stopflow.operators.geo import split_axes
-from stopflow.operators.scaling import spread
+from stopflow.scaling import spread
 from stopflow.sinks.tabular import write_parquet
 from stopflow.sources import geojson
 from stopflow.sources.landing import unpack_files

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stopflow import schemas
-from stopflow.operators.scaling import spread
+from stopflow.scaling import spread
 
 TABLE_SCHEMAS = {
     "agency_datasets": schemas.AGENCY_DATASETS,

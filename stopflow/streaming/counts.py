@@ -12,10 +12,10 @@ from stopflow.functions.keys import IDENTITY, PERIOD, SERVICE, STOP, folder_key,
 from stopflow.functions.measures import MEASURES, sums
 from stopflow.functions.text import fold
 from stopflow.operators.catalog import attach_catalog
-from stopflow.operators.scaling import broadcast_if_small
+from stopflow.scaling import broadcast_if_small
 from stopflow.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct_of
 from stopflow.sinks.stored_table import StoredTable
-from stopflow.storage import cached, materialize
+from stopflow.storage import materialize
 from stopflow.streaming import runner
 
 MONTHLY_AVERAGES = struct_of(
@@ -102,8 +102,8 @@ def start_latest_period(
             .groupBy(*keys)
             .agg(F.count("*").alias("n_records"), *sums(*volumes))
         )
-        with cached(delivered):
-            table.merge(delivered, keep_latest, number)
+        delivered, services = table.hold(delivered)
+        table.replace(services, keep_latest(table.read(services).union(delivered)), number)
 
     forward = counts.where(F.col("start_date") <= F.col("end_date"))
     rows = forward.select("dataset_name", stop_key(), standard_label(), *PERIOD, *volumes)

@@ -1,7 +1,8 @@
 """Sources of deliveries, and how the streaming jobs are started."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,15 @@ from stopflow.storage import scratch_path
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
+# State grows with the data, so it is kept on disk and only its changes are checkpointed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_deliveries(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -47,6 +57,19 @@ def replay_table(tables: Tables, name: str, n_batches: int = 3) -> DataFrame:
     return read_deliveries(spark, folder, TABLE_SCHEMAS[name], files_per_batch)
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for the moment, those settings that the session does not make itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def start(
     changes: DataFrame,
     store_batch: Callable[[DataFrame, int], None],
@@ -60,10 +83,6 @@ def start(
     row is ever too late.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(store_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = changes.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
+    with _defaults(changes.sparkSession, _STATE_ON_DISK):
+        return writer.start(checkpointLocation=checkpoint)

@@ -1,6 +1,6 @@
 """Tables that follow fare transactions as they are uploaded, late and repeated ones included."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from stopflow.functions.measures import riders_paid_for, sums
 from stopflow.operators.counts import tap_totals
 from stopflow.schemas import DATE, LOCAL_TIME, LONG, TEXT, TEXTS, struct_of
 from stopflow.sinks.stored_table import StoredTable
-from stopflow.storage import cached
 from stopflow.streaming import runner
 
 # A tap at most this long after the card's previous one continues its journey.
@@ -116,21 +115,23 @@ def _join_up(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _reaches(days: list[date]) -> Column:
+    """Whether a tap on one of the days could belong to a stored journey."""
+    first, last = _started() - TRANSFER_WINDOW, _ended() + TRANSFER_WINDOW
+    is_recent = F.col("end_date") >= min(days) - timedelta(days=1)
+    return is_recent & F.exists(
+        date_array(days), lambda day: day.between(first.cast("date"), last.cast("date"))
+    )
+
+
 def start_journeys(taps: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
     """Keep ``journey_table`` current. A late tap can extend a journey or join two."""
     table = journey_table(taps.sparkSession, store)
 
     def store_batch(new_taps: DataFrame, number: int) -> None:
-        with cached(_hourly_pieces(new_taps)) as pieces:
-            days = table.partitions_of(pieces)
-            if not days:
-                return
-            reach = [(_started() - TRANSFER_WINDOW), (_ended() + TRANSFER_WINDOW)]
-            first, last = (moment.cast("date") for moment in reach)
-            within_reach = table.read().where(
-                (F.col("end_date") >= min(days) - timedelta(days=1))
-                & F.exists(date_array(days), lambda day: day.between(first, last))
-            )
+        pieces, days = table.hold(_hourly_pieces(new_taps))
+        if days:
+            within_reach = table.read().where(_reaches([*map(date.fromisoformat, days)]))
             touched = {*days, *table.partitions_of(within_reach)}
             table.replace(touched, _join_up(table.read(touched).union(pieces)), number)
 

@@ -7,9 +7,9 @@ from itertools import accumulate, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from stopflow.operators import scaling
+from stopflow import scaling
 from stopflow.operators.edit_distance import join_similar
-from stopflow.operators.graph import connected_components, follow_chains
+from stopflow.operators.graph import connected_components, fewest_hops, follow_chains
 from stopflow.operators.lines import distances_to_line
 from stopflow.operators.proximity import chain_clusters, join_within
 from tests.builders import table
@@ -122,6 +122,14 @@ def test_chains_are_followed_to_their_end_within_a_feed(spark):
     assert_same_rows(followed.collect(), expected)
 
 
+def test_hops_cross_a_group_that_is_split_over_tasks(spark):
+    members = [(n, "large") for n in range(200)] + [(199, "spur"), (200, "spur"), (300, "apart")]
+    memberships = table(spark, "stop int, route string", members)
+    origin = table(spark, "stop int", [(0,)])
+    reached = fewest_hops(memberships, origin, ["stop"], ["route"], members_per_task=30)
+    assert dict(reached.collect()) == {0: 0, 200: 2} | dict.fromkeys(range(1, 200), 1)
+
+
 def test_salted_lookup_equals_a_plain_join(spark, monkeypatch):
     monkeypatch.setattr(scaling, "BROADCAST_BYTES", 0)
     rows = spark.range(3000).withColumn("key", F.least(F.col("id") % 30, F.lit(10)))

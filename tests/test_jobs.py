@@ -145,8 +145,8 @@ def test_an_update_that_was_cut_short_is_finished_from_the_journal(spark, tmp_pa
     stored.create(rows)
     untouched = list(tmp_path.glob("table/part=3/*"))
     with patch.object(StoredTable, "_apply", side_effect=Stopped), pytest.raises(Stopped):
-        stored.replace([1, 2], table(spark, rows.schema, [(10, 1)]), version=0)
-    stored.replace([1], table(spark, rows.schema, [(99, 1)]), version=0)
+        stored.replace(["1", "2"], table(spark, rows.schema, [(10, 1)]), version=0)
+    stored.replace(["1"], table(spark, rows.schema, [(99, 1)]), version=0)
     assert_same_rows(stored.read().collect(), [(10, 1), (3, 3)])
     assert list(tmp_path.glob("table/part=3/*")) == untouched
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stopflow.operators import scaling
+from stopflow import scaling
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.queries import release_of
 from stopflow.registry import QUERIES
