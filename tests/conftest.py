@@ -1,11 +1,17 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import shlex
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from stopflow import schemas
+from stopflow.cli import main
 from stopflow.session import build_session
+from tests.builders import arrow_table, dataset, gtfs_stop, workbook
 from tests.odd_tables import write_with_odd_rows
 
 
@@ -45,3 +51,26 @@ def data_dir(request, sample_root, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tables")
     write_with_odd_rows(sample_root / "sf0.001", folder)
     return str(folder)
+
+
+@pytest.fixture
+def home(tmp_path) -> Path:
+    """A manifest, GTFS stops and a landing folder of made-up files, as agencies would drop them."""
+    files = {
+        "bus/Counts, by stop (1).csv": b"Date,Stop ID,Ons\n2025-09-02,1,10\nTotal,,10\n",
+        "bus/empty.csv": b"",
+        "bus/v1.2.xlsx": workbook({1: ["Date", "Stop ID", "Ons"], 2: [date(2025, 9, 3), "1", 20]}),
+        "bus/sites/clinics.xlsx": workbook({1: ["name", "x", "y"], 2: ["Clinic", -118.5, 34.5]}),
+    }
+    for name, content in files.items():
+        (tmp_path / "landing" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing" / name).write_bytes(content)
+    pq.write_table(arrow_table(schemas.AGENCY_DATASETS, [dataset()]), tmp_path / "manifest")
+    pq.write_table(arrow_table(schemas.GTFS_STOPS, [gtfs_stop("1", "Main St")]), tmp_path / "gtfs")
+    return tmp_path
+
+
+@pytest.fixture
+def run(spark, home):
+    """Run a command line in which ``@`` stands for the home folder."""
+    return lambda line: main([word.replace("@", f"{home}/") for word in shlex.split(line)])
