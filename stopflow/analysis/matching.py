@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopflow.functions.columns import computed_once
 from stopflow.functions.geometry import has_pair, is_located
 from stopflow.functions.keys import STOP, UNKNOWN_STOP, id_key, stop_key
 from stopflow.functions.measures import ratio, sum_or_zero, sums
@@ -150,7 +151,9 @@ def fuzzy_name_match(counts: DataFrame, feed: DataFrame, max_edits: int = 3) ->
     name = ["dataset_name", "written_name"]
     written = (
         counts.where(F.col("stop_id").isNull())
-        .select("dataset_name", fold("stop_name").alias("written_name"))
+        .select("dataset_name", "stop_name")
+        .distinct()
+        .select("dataset_name", computed_once(fold("stop_name")).alias("written_name"))
         .dropna()
         .distinct()
         .join(known.withColumnRenamed("known_name", "written_name"), name, "left_anti")

@@ -3,15 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopflow.functions.calendar import LABEL_DAY_TYPES, Holidays, is_holiday
+from stopflow.functions.calendar import (
+    LABEL_DAY_TYPES,
+    Holidays,
+    day_bit,
+    days_of_bits,
+    is_holiday,
+    month_start,
+    period,
+)
 from stopflow.functions.geometry import has_pair, is_located
 from stopflow.functions.keys import PERIOD, STOP, UNKNOWN_STOP, identity_columns, stop_key
 from stopflow.functions.measures import MEASURES, sum_or_zero, sums
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import daily_rows, stop_days
 from stopflow.operators.standardize import expected_headers, submitted_sheets
-from stopflow.scaling import shuffled
+from stopflow.scaling import broadcast_if_small, shuffled
 from stopflow.sources.sheets import is_first_block
+from stopflow.storage import materialize
 
 
 def count_quality_report(counts: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -72,62 +81,90 @@ def header_drift(uploads: DataFrame, datasets: DataFrame) -> DataFrame:
 def collection_gaps(counts: DataFrame) -> DataFrame:
     """Runs of days without a report at a stop, with how many of them the dataset reported on.
 
-    A dataset's reporting days are numbered once, so a gap's count is a difference of two numbers.
+    Reports are shuffled as one bit set per stop and month. A dataset's reporting days are numbered
+    once, so a gap's count is a difference of two numbers.
     """
-    day = F.col("service_date")
-    reports = daily_rows(counts).select(*STOP, day).distinct()
-    numbered_days = (
-        daily_rows(counts)
-        .select("dataset_name", day)
-        .distinct()
-        .withColumn("day_no", F.row_number().over(Window.partitionBy("dataset_name").orderBy(day)))
-    )
-    in_order = Window.partitionBy(*STOP).orderBy(day)
-    previous = F.lag(day).over(in_order)
-    return (
-        reports.join(numbered_days, ["dataset_name", "service_date"])
-        .select(
-            *STOP,
-            F.date_add(previous, 1).alias("gap_start"),
-            F.date_sub(day, 1).alias("gap_end"),
-            (F.datediff(day, previous) - 1).alias("n_days"),
-            (F.col("day_no") - F.lag("day_no").over(in_order) - 1).alias("n_dataset_days"),
-        )
+    day, month = F.col("service_date"), "month_first_day"
+
+    def reporting_days(*keys: str) -> DataFrame:
+        by_month = daily_rows(counts).groupBy(*keys, month_start(day))
+        months = by_month.agg(F.bit_or(day_bit(day)).alias("days")).repartition(*keys)
+        return months.select(*keys, F.explode(days_of_bits(month, "days")).alias("service_date"))
+
+    day_no = F.row_number().over(Window.partitionBy("dataset_name").orderBy(day))
+    numbered = reporting_days("dataset_name").withColumn("day_no", day_no)
+    gaps = (
+        reporting_days(*STOP)
+        .withColumn("before", F.lag(day).over(Window.partitionBy(*STOP).orderBy(day)))
+        .withColumns({"after": day, "n_days": F.datediff(day, "before") - 1})
         .where(F.col("n_days") > 0)
     )
+    for side in ("before", "after"):
+        bound = ["dataset_name", side]
+        gaps = gaps.join(numbered.toDF(*bound, f"{side}_no"), bound, "left")
+    return gaps.select(
+        *STOP,
+        F.date_add("before", 1).alias("gap_start"),
+        F.date_sub("after", 1).alias("gap_end"),
+        "n_days",
+        (F.col("after_no") - F.col("before_no") - 1).alias("n_dataset_days"),
+    )
 
 
 def _month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def period_overlaps(counts: DataFrame) -> DataFrame:
-    """Pairs of periods that share dates at the same stops, so that adding them counts twice.
+def _overlapping(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair each distinct period with every ``outer`` one of its keys that overlaps it, once.
 
     Of two overlapping periods, one lasts several days and holds the other's start. The join is on
-    the stop and the month of that start, and single days are never compared with each other.
+    the month of that start, and single days are never compared with each other.
     """
     start, end = F.col("start_date"), F.col("end_date")
     outer_start, outer_end = F.col("outer_start"), F.col("outer_end")
-    periods = counts.where(start <= end).select("dataset_name", stop_key(), *PERIOD).distinct()
     outer = periods.where(start < end).select(
-        *STOP,
+        *keys,
         start.alias("outer_start"),
         end.alias("outer_end"),
         F.explode(F.sequence(_month_number(start), _month_number(end))).alias("month"),
     )
-    same_start = start == outer_start
     return (
         periods.withColumn("month", _month_number(start))
-        .join(shuffled(outer), [*STOP, "month"])
-        .where(start.between(outer_start, outer_end) & (~same_start | (end < outer_end)))
+        .join(shuffled(outer), [*keys, "month"])
+        .where(start.between(outer_start, outer_end) & ((start > outer_start) | (end < outer_end)))
+    )
+
+
+def period_overlaps(counts: DataFrame) -> DataFrame:
+    """Pairs of periods that share dates at the same stops, so that adding them counts twice.
+
+    Only the few periods that overlap within their dataset are then compared stop by stop.
+    """
+    start, end = F.col("start_date"), F.col("end_date")
+    dataset_period, forward = ["dataset_name", *PERIOD], counts.where(start <= end)
+    pair = F.array_sort(F.array(period(*PERIOD), period("outer_start", "outer_end")))
+    suspects = (
+        _overlapping(forward.select(*dataset_period).distinct(), ["dataset_name"])
+        .select("dataset_name", F.inline(pair))
+        .distinct()
+    )
+    stop_periods = (
+        forward.join(broadcast_if_small(materialize(suspects, "periods")), dataset_period)
+        .select("dataset_name", stop_key(), *PERIOD)
+        .distinct()
+    )
+    a, b = F.col("pair")[0], F.col("pair")[1]
+    return (
+        _overlapping(materialize(stop_periods, "stop-periods"), STOP)
+        .withColumn("pair", pair)
         .groupBy(
             "dataset_name",
-            outer_start.alias("a_start"),
-            F.when(same_start, end).otherwise(outer_end).alias("a_end"),
-            start.alias("b_start"),
-            F.when(same_start, outer_end).otherwise(end).alias("b_end"),
-            (F.datediff(F.least(end, outer_end), start) + 1).alias("n_shared_days"),
+            a["start_date"].alias("a_start"),
+            a["end_date"].alias("a_end"),
+            b["start_date"].alias("b_start"),
+            b["end_date"].alias("b_end"),
+            (F.datediff(F.least(end, "outer_end"), start) + 1).alias("n_shared_days"),
         )
         .agg(F.count("*").alias("n_stops"))
     )

@@ -131,6 +131,13 @@ def day_bit(day: Column | str) -> Column:
     return _bit(F.dayofmonth(day))
 
 
+def days_of_bits(month_first_day: Column | str, bits: Column | str) -> Column:
+    """The array of dates that a month's set of ``day_bit`` values stands for."""
+    numbers = F.sequence(F.lit(1), F.lit(31))
+    present = F.filter(numbers, lambda number: F.bit_get(bits, number) == 1)
+    return F.transform(present, lambda number: F.date_add(month_first_day, number - 1))
+
+
 def hour_start(local_time: Column | str) -> Column:
     """A zoneless timestamp cut to the hour, unaffected by the session's daylight saving."""
     midnight = as_column(local_time).cast("date").cast("timestamp_ntz")

@@ -1,5 +1,7 @@
 """Group stops by the shape of their week, such as commuter or leisure stops."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from stopflow.functions.calendar import Holidays, is_holiday
 from stopflow.functions.keys import STOP
 from stopflow.operators.counts import stop_days
+from stopflow.session import concurrently
 from stopflow.storage import materialize_counted
 
 
@@ -35,7 +38,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, n_starts: int = 3) -> Data
     if n_profiles < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=k, predictionCol="cluster_id")
-    models = [kmeans.setSeed(seed).fit(vectors) for seed in range(n_starts)]
+    starts = [KMeans(k=k, seed=seed, predictionCol="cluster_id") for seed in range(n_starts)]
+    models = concurrently(profiles.sparkSession, *(partial(start.fit, vectors) for start in starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(vectors).drop("features")

@@ -35,7 +35,7 @@ from stopflow.functions.measures import (
 )
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.enrich import match_by_name
-from stopflow.scaling import broadcast_if_small
+from stopflow.scaling import broadcast_if_small, is_small
 
 METHOD = "avg_daily_method"
 
@@ -170,11 +170,17 @@ def _stop_sums(records: DataFrame, feed: DataFrame | None) -> DataFrame:
         }
     )
     keys = [*STOP, METHOD, *PERIOD, "day", "label"]
-    summed = parts.groupBy(*keys).agg(*sums(*MEASURES))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*sums(*MEASURES))
+
     if feed is None:
-        return summed
-    # One shuffle by stop serves both this sum and the averaging that follows it.
-    return match_by_name(summed, feed).repartition(*STOP).groupBy(*keys).agg(*sums(*MEASURES))
+        return summed(parts)
+    if is_small(feed):
+        return summed(match_by_name(parts, feed))
+    # Summing first keeps a busy stop from crowding one task of the join. One shuffle by stop then
+    # serves both the second sum and the averaging that follows it.
+    return summed(match_by_name(summed(parts), feed).repartition(*STOP))
 
 
 def _observed_days(records: DataFrame, holidays: Holidays) -> DataFrame:

@@ -10,7 +10,7 @@ from stopflow.functions.geometry import has_pair
 from stopflow.functions.keys import STOP, id_key, stop_key
 from stopflow.functions.measures import sums
 from stopflow.operators.feeds import STOP_DETAILS, feed_names
-from stopflow.scaling import salted_lookup
+from stopflow.scaling import broadcast_if_small, salted_lookup
 
 STOP_ATTRIBUTES = ["stop_id", *STOP_DETAILS, "name_from_gtfs", "coords_from_gtfs"]
 
@@ -53,7 +53,7 @@ def match_by_name(stops: DataFrame, feed: DataFrame) -> DataFrame:
     Rows with an ID carry an ``id:`` key, so they match nothing and crowd no null key.
     """
     unique_names = feed_names(feed).where(F.col("n_named") == 1).drop("n_named")
-    return stops.join(unique_names, STOP, "left").withColumns(
+    return stops.join(broadcast_if_small(unique_names, feed), STOP, "left").withColumns(
         {
             "filled_from": F.when(F.col("named_stop_id").isNotNull(), F.col("stop_key")),
             "stop_key": F.coalesce(id_key("named_stop_id"), "stop_key"),

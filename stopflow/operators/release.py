@@ -19,6 +19,7 @@ from stopflow.operators.averages import (
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.enrich import enriched_stops
 from stopflow.operators.feeds import feed_stops
+from stopflow.storage import materialize
 
 
 def describe_averages(averages: DataFrame, stops: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def stop_ridership(
 
     Stop details join on the left, so a caller that selects none of them does not pay for them.
     """
-    feed = feed_stops(datasets, gtfs_stops)
+    feed = materialize(feed_stops(datasets, gtfs_stops), "feed")
     records = in_latest_period(counts, with_methods(datasets), rules)
     averages = stop_averages(records, rules, feed)
     return describe_averages(averages, enriched_stops(counts, feed), datasets)
@@ -47,12 +48,12 @@ def ridership_history(
     counts: DataFrame, datasets: DataFrame, gtfs_stops: DataFrame, rules: AveragingRules
 ) -> DataFrame:
     """The averages of every period, with ``period_rank`` 1 for each service's latest."""
-    methods = with_methods(datasets)
+    methods, feed = with_methods(datasets), materialize(feed_stops(datasets, gtfs_stops), "feed")
     records = in_every_period(counts, methods, rules)
     dataset_period = ["dataset_name", *PERIOD]
     ranks = reporting_periods(counts, methods, rules).select(*dataset_period, "period_rank")
     return (
-        stop_averages(records, rules, feed_stops(datasets, gtfs_stops))
+        stop_averages(records, rules, feed)
         .join(ranks, dataset_period)
         .select(*STOP, "day_type", *PERIOD, METHOD, *AVERAGES, "period_rank")
     )

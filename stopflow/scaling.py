@@ -16,14 +16,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is known to be small enough to broadcast."""
+    return estimated_bytes(rows) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after checking the size; otherwise the join shuffles.
 
     An aggregate of a large table looks large to the optimizer. If it has at most a few rows for
     each row of another table, such as the manifest, pass that table as ``bound``.
     """
-    small = estimated_bytes(rows if bound is None else bound) <= BROADCAST_BYTES
-    return F.broadcast(rows) if small else rows
+    return F.broadcast(rows) if is_small(rows if bound is None else bound) else rows
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def salted_lookup(
 
     Column ``n_rows`` of the lookup says how many ``rows`` have its key, and is dropped.
     """
-    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup.drop(n_rows)), on, "left")
     n_salts = F.greatest(F.ceil(F.col(n_rows) / rows_per_task), F.lit(1))
     salted, copies = with_salt(rows, lookup, on, n_salts), with_every_salt(lookup, n_salts)

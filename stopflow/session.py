@@ -28,6 +28,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions side by side, so that none leaves the cluster idle at its tail."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:

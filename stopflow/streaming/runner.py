@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stopflow.session import is_local
 from stopflow.sources.landing import as_uploads, with_relative_path
 from stopflow.sources.tables import TABLE_SCHEMAS, Tables
 from stopflow.storage import scratch_path
@@ -84,5 +85,9 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
-    with _defaults(changes.sparkSession, _STATE_ON_DISK):
+    spark, settings = changes.sparkSession, dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every shuffle partition opens a state store, and Spark's default suits a cluster.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.start(checkpointLocation=checkpoint)

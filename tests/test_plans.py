@@ -63,7 +63,9 @@ def test_the_manifest_is_broadcast_only_while_it_is_small(spark, data_dir, plan,
     assert "Broadcast" not in plan(release_of(tables))
 
 
-@pytest.mark.parametrize("name", ["enrich_stop_attributes", "path_deviation", "enrich_as_of"])
+@pytest.mark.parametrize(
+    "name", ["avg_daily_stop_ridership", "enrich_stop_attributes", "path_deviation", "enrich_as_of"]
+)
 def test_results_do_not_depend_on_broadcasts(spark, data_dir, nothing_is_small, name):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result.columns, result.collect(), STATEMENTS[name], data_dir)
