@@ -15,7 +15,8 @@ from stopflow.operators.feeds import (
     snapshot_calendar,
     snapshot_stops,
 )
-from stopflow.operators.graph import fewest_hops, follow_chains
+from stopflow.operators.graph import follow_chains
+from stopflow.operators.hops import fewest_hops
 from stopflow.operators.proximity import chain_clusters, join_within
 from stopflow.scaling import salted_lookup
 from stopflow.storage import materialize
@@ -96,10 +97,11 @@ def rides_from_busiest_stop(schedule: DataFrame) -> DataFrame:
         .agg(best_served["stop_id"].alias("stop_id"))
     )
     origins = materialize(origins, "origins")
-    reached = fewest_hops(calls.dropna(), origins, FEED_STOP, [FEED, "route_id"])
+    memberships = calls.dropna().toDF("network", "node", "group")
+    reached = fewest_hops(memberships, origins.toDF("network", "node"))
     return (
         calls.select(*FEED_STOP)
         .distinct()
         .join(origins.withColumnRenamed("stop_id", "origin_stop_id"), FEED)
-        .join(reached.withColumnRenamed("n_hops", "n_rides"), FEED_STOP, "left")
+        .join(reached.toDF(*FEED_STOP, "n_rides"), FEED_STOP, "left")
     )

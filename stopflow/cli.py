@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stopflow import schemas
+from stopflow import schemas, storage
 from stopflow.functions.projection import WGS84
 from stopflow.operators.averages import AveragingRules
 from stopflow.operators.counts import merge_aliases
@@ -62,9 +62,11 @@ _OPTIONS = {
     "format": dict(choices=["geoparquet", "geojson", "geojsonl"], default="geoparquet"),
     "properties": dict(help="feature properties to read, such as 'name string, population long'"),
     "lines": dict(action="store_true", help="read .geojsonl files instead of .geojson"),
+    "replace": dict(action="store_true", help="replace whatever is at the target"),
     "every": dict(help="keep running at this interval, such as '5 minutes'"),
 }
 _RULES = "holidays daily-period missing-days-are-zero derive-ridership-from counted-through"
+_GEOMETRY = "wkt-column geometry-type crs format"
 
 _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], None], str, str]] = []
 
@@ -110,11 +112,17 @@ def _rules(spark: SparkSession, args: Arguments) -> AveragingRules:
     )
 
 
+def _write_table(rows: DataFrame, path: str, replace: bool) -> None:
+    if not replace and storage.exists(rows.sparkSession, path):
+        raise SystemExit(f"{path} exists; pass --replace to write over it")
+    (write_csv if path.endswith(".csv") else write_parquet)(rows, path)
+
+
 def _write(rows: DataFrame, args: Arguments) -> None:
     """Write a geo table in ``--format``, and any other as CSV or Parquet by its target's name."""
     folder, _, name = args.target.rstrip("/").rpartition("/")
     if GEOMETRY not in rows.columns:
-        (write_csv if name.endswith(".csv") else write_parquet)(rows, args.target)
+        _write_table(rows, args.target, args.replace)
     elif args.format == "geoparquet":
         write_geoparquet(reproject(rows, args.crs), folder or ".", name)
     else:
@@ -213,7 +221,7 @@ def stop_history(spark: SparkSession, args: Arguments) -> None:
     updates.merge_snapshots(_gtfs_stops(spark, args), table)
 
 
-@_command("table target", "columns date-column start end where wkt-column geometry-type crs format")
+@_command("table target", f"columns date-column start end where replace {_GEOMETRY}")
 def extract(spark: SparkSession, args: Arguments) -> None:
     """Extract a warehouse table, optionally filtered and as a geo table."""
     rows = warehouse.extract(
@@ -230,7 +238,7 @@ def extract(spark: SparkSession, args: Arguments) -> None:
     _write(rows, args)
 
 
-@_command("source target", "wkt-column geometry-type lon-lat crs format")
+@_command("source target", f"lon-lat {_GEOMETRY}")
 def export(spark: SparkSession, args: Arguments) -> None:
     """Export a Parquet table, or a CSV file under cleaned headers, as points or lines."""
     if args.source.lower().endswith(".csv"):
@@ -243,14 +251,14 @@ def export(spark: SparkSession, args: Arguments) -> None:
         _write(points_from_lonlat(rows, *args.lon_lat), args)
 
 
-@_command("source properties target log", "name lines")
+@_command("source properties target log", "name lines replace")
 def import_geojson(spark: SparkSession, args: Arguments) -> None:
     """Read a folder of GeoJSON, or one named layer in it, into a Parquet table."""
     kind = geojson.LINES if args.lines else geojson.COLLECTION
     documents = geojson.read_documents(spark, args.source, kind, args.name)
     properties = StructType.fromDDL(args.properties)
-    write_parquet(geojson.parse_features(documents, properties, kind), args.target)
-    write_parquet(geojson.broken_documents(documents, kind), args.log)
+    _write_table(geojson.parse_features(documents, properties, kind), args.target, args.replace)
+    _write_table(geojson.broken_documents(documents, kind), args.log, args.replace)
 
 
 @_command("name source target", "manifest gtfs-stops holidays every")
@@ -284,14 +292,14 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     job.awaitTermination()
 
 
-@_command("name data", "target")
+@_command("name data", "target replace")
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a query over a data folder; show its first rows, or store it as Parquet or *.csv."""
     if args.name not in QUERIES:
         raise SystemExit(f"unknown query {args.name!r}; see the list command")
     rows = QUERIES[args.name](spark, args.data)
     if args.target:
-        _write(rows, args)
+        _write_table(rows, args.target, args.replace)
     else:
         rows.show(truncate=False)
 

@@ -1,12 +1,9 @@
 """Iterative graph algorithms. Each step is a stored table, so none depends on a live executor."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.scaling import ROWS_PER_TASK, with_every_salt, with_salt
-from stopflow.storage import cached, materialize, materialize_counted
+from stopflow.storage import materialize, materialize_counted
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -68,37 +65,3 @@ def follow_chains(links: DataFrame, within: list[str]) -> DataFrame:
         )
         links, reach = materialize(doubled, "links"), 2 * reach
     return links
-
-
-def fewest_hops(
-    memberships: DataFrame,
-    origins: DataFrame,
-    node: list[str],
-    group: list[str],
-    members_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
-    """The ``n_hops`` from ``origins`` to each reachable node, where a hop crosses a shared group.
-
-    A breadth-first search from nodes to groups and back, so members are never paired up. The
-    memberships are partitioned both ways once, with large groups split by a salt; after that only
-    the frontier is shuffled. ``memberships`` is read several times and should be stored.
-    """
-    n_salts = F.ceil(F.col("count") / members_per_task)
-    salted = with_salt(memberships, memberships.groupBy(*group).count(), group, n_salts)
-    with (
-        cached(salted.repartition(*node)) as by_node,
-        cached(salted.repartition(*group, "salt")) as by_group,
-    ):
-        frontier, n_reached = materialize_counted(origins.select(*node), "frontier")
-        levels = [frontier]
-        while n_reached:
-            groups = by_node.join(frontier, node, "left_semi").select(*group, "n_salts")
-            parts = with_every_salt(groups.distinct(), F.col("n_salts"))
-            members = by_group.join(parts, [*group, "salt"], "left_semi").select(*node).distinct()
-            # Hops go both ways, so a neighbour that is not new is in one of the last two levels.
-            known = reduce(DataFrame.union, levels[-2:])
-            fresh = members.join(known, node, "left_anti")
-            frontier, n_reached = materialize_counted(fresh, "frontier")
-            levels.append(frontier)
-    numbered = [level.withColumn("n_hops", F.lit(hops)) for hops, level in enumerate(levels)]
-    return reduce(DataFrame.union, numbered)

@@ -19,7 +19,7 @@ from stopflow.operators.feed_history import STOP_VERSIONS, fold_snapshots, unmer
 from stopflow.operators.feeds import FEED, STOP_DETAILS
 from stopflow.operators.release import stop_ridership
 from stopflow.operators.versions import from_latest_files
-from stopflow.scaling import broadcast_if_small, shuffled
+from stopflow.scaling import broadcast_if_small, salted_lookup, shuffled
 from stopflow.schemas import DATE, DOUBLE, TEXT, struct_of
 from stopflow.sinks.stored_table import StoredTable
 from stopflow.sinks.tabular import write_parquet
@@ -61,31 +61,41 @@ def store_counts(counts: DataFrame, table: StoredTable) -> None:
     table.create(counts.withColumns(added))
 
 
+def _resent_identities(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The identities on both sides, with their row counts and the file that first inserted them."""
+    inserted_from = F.max(F.when(F.col("origin") == "inserted", F.col("file_id")))
+    known = stored.groupBy(record_identity()).agg(
+        F.count("*").alias("n_stored"), inserted_from.alias("inserted_from")
+    )
+    sent = new_rows.groupBy(record_identity()).agg(F.count("*").alias("n_sent"))
+    resent = known.join(shuffled(sent), "identity").withColumn("is_resent", F.lit(True))
+    return storage.materialize(resent, "resent")
+
+
 def merge_counts(new_rows: DataFrame, table: StoredTable) -> None:
     """Upsert standardized rows: an identity's rows from its latest file replace all stored ones.
 
     Only the stored rows of periods that were sent again are compared by identity.
     """
     dataset_period = ["dataset_name", *PERIOD]
-    sent = new_rows.select(*dataset_period, F.lit(True).alias("was_sent")).distinct()
-    sent = storage.materialize(sent, "periods")
-    months = table.partitions_of(sent.withColumn("end_month", _end_month()))
-    stored = table.read(months).join(broadcast_if_small(sent), dataset_period, "left")
-    contested = stored.where("was_sent").withColumn("identity", record_identity())
-    incoming = from_latest_files(new_rows).withColumn("identity", record_identity())
-
-    inserted_from = F.when(F.col("origin") == "inserted", F.col("file_id"))
-    known = contested.groupBy("identity").agg(
-        F.count("*").alias("n_stored"), F.max(inserted_from).alias("inserted_from")
+    periods = storage.materialize(new_rows.select(*dataset_period).distinct(), "periods")
+    months = table.partitions_of(periods.withColumn("end_month", _end_month()))
+    contested, untouched = (
+        table.read(months).join(broadcast_if_small(periods), dataset_period, how)
+        for how in ("left_semi", "left_anti")
     )
-    is_new = F.col("n_stored").isNull() | (F.col("inserted_from") == F.col("file_id"))
-    merged = incoming.join(shuffled(known), "identity", "left").withColumns(
+    resent = _resent_identities(contested, new_rows)
+
+    def marked(rows: DataFrame, n_rows: str) -> DataFrame:
+        return salted_lookup(rows.select("*", record_identity()), resent, ["identity"], n_rows)
+
+    is_new = F.col("is_resent").isNull() | (F.col("inserted_from") == F.col("file_id"))
+    merged = marked(from_latest_files(new_rows), "n_sent").withColumns(
         {"origin": F.when(is_new, "inserted").otherwise("updated"), "end_month": _end_month()}
     )
-    replaced = shuffled(new_rows.select(record_identity()).distinct())
-    kept = contested.join(replaced, "identity", "left_anti")
-    parts = stored.where("was_sent IS NULL"), kept, merged
-    table.replace(months, reduce(DataFrame.union, (part.to(table.schema) for part in parts)))
+    kept = marked(contested, "n_stored").where(F.col("is_resent").isNull())
+    parts = (part.to(table.schema) for part in (untouched, kept, merged))
+    table.replace(months, reduce(DataFrame.union, parts))
 
 
 def release_table(spark: SparkSession, path: str) -> StoredTable:

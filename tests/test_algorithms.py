@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stopflow import scaling
 from stopflow.operators.edit_distance import join_similar
-from stopflow.operators.graph import connected_components, fewest_hops, follow_chains
+from stopflow.operators.graph import connected_components, follow_chains
+from stopflow.operators.hops import fewest_hops
 from stopflow.operators.lines import distances_to_line
 from stopflow.operators.proximity import chain_clusters, join_within
 from tests.builders import table
@@ -122,12 +123,15 @@ def test_chains_are_followed_to_their_end_within_a_feed(spark):
     assert_same_rows(followed.collect(), expected)
 
 
-def test_hops_cross_a_group_that_is_split_over_tasks(spark):
-    members = [(n, "large") for n in range(200)] + [(199, "spur"), (200, "spur"), (300, "apart")]
-    memberships = table(spark, "stop int, route string", members)
-    origin = table(spark, "stop int", [(0,)])
-    reached = fewest_hops(memberships, origin, ["stop"], ["route"], members_per_task=30)
-    assert dict(reached.collect()) == {0: 0, 200: 2} | dict.fromkeys(range(1, 200), 1)
+@pytest.mark.parametrize("members_per_task", [1, 30, 1000])
+def test_hops_are_the_same_however_networks_are_split(spark, members_per_task):
+    hub = [("hub", n, 0) for n in range(100)] + [("hub", 99, 1), ("hub", 100, 1), ("hub", 300, 2)]
+    ring = [("ring", (n + step) % 7, n) for n in range(7) for step in (0, 1)]
+    memberships = table(spark, "network string, node int, group int", [*hub, *ring, ("lost", 0, 0)])
+    origins = table(spark, "network string, node int", [("hub", 0), ("ring", 0), ("lone", 5)])
+    expected = [("lone", 5, 0), ("hub", 100, 2), *(("hub", n, min(n, 1)) for n in range(100))]
+    expected += [("ring", n, min(n, 7 - n)) for n in range(7)]
+    assert_same_rows(fewest_hops(memberships, origins, members_per_task).collect(), expected)
 
 
 def test_salted_lookup_equals_a_plain_join(spark, monkeypatch):

@@ -74,5 +74,7 @@ def test_queries_are_listed_and_run_by_name(data_dir, home, run, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     run(f"query --name collection_window --data {data_dir} --target @windows.csv")
     assert next(home.glob("windows.csv/*.csv")).read_text().startswith("dataset_name,")
+    with pytest.raises(SystemExit, match="--replace"):
+        run(f"query --name collection_window --data {data_dir} --target @landing")
     with pytest.raises(SystemExit, match="unknown query"):
         run(f"query --name nothing --data {data_dir}")
