@@ -1,7 +1,7 @@
 """Day types, reporting periods and day counts. Periods include both of their ends."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -138,7 +138,12 @@ def days_of_bits(month_first_day: Column | str, bits: Column | str) -> Column:
     return F.transform(present, lambda number: F.date_add(month_first_day, number - 1))
 
 
-def hour_start(local_time: Column | str) -> Column:
+def local_time(moment: datetime) -> Column:
+    """A Python time as a zoneless timestamp, without passing through any time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
+def hour_start(time: Column | str) -> Column:
     """A zoneless timestamp cut to the hour, unaffected by the session's daylight saving."""
-    midnight = as_column(local_time).cast("date").cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(local_time))
+    midnight = as_column(time).cast("date").cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.hour(time))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopflow import schemas, storage
+from stopflow.functions.calendar import local_time
 from stopflow.plans.stages import standardize_stage
 from stopflow.schemas import LOCAL_TIME, LONG, TEXT, struct_of
 from stopflow.sinks.tabular import write_parquet
@@ -84,8 +85,7 @@ def load_new_files(
     ledger, run = read_ledger(spark, store), f"run={len(_finished_runs(spark, store))}"
     arrived = read_uploads(spark, source).where(F.col("file_kind") == "counts").drop("content")
     if until is not None:
-        cutoff = F.lit(until.isoformat()).cast("timestamp_ntz")
-        arrived = arrived.where(F.col("received_at") <= cutoff)
+        arrived = arrived.where(F.col("received_at") <= local_time(until))
     new, n_new = storage.materialize_counted(arrived.join(ledger, "file_id", "left_anti"), "new")
     if not n_new:
         return 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from stopflow.functions.calendar import fiscal_year
+from stopflow.functions.calendar import fiscal_year, local_time
 from stopflow.functions.columns import quoted
 from stopflow.functions.keys import PERIOD
 from stopflow.functions.measures import MEASURES, sums
@@ -197,7 +197,7 @@ def refresh_release(
     tables, folder = Tables(spark, data_dir), scratch_path(spark, "refresh")
     inputs = tables.datasets, tables.gtfs_stops, AveragingRules(tables.holidays)
     table = updates.release_table(spark, f"{folder}/release")
-    in_time = F.col("received_at") < F.lit(released_at.isoformat()).cast("timestamp_ntz")
+    in_time = F.col("received_at") < local_time(released_at)
     updates.store_release(stop_ridership(tables.counts.where(in_time), *inputs), table)
     return updates.refresh_stored_release(
         tables.counts, *inputs, table, f"{folder}/changes", since=released_at

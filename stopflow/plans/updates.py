@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stopflow import schemas, storage
+from stopflow.functions.calendar import local_time
 from stopflow.functions.keys import PERIOD, SERVICE, folder_key, record_identity
 from stopflow.functions.measures import AVERAGES
 from stopflow.operators.averages import AveragingRules
@@ -151,7 +152,7 @@ def refresh_stored_release(
     if since is None:
         services = {*table.partitions_of(datasets), *table.partitions_of(table.read())}
     else:
-        late = counts.where(F.col("received_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
+        late = counts.where(F.col("received_at") >= local_time(since))
         services = table.partitions_of(attach_catalog(late, datasets, ["service_key"], "inner"))
         datasets = datasets.where(F.col("service_key").isin(services))
         counts = attach_catalog(counts, datasets, [], "left_semi")

@@ -1,6 +1,7 @@
 """Paths on Hadoop file systems, and scratch space that outlives any one executor."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -43,6 +44,14 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def order_by_name(spark: SparkSession, folder: str) -> None:
+    """Date a folder's files in the order of their names, which a file stream then follows."""
+    now = time.time_ns() // 1_000_000
+    for number, name in enumerate(list_names(spark, folder)):
+        filesystem, location = _resolve(spark, f"{folder}/{name}")
+        filesystem.setTimes(location, now + number, -1)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new name on the same file system."""
     filesystem, location = _resolve(spark, source)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopflow.functions.keys import STOP
+from stopflow.functions.keys import PERIOD, STOP
 from stopflow.functions.measures import MEASURES, sums
 from stopflow.operators.queries import feed_of
 from stopflow.sources.tables import Tables
@@ -11,6 +11,9 @@ from stopflow.storage import scratch_path
 from stopflow.streaming import counts, submissions, taps
 from stopflow.streaming.runner import replay_table
 
+_STOP_PERIOD = ["dataset_name", "stop_id", "stop_name", *PERIOD]
+_TAP = ["tap_id", "dataset_name", "tapped_at", "stop_id"]
+
 
 def stream_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardize agencies' files as they land; return each dataset's catalog facts."""
@@ -32,22 +35,24 @@ def stream_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tap_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count fare transactions per stop and hour as they arrive."""
-    store = scratch_path(spark, "hourly")
-    taps.start_hourly(replay_table(Tables(spark, data_dir), "fare_taps"), store).awaitTermination()
+    tables, store = Tables(spark, data_dir), scratch_path(spark, "hourly")
+    rows = replay_table(tables, "fare_taps", [*_TAP, "riders"])
+    taps.start_hourly(rows, store).awaitTermination()
     return taps.hourly_table(spark, store).read().drop("service_date")
 
 
 def stream_tap_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each card's fare transactions into journeys as they arrive."""
     tables, store = Tables(spark, data_dir), scratch_path(spark, "journeys")
-    taps.start_journeys(replay_table(tables, "fare_taps"), store).awaitTermination()
+    rows = replay_table(tables, "fare_taps", [*_TAP, "card_id", "route_id"])
+    taps.start_journeys(rows, store).awaitTermination()
     return taps.describe_journeys(taps.journey_table(spark, store).read())
 
 
 def stream_stop_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each stop's monthly average boardings current as daily counts arrive."""
     tables, store = Tables(spark, data_dir), scratch_path(spark, "averages")
-    rows = replay_table(tables, "stop_counts")
+    rows = replay_table(tables, "stop_counts", [*_STOP_PERIOD, "boardings"])
     counts.start_stop_averages(rows, feed_of(tables), tables.holidays, store).awaitTermination()
     return counts.averages_table(spark, store).read()
 
@@ -55,7 +60,7 @@ def stream_stop_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold only each service's most recent reporting period as deliveries arrive."""
     tables, store = Tables(spark, data_dir), scratch_path(spark, "latest-period")
-    rows = replay_table(tables, "stop_counts")
+    rows = replay_table(tables, "stop_counts", [*_STOP_PERIOD, "day_label", *MEASURES])
     counts.start_latest_period(rows, tables.datasets, store).awaitTermination()
     return counts.latest_period_table(spark, store).read().drop("service_key")
 

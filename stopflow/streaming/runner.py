@@ -1,7 +1,7 @@
 """Sources of deliveries, and how the streaming jobs are started."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from stopflow.session import is_local
 from stopflow.sources.landing import as_uploads, with_relative_path
-from stopflow.sources.tables import TABLE_SCHEMAS, Tables
-from stopflow.storage import scratch_path
+from stopflow.sources.tables import Tables
+from stopflow.storage import order_by_name, scratch_path
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -43,19 +43,22 @@ def watch_landing(
     return as_uploads(with_relative_path(files, folder))
 
 
-def replay_table(tables: Tables, name: str, n_batches: int = 3) -> DataFrame:
+def replay_table(
+    tables: Tables, name: str, columns: Sequence[str] = ("*",), n_batches: int = 3
+) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
 
     A table of enough files is streamed in place; a smaller one is first cut into more files.
     """
-    spark, rows, folder = tables.spark, tables.read(name), tables.path(name)
+    spark, rows, folder = tables.spark, tables.read(name).select(*columns), tables.path(name)
     if len(rows.inputFiles()) < n_batches:
         n_files = n_batches * spark.sparkContext.defaultParallelism
         folder = scratch_path(spark, f"{name}-deliveries")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(folder)
+        order_by_name(spark, folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
     files_per_batch = math.ceil(len(rows.inputFiles()) / n_batches)
-    return read_deliveries(spark, folder, TABLE_SCHEMAS[name], files_per_batch)
+    return read_deliveries(spark, folder, rows.schema, files_per_batch)
 
 
 @contextmanager
