@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stopflow import schemas
@@ -80,6 +81,19 @@ def test_geoparquet_declares_its_geometry_and_a_repeat_leaves_no_extras(spark, p
     assert geo.crs_of(read_geoparquet(spark, path)) == ALBERS_METRES
 
 
+def test_tasks_that_fail_halfway_leave_no_extra_features(points, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    stops = points(30, 3)
+    flaky = geo.with_geometry(stops.mapInArrow(fail_once, stops.schema), F.col("geometry"))
+    assert pq.read_table(write_geoparquet(flaky, str(tmp_path), "stops")).num_rows == 30
+    files = Path(write_geojson(flaky, str(tmp_path), "stops")).glob("*.geojson")
+    assert sum(len(json.loads(file.read_text())["features"]) for file in files) == 30
+
+
 def test_geoparquet_export_leaves_foreign_folders_alone(points, tmp_path):
     (tmp_path / "stops.parquet").mkdir()
     (tmp_path / "stops.parquet" / "notes.txt").write_text("keep")
