@@ -139,8 +139,7 @@ def collect(spark: SparkSession, args: Arguments) -> None:
 @_command("source manifest target")
 def standardize(spark: SparkSession, args: Arguments) -> None:
     """Turn agencies' files into <target>/long and <target>/quarantine."""
-    targets = f"{args.target}/long", f"{args.target}/quarantine"
-    stages.standardize_stage(read_uploads(spark, args.source), _datasets(spark, args), *targets)
+    stages.standardize_stage(read_uploads(spark, args.source), _datasets(spark, args), args.target)
 
 
 @_command("counts manifest gtfs-stops target")

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stopflow.functions.calendar import Holidays, date_array, is_holiday
@@ -12,6 +12,35 @@ from stopflow.operators.counts import stop_days
 _SUNDAY, _HOLIDAY = 6, 7
 
 
+def _fit(days: DataFrame, first_day: date, weeks: int) -> DataFrame:
+    """Per stop: its ``baseline``, the ``usual`` value per kind of day, and the later ``actuals``.
+
+    The two maps are small: there are eight kinds of day, and ``days`` ends with the forecast.
+    """
+    day, boardings, usual = F.col("service_date"), F.col("boardings"), F.col("usual")
+    is_past = day < first_day
+    recency = F.row_number().over(Window.partitionBy(*STOP, "kind", is_past).orderBy(day.desc()))
+    known_kinds = F.collect_list(F.when(usual.isNotNull(), F.struct("kind", usual)))
+    return (
+        days.repartition(*STOP)
+        .withColumn("is_recent", is_past & (recency <= weeks))
+        .groupBy(*STOP, "kind")
+        .agg(
+            F.median(F.when(F.col("is_recent"), boardings)).alias("usual"),
+            F.sum(F.when(is_past, boardings)).alias("past_boardings"),
+            F.count_if(is_past).alias("n_past"),
+            F.collect_list(F.when(~is_past, F.struct(day, boardings))).alias("actuals"),
+        )
+        .groupBy(*STOP)
+        .agg(
+            F.sum("n_past").alias("n_past"),
+            F.try_divide(F.sum("past_boardings"), F.sum("n_past")).alias("baseline"),
+            F.map_from_entries(known_kinds).alias("usual"),
+            F.map_from_entries(F.flatten(F.collect_list("actuals"))).alias("actuals"),
+        )
+    )
+
+
 def forecast_stop_boardings(
     counts: DataFrame,
     holidays: Holidays,
@@ -26,43 +55,18 @@ def forecast_stop_boardings(
     the week, or holidays. Medians shrug off the absurd counts that a faulty counter reports. Later
     counts only fill ``actual``; ``baseline`` is the plain mean of the earlier ones.
     """
-    day, boardings = F.col("service_date"), F.col("boardings")
+    day = F.col("service_date")
     days_ahead = [first_day + timedelta(days=step) for step in range(horizon)]
     kind = F.when(is_holiday(day, holidays), _HOLIDAY).otherwise(F.weekday(day))
-    is_past = day < first_day
-    recency = F.row_number().over(Window.partitionBy(*STOP, "kind", is_past).orderBy(day.desc()))
-
-    def short_list(entry: Column, condition: Column) -> Column:
-        return F.collect_list(F.when(condition, entry))
-
-    # The lists hold at most ``horizon`` days and eight kinds of day.
-    by_kind = (
-        stop_days(counts.where(F.col("start_date") <= days_ahead[-1]))
-        .repartition(*STOP)
-        .withColumn("kind", kind)
-        .withColumn("is_recent", is_past & (recency <= weeks))
-        .groupBy(*STOP, "kind")
-        .agg(
-            F.median(F.when(F.col("is_recent"), boardings)).alias("usual"),
-            F.sum(F.when(is_past, boardings)).alias("past_boardings"),
-            F.count_if(is_past).alias("n_past"),
-            short_list(F.struct(day, boardings), ~is_past).alias("actuals"),
-        )
-    )
-    usual = F.col("usual")
-    by_stop = by_kind.groupBy(*STOP).agg(
-        F.sum("n_past").alias("n_past"),
-        F.try_divide(F.sum("past_boardings"), F.sum("n_past")).alias("baseline"),
-        F.map_from_entries(short_list(F.struct("kind", usual), usual.isNotNull())).alias("usual"),
-        F.map_from_entries(F.flatten(F.collect_list("actuals"))).alias("actuals"),
-    )
+    days = stop_days(counts.where(F.col("start_date") <= days_ahead[-1])).withColumn("kind", kind)
     predicted = F.coalesce(
-        F.try_element_at(usual, kind),
-        F.try_element_at(usual, F.least(kind, F.lit(_SUNDAY))),
+        F.try_element_at("usual", kind),
+        F.try_element_at("usual", F.least(kind, F.lit(_SUNDAY))),
         "baseline",
     )
     return (
-        by_stop.where(F.col("n_past") >= min_days)
+        _fit(days, first_day, weeks)
+        .where(F.col("n_past") >= min_days)
         .withColumn("service_date", F.explode(date_array(days_ahead)))
         .withColumn("actual", F.try_element_at("actuals", day))
         .withColumn("predicted", F.greatest(predicted, F.lit(0.0)))

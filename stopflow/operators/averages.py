@@ -83,10 +83,14 @@ def _left_out_reason() -> Column:
     )
 
 
-def _labelled_periods(counts: DataFrame, methods: DataFrame) -> DataFrame:
+def period_tallies(counts: DataFrame) -> DataFrame:
     """The record count of each dataset, period and label: a table the size of a calendar."""
-    tallies = counts.groupBy("dataset_name", *PERIOD, "day_label").count()
-    return attach_catalog(tallies, methods, [*SERVICE, METHOD, F.lit(True).alias("listed")])
+    return counts.groupBy("dataset_name", *PERIOD, "day_label").count()
+
+
+def _labelled_periods(counts: DataFrame, methods: DataFrame) -> DataFrame:
+    declared = [*SERVICE, METHOD, F.lit(True).alias("listed")]
+    return attach_catalog(period_tallies(counts), methods, declared)
 
 
 def left_out_records(counts: DataFrame, methods: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from stopflow.scaling import salted_lookup
 from stopflow.storage import materialize
 
 
-def from_latest_files(long_rows: DataFrame) -> DataFrame:
-    """For each record identity, keep all its rows from the latest file that holds it.
+def flag_latest_files(long_rows: DataFrame) -> DataFrame:
+    """Add ``is_latest``: whether a row comes from the latest file that holds its identity.
 
     Only identities that several files hold are joined back, which is usually a small share.
     """
@@ -26,4 +26,9 @@ def from_latest_files(long_rows: DataFrame) -> DataFrame:
     )
     judged = salted_lookup(keyed, materialize(contested, "contested"), ["identity"], "n_rows")
     stands = F.col("latest_file").isNull() | (F.col("file_id") == F.col("latest_file"))
-    return judged.where(stands).select(*long_rows.columns)
+    return judged.select(*long_rows.columns, stands.alias("is_latest"))
+
+
+def from_latest_files(long_rows: DataFrame) -> DataFrame:
+    """For each record identity, keep all its rows from the latest file that holds it."""
+    return flag_latest_files(long_rows).where("is_latest").drop("is_latest")

@@ -16,7 +16,8 @@ from stopflow.operators.averages import (
 )
 from stopflow.operators.catalog import dataset_catalog
 from stopflow.operators.release import describe_averages
-from stopflow.operators.versions import from_latest_files
+from stopflow.operators.standardize import checked_records, long_rows, quarantined
+from stopflow.operators.versions import flag_latest_files
 from stopflow.plans import stages
 from stopflow.sinks.tabular import write_parquet
 from stopflow.sources.landing import read_uploads
@@ -61,16 +62,14 @@ def run_collection(
     datasets = read_parquet(spark, manifest, schemas.AGENCY_DATASETS)
 
     def current_counts() -> DataFrame:
-        return read_parquet(spark, f"{standardized}/current", schemas.LONG_TABLE)
+        schema = schemas.extended(schemas.LONG_TABLE, is_latest=schemas.FLAG)
+        return read_parquet(spark, f"{standardized}/long", schema).where("is_latest")
 
     def standardize() -> None:
-        every_version = stages.standardize_stage(
-            read_uploads(spark, source),
-            datasets,
-            f"{standardized}/long",
-            f"{standardized}/quarantine",
-        )
-        write_parquet(from_latest_files(every_version), f"{standardized}/current")
+        with storage.cached(checked_records(read_uploads(spark, source), datasets)) as checked:
+            write_parquet(quarantined(checked), f"{standardized}/quarantine")
+            flagged = flag_latest_files(long_rows(checked))
+            write_parquet(flagged, f"{standardized}/long", ["is_latest"])
 
     def enrich() -> None:
         feeds = read_parquet(spark, gtfs_stops, schemas.GTFS_STOPS)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stopflow import schemas, storage
 from stopflow.functions.calendar import local_time
-from stopflow.plans.stages import standardize_stage
+from stopflow.operators.standardize import checked_records
+from stopflow.plans.stages import store_checked
 from stopflow.schemas import LOCAL_TIME, LONG, TEXT, struct_of
 from stopflow.sinks.tabular import write_parquet
 from stopflow.sources.landing import fetch_uploads, read_uploads
@@ -94,8 +95,8 @@ def load_new_files(
     files = _mark_duplicates(storage.materialize(digests.drop("content"), "digests"), ledger)
     with storage.cached(files):
         originals = fetch_uploads(files.where(F.col("duplicate_of").isNull()), source)
-        quarantine_path = f"{store}/quarantine/{run}"
-        loaded = standardize_stage(originals, datasets, f"{store}/long/{run}", quarantine_path)
+        long_path, quarantine_path = f"{store}/long/{run}", f"{store}/quarantine/{run}"
+        loaded = store_checked(checked_records(originals, datasets), long_path, quarantine_path)
         quarantine = read_parquet(spark, quarantine_path, schemas.QUARANTINE)
         write_parquet(_ledger_entries(files, loaded, quarantine), f"{store}/ledger/{run}")
     return n_new

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType
 
 from stopflow.functions.calendar import fiscal_year, local_time
 from stopflow.functions.columns import quoted
@@ -23,7 +23,7 @@ from stopflow.operators.standardize import checked_records, quarantined, standar
 from stopflow.plans import ingest, ledger, stages, updates
 from stopflow.plans.collection import run_collection
 from stopflow.scaling import broadcast_if_small
-from stopflow.schemas import LONG, SITES, TEXT, struct_of
+from stopflow.schemas import LONG, SITES, TEXT, extended, struct_of
 from stopflow.sinks.tabular import write_parquet
 from stopflow.sources.delimited import load_catalog, load_release
 from stopflow.sources.landing import read_landing, unpack_uploads
@@ -74,7 +74,7 @@ def ingest_excel_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert workbooks of places to GeoParquet points; return the stored places."""
     landing = _landed(Tables(spark, data_dir).uploads.where(F.col("file_kind") == "sites"))
     folder = ingest.convert_site_workbooks(spark, landing, scratch_path(spark, "places"))
-    schema = StructType([*SITES]).add(GEOMETRY, BinaryType())
+    schema = extended(SITES, geometry=BinaryType())
     stored = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
     return stored.select(*SITES.names, F.hex(GEOMETRY).alias("wkb_hex"))
 
@@ -82,10 +82,7 @@ def ingest_excel_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all count files into the typed long table, with a quarantine beside it."""
     tables, target = Tables(spark, data_dir), scratch_path(spark, "standardized")
-    stored = stages.standardize_stage(
-        tables.uploads, tables.datasets, f"{target}/long", f"{target}/quarantine"
-    )
-    return stored.drop("received_at")
+    return stages.standardize_stage(tables.uploads, tables.datasets, target).drop("received_at")
 
 
 def submission_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

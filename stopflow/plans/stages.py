@@ -6,7 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stopflow import schemas, storage
-from stopflow.operators.averages import AveragingRules, left_out_records, with_methods
+from stopflow.operators.averages import (
+    AveragingRules,
+    left_out_records,
+    period_tallies,
+    with_methods,
+)
 from stopflow.operators.catalog import dataset_catalog
 from stopflow.operators.checks import require_same_count, require_schema, require_unique
 from stopflow.operators.enrich import enrich_counts, enriched_stops
@@ -31,15 +36,19 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def standardize_stage(
-    uploads: DataFrame, datasets: DataFrame, long_path: str, quarantine_path: str
-) -> DataFrame:
-    """Parse the count files once, store the long table and the quarantine, return the former."""
-    with storage.cached(checked_records(uploads, datasets)) as checked:
+def store_checked(checked: DataFrame, long_path: str, quarantine_path: str) -> DataFrame:
+    """Compute ``checked_records`` once, store the long table and quarantine, return the former."""
+    with storage.cached(checked):
         write_parquet(quarantined(checked), quarantine_path)
         return store(long_rows(checked), long_path)
 
 
+def standardize_stage(uploads: DataFrame, datasets: DataFrame, target: str) -> DataFrame:
+    """Store the count files as ``long`` and ``quarantine`` under ``target``; return the former."""
+    checked = checked_records(uploads, datasets)
+    return store_checked(checked, f"{target}/long", f"{target}/quarantine")
+
+
 def enrich_stage(
     counts: DataFrame, datasets: DataFrame, gtfs_stops: DataFrame, target: str
 ) -> DataFrame:
@@ -73,7 +82,9 @@ def release_stage(
         return release
 
     report = partial(report_left_out, counts, datasets, f"{target}/left_out.csv")
-    return concurrently(counts.sparkSession, write_release, report)[0]
+    # The choice of the latest period and the report start from the same pass over the counts.
+    with storage.cached(period_tallies(counts)):
+        return concurrently(counts.sparkSession, write_release, report)[0]
 
 
 def catalog_stage(

@@ -8,7 +8,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stopflow import schemas, storage
 from stopflow.functions.calendar import local_time
@@ -21,7 +20,7 @@ from stopflow.operators.feeds import FEED, STOP_DETAILS
 from stopflow.operators.release import stop_ridership
 from stopflow.operators.versions import from_latest_files
 from stopflow.scaling import broadcast_if_small, salted_lookup, shuffled
-from stopflow.schemas import DATE, DOUBLE, TEXT, struct_of
+from stopflow.schemas import DATE, DOUBLE, TEXT, extended, struct_of
 from stopflow.sinks.stored_table import StoredTable
 from stopflow.sinks.tabular import write_parquet
 
@@ -42,13 +41,9 @@ CHANGE_LOG = struct_of(
 AVERAGE_TOLERANCE = 1e-6
 
 
-def _extended(schema: StructType, **fields) -> StructType:
-    return StructType([*schema, *struct_of(**fields)])
-
-
 def long_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored long table. ``origin`` says if a row was ``kept``, ``updated`` or ``inserted``."""
-    schema = _extended(schemas.LONG_TABLE, origin=TEXT, end_month=DATE)
+    schema = extended(schemas.LONG_TABLE, origin=TEXT, end_month=DATE)
     return StoredTable(spark, path, schema, "end_month")
 
 
@@ -101,7 +96,7 @@ def merge_counts(new_rows: DataFrame, table: StoredTable) -> None:
 
 def release_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored release. A service's rows depend on no other's, so each is one partition."""
-    schema = _extended(schemas.RELEASE, stop_key=TEXT, service_key=TEXT)
+    schema = extended(schemas.RELEASE, stop_key=TEXT, service_key=TEXT)
     return StoredTable(spark, path, schema, "service_key")
 
 
@@ -170,7 +165,7 @@ def refresh_stored_release(
 
 def stop_history_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored history of GTFS stops, with one partition per feed."""
-    return StoredTable(spark, path, _extended(STOP_VERSIONS, feed_key=TEXT), "feed_key")
+    return StoredTable(spark, path, extended(STOP_VERSIONS, feed_key=TEXT), "feed_key")
 
 
 def merge_snapshots(gtfs_stops: DataFrame, table: StoredTable) -> None:

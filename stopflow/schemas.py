@@ -17,6 +17,11 @@ def struct_of(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def extended(schema: T.StructType, **fields: T.DataType) -> T.StructType:
+    """A schema with further fields after its own."""
+    return T.StructType([*schema, *struct_of(**fields)])
+
+
 _COUNT_FIELDS = dict(
     dataset_name=TEXT,
     start_date=DATE,

@@ -15,7 +15,7 @@ _RUN_FOLDER = f"stopflow-{uuid.uuid4().hex}"
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

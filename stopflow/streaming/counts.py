@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from stopflow import schemas
 from stopflow.analysis.trends import MONTH, monthly_stop_averages
@@ -13,7 +12,7 @@ from stopflow.functions.measures import MEASURES, sums
 from stopflow.functions.text import fold
 from stopflow.operators.catalog import attach_catalog
 from stopflow.scaling import broadcast_if_small
-from stopflow.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct_of
+from stopflow.schemas import DATE, DOUBLE, INT, LONG, TEXT, extended, struct_of
 from stopflow.sinks.stored_table import StoredTable
 from stopflow.storage import materialize
 from stopflow.streaming import runner
@@ -40,9 +39,7 @@ LATEST_PERIOD = struct_of(
     service_key=TEXT,
 )
 
-CURRENT_RECORDS = StructType(
-    [*schemas.STOP_COUNTS, *struct_of(stop_key=TEXT, n_versions=LONG, end_month=DATE)]
-)
+CURRENT_RECORDS = extended(schemas.STOP_COUNTS, stop_key=TEXT, n_versions=LONG, end_month=DATE)
 
 
 def averages_table(spark: SparkSession, store: str) -> StoredTable:

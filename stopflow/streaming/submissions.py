@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from stopflow.functions.keys import dataset_id
 from stopflow.functions.measures import sums
 from stopflow.operators.catalog import presence_facts, window_facts
-from stopflow.plans.stages import standardize_stage
+from stopflow.operators.standardize import checked_records
+from stopflow.plans.stages import store_checked
 from stopflow.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, TRACKED_FIELDS, struct_of
 from stopflow.sinks.stored_table import StoredTable
 from stopflow.streaming import runner
@@ -57,8 +58,9 @@ def start_submissions(
     """Add a folder per batch to ``long`` and ``quarantine`` in ``store``, and update the facts."""
     facts = facts_table(uploads.sparkSession, store)
 
-    def store_batch(files: DataFrame, number: int) -> None:
+    def store_batch(checked: DataFrame, number: int) -> None:
         targets = (f"{store}/{name}/batch={number}" for name in ("long", "quarantine"))
-        facts.merge(_file_facts(standardize_stage(files, datasets, *targets)), _combined, number)
+        facts.merge(_file_facts(store_checked(checked, *targets)), _combined, number)
 
-    return runner.start(uploads, store_batch, f"{store}/checkpoint", every)
+    records = checked_records(uploads, datasets)
+    return runner.start(records, store_batch, f"{store}/checkpoint", every)

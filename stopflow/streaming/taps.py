@@ -96,7 +96,8 @@ def _hourly_pieces(taps: DataFrame) -> DataFrame:
 def _join_up(pieces: DataFrame) -> DataFrame:
     """Merge journeys that are within the transfer window of each other.
 
-    However busy a card is, it has at most two pieces per hour here: one stored and one new.
+    However busy a card is, it has at most two pieces per hour here: one stored and one new. A piece
+    lists its distinct routes, never its taps.
     """
     in_order = Window.partitionBy(*CARD).orderBy("first_tap")
     ended_before = F.max(_ended()).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -10,11 +10,13 @@ from stopflow import schemas
 from stopflow.operators.averages import AveragingRules
 from stopflow.operators.checks import CheckFailed
 from stopflow.operators.release import stop_ridership
-from stopflow.plans import ledger, stages, updates
+from stopflow.plans import collection, ledger, stages, updates
+from stopflow.registry import QUERIES
 from stopflow.sinks.stored_table import StoredTable
 from stopflow.sinks.tabular import write_parquet
 from stopflow.sources.delimited import load_catalog, load_release
-from tests.builders import count, dataset, gtfs_stop, table
+from stopflow.sources.tables import TABLE_SCHEMAS
+from tests.builders import arrow_table, count, dataset, gtfs_stop, table
 from tests.comparing import assert_same_rows
 
 
@@ -32,7 +34,7 @@ def test_collection_resumes_after_a_stop_and_restarts_on_new_files(spark, home,
 
     with patch.object(stages, "require_same_count", side_effect=Stopped), pytest.raises(Stopped):
         published()
-    with patch.object(stages, "standardize_stage", side_effect=Stopped):
+    with patch.object(collection, "checked_records", side_effect=Stopped):
         assert published() == [("Main St", 15.0)]
     quarantine = pq.read_table(next(home.glob("work/*/standardized/quarantine")))
     assert sorted(quarantine["reason"].to_pylist()) == ["bad_period", "unreadable"]
@@ -72,6 +74,15 @@ def test_replacing_a_dataset_leaves_nothing_stale(spark, tmp_path, before):
     assert [folder.name for folder in target.glob("year=*")] == ["year=2025"]
 
 
+@pytest.mark.parametrize(
+    "name", ["ingest_agency_csv", "ingest_new_files", "feed_stop_versions", "export_geoparquet"]
+)
+def test_jobs_take_empty_tables(spark, tmp_path, name):
+    for table_name, schema in TABLE_SCHEMAS.items():
+        pq.write_table(arrow_table(schema, []), tmp_path / f"{table_name}.parquet")
+    assert QUERIES[name](spark, str(tmp_path)).isEmpty()
+
+
 def test_catalog_loader_takes_columns_by_name_and_flags_in_both_forms(spark, tmp_path):
     cells = dict.fromkeys(reversed(schemas.CATALOG.names), "")
     cells |= dict(dataset_id="007", stop_name_from_gtfs="0", stop_coords_from_gtfs="1.0")
