@@ -39,7 +39,7 @@ def solve_relaxation(
     bound (Farley, 1990); the search ends within the relative ``gap`` of it.
     """
     patterns = np.diag(capacity // sizes).astype(float)
-    inverse = np.linalg.inv(patterns)
+    inverse = np.diag(1 / patterns.diagonal())
     # A slightly uneven demand leaves no ties in the ratio test, so that the method cannot cycle.
     bins = inverse @ (demand + np.random.default_rng(0).uniform(1e-6, 1e-5, len(sizes)))
     bound = sizes @ demand / capacity
