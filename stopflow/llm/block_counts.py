@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.llm.arrays import offsets_of, run_heads
+from stopflow.llm.frames import annotate
 
 BLOCK_BYTES = 4 << 20
 
@@ -119,6 +120,17 @@ def _corpus_counts(tallies: list[Tally], answers: pa.Table) -> CorpusCounts:
     return CorpusCounts(counts, totals.get("n_keys"), totals.get("total"))
 
 
+def _compressed(texts: pa.Array) -> list[list]:
+    """Zstandard shrinks prose well below what a shuffle's own fast codec does."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    return [[compress(text or b"") for text in texts.cast(pa.binary()).to_pylist()]]
+
+
+def _with_plain_text(rows: pa.Table) -> pa.Table:
+    texts = map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist())
+    return rows.drop_columns("text").append_column("text", pa.array(texts, pa.binary()).view(pa.string()))
+
+
 def corpus_bytes(docs: DataFrame) -> int:
     """The bytes of all texts, with a few for each row besides."""
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 1
@@ -135,23 +147,25 @@ def apply_with_corpus_counts[T](
 ) -> DataFrame:
     """Call ``finish`` on each block of ``docs``, which hold ``n_bytes``, with its corpus counts.
 
-    ``parse`` turns a block into anything that ``finish`` needs and into tallies. It is called
-    twice, as that is cheaper than storing its result, and its keys must not depend on row order.
+    ``parse`` turns a block, in which a null ``text`` is empty, into anything that ``finish`` needs
+    and into tallies. It is called twice, as that is cheaper than storing its result, and its keys
+    must not depend on row order.
     """
     n_blocks = max(math.ceil(n_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     block = F.pmod(F.hash(*docs.columns), F.lit(n_blocks))
-    blocks = docs.withColumn("block", block).repartitionById(n_blocks, "block").groupBy("block")
+    packed = annotate(docs.withColumn("block", block), "text binary", _compressed)
+    blocks = packed.repartitionById(n_blocks, "block").groupBy("block")
     request = pa.schema(
         dict.fromkeys(["block", "bucket", "kind"], pa.int32())
         | dict.fromkeys(["keys", "counts"], pa.binary())
     )
 
     def ask(rows: pa.Table) -> pa.Table:
-        requests = _requests(rows["block"][0].as_py(), parse(rows)[1], n_blocks)
+        requests = _requests(rows["block"][0].as_py(), parse(_with_plain_text(rows))[1], n_blocks)
         return pa.Table.from_pylist(list(requests), request)
 
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        parsed, tallies = parse(rows)
+        parsed, tallies = parse(_with_plain_text(rows))
         return finish(rows, parsed, _corpus_counts(tallies, answers))
 
     requests = blocks.applyInArrow(ask, "block int, bucket int, kind int, keys binary, counts binary")
