@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
-document, a word between two spaces, is compressed with both, and its *gain* is the number of bytes
+document, a word between two spaces, is compressed with both, and its *gain* is the share of bytes
 that the toxic dictionary saves. The gain from which a window counts as toxic, and the probability
 that a document with so many such windows is toxic, are calibrated by cross-validation.
 
@@ -9,7 +9,6 @@ Windows are single words because compressed lengths are whole bytes: in longer w
 matches of the other words drown the few bytes that an insult saves.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,9 +27,9 @@ _FOLDS = 4
 _GAIN_THRESHOLDS = range(1, 9)
 
 # A stem is a word or its first 4 to 12 bytes. It is toxic if toxic documents have it this many
-# times as often as ordinary ones, and it explains at least two that no better stem does.
+# times as often as ordinary ones, and it explains so many more of them than chance would.
 _STEM_BYTES = range(4, 13)
-_MIN_LIFT = 12
+_MIN_LIFT, _MIN_MERIT = 12, 1.5
 
 _DICTIONARY_BYTES = 96 << 10
 _COMMON_WORDS = 40_000
@@ -46,8 +45,8 @@ def _words(texts: pa.Array) -> Words:
 
 def _compressed_lengths(dictionary: bytes, words: Sequence[bytes]) -> np.ndarray:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
-        min_match=5,
+        strategy=zstandard.STRATEGY_LAZY2,
+        min_match=4,
         search_log=6,
         hash_log=17,
         chain_log=17,
@@ -67,8 +66,10 @@ class Dictionaries:
     ordinary: bytes
 
     def gains(self, words: Sequence[bytes]) -> np.ndarray:
-        """How many bytes shorter each window is with the toxic dictionary."""
-        return _compressed_lengths(self.ordinary, words) - _compressed_lengths(self.toxic, words)
+        """How much shorter each window is with the toxic dictionary, in tenths of its length."""
+        toxic, ordinary = (_compressed_lengths(own, words) for own in (self.toxic, self.ordinary))
+        framing = _compressed_lengths(self.ordinary, [b""]) - 1
+        return np.rint(10 * (ordinary - toxic) / np.maximum(ordinary - framing, 1)).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ class ToxicityModel:
 
 
 def _evidence(words: Words, gains: np.ndarray, min_gain: int) -> np.ndarray:
-    """Per text: its windows, the toxic ones, and the bytes that those gain beyond the threshold."""
+    """Per text: its windows, the toxic ones, and what those gain beyond the threshold."""
     surplus = np.maximum(gains - min_gain, 0)
     counts = words.per_text, words.sum_per_text(gains >= min_gain), words.sum_per_text(surplus)
     return np.column_stack(counts)
@@ -140,22 +141,21 @@ class _Sample:
         return sum(np.bincount(row, per_word, len(self._stem_sizes)) for row in self._stems)
 
     def _toxic_stems(self, toxic_pairs: np.ndarray, cost: np.ndarray, able: np.ndarray) -> list:
-        """Greedily cover the toxic texts, so that words which only keep bad company stay out."""
+        """Cover the toxic texts greedily, so that words which only keep bad company stay out.
+
+        A text counts half as much for each stem that already explains it.
+        """
         pairs = np.flatnonzero(toxic_pairs & able[self._stems].any(axis=0)[self._word])
         stems = self._stems[:, self._word[pairs]]
-        texts = np.broadcast_to(self._text[pairs], stems.shape)
-        unexplained: dict[int, set[int]] = {}
-        for text, stem in zip(texts[able[stems]].tolist(), stems[able[stems]].tolist()):
-            unexplained.setdefault(text, set()).add(stem)
-        reach = Counter(stem for own in unexplained.values() for stem in own)
-        chosen = []
-        while able_stems := [stem for stem, n_texts in reach.items() if n_texts >= 2]:
-            best = max(able_stems, key=lambda s: (reach[s] - cost[s], self._stem_sizes[s], s))
-            if reach[best] - cost[best] < 1.5:
-                break
-            chosen.append(best)
-            for text in [text for text, own in unexplained.items() if best in own]:
-                reach.subtract(unexplained.pop(text))
+        stem, text = np.divmod(np.unique((stems.astype(np.int64) << 32 | self._text[pairs])[able[stems]]), 1 << 32)
+        names, stem = np.unique(stem, return_inverse=True)
+        bonus = self._stem_sizes[names] / 1000 - cost[names]
+        weights, chosen = np.ones(len(self.toxic)), []
+        while (merits := np.bincount(stem, weights[text]) + bonus).max(initial=0) >= _MIN_MERIT:
+            best = merits.argmax()
+            chosen.append(names[best])
+            weights[text[stem == best]] /= 2
+            bonus[best] = -np.inf
         return chosen
 
     def dictionaries(self, used: np.ndarray) -> Dictionaries:
@@ -176,7 +176,7 @@ class _Sample:
         marked = np.isin(self._stems, stems).any(axis=0) & (in_toxic > in_ordinary * odds * 2)
         text_of, ids = self.words.text_of_word, self.words.ids
         first = Dictionaries(
-            _trained(self.vocabulary[ids[toxic[text_of] & marked[ids]]]),
+            _trained(self.vocabulary[marked][in_toxic[marked].argsort(kind="stable")]),
             _trained(self.vocabulary[ids[ordinary[text_of]]]),
         )
         common = np.argsort(-in_ordinary, kind="stable")[:_COMMON_WORDS]
