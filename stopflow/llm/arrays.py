@@ -33,6 +33,23 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values of 64-bit keys of 0 or more, and each key's place among them.
+
+    Keys that leave room carry their own position through the sort, which is much faster.
+    """
+    spare = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + spare < 64:
+        tagged = np.sort(keys.view(np.int64) << spare | np.arange(len(keys)))
+        in_order, order = (tagged >> spare).view(keys.dtype), tagged & (1 << spare) - 1
+    else:
+        order = keys.argsort()
+        in_order = keys[order]
+    heads, places = run_heads(in_order), np.empty(len(keys), np.int32)
+    places[order] = heads.cumsum(dtype=np.int32) - 1
+    return in_order.compress(heads), places
+
+
 def mix(state: np.ndarray, value: np.ndarray) -> np.ndarray:
     """Extend 64-bit hashes of sequences by one more element, with SplitMix64's multipliers."""
     mixed = state * np.uint64(0xBF58476D1CE4E5B9) + value
@@ -42,11 +59,6 @@ def mix(state: np.ndarray, value: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def lists(offsets: np.ndarray, values) -> pa.ListArray:
-    """An Arrow column whose row ``i`` holds ``values[offsets[i]:offsets[i + 1]]``."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
 def binaries(offsets: np.ndarray, data: np.ndarray) -> pa.BinaryArray:
     """An Arrow column of the bytes of ``data``, cut at the given byte offsets."""
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]

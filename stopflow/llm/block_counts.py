@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.llm.arrays import offsets_of, run_heads
+from stopflow.llm.arrays import distinct, offsets_of, run_heads
 from stopflow.llm.frames import annotate
 
 BLOCK_BYTES = 4 << 20
@@ -37,7 +37,7 @@ class Tally:
     @classmethod
     def of(cls, hashes: np.ndarray, weights: np.ndarray | None, bits: int) -> "Tally":
         """Tally 64-bit hashes by their leading bits."""
-        keys, key_of = np.unique(hashes >> np.uint64(64 - bits), return_inverse=True)
+        keys, key_of = distinct(hashes >> np.uint64(64 - bits))
         return cls(keys, np.bincount(key_of, weights).astype(np.uint64), key_of, bits)
 
 

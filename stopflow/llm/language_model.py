@@ -16,12 +16,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.llm.arrays import NON_SPACE, mix, offsets_of, split_words
+from stopflow.llm.arrays import NON_SPACE, distinct, mix, offsets_of, split_words
 from stopflow.llm.block_counts import CorpusCounts, Tally, apply_with_corpus_counts, corpus_bytes
 
 # The marks around each text, which are their own hashes. Words are numbered after them.
@@ -65,15 +66,15 @@ def _parse(order: int, rows: pa.Table) -> tuple[_Block, list[Tally]]:
     n_symbols, root = len(hashes), np.zeros(len(hashes), np.int32)
     levels = [_Level(root, np.arange(n_symbols), root)]
     tallies = [Tally.of(hashes, np.bincount(symbols[counted], minlength=n_symbols), 64)]
-    ends, gram = np.arange(len(symbols)), symbols
-    gram_at = symbols.astype(np.int64)
+    ends, gram_at = np.arange(len(symbols)), symbols.astype(np.int64)
     for _ in range(1, order):
         ends = ends[symbols[ends] != _END] + 1
-        grams, gram = np.unique(gram_at[ends - 1] << 32 | symbols[ends], return_inverse=True)
+        grams, gram = distinct(gram_at[ends - 1] * n_symbols + symbols[ends])
         suffix = np.empty(len(grams), np.int32)
         suffix[gram] = gram_at[ends]
         gram_at[ends] = gram
-        level = _Level((grams >> 32).astype(np.int32), grams.astype(np.int32), suffix)
+        context = grams // n_symbols
+        level = _Level(context, grams - context * n_symbols, suffix)
         hashes = mix(hashes[level.context], word_hashes[level.symbol])
         counts = np.bincount(gram[counted[ends]], minlength=len(grams))
         levels.append(level)
@@ -109,7 +110,8 @@ class BackoffAutomaton:
             keys = (first_state[length - 1] + level.context[seen]) << 32 | level.symbol[seen]
             target = np.where(level.symbol == _END, _ROOT, target)
             arcs.append((keys, target[seen], np.log10(probability[seen])))
-        self._arc_keys, self._arc_targets, self._arc_weights = map(np.concatenate, zip(*arcs))
+        keys, self._arc_targets, self._arc_weights = map(np.concatenate, zip(*arcs))
+        self._arcs = pd.Index(keys)
         self._failure_targets, self._failure_weights = map(np.concatenate, zip(*failures))
 
     @staticmethod
@@ -121,9 +123,8 @@ class BackoffAutomaton:
         """Move each state over its symbol, by failure arcs where needed, and return the weights."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            wanted = states[waiting] << 32 | symbols[waiting]
-            arc = np.minimum(self._arc_keys.searchsorted(wanted), len(self._arc_keys) - 1)
-            found = self._arc_keys[arc] == wanted
+            arc = self._arcs.get_indexer(states[waiting] << 32 | symbols[waiting])
+            found = arc >= 0
             moved, arc, waiting = waiting[found], arc[found], waiting[~found]
             weights[moved] += self._arc_weights[arc]
             states[moved] = self._arc_targets[arc]
