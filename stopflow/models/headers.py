@@ -47,7 +47,7 @@ def _value_tallies(uploads: DataFrame, datasets: DataFrame) -> DataFrame:
     texts = F.coalesce("cells", F.array())
     cells = F.arrays_zip(F.col("header").alias("name"), texts.alias("cell"))
     return (
-        sheet_records(sheets.withColumn("layout", F.to_json(F.array_sort("header"))), True)
+        sheet_records(sheets.withColumn("layout", F.xxhash64(F.array_sort("header"))), True)
         .select("dataset_name", "layout", F.inline(cells))
         .groupBy(*COLUMN, "layout", "cell")
         .count()

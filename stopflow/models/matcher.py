@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stopflow.analysis.matching import usual_positions
-from stopflow.functions.columns import all_present, look_up
+from stopflow.functions.columns import all_present
 from stopflow.functions.geometry import is_located
 from stopflow.functions.keys import STOP, UNKNOWN_STOP, id_key, stop_key
 from stopflow.functions.projection import position
@@ -28,8 +28,7 @@ RADIUS_METRES = 100.0
 
 FEATURES = ["same_name", "name_likeness", "nearness", "log_lookalikes"]
 
-# The size of the learnt word list, and how many stops must show a rewrite for it to be trusted.
-_MAX_REWRITES = 200
+# How many stops must show a rewrite for it to be trusted.
 _MIN_REWRITE_SUPPORT = 2
 
 
@@ -55,11 +54,11 @@ def _reported_stops(counts: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def _learn_rewrites(train: DataFrame) -> dict[str, str]:
-    """Words that agencies write where feeds mostly have another, such as street for st."""
+def learn_rewrites(train: DataFrame) -> DataFrame:
+    """Each ``word`` that agencies write where feeds mostly have another, such as street for st."""
     written, known = (F.split(name, " ").alias(name) for name in ("name", "true_name"))
     usual = F.max(F.struct("count", "true_name"))
-    rewrites = (
+    return (
         train.where(F.array_size(written) == F.array_size(known))
         .select(F.inline(F.arrays_zip(written, known)))
         .groupBy("name", "true_name")
@@ -68,16 +67,19 @@ def _learn_rewrites(train: DataFrame) -> dict[str, str]:
         .agg(usual["true_name"].alias("to"), usual["count"].alias("n"), F.sum("count").alias("of"))
         .where((F.col("name") != F.col("to")) & (2 * F.col("n") > F.col("of")))
         .where(F.col("n") >= _MIN_REWRITE_SUPPORT)
-        .orderBy(F.desc("n"), "name")
+        .select(F.col("name").alias("word"), "to")
     )
-    return {row.name: row.to for row in rewrites.take(_MAX_REWRITES)}
 
 
-def _rewritten(name: str, rewrites: dict[str, str]) -> Column:
-    if not rewrites:
-        return F.col(name)
-    spelt = F.transform(F.split(name, " "), lambda word: F.coalesce(look_up(rewrites, word), word))
-    return F.array_join(spelt, " ")
+def rewrite_names(names: DataFrame, rewrites: DataFrame) -> DataFrame:
+    """Each distinct ``name`` that holds a word of ``rewrites``, and its ``rewritten`` form."""
+    words = names.distinct().withColumn("word", F.explode(F.array_distinct(F.split("name", " "))))
+    changes = F.map_from_entries(F.collect_list(F.struct("word", "to"))).alias("changes")
+    spelt = F.transform(
+        F.split("name", " "), lambda word: F.coalesce(F.try_element_at("changes", word), word)
+    )
+    changed = words.join(rewrites, "word").groupBy("name").agg(changes)
+    return changed.select("name", F.array_join(spelt, " ").alias("rewritten"))
 
 
 def _lookalikes(feed: DataFrame, by: str) -> DataFrame:
@@ -90,12 +92,19 @@ def _lookalikes(feed: DataFrame, by: str) -> DataFrame:
 def _candidates(stops: DataFrame, feed: DataFrame) -> DataFrame:
     """Each stop's candidates with their ``FEATURES``."""
     train = stops.where(F.col("split") == "train")
-    name = _rewritten("name", _learn_rewrites(train))
+    names = stops.select("name").union(feed.select("name"))
+    respelt = materialize(rewrite_names(names, learn_rewrites(train)), "rewritten-names")
+    name = F.coalesce("rewritten", "name")
     claims = train.select("dataset_name", F.col("true_id").alias("stop_id"), "split")
-    feed = feed.join(claims, ["dataset_name", "stop_id"], "left").withColumns(
-        {"is_claimed": all_present("split"), "known_name": name}
+    feed = (
+        feed.join(claims, ["dataset_name", "stop_id"], "left")
+        .join(respelt, "name", "left")
+        .withColumns({"is_claimed": all_present("split"), "known_name": name})
+    )
+    named = (
+        stops.dropna(subset="name").join(respelt, "name", "left").withColumn("written_name", name)
     )
-    named, written = stops.withColumn("written_name", name), ["dataset_name", "written_name"]
+    written = ["dataset_name", "written_name"]
     spellings = spread(named, "written_name").select(*written).dropna().distinct()
     similar = join_similar(spellings, _lookalikes(feed, "known_name"), ["dataset_name"], MAX_EDITS)
     near = join_within(stops, _lookalikes(feed, "position"), RADIUS_METRES, ["dataset_name"])

@@ -4,14 +4,12 @@ The search goes from nodes to groups and back, so the members of a group are nev
 ``memberships`` has the columns ``network``, ``node`` and ``group``; ``origins`` the first two.
 """
 
-from collections import defaultdict
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.scaling import broadcast_if_small, with_every_salt, with_salt
+from stopflow.scaling import with_every_salt, with_salt
 from stopflow.storage import cached, materialize_counted
 
 MEMBERS_PER_TASK = 200_000
@@ -20,13 +18,15 @@ _NODE = ["network", "node"]
 _GROUP = ["network", "group"]
 
 
-def _search_level_by_level(memberships: DataFrame, origins: DataFrame, limit: int) -> DataFrame:
-    """One stored frontier per hop, for networks of any size.
+def fewest_hops(
+    memberships: DataFrame, origins: DataFrame, members_per_task: int = MEMBERS_PER_TASK
+) -> DataFrame:
+    """The ``n_hops`` from the origins to each node that can be reached, however many it takes.
 
-    The memberships are partitioned both ways once, with large groups split by a salt. After that
-    only the frontier is shuffled.
+    The memberships, which should be stored, are partitioned both ways once, with groups of more
+    than ``members_per_task`` split by a salt. After that each hop shuffles and stores its frontier.
     """
-    n_salts = F.ceil(F.col("count") / limit)
+    n_salts = F.ceil(F.col("count") / members_per_task)
     salted = with_salt(memberships, memberships.groupBy(*_GROUP).count(), _GROUP, n_salts)
     with (
         cached(salted.repartition(*_NODE)) as by_node,
@@ -45,46 +45,3 @@ def _search_level_by_level(memberships: DataFrame, origins: DataFrame, limit: in
             levels.append(frontier)
     numbered = [level.withColumn("n_hops", F.lit(hops)) for hops, level in enumerate(levels)]
     return reduce(DataFrame.union, numbered)
-
-
-def _search_within_tasks(memberships: DataFrame, origins: DataFrame) -> DataFrame:
-    """All hops of a network in one task, for networks that are known to fit."""
-
-    def search(members: pa.Table, starts: pa.Table) -> pa.Table:
-        groups_of, nodes_of = defaultdict(list), defaultdict(list)
-        for node, group in zip(members["node"].to_pylist(), members["group"].to_pylist()):
-            groups_of[node].append(group)
-            nodes_of[group].append(node)
-        queue = starts["node"].to_pylist()
-        hops = dict.fromkeys(queue, 0)
-        for node in queue:
-            for other in (other for group in groups_of[node] for other in nodes_of.pop(group, ())):
-                if other not in hops:
-                    hops[other] = hops[node] + 1
-                    queue.append(other)
-        networks = starts["network"].to_pylist()[:1] * len(hops)
-        schema = starts.schema.append(pa.field("n_hops", pa.int32()))
-        return pa.table([networks, list(hops), list(hops.values())], schema=schema)
-
-    by_network = memberships.groupBy("network").cogroup(origins.groupBy("network"))
-    return by_network.applyInArrow(search, origins.schema.toNullable().add("n_hops", "integer"))
-
-
-def fewest_hops(
-    memberships: DataFrame, origins: DataFrame, members_per_task: int = MEMBERS_PER_TASK
-) -> DataFrame:
-    """The ``n_hops`` from the origins to each node that can be reached, however many it takes.
-
-    Networks are counted first. Those of at most ``members_per_task`` memberships need a single
-    shuffle instead of a job per hop. ``memberships`` is read several times and should be stored.
-    """
-    sizes = memberships.groupBy("network").count()
-    large, n_large = materialize_counted(sizes.where(F.col("count") > members_per_task), "large")
-
-    def split(how: str) -> list[DataFrame]:
-        return [t.join(broadcast_if_small(large), "network", how) for t in (memberships, origins)]
-
-    reached = _search_within_tasks(*split("left_anti"))
-    if n_large:
-        reached = reached.union(_search_level_by_level(*split("left_semi"), members_per_task))
-    return reached

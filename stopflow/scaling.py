@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopflow.storage import materialize
+
 BROADCAST_BYTES = 8 << 20
 BYTES_PER_TASK = 32 << 20
 ROWS_PER_TASK = 1_000_000
 
-# How many of the busiest keys are salted. Any other key has under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: from file sizes, and enormous when it has none."""
@@ -51,16 +50,16 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
 def with_salt(rows: DataFrame, sizes: DataFrame, on: list[str], n_salts: Column) -> DataFrame:
     """Add ``n_salts``, the parts that a key of ``sizes`` is split into, and each row's ``salt``.
 
-    The salt is a hash of a row's content, so a retried task sends every row where it went before.
+    The salt follows a row's position, so equal rows are spread too. Each partition is sorted by
+    content first, so that a retried task sends the same rows to the same places.
     """
-    hot_keys = (
-        sizes.select(*on, n_salts.alias("n_salts"))
-        .where(F.col("n_salts") > 1)
-        .orderBy(F.desc("n_salts"), *on)
-        .limit(MAX_HOT_KEYS)
+    hot_keys = sizes.select(*on, n_salts.alias("n_salts")).where(F.col("n_salts") > 1)
+    split = rows.join(broadcast_if_small(materialize(hot_keys, "hot-keys")), on, "left")
+    content = F.when(F.col("n_salts") > 1, F.xxhash64(*rows.columns))
+    in_order = split.fillna({"n_salts": 1}).sortWithinPartitions(content)
+    return in_order.withColumn(
+        "salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "n_salts")
     )
-    split = rows.join(F.broadcast(hot_keys), on, "left").fillna({"n_salts": 1})
-    return split.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), "n_salts"))
 
 
 def with_every_salt(rows: DataFrame, n_salts: Column) -> DataFrame:

@@ -140,3 +140,10 @@ def test_salted_lookup_equals_a_plain_join(spark, monkeypatch):
     lookup = rows.where("key > 0").groupBy("key").count().withColumn("value", -F.col("key"))
     salted = scaling.salted_lookup(rows, lookup, ["key"], "count", rows_per_task=150)
     assert_same_rows(salted.collect(), rows.join(lookup.drop("count"), "key", "left").collect())
+
+
+def test_equal_rows_are_spread_over_their_salts(spark):
+    rows = spark.range(3000).selectExpr("'interchange' AS key", "1 AS riders")
+    salted = scaling.with_salt(rows, rows.groupBy("key").count(), ["key"], F.lit(30))
+    sizes = [row["count"] for row in salted.groupBy("salt").count().collect()]
+    assert len(sizes) == 30 and max(sizes) < 150
