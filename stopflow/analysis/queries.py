@@ -1,9 +1,11 @@
 """The analyses as queries over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopflow import schemas
 from stopflow.analysis import fares, matching, network, quality, rankings, spatial, trends, trips
+from stopflow.operators import day_types
 from stopflow.operators.queries import feed_of, release_of
 from stopflow.scaling import spread
 from stopflow.sources import geojson
@@ -132,6 +134,12 @@ def trip_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trip_peak_load(Tables(spark, data_dir).counts)
 
 
+def segment_passenger_miles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the passengers and passenger miles on each route's stop-to-stop segments."""
+    tables = Tables(spark, data_dir)
+    return trips.segment_passenger_miles(tables.counts, feed_of(tables), tables.holidays)
+
+
 def counter_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per route that counters see as many people leave as board."""
     return trips.counter_balance(Tables(spark, data_dir).counts)
@@ -172,6 +180,19 @@ def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.approx_distinct_cards(Tables(spark, data_dir).taps)
 
 
+def reconcile_fares_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each stop's counted boardings against its fare transactions."""
+    tables = Tables(spark, data_dir)
+    return fares.reconcile_fares_counts(tables.counts, tables.taps)
+
+
+def complete_day_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every stop weekday, weekend and holiday ridership, estimating what was not reported."""
+    tables, figure = Tables(spark, data_dir), F.col("avg_daily_ridership")
+    completed = day_types.complete_day_types(release_of(tables), tables.holidays, figure)
+    return completed.drop("dataset_name").withColumnRenamed("figure", "ridership")
+
+
 def top_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten busiest stops of each dataset and day type."""
     return rankings.top_stops(release_of(Tables(spark, data_dir)))
@@ -192,15 +213,25 @@ def ridership_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.ridership_grid(release_of(Tables(spark, data_dir)))
 
 
-def ridership_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total weekday boardings by planning zone."""
-    tables = Tables(spark, data_dir)
+def _map_features(tables: Tables) -> DataFrame:
     files = spread(tables.geo_files, "geo_file_id")
     collections, lines = (
         geojson.layer_features(files, schemas.LAYER_PROPERTIES, geojson_type)
         for geojson_type in (geojson.COLLECTION, geojson.LINES)
     )
-    return spatial.ridership_by_zone(release_of(tables), collections.union(lines))
+    return collections.union(lines)
+
+
+def ridership_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total weekday boardings by planning zone."""
+    tables = Tables(spark, data_dir)
+    return spatial.ridership_by_zone(release_of(tables), _map_features(tables))
+
+
+def zone_walk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the share of each planning zone, and its residents, within 400 metres of a stop."""
+    tables = Tables(spark, data_dir)
+    return spatial.zone_walk_coverage(release_of(tables), _map_features(tables))
 
 
 def site_catchment_ridership(spark: SparkSession, data_dir: str) -> DataFrame:

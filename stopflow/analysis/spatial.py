@@ -7,8 +7,11 @@ from stopflow.functions.columns import computed_once
 from stopflow.functions.geometry import is_located, line_from_wkt, located_line, point_is_located
 from stopflow.functions.measures import ratio, sum_or_zero, sums
 from stopflow.functions.projection import position, project_line
+from stopflow.functions.shapes import each_ring, parts_of
 from stopflow.operators.areas import containing_areas
+from stopflow.operators.coverage import covered_shares, points_near_areas
 from stopflow.operators.feeds import FEED, latest_located_stops
+from stopflow.operators.geo import GEOMETRY
 from stopflow.operators.lines import distances_to_line, locate_along
 from stopflow.operators.proximity import cell_of, join_within
 from stopflow.operators.release import mapped_weekday_stops
@@ -39,11 +42,32 @@ def _boardings_per_place(release: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def _zones(features: DataFrame) -> DataFrame:
+    is_zone = (F.col("layer") == "zone") & geometry_type().isin("Polygon", "MultiPolygon")
+    return features.where(is_zone & F.col("feature_id").isNotNull())
+
+
+def zone_walk_coverage(release: DataFrame, features: DataFrame, radius: float = 400.0) -> DataFrame:
+    """The share of each planning zone, and its residents, within ``radius`` metres of a stop."""
+    projected = each_ring(parts_of(F.col(GEOMETRY)), project_line).alias("polygons")
+    zones = materialize(_zones(features).select("feature_id", "population", projected), "zones")
+    areas = zones.select("feature_id", F.explode("polygons").alias("polygon")).distinct()
+    stops = release.where(is_located()).select("stop_lon", "stop_lat").distinct()
+    places = stops.select(computed_once(position()).alias("position"))
+    near = materialize(points_near_areas(places, areas, "feature_id", radius), "near-zones")
+    return (
+        zones.groupBy("feature_id")
+        .agg(F.max("population").alias("population"))
+        .join(near.groupBy("feature_id").agg(F.count("*").alias("n_stops")), "feature_id", "left")
+        .join(covered_shares(areas, near, "feature_id", radius), "feature_id", "left")
+        .fillna({"n_stops": 0, "covered_share": 0.0})
+        .withColumn("covered_residents", F.col("population") * F.col("covered_share"))
+    )
+
+
 def ridership_by_zone(release: DataFrame, features: DataFrame) -> DataFrame:
     """Weekday boardings per planning zone and per resident. Features with one ID are one zone."""
-    is_zone = (F.col("layer") == "zone") & geometry_type().isin("Polygon", "MultiPolygon")
-    zones = features.where(is_zone & F.col("feature_id").isNotNull())
-    parts = materialize(zones.select("feature_id", "population", polygons()), "zones")
+    parts = materialize(_zones(features).select("feature_id", "population", polygons()), "zones")
     inside = containing_areas(_boardings_per_place(release), parts, "feature_id")
     return (
         parts.select("feature_id", "population")

@@ -10,12 +10,21 @@ from stopflow.functions.sql import (
     TAPS,
     dates,
     day_type,
+    distance,
     fold,
     located,
+    metres,
     month_of,
     ratio,
 )
-from stopflow.operators.sql import FEED_STOPS, PAIR, RELEASE, SNAPSHOT_STOPS
+from stopflow.operators.sql import (
+    ENRICHED_STOPS,
+    FEED_STOPS,
+    FILLED_COUNTS,
+    PAIR,
+    RELEASE,
+    SNAPSHOT_STOPS,
+)
 
 COUNT_QUALITY_REPORT = f"""
 WITH tallies AS (
@@ -333,3 +342,73 @@ JOIN (SELECT dataset_id, day_type, sum(abs(a.riders - b.riders)) / 2 AS differen
     USING (dataset_id, day_type)
 GROUP BY ALL
 """
+
+RECONCILE_FARES_COUNTS = f"""
+WITH fares AS (
+    SELECT dataset_name, stop_id, tapped_at::DATE AS day, sum(coalesce(riders, 1)) AS paid
+    FROM {TAPS} WHERE stop_id IS NOT NULL GROUP BY ALL),
+counts AS (
+    SELECT dataset_name, stop_id, service_date AS day, sum(boardings) AS counted
+    FROM {DAILY_ROWS} WHERE stop_id IS NOT NULL AND boardings IS NOT NULL GROUP BY ALL)
+SELECT dataset_name, stop_id, count(paid + counted) AS n_both,
+    count(*) - count(counted) AS n_fares_only, count(*) - count(paid) AS n_counts_only,
+    coalesce(sum(paid) FILTER (counted IS NOT NULL), 0)::BIGINT AS paid_riders,
+    coalesce(sum(counted) FILTER (paid IS NOT NULL), 0) AS counted_boardings,
+    count(*) FILTER (counted < paid) AS n_undercounted,
+    {ratio("paid_riders", "counted_boardings")} AS paid_share
+FROM (FROM fares FULL JOIN counts USING (dataset_name, stop_id, day))
+SEMI JOIN fares USING (dataset_name, day) SEMI JOIN counts USING (dataset_name, day)
+GROUP BY dataset_name, stop_id
+"""
+
+SEGMENT_PASSENGER_MILES = f"""
+WITH calls AS (
+    SELECT dataset_name, trip_id, start_date, stop_sequence, min(stop_key) AS stop_key,
+        min(route_id) AS own_route, min(direction) AS own_direction,
+        sum(coalesce(boardings, 0) - coalesce(alightings, 0)) AS change
+    FROM {FILLED_COUNTS}
+    WHERE start_date = end_date AND trip_id IS NOT NULL AND stop_sequence IS NOT NULL GROUP BY ALL),
+legs AS (
+    SELECT dataset_name, start_date, min(own_route) OVER run AS route_id,
+        min(own_direction) OVER run AS direction, stop_key AS from_stop_key,
+        lead(stop_key) OVER (run ORDER BY stop_sequence) AS to_stop_key,
+        greatest(sum(change) OVER (run ORDER BY stop_sequence), 0) AS aboard
+    FROM calls WINDOW run AS (PARTITION BY dataset_name, trip_id, start_date)),
+places AS (
+    SELECT dataset_name, stop_key, {metres()} AS place FROM ({ENRICHED_STOPS}) WHERE {located()})
+SELECT s.*, {distance("a.place", "b.place")} AS length_m,
+    passengers * length_m / 1609.344 AS passenger_miles
+FROM (SELECT dataset_name, route_id, direction, day_type, from_stop_key, to_stop_key,
+          count(*) AS n_legs, sum(aboard) AS passengers,
+          sum(aboard) / count(DISTINCT start_date) AS avg_daily_passengers
+      FROM (SELECT *, {day_type("start_date")} AS day_type FROM legs)
+      WHERE to_stop_key IS NOT NULL GROUP BY ALL) s
+LEFT JOIN places a ON a.dataset_name = s.dataset_name AND a.stop_key = from_stop_key
+LEFT JOIN places b ON b.dataset_name = s.dataset_name AND b.stop_key = to_stop_key
+"""
+
+COMPLETE_DAY_TYPES = f"""
+WITH figures AS MATERIALIZED (
+    SELECT dataset_id, stop_key, day_type, start_date, end_date, avg_daily_ridership AS figure
+    FROM {RELEASE} WHERE avg_daily_ridership >= 0),
+factors AS (
+    SELECT wanted, if(sum(own) > 0 AND sum(usual) > 0, sum(own) / sum(usual), 1) AS factor
+    FROM unnest(['weekday', 'weekend', 'holiday']) t(wanted)
+    LEFT JOIN (SELECT a.day_type AS wanted, a.figure AS own, b.figure AS usual
+               FROM figures a JOIN figures b USING (dataset_id, stop_key)
+               WHERE b.day_type = 'weekday') USING (wanted)
+    GROUP BY wanted),
+mixes AS (
+    SELECT start_date, end_date, avg(factor) AS mix
+    FROM (SELECT *, {day_type("day")} AS wanted
+          FROM (SELECT *, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY))::DATE AS day
+                FROM (SELECT DISTINCT start_date, end_date FROM figures)))
+    JOIN factors USING (wanted) GROUP BY ALL)
+SELECT dataset_id, stop_key, t.wanted AS day_type, f.day_type AS source_day_type,
+    figure * t.factor / coalesce(s.factor, mix) AS ridership
+FROM figures f LEFT JOIN mixes USING (start_date, end_date)
+LEFT JOIN factors s ON s.wanted = f.day_type, factors t
+QUALIFY row_number() OVER (
+    PARTITION BY dataset_id, stop_key, t.wanted
+    ORDER BY list_position([t.wanted, 'weekday', 'all', 'weekend', 'holiday'], f.day_type)) = 1
+"""

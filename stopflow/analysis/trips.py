@@ -1,13 +1,17 @@
 """Routes and trips: loads, counter checks, expansion to the schedule and passenger flows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopflow.functions.calendar import Holidays, day_bit, day_type, month_start
 from stopflow.functions.columns import all_present
+from stopflow.functions.geometry import distance, is_located
+from stopflow.functions.keys import STOP
 from stopflow.functions.measures import ratio, sum_or_zero, sums
+from stopflow.functions.projection import position
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import daily_boardings, daily_rows
+from stopflow.operators.enrich import enriched_stops, match_by_name
 from stopflow.operators.feeds import FEED
 from stopflow.operators.ranking import bucket_offsets, with_weight_before
 from stopflow.scaling import spread
@@ -16,6 +20,8 @@ from stopflow.storage import materialize
 RUN = ["dataset_name", "trip_id", "service_date"]
 PATTERN = ["dataset_name", "route_id", "direction"]
 
+METRES_PER_MILE = 1609.344
+
 
 def route_ridership(counts: DataFrame, holidays: Holidays) -> DataFrame:
     """Average daily boardings per route, direction and day type."""
@@ -46,17 +52,63 @@ def route_ridership(counts: DataFrame, holidays: Holidays) -> DataFrame:
     )
 
 
+def _along_run() -> WindowSpec:
+    return Window.partitionBy("trip_id", "service_date", "dataset_name").orderBy("stop_sequence")
+
+
+def _calls(rows: DataFrame, *smallest: str) -> DataFrame:
+    """One row per call of each run in ``daily_rows``, with the ``load`` on board after it."""
+    change = sum_or_zero("boardings") - sum_or_zero("alightings")
+    return (
+        rows.where(all_present("trip_id", "stop_sequence"))
+        .groupBy("trip_id", "service_date", "dataset_name", "stop_sequence")
+        .agg(change.alias("change"), *(F.min(name).alias(name) for name in ("stop_key", *smallest)))
+        .withColumn("load", F.sum("change").over(_along_run()))
+    )
+
+
+def segment_passenger_miles(counts: DataFrame, feed: DataFrame, holidays: Holidays) -> DataFrame:
+    """The passengers carried between consecutive enriched stops of each route, and their miles.
+
+    Legs are summed per segment before positions are joined, so a busy stop crowds no task.
+    """
+    feed = materialize(feed, "feed")
+    whole_run = _along_run().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = ["from_stop_key", "to_stop_key"]
+    leg = {
+        **{name: F.min(name).over(whole_run) for name in ("route_id", "direction")},
+        "from_stop_key": F.col("stop_key"),
+        "to_stop_key": F.lead("stop_key").over(_along_run()),
+        "passengers": F.greatest("load", F.lit(0.0)),
+        "n_legs": F.lit(1),
+    }
+    segments = (
+        _calls(match_by_name(daily_rows(counts), feed), "route_id", "direction")
+        .withColumns(leg)
+        .where(all_present("to_stop_key"))
+        .groupBy(*PATTERN, *ends, "service_date")
+        .agg(*sums("n_legs", "passengers"))
+        .groupBy(*PATTERN, day_type("service_date", holidays), *ends)
+        .agg(*sums("n_legs", "passengers"), F.avg("passengers").alias("avg_daily_passengers"))
+    )
+    places = enriched_stops(counts, feed).where(is_located()).select(*STOP, position())
+    placed, places = segments, materialize(places, "places")
+    for end in ends:
+        placed = placed.join(
+            places.toDF("dataset_name", end, f"{end}_at"), ["dataset_name", end], "left"
+        )
+    length = distance(*(F.col(f"{end}_at") for end in ends))
+    miles = F.col("passengers") * length / METRES_PER_MILE
+    return placed.select(
+        *segments.columns, length.alias("length_m"), miles.alias("passenger_miles")
+    )
+
+
 def trip_peak_load(counts: DataFrame) -> DataFrame:
     """The passengers on board along each run of a trip, and the call where it was fullest."""
-    along = Window.partitionBy("trip_id", "service_date", "dataset_name").orderBy("stop_sequence")
-    change = sum_or_zero("boardings") - sum_or_zero("alightings")
     peak = F.min(F.struct(-F.col("load"), "stop_sequence", "stop_key"))
     return (
-        daily_rows(counts)
-        .where(all_present("trip_id", "stop_sequence"))
-        .groupBy("trip_id", "service_date", "dataset_name", "stop_sequence")
-        .agg(change.alias("change"), F.min("stop_key").alias("stop_key"))
-        .withColumn("load", F.sum("change").over(along))
+        _calls(daily_rows(counts))
         .groupBy(*RUN)
         .agg(
             F.count("*").cast("int").alias("n_calls"),

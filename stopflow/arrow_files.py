@@ -1,14 +1,18 @@
 """File access through Arrow, for what Spark's own readers and writers cannot do."""
 
+import io
 import posixpath
-import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from datetime import datetime
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+_ROW_GROUP_BYTES = 64 << 20
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -27,14 +31,24 @@ def read_bytes(uri: str) -> bytes:
         return file.read()
 
 
-def empty_files(folder_uri: str) -> list[tuple[str, datetime]]:
-    """The relative path and time of each visible file without content. Spark's scans skip these."""
+def read_lines(uri: str, start: int, end: int) -> bytes:
+    """The whole lines of a file that begin at byte ``start`` or later, and before ``end``."""
+    with io.BufferedReader(open_input(uri)) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline()
+        return file.read(end - 1 - file.tell()) + file.readline() if file.tell() < end else b""
+
+
+def list_folder(
+    folder_uri: str, subfolder: str, recursive: bool
+) -> Iterator[tuple[str, fs.FileInfo]]:
+    """What a subfolder holds, with paths relative to the folder. A file holds itself, as ``""``."""
     filesystem, folder = _locate(folder_uri)
-    if filesystem.get_file_info(folder).type != fs.FileType.Directory:
-        return []
-    listing = filesystem.get_file_info(fs.FileSelector(folder, recursive=True))
-    found = [(posixpath.relpath(f.path, folder), f.mtime) for f in listing if f.size == 0]
-    return [(path, time) for path, time in found if not re.search("(^|/)[._]", path)]
+    found = [filesystem.get_file_info(posixpath.join(folder, subfolder).rstrip("/"))]
+    if not found[0].is_file:
+        found = filesystem.get_file_info(fs.FileSelector(found[0].path, recursive=recursive))
+    return ((entry.path[len(folder) :].lstrip("/"), entry) for entry in found)
 
 
 @contextmanager
@@ -51,3 +65,36 @@ def atomic_output(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     with filesystem.open_output_stream(draft, compression=None) as stream:
         yield stream
     filesystem.move(draft, path)
+
+
+def part_name(extension: str) -> str:
+    """The name of the running task's part file, which is the same in every attempt."""
+    return f"part-{TaskContext.get().partitionId():05d}{extension}"
+
+
+def write_parquet_file(
+    folder_uri: str, name: str, schema: pa.Schema, batches: Iterable[pa.RecordBatch], **options
+) -> None:
+    """Write one Parquet file atomically, holding one row group at a time."""
+    with (
+        atomic_output(folder_uri, name) as stream,
+        pq.ParquetWriter(stream, schema, **options) as writer,
+    ):
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(part.nbytes for part in held) >= _ROW_GROUP_BYTES:
+                writer.write_table(pa.Table.from_batches(held))
+                held.clear()
+        if held:
+            writer.write_table(pa.Table.from_batches(held))
+
+
+def write_in_tasks(rows: DataFrame, write: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Pass each partition of ``rows`` to a function that writes it. It must be safe to repeat."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        write(batches)
+        yield from ()
+
+    rows.mapInArrow(run, "nothing int").collect()

@@ -12,12 +12,14 @@ from pyspark.sql.types import StructType
 from stopflow import schemas, storage
 from stopflow.functions.projection import WGS84
 from stopflow.operators.averages import AveragingRules
-from stopflow.operators.counts import merge_aliases
+from stopflow.operators.catalog import with_settings
 from stopflow.operators.feeds import feed_stops
 from stopflow.operators.geo import GEOMETRY, from_wkt, points_from_lonlat, reproject
 from stopflow.operators.standardize import snakecase_columns, union_agencies
 from stopflow.plans import ingest, ledger, stages, updates
-from stopflow.plans.collection import run_collection
+from stopflow.plans.collection import run_collection, run_later_collection
+from stopflow.plans.layers import convert_layers
+from stopflow.plans.typed_ingest import ingest_typed
 from stopflow.registry import QUERIES
 from stopflow.session import build_session
 from stopflow.sinks.geojson import write_geojson
@@ -31,6 +33,12 @@ from stopflow.streaming import counts, runner, submissions, taps
 
 Arguments = argparse.Namespace
 
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.rsplit("=", 1)
+    return name, value
+
+
 # Every option once. A command lists those that it requires and those that it accepts.
 _OPTIONS = {
     "source": dict(help="folder or table to read"),
@@ -41,13 +49,27 @@ _OPTIONS = {
     "counts": dict(nargs="+", help="one or more Parquet long tables, which are stacked"),
     "gtfs-stops": dict(help="Parquet table of GTFS stops"),
     "work": dict(help="folder for the outputs of the stages"),
-    "log": dict(help="folder for the change log, or for the report of damaged files"),
+    "log": dict(help="folder for the change log, the report of damaged files or a model's scores"),
     "holidays": dict(help="Parquet table of holidays; none by default"),
     "daily-period": dict(choices=["window", "month", "fiscal_year"], default="window"),
     "missing-days-are-zero": dict(action="store_true"),
     "derive-ridership-from": dict(choices=["both", "boardings", "none"], default="both"),
-    "counted-through": dict(type=date.fromisoformat, help="last date of an unfinished period"),
-    "aliases": dict(choices=["sum", "max"], help="merge 'name [id]' rows as parts or as copies"),
+    "counted-through": dict(
+        nargs="+",
+        type=_assignment,
+        metavar="DATASET=DATE",
+        help="last day counted in unfinished totals",
+    ),
+    "aliases": dict(
+        nargs="+",
+        type=_assignment,
+        metavar="DATASET=RULE",
+        help="'name [id]' rows are: none, parts or copies",
+    ),
+    "types": dict(
+        nargs="+", type=_assignment, metavar="COLUMN=TYPE", help="string, double or timestamp_ntz"
+    ),
+    "long-table": dict(help="stored long table that new files are merged into"),
     "since": dict(type=datetime.fromisoformat, help="recompute only what was delivered since"),
     "table": dict(help="warehouse table as catalog.schema.table"),
     "columns": dict(nargs="+"),
@@ -65,7 +87,8 @@ _OPTIONS = {
     "replace": dict(action="store_true", help="replace whatever is at the target"),
     "every": dict(help="keep running at this interval, such as '5 minutes'"),
 }
-_RULES = "holidays daily-period missing-days-are-zero derive-ridership-from counted-through"
+_RULES = "holidays daily-period missing-days-are-zero derive-ridership-from"
+_SETTINGS = "aliases counted-through"
 _GEOMETRY = "wkt-column geometry-type crs format"
 
 _COMMANDS: list[tuple[Callable[[SparkSession, Arguments], None], str, str]] = []
@@ -86,7 +109,13 @@ def _given(args: Arguments, option: str) -> str:
 
 
 def _datasets(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_parquet(spark, _given(args, "manifest"), schemas.AGENCY_DATASETS)
+    """The manifest, with any settings of the command line in place of its own."""
+    aliases, last_days = (
+        dict(getattr(args, name, None) or ()) for name in ("aliases", "counted_through")
+    )
+    counted_through = {dataset: date.fromisoformat(day) for dataset, day in last_days.items()}
+    manifest = read_parquet(spark, _given(args, "manifest"), schemas.MANIFEST)
+    return with_settings(manifest, aliases, counted_through)
 
 
 def _gtfs_stops(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -108,7 +137,6 @@ def _rules(spark: SparkSession, args: Arguments) -> AveragingRules:
         daily_period=args.daily_period,
         missing_days_are_zero=args.missing_days_are_zero,
         derive_ridership_from=args.derive_ridership_from,
-        counted_through=args.counted_through,
     )
 
 
@@ -136,6 +164,13 @@ def collect(spark: SparkSession, args: Arguments) -> None:
     run_collection(spark, *inputs, args.work, args.target, _rules(spark, args))
 
 
+@_command("source long-table manifest gtfs-stops work target", f"{_RULES} {_SETTINGS}")
+def collect_again(spark: SparkSession, args: Arguments) -> None:
+    """Merge a landing folder into the stored long table, and publish the release of it all."""
+    tables, rules = (_datasets(spark, args), _gtfs_stops(spark, args)), _rules(spark, args)
+    run_later_collection(args.source, args.long_table, *tables, args.work, args.target, rules)
+
+
 @_command("source manifest target")
 def standardize(spark: SparkSession, args: Arguments) -> None:
     """Turn agencies' files into <target>/long and <target>/quarantine."""
@@ -148,12 +183,10 @@ def enrich(spark: SparkSession, args: Arguments) -> None:
     stages.enrich_stage(*_release_inputs(spark, args), args.target)
 
 
-@_command("counts manifest gtfs-stops target", f"{_RULES} aliases")
+@_command("counts manifest gtfs-stops target", f"{_RULES} {_SETTINGS}")
 def release(spark: SparkSession, args: Arguments) -> None:
     """Write average daily ridership per stop, and the report of left-out records."""
-    rows, datasets, gtfs_stops = _release_inputs(spark, args)
-    rows = merge_aliases(rows, args.aliases) if args.aliases else rows
-    stages.release_stage(rows, datasets, gtfs_stops, _rules(spark, args), args.target)
+    stages.release_stage(*_release_inputs(spark, args), _rules(spark, args), args.target)
 
 
 @_command("counts manifest gtfs-stops target")
@@ -186,6 +219,18 @@ def ingest_sites(spark: SparkSession, args: Arguments) -> None:
     ingest.convert_site_workbooks(spark, args.source, args.target)
 
 
+@_command("source manifest target", "types")
+def ingest_tables(spark: SparkSession, args: Arguments) -> None:
+    """Store a landing folder's files as Parquet with real numbers and dates."""
+    ingest_typed(args.source, _datasets(spark, args), args.target, dict(args.types or ()))
+
+
+@_command("source properties target", "crs")
+def convert_geojson(spark: SparkSession, args: Arguments) -> None:
+    """Convert a folder of GeoJSON to <target>/features.parquet, listing what is damaged."""
+    convert_layers(spark, args.source, StructType.fromDDL(args.properties), args.target, args.crs)
+
+
 @_command("source target")
 def unpack(spark: SparkSession, args: Arguments) -> None:
     """Restore a landing folder from a Parquet table of uploads."""
@@ -205,7 +250,7 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     updates.merge_counts(rows, updates.long_table(spark, args.target))
 
 
-@_command("counts manifest gtfs-stops target log", f"{_RULES} since")
+@_command("counts manifest gtfs-stops target log", f"{_RULES} {_SETTINGS} since")
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Bring the stored release up to date and log the changes."""
     table = updates.release_table(spark, args.target)
@@ -270,7 +315,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     store = args.target, args.every
     match args.name:
         case "submissions":
-            uploads = runner.watch_landing(spark, args.source)
+            uploads = runner.watch_landing(spark, args.source, *store)
             job = submissions.start_submissions(uploads, _datasets(spark, args), *store)
         case "averages":
             feed = feed_stops(_datasets(spark, args), _gtfs_stops(spark, args))
@@ -288,15 +333,18 @@ def stream(spark: SparkSession, args: Arguments) -> None:
             job = taps.start_journeys(delivered(schemas.FARE_TAPS), *store)
         case _:
             raise SystemExit(f"unknown stream {args.name!r}")
-    job.awaitTermination()
+    # A landing folder is watched by a stream of its own, whose failure must end the job too.
+    (spark.streams.awaitAnyTermination if args.every else job.awaitTermination)()
 
 
-@_command("name data", "target replace")
+@_command("name data", "target replace log")
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a query over a data folder; show its first rows, or store it as Parquet or *.csv."""
     if args.name not in QUERIES:
         raise SystemExit(f"unknown query {args.name!r}; see the list command")
-    rows = QUERIES[args.name](spark, args.data)
+    function = QUERIES[args.name]
+    takes_report = "report" in inspect.signature(function).parameters
+    rows = function(spark, args.data, **({"report": args.log} if takes_report else {}))
     if args.target:
         _write_table(rows, args.target, args.replace)
     else:

@@ -23,7 +23,7 @@ def all_present(*columns: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
-def look_up(table: Mapping[str, str | int], key: Column) -> Column:
+def look_up(table: Mapping[str, object], key: Column) -> Column:
     """The entry of a small, fixed table for a key; null if it has none."""
     entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
     return F.try_element_at(entries, key)

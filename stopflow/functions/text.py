@@ -35,6 +35,11 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """The text of a file without the mark that may open it."""
+    return F.ltrim(text, F.lit("\ufeff"))
+
+
 def snakecase(header: str) -> str:
     """Clean one column name. Nothing is trimmed, and underscores are not collapsed."""
     return re.sub(r"^(?=\d)", "_", header.lower().translate(_HEADER_TABLE))

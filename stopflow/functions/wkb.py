@@ -1,5 +1,7 @@
-"""Two-dimensional well-known binary for points and lines, over Arrow batches."""
+"""Two-dimensional well-known binary for points, lines and GeoJSON shapes, over Arrow batches."""
 
+import io
+import json
 import struct
 
 import numpy as np
@@ -11,11 +13,20 @@ from pyspark.sql import functions as F
 POINT = "Point"
 LINE = "LineString"
 
+# The kind of geometry that GeoJSON is read as: any type, with its coordinates as JSON text.
+MIXED = "Geometry"
+
 # The type codes of well-known binary, and its marker for little-endian byte order.
-_TYPE_CODES = {POINT: 1, LINE: 2}
+_TYPE_CODES = {
+    POINT: 1, LINE: 2, "Polygon": 3, "MultiPoint": 4, "MultiLineString": 5, "MultiPolygon": 6
+}
 _LITTLE_ENDIAN = 1
 
-_SPARK_TYPES = {POINT: "struct<x:double,y:double>", LINE: "array<struct<x:double,y:double>>"}
+_SPARK_TYPES = {
+    POINT: "struct<x:double,y:double>",
+    LINE: "array<struct<x:double,y:double>>",
+    MIXED: "struct<type:string,coordinates:string>",
+}
 
 
 def point_matrix(points: pa.StructArray) -> np.ndarray:
@@ -30,15 +41,71 @@ def line_matrices(lines: pa.ListArray) -> list[np.ndarray]:
     return np.split(point_matrix(lines.flatten()), ends)[:-1]
 
 
+def _head(kind: str) -> bytes:
+    return struct.pack("<BI", _LITTLE_ENDIAN, _TYPE_CODES[kind])
+
+
+def _counted(members: list[bytes]) -> bytes:
+    return struct.pack("<I", len(members)) + b"".join(members)
+
+
+def _positions(line) -> bytes:
+    return struct.pack("<I", len(line)) + np.asarray(line, "<f8").tobytes()
+
+
+def _encode_shape(kind: str, coordinates: list) -> bytes:
+    if kind == POINT:
+        return _head(kind) + struct.pack("<dd", *coordinates)
+    if kind == LINE:
+        return _head(kind) + _positions(coordinates)
+    if kind == "Polygon":
+        return _head(kind) + _counted([_positions(ring) for ring in coordinates])
+    return (
+        _head(kind)
+        + _counted([_encode_shape(kind.removeprefix("Multi"), part) for part in coordinates])
+    )
+
+
+def _decode_shape(stream: io.BytesIO) -> tuple[str, list]:
+    order = "<" if stream.read(1)[0] == _LITTLE_ENDIAN else ">"
+
+    def number() -> int:
+        return struct.unpack(f"{order}I", stream.read(4))[0]
+
+    def positions(n: int) -> list:
+        return np.frombuffer(stream.read(16 * n), f"{order}f8").reshape(n, 2).tolist()
+
+    kind = dict(map(reversed, _TYPE_CODES.items())).get(number())
+    if kind is None:
+        raise ValueError("a geometry is a collection or has more than two dimensions")
+    if kind == POINT:
+        return kind, positions(1)[0]
+    if kind == LINE:
+        return kind, positions(number())
+    members = range(number())
+    return (
+        kind,
+        [positions(number()) if kind == "Polygon" else _decode_shape(stream)[1] for _ in members],
+    )
+
+
 def encode(geometries: pa.Array, kind: str) -> pa.Array:
-    """Points or lines as little-endian well-known binary; nulls stay."""
-    head = struct.pack("<BI", _LITTLE_ENDIAN, _TYPE_CODES[kind])
+    """Two-dimensional geometries as little-endian well-known binary; nulls stay."""
     if kind == POINT:
-        values = [head + point.tobytes() for point in point_matrix(geometries)]
+        heads = np.broadcast_to(np.frombuffer(_head(kind), np.uint8), (len(geometries), 5))
+        data = np.hstack([heads, point_matrix(geometries).view(np.uint8)])
+        values = pa.Array.from_buffers(
+            pa.binary(21), len(data), [None, pa.py_buffer(data.tobytes())]
+        )
+    elif kind == LINE:
+        values = [_encode_shape(kind, line) for line in line_matrices(geometries)]
     else:
-        lines = line_matrices(geometries)
-        values = [head + struct.pack("<I", len(line)) + line.tobytes() for line in lines]
-    return pa.array(values, pa.binary(), mask=geometries.is_null().to_numpy(zero_copy_only=False))
+        shapes = geometries.to_pylist()
+        values = [
+            shape and _encode_shape(shape["type"], json.loads(shape["coordinates"]))
+            for shape in shapes
+        ]
+    return pc.if_else(geometries.is_valid(), pa.array(values, pa.binary()), None)
 
 
 def _numbers(value: bytes | None, kind: str) -> np.ndarray:
@@ -51,7 +118,15 @@ def _numbers(value: bytes | None, kind: str) -> np.ndarray:
 
 
 def decode(values: pa.Array, kind: str) -> pa.Array:
-    """Well-known binary of either byte order as points or lines; nulls stay."""
+    """Well-known binary of either byte order as geometries of one kind; nulls stay."""
+    if kind == MIXED:
+        shapes = [
+            _decode_shape(io.BytesIO(value)) if value else ("", []) for value in values.to_pylist()
+        ]
+        columns = (
+            [name for name, _ in shapes], [json.dumps(coordinates) for _, coordinates in shapes]
+        )
+        return pa.StructArray.from_arrays(columns, ["type", "coordinates"], mask=values.is_null())
     numbers = [_numbers(value, kind) for value in values.to_pylist()]
     flat = np.concatenate([np.zeros(0), *numbers])
     axes = [flat[0::2], flat[1::2]]
@@ -63,7 +138,7 @@ def decode(values: pa.Array, kind: str) -> pa.Array:
 
 
 def from_wkb(column: Column | str, kind: str) -> Column:
-    """A column of well-known binary as a ``Point`` or ``LineString`` column."""
+    """A column of well-known binary as a column of points, lines or mixed geometries."""
 
     def read_wkb(values: pa.Array) -> pa.Array:
         return decode(values, kind)

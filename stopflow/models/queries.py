@@ -1,37 +1,61 @@
-"""The models as queries over a data folder. Held-out scores are reported in the log."""
+"""The models as queries over a data folder. Held-out scores go to the log and to ``report``."""
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from stopflow.models import clusters, forecast, headers, matcher, regional, uncounted
 from stopflow.operators.queries import feed_of, release_of
 from stopflow.sources.tables import Tables
-from stopflow.storage import materialize
+from stopflow.storage import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
 
+def _report(spark: SparkSession, path: str | None, score: str, figures: Row) -> None:
+    """Add a model's held-out figures to the table of scores at ``path``, or to a scratch table."""
+    path = path or scratch_path(spark, "scores")
+    entries = [
+        F.struct(F.lit(name), F.lit(value).cast("double"))
+        for name, value in figures.asDict().items()
+    ]
+    rows = spark.range(1, numPartitions=1).select(
+        F.current_timestamp(), F.lit(score), F.inline(F.array(*entries))
+    )
+    rows.toDF("scored_at", "score", "figure", "value").write.mode("append").parquet(path)
+    log.info("%s: %s, stored in %s", score, figures, path)
+
+
 def forecast_stop_boardings(
-    spark: SparkSession, data_dir: str, first_day: date = date(2025, 10, 18)
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2025, 10, 18),
+    report: str | None = None,
 ) -> DataFrame:
     """Forecast each stop's daily boardings for the two weeks from ``first_day``."""
     tables = Tables(spark, data_dir)
     predictions = forecast.forecast_stop_boardings(tables.counts, tables.holidays, first_day)
     predictions = materialize(predictions, "forecast")
-    log.info("mean absolute error on held-out days: %s", forecast.held_out_error(predictions))
+    _report(
+        spark, report, "mean absolute error on held-out days", forecast.held_out_error(predictions)
+    )
     return predictions
 
 
-def estimate_uncounted_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_uncounted_stops(
+    spark: SparkSession, data_dir: str, report: str | None = None
+) -> DataFrame:
     """Estimate weekday boardings at every feed stop from its scheduled service."""
     tables = Tables(spark, data_dir)
     stops = uncounted.stop_features(
         feed_of(tables), release_of(tables), tables.datasets, tables.schedule, tables.holidays
     )
     estimates = uncounted.estimate_boardings(stops)
-    log.info("mean squared log error on test stops: %s", uncounted.held_out_error(estimates))
+    _report(
+        spark, report, "mean squared log error on test stops", uncounted.held_out_error(estimates)
+    )
     return estimates
 
 
@@ -41,11 +65,13 @@ def stop_week_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_profiles(clusters.week_profiles(tables.counts, tables.holidays))
 
 
-def learned_stop_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_stop_matcher(
+    spark: SparkSession, data_dir: str, report: str | None = None
+) -> DataFrame:
     """Propose a GTFS stop for each reported stop from its name and position alone."""
     tables = Tables(spark, data_dir)
     matches = matcher.match_stops(tables.counts, feed_of(tables))
-    log.info("test stops matched to their own ID: %s", matcher.held_out_accuracy(matches))
+    _report(spark, report, "test stops matched to their own ID", matcher.held_out_accuracy(matches))
     return matches
 
 

@@ -10,6 +10,7 @@ factors. A factor for which the data gives no evidence is 1.
 """
 
 import math
+from collections import Counter
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from stopflow.analysis.trends import MONTH, year_over_year
 from stopflow.analysis.trips import weekday_service
 from stopflow.functions.calendar import Holidays
-from stopflow.functions.columns import all_present
+from stopflow.functions.columns import all_present, look_up
 from stopflow.functions.keys import PERIOD, STOP, UNKNOWN_STOP, id_key
 from stopflow.functions.measures import ratio, sums
 from stopflow.operators.catalog import attach_catalog
+from stopflow.operators.day_types import DAY_TYPES, complete_day_types
 from stopflow.operators.feeds import FEED
 from stopflow.storage import materialize
 
@@ -53,21 +55,24 @@ def trend_and_season(counts: DataFrame, holidays: Holidays) -> tuple[float, list
     return growth, [index * 12 / sum(indices) for index in indices]
 
 
-def _yearly_boardings(year: int, holidays: Holidays) -> Column:
-    """Aggregate a stop's averages to a year. A missing day type borrows the most similar one."""
-    riders = F.greatest(F.coalesce("avg_daily_boardings", "avg_daily_ridership"), F.lit(0.0))
-    weekday, weekend, holiday, any_day = (
-        F.max(F.when(F.col("day_type") == name, riders))
-        for name in ("weekday", "weekend", "holiday", "all")
-    )
+def yearly_boardings(release: DataFrame, year: int, holidays: Holidays) -> DataFrame:
+    """Each stop's averages expanded to the calendar of a year, as ``unadjusted_boardings``.
+
+    A stop's ``all`` row and its labelled rows describe the same riders, so they are not added up:
+    a labelled average stands for its own days, and ``all`` fills the other day types first. What is
+    still missing, null or negative is scaled from another day type by the region's ratios.
+    """
     days = [date(year, 1, 1) + timedelta(days=step) for step in range(366)]
-    ordinary = [day for day in days if day.year == year and day not in holidays]
-    n_weekend = sum(day.weekday() >= 5 for day in ordinary)
-    n_holidays = len({day for day in holidays if day.year == year})
-    return (
-        F.coalesce(weekday, any_day, F.lit(0.0)) * (len(ordinary) - n_weekend)
-        + F.coalesce(weekend, any_day, F.lit(0.0)) * n_weekend
-        + F.coalesce(holiday, weekend, any_day, F.lit(0.0)) * n_holidays
+    kinds = (
+        "holiday" if day in holidays else DAY_TYPES[day.weekday() >= 5]
+        for day in days
+        if day.year == year
+    )
+    n_days = look_up(Counter(kinds), F.col("day_type"))
+    riders = F.coalesce("avg_daily_boardings", "avg_daily_ridership")
+    completed = complete_day_types(release, holidays, riders, ("all", *DAY_TYPES))
+    return completed.groupBy(*STOP).agg(
+        F.sum(F.col("figure") * n_days).alias("unadjusted_boardings")
     )
 
 
@@ -116,12 +121,13 @@ def estimate_regional_ridership(
 
     The region's factors are those of the datasets, weighted by their unadjusted boardings.
     """
+    release = materialize(release, "release")
     both_counted = all_present("avg_daily_boardings", "avg_daily_alightings")
     stops = release.groupBy(*STOP, "stop_id", *PERIOD).agg(
-        _yearly_boardings(year, holidays).alias("unadjusted_boardings"),
         F.sum(F.when(both_counted, F.col("avg_daily_boardings"))).alias("ons"),
         F.sum(F.when(both_counted, F.col("avg_daily_alightings"))).alias("offs"),
     )
+    stops = stops.join(yearly_boardings(release, year, holidays), STOP)
     stops = materialize(attach_catalog(stops, datasets, [FEED]), "stop-years")
 
     unadjusted = F.col("unadjusted_boardings")

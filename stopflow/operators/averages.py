@@ -1,13 +1,12 @@
 """Reduce daily counts, period totals and reported averages to one comparable daily average.
 
-The work has two steps. ``in_every_period`` or ``in_latest_period`` picks the usable records and
-gives each its reporting ``period``; ``stop_averages`` then serves all three methods in one
+The work starts from ``reduce_counts``. ``in_every_period`` or ``in_latest_period`` picks its usable
+rows and gives each its reporting ``period``; ``stop_averages`` then serves all three methods in one
 aggregation. Counts are always summed to the stop first and averaged afterwards, because averaging
 trip records would give riders per trip instead of per day.
 """
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,12 +32,16 @@ from stopflow.functions.measures import (
     sums,
     total_ridership,
 )
-from stopflow.operators.catalog import attach_catalog
+from stopflow.operators.catalog import attach_catalog, with_settings
+from stopflow.operators.counts import greater_sum
 from stopflow.operators.enrich import match_by_name
-from stopflow.scaling import broadcast_if_small, is_small
+from stopflow.scaling import broadcast_if_small
 
 METHOD = "avg_daily_method"
 
+_HOW_TO_AVERAGE = [METHOD, "counted_through"]
+_LABELLED_PERIOD = ["dataset_name", *PERIOD, "day_label"]
+
 
 @dataclass(frozen=True)
 class AveragingRules:
@@ -52,18 +55,17 @@ class AveragingRules:
             instead of the days on which the stop has a value.
         derive_ridership_from: Where ridership is not reported: ``both`` for boardings plus
             alightings, ``boardings`` or ``none``.
-        counted_through: The last date counted, if totals were sent for an unfinished period.
     """
 
     holidays: Holidays = ()
     daily_period: str = "window"
     missing_days_are_zero: bool = False
     derive_ridership_from: str = "both"
-    counted_through: date | None = None
 
 
 def with_methods(datasets: DataFrame, only: str | None = None) -> DataFrame:
     """The manifest with each dataset's averaging method, or just the datasets that suit one."""
+    datasets = with_settings(datasets)
     if only is None:
         return datasets.withColumn(METHOD, avg_daily_method())
     return datasets.where(suits_method(only)).withColumn(METHOD, F.lit(only))
@@ -83,23 +85,17 @@ def _left_out_reason() -> Column:
     )
 
 
-def period_tallies(counts: DataFrame) -> DataFrame:
-    """The record count of each dataset, period and label: a table the size of a calendar."""
-    return counts.groupBy("dataset_name", *PERIOD, "day_label").count()
-
-
-def _labelled_periods(counts: DataFrame, methods: DataFrame) -> DataFrame:
-    declared = [*SERVICE, METHOD, F.lit(True).alias("listed")]
-    return attach_catalog(period_tallies(counts), methods, declared)
+def _with_declared(rows: DataFrame, methods: DataFrame) -> DataFrame:
+    return attach_catalog(rows, methods, [*SERVICE, *_HOW_TO_AVERAGE, F.lit(True).alias("listed")])
 
 
-def left_out_records(counts: DataFrame, methods: DataFrame) -> DataFrame:
+def left_out_records(reduced: DataFrame, methods: DataFrame) -> DataFrame:
     """How many records of each dataset no average uses, by reason."""
     reason = F.when(F.col("listed").isNull(), "unlisted_dataset").otherwise(_left_out_reason())
     return (
-        _labelled_periods(counts, methods)
+        _with_declared(reduced.groupBy(*_LABELLED_PERIOD).agg(*sums("n_records")), methods)
         .groupBy("dataset_name", reason.alias("reason"))
-        .agg(F.sum("count").alias("n_records"))
+        .agg(*sums("n_records"))
         .where(F.col("reason").isNotNull())
     )
 
@@ -119,11 +115,11 @@ def reporting_periods(counts: DataFrame, methods: DataFrame, rules: AveragingRul
     window = period(F.min("start_date").over(dataset), F.max("end_date").over(dataset))
     latest_first = Window.partitionBy(*SERVICE).orderBy(F.desc("end_date"), F.desc("start_date"))
     return (
-        _labelled_periods(counts, methods)
+        _with_declared(counts.select(*_LABELLED_PERIOD).distinct(), methods)
         .where(_left_out_reason().isNull())
         .repartition(*SERVICE)
         .withColumn("period", _reporting_period(rules, window))
-        .select(*SERVICE, "dataset_name", METHOD, "period.*")
+        .select(*SERVICE, "dataset_name", *_HOW_TO_AVERAGE, "period.*")
         .distinct()
         .withColumn("period_rank", F.dense_rank().over(latest_first))
     )
@@ -131,7 +127,8 @@ def reporting_periods(counts: DataFrame, methods: DataFrame, rules: AveragingRul
 
 def in_every_period(counts: DataFrame, methods: DataFrame, rules: AveragingRules) -> DataFrame:
     """All usable records, each with its method and reporting ``period``."""
-    records = attach_catalog(counts, methods, [METHOD], "inner").where(_left_out_reason().isNull())
+    listed = attach_catalog(counts, methods, _HOW_TO_AVERAGE, "inner")
+    records = listed.where(_left_out_reason().isNull())
     if rules.daily_period == "window":
         windows = (
             reporting_periods(counts, methods, rules)
@@ -147,7 +144,7 @@ def in_latest_period(counts: DataFrame, methods: DataFrame, rules: AveragingRule
     latest = (
         reporting_periods(counts, methods, rules)
         .where(F.col("period_rank") == 1)
-        .select("dataset_name", METHOD, period(*PERIOD).alias("period"))
+        .select("dataset_name", *_HOW_TO_AVERAGE, period(*PERIOD).alias("period"))
     )
     own, wanted = _reporting_period(rules, F.col("period")), F.col("period")
     return (
@@ -173,18 +170,10 @@ def _stop_sums(records: DataFrame, feed: DataFrame | None) -> DataFrame:
             **{bound: F.col("period")[bound] for bound in PERIOD},
         }
     )
-    keys = [*STOP, METHOD, *PERIOD, "day", "label"]
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*sums(*MEASURES))
-
-    if feed is None:
-        return summed(parts)
-    if is_small(feed):
-        return summed(match_by_name(parts, feed))
-    # Summing first keeps a busy stop from crowding one task of the join. One shuffle by stop then
-    # serves both the second sum and the averaging that follows it.
-    return summed(match_by_name(summed(parts), feed).repartition(*STOP))
+    by_stop = (parts if feed is None else match_by_name(parts, feed)).groupBy(
+        *STOP, *_HOW_TO_AVERAGE, *PERIOD, "day", "label"
+    )
+    return by_stop.agg(*(greater_sum(measure, "is_copy").alias(measure) for measure in MEASURES))
 
 
 def _observed_days(records: DataFrame, holidays: Holidays) -> DataFrame:
@@ -216,7 +205,7 @@ def stop_averages(
     With ``feed``, records that only name a stop are first merged with those that give its ID.
     """
     label = F.col("label")
-    last_day = F.least("end_date", F.lit(rules.counted_through).cast("date"))
+    last_day = F.least("end_date", F.when(F.col(METHOD) == FROM_TOTAL, F.col("counted_through")))
     label_days = days_in_period(F.col("start_date"), last_day, label, rules.holidays)
     own_day_type = F.coalesce(label_day_type(label), day_type("day", rules.holidays))
     parts = _stop_sums(records, feed).withColumns(

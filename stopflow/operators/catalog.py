@@ -1,16 +1,36 @@
 """The dataset catalog: what agencies declare, next to what their counts turn out to hold."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow import schemas
+from stopflow.functions.columns import look_up
 from stopflow.functions.keys import SERVICE, dataset_id
 from stopflow.scaling import broadcast_if_small
 
 DECLARED = [*SERVICE, "reporting_unit", "ridership_measure", "geographic_grain"]
 
+ALIAS_RULES = ("none", "parts", "copies")
+
+
+def with_settings(
+    datasets: DataFrame,
+    alias_rules: Mapping[str, str] | None = None,
+    counted_through: Mapping[str, date] | None = None,
+) -> DataFrame:
+    """A manifest with the columns of ``DATASET_SETTINGS``, overridden for the datasets named."""
+    if unknown := set((alias_rules or {}).values()) - set(ALIAS_RULES):
+        raise ValueError(f"unknown alias rules {sorted(unknown)}; use one of {ALIAS_RULES}")
+    for field, chosen in zip(schemas.DATASET_SETTINGS, (alias_rules, counted_through)):
+        value = F.col(field.name) if field.name in datasets.columns else F.lit(None)
+        if chosen:
+            value = F.coalesce(look_up(chosen, F.col("dataset_name")), value)
+        datasets = datasets.withColumn(field.name, value.cast(field.dataType))
+    return datasets
+
 
 def attach_catalog(
     rows: DataFrame, datasets: DataFrame, columns: Sequence[Column | str] = DECLARED, how="left"

@@ -4,13 +4,16 @@ Each is a hash aggregation with a map-side combine. Afterwards a stop has at mos
 or period, so windows and joins by stop are bounded by the calendar however busy the stop is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.functions.calendar import Holidays, day_type, standard_label
+from stopflow.functions.geometry import has_pair
 from stopflow.functions.keys import PERIOD, stop_key
 from stopflow.functions.measures import MEASURES, riders_paid_for, sums, total_ridership
 from stopflow.functions.text import extract_stop_id, fold, without_stop_id
+from stopflow.operators.catalog import attach_catalog, with_settings
+from stopflow.storage import materialize
 
 
 def daily_rows(counts: DataFrame) -> DataFrame:
@@ -50,44 +53,53 @@ def rollup_time_of_day(counts: DataFrame) -> DataFrame:
     return _sum_per_stop(banded, F.count_distinct("band").alias("n_bands"))
 
 
-def strip_aliases(counts: DataFrame) -> DataFrame:
-    """Move IDs out of ``name [id]`` stop names and flag those rows as ``is_alias``."""
-    embedded_id = extract_stop_id("stop_name")
+def strip_aliases(counts: DataFrame, where: Column) -> DataFrame:
+    """Move IDs out of some rows' ``name [id]`` stop names and flag those rows as ``is_alias``."""
+    embedded_id = F.when(where, extract_stop_id("stop_name"))
     return counts.withColumns(
         {
             "is_alias": embedded_id.isNotNull(),
             "stop_id": F.coalesce("stop_id", embedded_id),
-            "stop_name": without_stop_id("stop_name"),
+            "stop_name": F.when(where, without_stop_id("stop_name")).otherwise(F.col("stop_name")),
         }
     )
 
 
-def _sums_by_spelling(measure: str) -> list[Column]:
-    """Aggregates for a measure's sum over the alias rows and over the plain rows."""
-    is_alias = F.col("is_alias")
-    return [F.sum(F.when(side, F.col(measure))) for side in (is_alias, ~is_alias)]
+def greater_sum(measure: str, side: str) -> Column:
+    """An aggregate: the greater of a measure's sums over the rows with and without a flag."""
+    return F.greatest(
+        *(F.sum(F.when(rows, F.col(measure))) for rows in (F.col(side), ~F.col(side)))
+    )
 
 
-def merge_aliases(counts: DataFrame, how: str = "sum") -> DataFrame:
-    """Make a stop's ``name`` and ``name [id]`` rows one stop, ready for the release.
+def pair_bounds() -> list[Column]:
+    """Aggregates for the bounds of complete pairs, which coincide if there is just one distinct."""
+    lat, lon = (F.when(has_pair(), F.col(axis)) for axis in ("stop_lat", "stop_lon"))
+    return [
+        F.min(lat).alias("min_lat"),
+        F.max(lat).alias("max_lat"),
+        F.min(lon).alias("min_lon"),
+        F.max(lon).alias("max_lon"),
+    ]
 
-    With ``sum`` they are parts of one count. With ``max`` they are copies, and per period and label
-    only the spelling with the greater sum keeps its figures.
-    """
-    if how not in ("sum", "max"):
-        raise ValueError(f"cannot combine aliases by {how!r}; use sum or max")
-    if how == "sum":
-        return strip_aliases(counts)
-    spelling = ["dataset_name", "stop_id", "stop_name", "stop_lat", "stop_lon", "is_alias"]
-    record = Window.partitionBy("dataset_name", stop_key(), *PERIOD, "day_label")
 
-    def if_greater(measure: str) -> Column:
-        alias_sum, plain_sum = (total.over(record) for total in _sums_by_spelling(measure))
-        alias_wins = F.coalesce(alias_sum > plain_sum, plain_sum.isNull())
-        return F.when(F.col("is_alias") == alias_wins, F.col(measure))
+def reduce_counts(counts: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The one pass over the counts that a release needs, as a stored table.
 
-    by_spelling = strip_aliases(counts).groupBy(*spelling, *PERIOD, standard_label())
-    return by_spelling.agg(*sums(*MEASURES)).withColumns({m: if_greater(m) for m in MEASURES})
+    It has a row per way of writing a stop, period and label, with the summed measures,
+    ``pair_bounds`` and ``n_records``. Where a dataset has an ``alias_rule``, its ``name [id]`` rows
+    are given their plain name and ID, and ``is_copy`` if they repeat the figures of the other rows.
+    """
+    spelling = ["dataset_name", "stop_id", "stop_name"]
+    summed = counts.groupBy(*spelling, *PERIOD, "day_label").agg(
+        *sums(*MEASURES), *pair_bounds(), F.count("*").alias("n_records")
+    )
+    ruled = attach_catalog(summed, with_settings(datasets), ["alias_rule"])
+    stripped = strip_aliases(ruled, F.col("alias_rule").isin("parts", "copies"))
+    is_copy = F.col("is_alias") & (F.col("alias_rule") == "copies")
+    return materialize(
+        stripped.withColumn("is_copy", is_copy).drop("alias_rule", "is_alias"), "reduced"
+    )
 
 
 def collapse_stop_aliases(counts: DataFrame) -> DataFrame:
@@ -102,14 +114,14 @@ def collapse_stop_aliases(counts: DataFrame) -> DataFrame:
     )
     is_alias, n = F.col("is_alias"), F.col("n")
     return (
-        strip_aliases(spellings.join(aliased_datasets, "dataset_name", "left_semi"))
+        strip_aliases(spellings.join(aliased_datasets, "dataset_name", "left_semi"), F.lit(True))
         .groupBy("dataset_name", stop_key(), *PERIOD)
         .agg(
             F.min("stop_name").alias("stop_name"),
             F.sum(F.when(is_alias, 0).otherwise(n)).alias("n_plain"),
             F.sum(F.when(is_alias, n).otherwise(0)).alias("n_alias"),
             F.sum("boardings").alias("boardings_as_parts"),
-            F.greatest(*_sums_by_spelling("boardings")).alias("boardings_as_copies"),
+            greater_sum("boardings", "is_alias").alias("boardings_as_copies"),
         )
     )
 

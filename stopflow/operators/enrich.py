@@ -9,36 +9,35 @@ from pyspark.sql import functions as F
 from stopflow.functions.geometry import has_pair
 from stopflow.functions.keys import STOP, id_key, stop_key
 from stopflow.functions.measures import sums
+from stopflow.operators.counts import pair_bounds
 from stopflow.operators.feeds import STOP_DETAILS, feed_names
 from stopflow.scaling import broadcast_if_small, salted_lookup
 
 STOP_ATTRIBUTES = ["stop_id", *STOP_DETAILS, "name_from_gtfs", "coords_from_gtfs"]
 
+_SPELLING = ["dataset_name", "stop_id", "stop_name"]
 
-def _merged_profile() -> list[Column]:
-    """Aggregates that merge several profiles of one stop."""
-    smallest = [F.min(name).alias(name) for name in ("stop_id", "stop_name", "min_lat", "min_lon")]
+
+def _merged_figures() -> list[Column]:
+    smallest = [F.min(name).alias(name) for name in ("min_lat", "min_lon")]
     greatest = [F.max(name).alias(name) for name in ("max_lat", "max_lon")]
     return [*smallest, *greatest, *sums("n_records")]
 
 
+def _merged_profile() -> list[Column]:
+    """Aggregates that merge several profiles of one stop."""
+    return [*(F.min(name).alias(name) for name in ("stop_id", "stop_name")), *_merged_figures()]
+
+
 def stop_spellings(counts: DataFrame) -> DataFrame:
-    """One profile per way of writing a stop: its record count and the bounds of its pairs.
+    """One profile per way of writing a stop: its record count and the bounds of its pairs."""
+    by_spelling = counts.groupBy(*_SPELLING).agg(*pair_bounds(), F.count("*").alias("n_records"))
+    return by_spelling.withColumn("stop_key", stop_key())
 
-    The bounds coincide exactly when there is one distinct pair, which spares a distinct count.
-    """
-    lat, lon = (F.when(has_pair(), F.col(axis)) for axis in ("stop_lat", "stop_lon"))
-    return (
-        counts.groupBy("dataset_name", "stop_id", "stop_name")
-        .agg(
-            F.min(lat).alias("min_lat"),
-            F.max(lat).alias("max_lat"),
-            F.min(lon).alias("min_lon"),
-            F.max(lon).alias("max_lon"),
-            F.count("*").alias("n_records"),
-        )
-        .withColumn("stop_key", stop_key())
-    )
+
+def reduced_spellings(reduced: DataFrame) -> DataFrame:
+    """``stop_spellings`` from the result of ``reduce_counts``."""
+    return reduced.groupBy(*_SPELLING).agg(*_merged_figures()).withColumn("stop_key", stop_key())
 
 
 def stop_profiles(counts: DataFrame) -> DataFrame:
@@ -86,9 +85,14 @@ def fill_by_id(profiles: DataFrame, feed: DataFrame) -> DataFrame:
 
 def enriched_stops(counts: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per stop after enrichment, with where its details came from."""
+    return enrich_spellings(stop_spellings(counts), feed)
+
+
+def enrich_spellings(spellings: DataFrame, feed: DataFrame) -> DataFrame:
+    """``enriched_stops`` from the result of ``stop_spellings``."""
     filled = F.when(F.col("filled_from").isNotNull(), F.col("n_records")).otherwise(0)
     profiles = (
-        match_by_name(stop_spellings(counts), feed)
+        match_by_name(spellings, feed)
         .withColumn("stop_id", F.coalesce("stop_id", "named_stop_id"))
         .groupBy(*STOP)
         .agg(

@@ -1,14 +1,15 @@
 """The history of each GTFS stop's name and position, as versions with validity dates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stopflow.operators.feeds import FEED, SNAPSHOT, STOP_DETAILS, snapshot_calendar, snapshot_stops
 from stopflow.scaling import broadcast_if_small
 from stopflow.schemas import DATE, DOUBLE, INT, TEXT, struct_of
 from stopflow.storage import materialize
 
-# valid_to is exclusive and null while a version lasts; last_seen is its latest snapshot.
+# valid_to is exclusive and null while a version lasts; seen_in lists the dates of its snapshots.
 STOP_VERSIONS = struct_of(
     gtfs_dataset_name=TEXT,
     stop_id=TEXT,
@@ -18,52 +19,66 @@ STOP_VERSIONS = struct_of(
     stop_name=TEXT,
     stop_lat=DOUBLE,
     stop_lon=DOUBLE,
-    last_seen=DATE,
+    seen_in=ArrayType(DATE),
 )
 
 
+def _merged_snapshots(history: DataFrame) -> DataFrame:
+    runs = history.select(FEED, "seen_in").distinct()
+    return runs.select(FEED, F.explode("seen_in")).toDF(*SNAPSHOT).distinct()
+
+
 def unmerged_stops(history: DataFrame, gtfs_stops: DataFrame) -> DataFrame:
-    """The rows of snapshots that are newer than everything their feed's history has seen."""
-    merged = history.groupBy(FEED).agg(F.max("last_seen").alias("merged_through"))
-    through = F.col("merged_through")
-    return (
-        gtfs_stops.join(broadcast_if_small(materialize(merged, "merged")), FEED, "left")
-        .where(through.isNull() | (F.col("gtfs_snapshot_date") > through))
-        .drop("merged_through")
-    )
+    """The rows of the snapshots that a history has not seen, whatever their dates."""
+    merged = materialize(_merged_snapshots(history), "merged")
+    return gtfs_stops.join(broadcast_if_small(merged), SNAPSHOT, "left_anti")
+
+
+def _uninterrupted_runs(seen_in: str, new_dates: str) -> Column:
+    """Cut an array of dates wherever one of the new dates falls between two of them."""
+
+    def n_new_before(day: Column) -> Column:
+        return F.size(F.filter(new_dates, lambda new: new < day))
+
+    gaps = F.array_distinct(F.transform(seen_in, n_new_before))
+    return F.transform(gaps, lambda gap: F.filter(seen_in, lambda day: n_new_before(day) == gap))
 
 
 def fold_snapshots(history: DataFrame, new_stops: DataFrame) -> DataFrame:
-    """Extend a history, which may be empty, by any number of newer snapshots.
+    """Fold unseen snapshots of any dates into a history, which may be empty.
 
-    Each snapshot stop is an interval that lasts until the feed's next snapshot. Intervals that
-    touch and agree on name and position merge into one version.
+    Stored versions are cut where a new snapshot falls inside them. Every piece and every new stop
+    lasts until the feed's next snapshot, and those that touch and agree on name and position merge.
     """
-    calendar, date = snapshot_calendar(new_stops), F.col("gtfs_snapshot_date")
-    first_new = calendar.where(F.col("previous_date").isNull()).select(*SNAPSHOT)
-    stored = history.join(first_new, FEED, "left").withColumn(
-        "valid_to", F.coalesce("valid_to", date)
+    new_snapshots = materialize(new_stops.select(*SNAPSHOT).distinct(), "new-snapshots")
+    calendar = snapshot_calendar(_merged_snapshots(history).union(new_snapshots))
+    new_dates = new_snapshots.groupBy(FEED).agg(
+        F.collect_list("gtfs_snapshot_date").alias("new_dates")
     )
-    seen = (
-        snapshot_stops(new_stops)
-        .join(calendar, SNAPSHOT)
-        .withColumns({"valid_from": date, "valid_to": F.col("next_date"), "last_seen": date})
+    stop = [FEED, "stop_id", *STOP_DETAILS]
+    stored = history.join(broadcast_if_small(new_dates, new_snapshots), FEED, "left").select(
+        *stop, "seen_in", F.coalesce("new_dates", F.array()).alias("new_dates")
+    )
+    pieces = stored.select(
+        *stop, F.explode(_uninterrupted_runs("seen_in", "new_dates")).alias("seen_in")
     )
-    interval = [FEED, "stop_id", "valid_from", "valid_to", "last_seen", *STOP_DETAILS]
     in_order = Window.partitionBy("stop_id", FEED).orderBy("valid_from")
     details = F.struct(*STOP_DETAILS)
-    touches = F.lag("valid_to").over(in_order) == F.col("valid_from")
+    touches = F.lag("next_date").over(in_order) == F.col("valid_from")
     starts_version = F.when(touches & (F.lag(details).over(in_order) == details), 0).otherwise(1)
     return (
-        stored.select(*interval)
-        .union(seen.select(*interval))
+        pieces.union(snapshot_stops(new_stops).select(*stop, F.array("gtfs_snapshot_date")))
+        .withColumns(
+            {"valid_from": F.array_min("seen_in"), "gtfs_snapshot_date": F.array_max("seen_in")}
+        )
+        .join(calendar, SNAPSHOT)
         .withColumn("starts_version", starts_version)
         .withColumn("version_no", F.sum("starts_version").over(in_order).cast("int"))
-        .groupBy("stop_id", FEED, "version_no", *STOP_DETAILS)
+        .groupBy(*stop, "version_no")
         .agg(
             F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "valid_from").alias("valid_to"),
-            F.max("last_seen").alias("last_seen"),
+            F.max_by("next_date", "valid_from").alias("valid_to"),
+            F.sort_array(F.flatten(F.collect_list("seen_in"))).alias("seen_in"),
         )
         .select(*STOP_VERSIONS.names)
     )

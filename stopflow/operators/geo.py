@@ -6,13 +6,11 @@ from pyspark.sql.types import ArrayType
 
 from stopflow.functions.geometry import line_from_wkt, make_point, point_from_wkt
 from stopflow.functions.projection import WGS84, project_line, project_point
-from stopflow.functions.wkb import LINE, POINT
+from stopflow.functions.shapes import project_shape
+from stopflow.functions.wkb import LINE, MIXED, POINT
 
 GEOMETRY = "geometry"
 
-# The kind of geometry that GeoJSON is read as: any type, with its coordinates as JSON text.
-MIXED = "Geometry"
-
 
 def with_geometry(rows: DataFrame, geometry: Column, crs: str = WGS84) -> DataFrame:
     """Add or replace the geometry column and record its coordinate system."""
@@ -36,13 +34,13 @@ def geometry_kind(geo_table: DataFrame) -> str:
 
 
 def reproject(geo_table: DataFrame, crs: str) -> DataFrame:
-    """Project a WGS84 table of points or lines to ``crs``."""
+    """Project a WGS84 geo table to ``crs``."""
     source, kind = crs_of(geo_table), geometry_kind(geo_table)
     if source == crs:
         return geo_table
-    if source != WGS84 or kind == MIXED:
-        raise ValueError(f"only {WGS84} points and lines can be projected, not {source} {kind}")
-    project = project_point if kind == POINT else project_line
+    if source != WGS84:
+        raise ValueError(f"only {WGS84} geometries can be projected, not {source}")
+    project = {POINT: project_point, LINE: project_line, MIXED: project_shape}[kind]
     return with_geometry(geo_table, project(F.col(GEOMETRY), crs), crs)
 
 

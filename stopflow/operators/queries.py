@@ -54,7 +54,8 @@ def _averaged(tables: Tables, method: str) -> DataFrame:
     """One method's averages. Only daily counts need the pass that finds collection windows."""
     rules = AveragingRules(tables.holidays, "window" if method == FROM_DAILY else "day")
     methods = averages.with_methods(tables.datasets, only=method)
-    records = averages.in_every_period(tables.counts, methods, rules)
+    suited = catalog.attach_catalog(tables.counts, methods, [], "left_semi")
+    records = averages.in_every_period(counts.reduce_counts(suited, methods), methods, rules)
     return averages.stop_averages(records, rules).drop(METHOD)
 
 

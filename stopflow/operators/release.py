@@ -17,8 +17,10 @@ from stopflow.operators.averages import (
     with_methods,
 )
 from stopflow.operators.catalog import attach_catalog
-from stopflow.operators.enrich import enriched_stops
+from stopflow.operators.counts import reduce_counts
+from stopflow.operators.enrich import enrich_spellings, reduced_spellings
 from stopflow.operators.feeds import feed_stops
+from stopflow.session import concurrently
 from stopflow.storage import materialize
 
 
@@ -28,30 +30,48 @@ def describe_averages(averages: DataFrame, stops: DataFrame, datasets: DataFrame
     return named.withColumn("record_id", record_id()).select(*schemas.RELEASE.names, *STOP)
 
 
+def release_rows(
+    reduced: DataFrame, datasets: DataFrame, feed: DataFrame, rules: AveragingRules
+) -> DataFrame:
+    """``stop_ridership`` from the results of ``release_inputs``.
+
+    Stop details join on the left, so a caller that selects none of them does not pay for them.
+    """
+    averages = stop_averages(in_latest_period(reduced, with_methods(datasets), rules), rules, feed)
+    return describe_averages(averages, enrich_spellings(reduced_spellings(reduced), feed), datasets)
+
+
+def release_inputs(
+    counts: DataFrame, datasets: DataFrame, gtfs_stops: DataFrame
+) -> list[DataFrame]:
+    """The reduced counts and the stored ``feed_stops``, each made in one scan of its source."""
+    return concurrently(
+        counts.sparkSession,
+        lambda: reduce_counts(counts, datasets),
+        lambda: materialize(feed_stops(datasets, gtfs_stops), "feed"),
+    )
+
+
 def stop_ridership(
     counts: DataFrame,
     datasets: DataFrame,
     gtfs_stops: DataFrame,
     rules: AveragingRules = AveragingRules(),
 ) -> DataFrame:
-    """Average daily ridership per enriched stop and day type in each service's latest period.
-
-    Stop details join on the left, so a caller that selects none of them does not pay for them.
-    """
-    feed = materialize(feed_stops(datasets, gtfs_stops), "feed")
-    records = in_latest_period(counts, with_methods(datasets), rules)
-    averages = stop_averages(records, rules, feed)
-    return describe_averages(averages, enriched_stops(counts, feed), datasets)
+    """Average daily ridership per enriched stop and day type in each service's latest period."""
+    reduced, feed = release_inputs(counts, datasets, gtfs_stops)
+    return release_rows(reduced, datasets, feed, rules)
 
 
 def ridership_history(
     counts: DataFrame, datasets: DataFrame, gtfs_stops: DataFrame, rules: AveragingRules
 ) -> DataFrame:
     """The averages of every period, with ``period_rank`` 1 for each service's latest."""
-    methods, feed = with_methods(datasets), materialize(feed_stops(datasets, gtfs_stops), "feed")
-    records = in_every_period(counts, methods, rules)
+    reduced, feed = release_inputs(counts, datasets, gtfs_stops)
+    methods = with_methods(datasets)
+    records = in_every_period(reduced, methods, rules)
     dataset_period = ["dataset_name", *PERIOD]
-    ranks = reporting_periods(counts, methods, rules).select(*dataset_period, "period_rank")
+    ranks = reporting_periods(reduced, methods, rules).select(*dataset_period, "period_rank")
     return (
         stop_averages(records, rules, feed)
         .join(ranks, dataset_period)

@@ -93,7 +93,7 @@ FEED_STOPS = f"(SELECT *, {fold('stop_name')} AS folded_name FROM ({SELECT_GTFS_
 _NAME_MATCH = f"""{FEED_STOPS} f ON c.dataset_name = f.dataset_name
     AND if(c.stop_id IS NULL, {fold("c.stop_name")}, NULL) = f.folded_name AND f.name_is_unique"""
 
-_FILLED_COUNTS = f"""(
+FILLED_COUNTS = f"""(
     SELECT *, {STOP_KEY} AS stop_key
     FROM (SELECT c.* REPLACE (coalesce(c.stop_id, f.stop_id) AS stop_id), f.stop_id AS filled_id
           FROM stop_counts c LEFT JOIN {_NAME_MATCH}))"""
@@ -114,7 +114,7 @@ def _settled_stops(counts: str, tallies: str) -> str:
 
 
 ENRICHED_STOPS = _settled_stops(
-    _FILLED_COUNTS, "count(*) AS n_records, count(filled_id) AS n_ids_filled"
+    FILLED_COUNTS, "count(*) AS n_records, count(filled_id) AS n_ids_filled"
 )
 
 
@@ -123,7 +123,7 @@ def _ranked_averages(by_month: bool) -> str:
         return _of_datasets("filled_counts", f"{METHOD} = '{method}'")
 
     return f"""(
-    WITH filled_counts AS MATERIALIZED {_FILLED_COUNTS}
+    WITH filled_counts AS MATERIALIZED {FILLED_COUNTS}
     SELECT *, {METHOD} AS avg_daily_method, dense_rank() OVER (
         PARTITION BY organization_name, service_name ORDER BY end_date DESC, start_date DESC
     )::INT AS period_rank

@@ -46,11 +46,11 @@ def union_agencies(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
-def submitted_sheets(uploads: DataFrame, datasets: DataFrame) -> DataFrame:
+def submitted_sheets(uploads: DataFrame, datasets: DataFrame, *also_keep: str) -> DataFrame:
     """The count files as ``read_sheets`` blocks, with their dataset's layout."""
     files = uploads.where(F.col("file_kind") == "counts")
     day_headers = F.array_compact(F.coalesce("wide_headers", F.array())).alias("wide_headers")
-    blocks = read_sheets(files, UPLOAD, clean_headers=True)
+    blocks = read_sheets(files, [*UPLOAD, *also_keep], clean_headers=True)
     laid_out = attach_catalog(blocks, datasets, ["period_format", "headers", day_headers])
     unlisted = F.when(F.col("period_format").isNull(), "unlisted_dataset")
     return laid_out.withColumn("refusal", F.coalesce(unlisted, "refusal"))

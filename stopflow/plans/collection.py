@@ -3,33 +3,34 @@
 import hashlib
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopflow import __version__, schemas, storage
-from stopflow.operators.averages import (
-    AveragingRules,
-    in_latest_period,
-    stop_averages,
-    with_methods,
-)
-from stopflow.operators.catalog import dataset_catalog
-from stopflow.operators.release import describe_averages
+from stopflow.operators.averages import AveragingRules
 from stopflow.operators.standardize import checked_records, long_rows, quarantined
 from stopflow.operators.versions import flag_latest_files
-from stopflow.plans import stages
+from stopflow.plans import stages, updates
+from stopflow.session import concurrently
 from stopflow.sinks.tabular import write_parquet
-from stopflow.sources.landing import read_uploads
+from stopflow.sources.folders import with_content
+from stopflow.sources.landing import is_upload_table, list_uploads, read_uploads
 from stopflow.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
 
-def _fingerprint(spark: SparkSession, paths: list[str], rules: AveragingRules) -> str:
-    """A digest of the rules and of the names, sizes and times of the input files."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    files = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+def _fingerprint(uploads: DataFrame, tables: list[str], rules: AveragingRules) -> str:
+    """A digest of the rules and of the names, sizes and times of all input files."""
+    reader = uploads.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
+    parts = reader.load(tables).select(
+        F.xxhash64("path", "length", "modificationTime").alias("hash")
+    )
+    files = (
+        parts.union(uploads.select(F.xxhash64(*uploads.columns))).agg(F.bit_xor("hash")).first()[0]
+    )
     return hashlib.sha1(f"{__version__} {files} {rules}".encode()).hexdigest()[:16]
 
 
@@ -57,33 +58,60 @@ def run_collection(
     therefore goes on from the last finished stage, while changed inputs start afresh. Returns that
     folder, which holds ``standardized``, ``enriched`` and the ``private`` release.
     """
-    run = f"{work}/{_fingerprint(spark, [source, manifest, gtfs_stops], rules)}"
+    listed = list_uploads(spark, source)
+    tables = [manifest, gtfs_stops, *([source] if is_upload_table(source) else [])]
+    run = f"{work}/{_fingerprint(listed, tables, rules)}"
     standardized, enriched, private = f"{run}/standardized", f"{run}/enriched", f"{run}/private"
-    datasets = read_parquet(spark, manifest, schemas.AGENCY_DATASETS)
+    datasets = read_parquet(spark, manifest, schemas.MANIFEST)
+    feeds = read_parquet(spark, gtfs_stops, schemas.GTFS_STOPS)
 
     def current_counts() -> DataFrame:
         schema = schemas.extended(schemas.LONG_TABLE, is_latest=schemas.FLAG)
         return read_parquet(spark, f"{standardized}/long", schema).where("is_latest")
 
     def standardize() -> None:
-        with storage.cached(checked_records(read_uploads(spark, source), datasets)) as checked:
-            write_parquet(quarantined(checked), f"{standardized}/quarantine")
-            flagged = flag_latest_files(long_rows(checked))
-            write_parquet(flagged, f"{standardized}/long", ["is_latest"])
+        uploads = read_uploads(spark, source) if is_upload_table(source) else with_content(listed)
+        checked = storage.materialize(checked_records(uploads, datasets), "checked")
+        concurrently(
+            spark,
+            lambda: write_parquet(quarantined(checked), f"{standardized}/quarantine"),
+            lambda: write_parquet(flag_latest_files(long_rows(checked)), f"{standardized}/long"),
+        )
 
     def enrich() -> None:
-        feeds = read_parquet(spark, gtfs_stops, schemas.GTFS_STOPS)
         stages.enrich_stage(current_counts(), datasets, feeds, enriched)
 
     def average() -> None:
-        counts, stops = (spark.read.parquet(f"{enriched}/{name}") for name in ("counts", "stops"))
-        averages = stop_averages(in_latest_period(counts, with_methods(datasets), rules), rules)
-        release = describe_averages(averages, stops, datasets)
-        stages.store_privately(release, dataset_catalog(datasets, current_counts(), stops), private)
-        stages.report_left_out(counts, datasets, f"{private}/left_out.csv")
+        stages.private_stage(current_counts(), datasets, feeds, rules, private)
 
     _once(spark, standardized, standardize)
-    _once(spark, enriched, enrich)
-    _once(spark, private, average)
+    concurrently(
+        spark, partial(_once, spark, enriched, enrich), partial(_once, spark, private, average)
+    )
     stages.publish_stage(spark, private, public)
     return run
+
+
+def run_later_collection(
+    source: str,
+    long_table: str,
+    datasets: DataFrame,
+    gtfs_stops: DataFrame,
+    work: str,
+    public: str,
+    rules: AveragingRules = AveragingRules(),
+) -> None:
+    """Merge the files in ``source`` into the stored long table, and publish the release of it all.
+
+    Each dataset's alias rule and last counted day come from ``datasets``; see ``with_settings``.
+    The quarantine and the private release are kept under ``work``. Repeating a run changes nothing,
+    and one that fails leaves the earlier release whole.
+    """
+    spark = datasets.sparkSession
+    table = updates.long_table(spark, long_table)
+    new_rows = stages.standardize_stage(
+        read_uploads(spark, source), datasets, f"{work}/standardized"
+    )
+    updates.merge_counts(new_rows, table)
+    stages.private_stage(table.read(), datasets, gtfs_stops, rules, f"{work}/private")
+    stages.publish_stage(spark, f"{work}/private", public)

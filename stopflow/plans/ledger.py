@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from stopflow import schemas, storage
 from stopflow.functions.calendar import local_time
-from stopflow.operators.standardize import checked_records
+from stopflow.operators.standardize import UPLOAD, conform, map_fields, submitted_sheets
 from stopflow.plans.stages import store_checked
 from stopflow.schemas import LOCAL_TIME, LONG, TEXT, struct_of
 from stopflow.sinks.tabular import write_parquet
-from stopflow.sources.landing import fetch_uploads, read_uploads
+from stopflow.sources.landing import fetch_uploads, list_uploads
+from stopflow.sources.sheets import is_first_block
 from stopflow.sources.tables import read_parquet
 
 LEDGER = struct_of(
@@ -84,19 +85,20 @@ def load_new_files(
     """
     spark = datasets.sparkSession
     ledger, run = read_ledger(spark, store), f"run={len(_finished_runs(spark, store))}"
-    arrived = read_uploads(spark, source).where(F.col("file_kind") == "counts").drop("content")
+    arrived = list_uploads(spark, source).where(F.col("file_kind") == "counts")
     if until is not None:
         arrived = arrived.where(F.col("received_at") <= local_time(until))
     new, n_new = storage.materialize_counted(arrived.join(ledger, "file_id", "left_anti"), "new")
     if not n_new:
         return 0
 
-    digests = fetch_uploads(new, source).withColumn("sha256", F.sha2("content", 256))
-    files = _mark_duplicates(storage.materialize(digests.drop("content"), "digests"), ledger)
-    with storage.cached(files):
-        originals = fetch_uploads(files.where(F.col("duplicate_of").isNull()), source)
-        long_path, quarantine_path = f"{store}/long/{run}", f"{store}/quarantine/{run}"
-        loaded = store_checked(checked_records(originals, datasets), long_path, quarantine_path)
-        quarantine = read_parquet(spark, quarantine_path, schemas.QUARANTINE)
-        write_parquet(_ledger_entries(files, loaded, quarantine), f"{store}/ledger/{run}")
+    hashed = fetch_uploads(new, source).withColumn("sha256", F.sha2("content", 256))
+    sheets = storage.materialize(submitted_sheets(hashed, datasets, "sha256"), "sheets")
+    digests = sheets.where(is_first_block()).select(*UPLOAD, "sha256")
+    files = storage.materialize(_mark_duplicates(digests, ledger), "files")
+    originals = sheets.join(files.where(F.col("duplicate_of").isNull()), "file_id", "left_semi")
+    long_path, quarantine_path = f"{store}/long/{run}", f"{store}/quarantine/{run}"
+    loaded = store_checked(conform(map_fields(originals)), long_path, quarantine_path)
+    quarantine = read_parquet(spark, quarantine_path, schemas.QUARANTINE)
+    write_parquet(_ledger_entries(files, loaded, quarantine), f"{store}/ledger/{run}")
     return n_new

@@ -3,32 +3,39 @@
 Each runs its job for real, with scratch folders as targets, and returns what the job stored.
 """
 
-from datetime import datetime
+import json
+from collections.abc import Mapping
+from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from stopflow.functions.calendar import fiscal_year, local_time
-from stopflow.functions.columns import quoted
+from stopflow.functions.columns import computed_once, quoted
 from stopflow.functions.keys import PERIOD
 from stopflow.functions.measures import MEASURES, sums
+from stopflow.functions.projection import ALBERS_METRES
+from stopflow.functions.shapes import measures, parts_of
 from stopflow.operators.averages import AveragingRules
-from stopflow.operators.catalog import dataset_catalog
-from stopflow.operators.enrich import enriched_stops
-from stopflow.operators.feeds import feed_stops
+from stopflow.operators.catalog import with_settings
 from stopflow.operators.geo import GEOMETRY
 from stopflow.operators.release import stop_ridership
 from stopflow.operators.standardize import checked_records, quarantined, standardize, union_agencies
-from stopflow.plans import ingest, ledger, stages, updates
-from stopflow.plans.collection import run_collection
+from stopflow.plans import ingest, ledger, stages, typed_ingest, updates
+from stopflow.plans.collection import run_collection, run_later_collection
+from stopflow.plans.layers import convert_layers
 from stopflow.scaling import broadcast_if_small
-from stopflow.schemas import LONG, SITES, TEXT, extended, struct_of
+from stopflow.schemas import LAYER_PROPERTIES, SITES, TEXT, extended, struct_of
+from stopflow.session import concurrently
 from stopflow.sinks.tabular import write_parquet
 from stopflow.sources.delimited import load_catalog, load_release
+from stopflow.sources.geojson import geometry_type, layer_id, unpack_layers
+from stopflow.sources.geoparquet import read_geoparquet
 from stopflow.sources.landing import read_landing, unpack_uploads
 from stopflow.sources.sheets import (
-    CONVERTED_FORMATS,
+    CONVERTED_WORKBOOKS,
     decode_files,
     has_extension,
     labelled_cells,
@@ -37,6 +44,14 @@ from stopflow.sources.sheets import (
 from stopflow.sources.tables import Tables
 from stopflow.storage import materialize, scratch_path
 
+# The settings of the current collection: whose alias rows are copies, and whose totals are
+# unfinished.
+ALIAS_RULES = {"ilmarrow_metro_counts": "copies"}
+COUNTED_THROUGH = {
+    "peskadune_bus_counts": date(2026, 2, 4),
+    "yarrowgate_transit_counts": date(2025, 11, 20),
+}
+
 
 def _landed(uploads: DataFrame) -> str:
     """A landing folder that holds the given uploads."""
@@ -49,16 +64,15 @@ def ingest_agency_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store agencies' CSV files as Parquet under cleaned headers; return the stored records."""
     landing = _landed(Tables(spark, data_dir).uploads.where(has_extension("csv")))
     written = ingest.ingest_csv_files(spark, landing, scratch_path(spark, "by-stop"))
-    origin = dict(zip(ingest.ORIGIN_COLUMNS, (TEXT, LONG)))
 
     def stored_records(paths: list[str], headers: list[str]) -> DataFrame:
-        schema = struct_of(**origin, **dict.fromkeys(headers, TEXT))
+        schema = extended(ingest.ORIGIN, **dict.fromkeys(headers, TEXT))
         cells = labelled_cells(F.lit(headers), F.array(*map(quoted, headers)))
-        return spark.read.schema(schema).parquet(*paths).select(*origin, cells)
+        return spark.read.schema(schema).parquet(*paths).select(*ingest.ORIGIN.names, cells)
 
     datasets = [stored_records([path], headers) for path, headers in written.items()]
     records = union_agencies(datasets or [stored_records([], [])])
-    return records.withColumnsRenamed(ingest.ORIGIN_COLUMNS)
+    return records.toDF("dataset_name", "file_id", "cells")
 
 
 def ingest_excel_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +80,7 @@ def ingest_excel_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _landed(Tables(spark, data_dir).uploads.where(has_extension("xlsx")))
     folder = ingest.convert_workbooks(spark, landing, scratch_path(spark, "converted"))
     converted = read_landing(spark, folder, "parquet")
-    stored = decode_files(converted, ["dataset_name"], CONVERTED_FORMATS)
+    stored = decode_files(converted, ["dataset_name"], CONVERTED_WORKBOOKS)
     return sheet_records(stored).select("file_id", "row_no", "dataset_name", labelled_cells())
 
 
@@ -79,6 +93,68 @@ def ingest_excel_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*SITES.names, F.hex(GEOMETRY).alias("wkb_hex"))
 
 
+def _stored_values(spark: SparkSession, table: tuple[str, str], path: str) -> DataFrame:
+    """A typed table with one row per value, and one empty row per column in case it has none."""
+    stored = spark.read.parquet(path).drop(*ingest.ORIGIN.names)
+    columns = [(name, kind) for name, kind in stored.dtypes if kind in typed_ingest.TYPES]
+
+    def of_type(kind: str) -> Column:
+        values = (quoted(name) if own == kind else "NULL" for name, own in columns)
+        return F.expr(f"CAST(array({', '.join(values)}) AS array<{kind}>)").alias(kind)
+
+    by_type = map(of_type, typed_ingest.TYPES)
+    names, kinds = (F.from_json(F.lit(json.dumps(part)), "array<string>") for part in zip(*columns))
+    values = F.arrays_zip(names.alias("column_name"), kinds.alias("column_type"), *by_type)
+    padded = stored.unionByName(
+        spark.range(1, numPartitions=1).drop("id"), allowMissingColumns=True
+    )
+    return padded.select(
+        *(F.lit(value).alias(name) for name, value in zip(typed_ingest.TABLE, table)),
+        F.inline(values),
+    )
+
+
+def ingest_typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store agencies' files with the types found in them; describe each stored column."""
+    tables, target = Tables(spark, data_dir), scratch_path(spark, "typed")
+    written = typed_ingest.ingest_typed(_landed(tables.uploads), tables.datasets, target)
+    column = [*typed_ingest.TABLE, "column_name"]
+    schema = struct_of(**dict.fromkeys([*column, "column_type"], TEXT), **typed_ingest.TYPES)
+    stored = concurrently(
+        spark, *(partial(_stored_values, spark, *entry) for entry in written.items())
+    )
+    misfits = spark.read.parquet(f"{target}/misfits").select(*column, "text")
+    return (
+        union_agencies([spark.read.schema(schema).parquet(), *stored, misfits])
+        .groupBy(*column)
+        .agg(
+            F.max("column_type").alias("column_type"),
+            sum(map(F.count, typed_ingest.TYPES)).alias("n_values"),
+            F.count("text").alias("n_misfits"),
+            F.sum("double").alias("number_sum"),
+            F.min("timestamp_ntz").alias("min_time"),
+            F.max("timestamp_ntz").alias("max_time"),
+            F.min("string").alias("min_text"),
+        )
+    )
+
+
+def geojson_to_geoparquet(
+    spark: SparkSession, data_dir: str, crs: str = ALBERS_METRES
+) -> DataFrame:
+    """Convert the map layers to projected GeoParquet; measure each geometry that reads back."""
+    layers = scratch_path(spark, "layers")
+    unpack_layers(Tables(spark, data_dir).geo_files, layers)
+    path = convert_layers(spark, layers, LAYER_PROPERTIES, scratch_path(spark, "map"), crs)
+    stored = read_geoparquet(spark, path).withColumn(
+        "parts", computed_once(parts_of(F.col(GEOMETRY)))
+    )
+    measured = measures(geometry_type(), F.col("parts"))
+    return stored.withColumns(measured).select(
+        layer_id(), *LAYER_PROPERTIES.names, geometry_type(), *measured
+    )
+
+
 def standardize_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all count files into the typed long table, with a quarantine beside it."""
     tables, target = Tables(spark, data_dir), scratch_path(spark, "standardized")
@@ -129,13 +205,34 @@ def release_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_release(spark, f"{folder}/public/{stages.PUBLIC_RELEASE}")
 
 
+def release_after_new_files(
+    spark: SparkSession,
+    data_dir: str,
+    alias_rules: Mapping[str, str] = ALIAS_RULES,
+    counted_through: Mapping[str, date] = COUNTED_THROUGH,
+) -> DataFrame:
+    """Merge the uploads into the stored counts and publish, with each dataset's own settings."""
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "later-collection")
+    store = partial(
+        updates.store_counts, tables.counts, updates.long_table(spark, f"{folder}/long")
+    )
+    run_later_collection(
+        source=concurrently(spark, partial(_landed, tables.uploads), store)[0],
+        long_table=f"{folder}/long",
+        datasets=with_settings(tables.datasets, alias_rules, counted_through),
+        gtfs_stops=tables.gtfs_stops,
+        work=f"{folder}/work",
+        public=f"{folder}/public",
+        rules=AveragingRules(tables.holidays),
+    )
+    return load_release(spark, f"{folder}/public/{stages.PUBLIC_RELEASE}")
+
+
 def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both release tables as CSV; return check figures per dataset from what loads back."""
     tables, folder = Tables(spark, data_dir), scratch_path(spark, "publication")
-    counts, datasets, gtfs_stops = tables.counts, tables.datasets, tables.gtfs_stops
-    release = stop_ridership(counts, datasets, gtfs_stops, AveragingRules(tables.holidays))
-    stops = enriched_stops(counts, feed_stops(datasets, gtfs_stops))
-    stages.store_privately(release, dataset_catalog(datasets, counts, stops), f"{folder}/private")
+    inputs = tables.counts, tables.datasets, tables.gtfs_stops, AveragingRules(tables.holidays)
+    stages.private_stage(*inputs, f"{folder}/private")
     stages.publish_stage(spark, f"{folder}/private", f"{folder}/public")
 
     published = load_release(spark, f"{folder}/public/{stages.PUBLIC_RELEASE}")
@@ -209,4 +306,4 @@ def feed_stop_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     is_newest = F.col("gtfs_snapshot_date") == newest
     updates.merge_snapshots(gtfs_stops.where(~is_newest), table)
     updates.merge_snapshots(gtfs_stops.where(is_newest), table)
-    return table.read().drop("last_seen", table.partition_column)
+    return table.read().drop("seen_in", table.partition_column)

@@ -1,27 +1,24 @@
 """The stages of a release, each of which can run alone: standardize, enrich, average, publish."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopflow import schemas, storage
-from stopflow.operators.averages import (
-    AveragingRules,
-    left_out_records,
-    period_tallies,
-    with_methods,
-)
+from stopflow.operators.averages import AveragingRules, left_out_records, with_methods
 from stopflow.operators.catalog import dataset_catalog
 from stopflow.operators.checks import require_same_count, require_schema, require_unique
-from stopflow.operators.enrich import enrich_counts, enriched_stops
+from stopflow.operators.enrich import (
+    enrich_counts,
+    enrich_spellings,
+    enriched_stops,
+    reduced_spellings,
+)
 from stopflow.operators.feeds import feed_stops
-from stopflow.operators.release import stop_ridership
+from stopflow.operators.release import release_inputs, release_rows
 from stopflow.operators.standardize import checked_records, long_rows, quarantined
 from stopflow.session import concurrently
-from stopflow.sinks.tabular import publish_dataset, write_csv, write_indexed_catalog, write_parquet
-
-log = logging.getLogger(__name__)
+from stopflow.sinks.tabular import write_csv, write_indexed_catalog, write_parquet
 
 # The names of the two release tables in the private and in the public folder.
 PRIVATE_RELEASE = "stop_ridership"
@@ -38,9 +35,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 def store_checked(checked: DataFrame, long_path: str, quarantine_path: str) -> DataFrame:
     """Compute ``checked_records`` once, store the long table and quarantine, return the former."""
-    with storage.cached(checked):
-        write_parquet(quarantined(checked), quarantine_path)
-        return store(long_rows(checked), long_path)
+    checked = storage.materialize(checked, "checked")
+    return concurrently(
+        checked.sparkSession,
+        partial(store, long_rows(checked), long_path),
+        partial(write_parquet, quarantined(checked), quarantine_path),
+    )[0]
 
 
 def standardize_stage(uploads: DataFrame, datasets: DataFrame, target: str) -> DataFrame:
@@ -59,10 +59,9 @@ def enrich_stage(
     return stops
 
 
-def report_left_out(counts: DataFrame, datasets: DataFrame, path: str) -> None:
+def report_left_out(reduced: DataFrame, datasets: DataFrame, folder: str) -> None:
     """Store how many records of each dataset the release does not use, and why."""
-    write_csv(left_out_records(counts, with_methods(datasets)), path)
-    log.info("records left out of the release are listed in %s", path)
+    write_csv(left_out_records(reduced, with_methods(datasets)), f"{folder}/left_out.csv")
 
 
 def release_stage(
@@ -73,18 +72,18 @@ def release_stage(
     target: str,
 ) -> DataFrame:
     """Check the ridership table, write it and the left-out report as CSV, and return it."""
+    reduced, feed = release_inputs(counts, datasets, gtfs_stops)
 
-    def write_release() -> DataFrame:
-        rows = stop_ridership(counts, datasets, gtfs_stops, rules).select(*schemas.RELEASE.names)
+    def write_release(folder: str) -> DataFrame:
+        rows = release_rows(reduced, datasets, feed, rules).select(*schemas.RELEASE.names)
         release = storage.materialize(rows, "release")
         require_unique(release, "record_id")
-        write_csv(release, f"{target}/{PUBLIC_RELEASE}")
+        write_csv(release, f"{folder}/{PUBLIC_RELEASE}")
         return release
 
-    report = partial(report_left_out, counts, datasets, f"{target}/left_out.csv")
-    # The choice of the latest period and the report start from the same pass over the counts.
-    with storage.cached(period_tallies(counts)):
-        return concurrently(counts.sparkSession, write_release, report)[0]
+    with storage.replacing(counts.sparkSession, target) as draft:
+        report = partial(report_left_out, reduced, datasets, draft)
+        return concurrently(counts.sparkSession, partial(write_release, draft), report)[0]
 
 
 def catalog_stage(
@@ -94,7 +93,8 @@ def catalog_stage(
     stops = enriched_stops(counts, feed_stops(datasets, gtfs_stops))
     catalog = storage.materialize(dataset_catalog(datasets, counts, stops), "catalog")
     require_unique(catalog, "dataset_id")
-    write_csv(catalog, f"{target}/{PUBLIC_CATALOG}")
+    with storage.replacing(counts.sparkSession, target) as draft:
+        write_csv(catalog, f"{draft}/{PUBLIC_CATALOG}")
     return catalog
 
 
@@ -105,8 +105,26 @@ def store_privately(release: DataFrame, catalog: DataFrame, private: str) -> Non
     concurrently(release.sparkSession, *writes)
 
 
+def private_stage(
+    counts: DataFrame,
+    datasets: DataFrame,
+    gtfs_stops: DataFrame,
+    rules: AveragingRules,
+    private: str,
+) -> None:
+    """Build both release tables and the left-out report from the same rows, ready to publish."""
+    reduced, feed = release_inputs(counts, datasets, gtfs_stops)
+    release = release_rows(reduced, datasets, feed, rules)
+    catalog = dataset_catalog(datasets, counts, enrich_spellings(reduced_spellings(reduced), feed))
+    concurrently(
+        counts.sparkSession,
+        partial(store_privately, release, catalog, private),
+        partial(report_left_out, reduced, datasets, private),
+    )
+
+
 def publish_stage(spark: SparkSession, private: str, public: str) -> None:
-    """Check both private tables, then publish them as CSV in place of the earlier release."""
+    """Check both private tables and write them as CSV; only then replace the earlier release."""
     release = spark.read.parquet(f"{private}/{PRIVATE_RELEASE}")
     catalog = spark.read.parquet(f"{private}/{PRIVATE_CATALOG}")
     require_schema(release, schemas.RELEASE)
@@ -116,8 +134,9 @@ def publish_stage(spark: SparkSession, private: str, public: str) -> None:
         partial(require_unique, release, "record_id"),
         partial(require_unique, catalog, "dataset_id"),
     )
-    concurrently(
-        spark,
-        partial(publish_dataset, spark, f"{private}/{PRIVATE_RELEASE}", public, PUBLIC_RELEASE),
-        partial(write_indexed_catalog, catalog, f"{public}/{PUBLIC_CATALOG}"),
-    )
+    with storage.replacing(spark, public) as draft:
+        concurrently(
+            spark,
+            partial(write_csv, release, f"{draft}/{PUBLIC_RELEASE}"),
+            partial(write_indexed_catalog, catalog, f"{draft}/{PUBLIC_CATALOG}"),
+        )

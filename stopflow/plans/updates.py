@@ -43,17 +43,18 @@ AVERAGE_TOLERANCE = 1e-6
 
 def long_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored long table. ``origin`` says if a row was ``kept``, ``updated`` or ``inserted``."""
-    schema = extended(schemas.LONG_TABLE, origin=TEXT, end_month=DATE)
-    return StoredTable(spark, path, schema, "end_month")
+    schema = extended(schemas.LONG_TABLE, origin=TEXT, dataset_month=TEXT)
+    return StoredTable(spark, path, schema, "dataset_month")
 
 
-def _end_month() -> Column:
-    return F.trunc("end_date", "month")
+def _dataset_month() -> Column:
+    """A record's partition, so that one agency's late rows never rewrite another's."""
+    return F.concat_ws("_", folder_key("dataset_name"), F.trunc("end_date", "month"))
 
 
 def store_counts(counts: DataFrame, table: StoredTable) -> None:
     """Start the stored long table from earlier counts."""
-    added = {"file_id": F.lit(None), "origin": F.lit("kept"), "end_month": _end_month()}
+    added = {"file_id": F.lit(None), "origin": F.lit("kept"), "dataset_month": _dataset_month()}
     table.create(counts.withColumns(added))
 
 
@@ -75,7 +76,7 @@ def merge_counts(new_rows: DataFrame, table: StoredTable) -> None:
     """
     dataset_period = ["dataset_name", *PERIOD]
     periods = storage.materialize(new_rows.select(*dataset_period).distinct(), "periods")
-    months = table.partitions_of(periods.withColumn("end_month", _end_month()))
+    months = table.partitions_of(periods.withColumn("dataset_month", _dataset_month()))
     contested, untouched = (
         table.read(months).join(broadcast_if_small(periods), dataset_period, how)
         for how in ("left_semi", "left_anti")
@@ -87,7 +88,10 @@ def merge_counts(new_rows: DataFrame, table: StoredTable) -> None:
 
     is_new = F.col("is_resent").isNull() | (F.col("inserted_from") == F.col("file_id"))
     merged = marked(from_latest_files(new_rows), "n_sent").withColumns(
-        {"origin": F.when(is_new, "inserted").otherwise("updated"), "end_month": _end_month()}
+        {
+            "origin": F.when(is_new, "inserted").otherwise("updated"),
+            "dataset_month": _dataset_month(),
+        }
     )
     kept = marked(contested, "n_stored").where(F.col("is_resent").isNull())
     parts = (part.to(table.schema) for part in (untouched, kept, merged))
@@ -169,7 +173,7 @@ def stop_history_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def merge_snapshots(gtfs_stops: DataFrame, table: StoredTable) -> None:
-    """Merge each feed's snapshots that are newer than its stored history; others are ignored."""
+    """Merge the snapshots that the stored history lacks, in whatever order they arrive."""
     new_stops = unmerged_stops(table.read(), gtfs_stops)
     feed_key = folder_key(FEED).alias("feed_key")
     if feeds := table.partitions_of(new_stops.select(FEED).distinct().select(feed_key)):

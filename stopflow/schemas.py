@@ -92,6 +92,12 @@ AGENCY_DATASETS = struct_of(
     wide_headers=TEXTS,
 )
 
+# What the publisher may add to a manifest row: how to read the dataset's "name [id]" rows (none,
+# parts or copies), and the last day counted in its totals for an unfinished period.
+DATASET_SETTINGS = struct_of(alias_rule=TEXT, counted_through=DATE)
+
+MANIFEST = T.StructType([*AGENCY_DATASETS, *DATASET_SETTINGS])
+
 HOLIDAYS = struct_of(holiday_date=DATE, holiday_name=TEXT)
 
 AGENCY_FILES = struct_of(

@@ -1,24 +1,25 @@
 """Geo tables as GeoJSON: a folder of FeatureCollections or of line-delimited features."""
 
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow import storage
+from stopflow.arrow_files import atomic_output, part_name, write_in_tasks
 from stopflow.functions.columns import quoted
 from stopflow.functions.projection import WGS84
-from stopflow.functions.wkb import POINT
-from stopflow.operators.geo import GEOMETRY, MIXED, crs_of, geometry_kind
+from stopflow.functions.wkb import MIXED, POINT
+from stopflow.operators.geo import GEOMETRY, crs_of, geometry_kind
 from stopflow.sources.geojson import COLLECTION, geojson_path
 
 # A collection has to be parsed whole, so each file is kept to a size that any reader can hold.
 FEATURES_PER_COLLECTION = 20_000
 
-_OPENING = '{"type":"FeatureCollection","features":['
-_CLOSING = "]}"
+_COLLECTION = b'{"type":"FeatureCollection","features":[\n%b\n]}\n'
 
 
 def _position(point: Column) -> Column:
@@ -52,27 +53,12 @@ def feature_lines(geo_table: DataFrame) -> DataFrame:
     return geo_table.select(feature.alias("value"))
 
 
-def _as_collections(features: DataFrame, per_collection: int) -> DataFrame:
-    """Frame each run of ``per_collection`` feature lines with an opening and a closing line."""
-
-    def lines(values) -> pa.RecordBatch:
-        return pa.record_batch({"value": values})
-
-    def frame(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield lines([_OPENING])
-        n_held = 0
-        for batch in batches:
-            waiting = batch["value"]
-            while len(waiting):
-                if n_held == per_collection:
-                    yield lines([_CLOSING, _OPENING])
-                    n_held = 0
-                taken = waiting[: per_collection - n_held if n_held else 1]
-                yield lines(pc.binary_join_element_wise(",", taken, "") if n_held else taken)
-                waiting, n_held = waiting[len(taken) :], n_held + len(taken)
-        yield lines([_CLOSING])
-
-    return features.mapInArrow(frame, "value string")
+def _write_part(folder_uri: str, name: str, features: Iterable[bytes], geojson_type: str) -> None:
+    with atomic_output(folder_uri, name) as stream:
+        if geojson_type == COLLECTION:
+            stream.write(_COLLECTION % b",\n".join(features))
+        else:
+            stream.writelines(b"\n".join([*some, b""]) for some in batched(features, 1000))
 
 
 def write_geojson(
@@ -82,19 +68,28 @@ def write_geojson(
     geojson_type: str = COLLECTION,
     features_per_collection: int = FEATURES_PER_COLLECTION,
 ) -> str:
-    """Replace the export ``name`` by part files that are each valid alone, and return its path."""
+    """Replace the export ``name`` by part files that are each valid alone, and return its path.
+
+    Tasks write the parts into a draft folder, so a failure leaves an earlier export whole.
+    """
     spark, path = geo_table.sparkSession, geojson_path(folder, name, geojson_type)
-    lines, lines_per_file = feature_lines(geo_table), 0
-    if geojson_type == COLLECTION:
-        lines = _as_collections(lines, features_per_collection)
-        lines_per_file = features_per_collection + 2
-    lines.write.mode("overwrite").option("maxRecordsPerFile", lines_per_file).text(path)
-    if geojson_type == COLLECTION and spark.read.text(path).isEmpty():
-        spark.range(1, numPartitions=1).select(F.lit(_OPENING + _CLOSING)).write.save(
-            path, "text", "overwrite"
-        )
-    for part in storage.list_names(spark, path):
-        if part.endswith(".txt"):
-            renamed = f"{part.removesuffix('.txt')}.{geojson_type}"
-            storage.rename(spark, f"{path}/{part}", f"{path}/{renamed}")
+    lines, (parent, leaf) = feature_lines(geo_table), posixpath.split(path)
+    with storage.replacing(spark, parent) as draft:
+        draft_uri = storage.to_uri(spark, f"{draft}/{leaf}")
+
+        def write(batches: Iterator[pa.RecordBatch]) -> None:
+            features = (
+                text for batch in batches for text in batch[0].cast(pa.binary()).to_pylist()
+            )
+            parts = (
+                batched(features, features_per_collection)
+                if geojson_type == COLLECTION
+                else [features]
+            )
+            for number, part in enumerate(parts):
+                _write_part(draft_uri, part_name(f"-{number}.{geojson_type}"), part, geojson_type)
+
+        write_in_tasks(lines, write)
+        if not storage.exists(spark, f"{draft}/{leaf}"):
+            _write_part(draft_uri, f"part-00000-0.{geojson_type}", [], geojson_type)
     return path

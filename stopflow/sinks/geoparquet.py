@@ -6,81 +6,76 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stopflow import storage
-from stopflow.arrow_files import atomic_output
-from stopflow.functions import wkb
-from stopflow.operators.geo import GEOMETRY, MIXED, crs_of, geometry_kind
+from stopflow.arrow_files import part_name, write_in_tasks, write_parquet_file
+from stopflow.functions.projection import WGS84
+from stopflow.functions.shapes import project_shape
+from stopflow.functions.wkb import MIXED, encode
+from stopflow.operators.geo import GEOMETRY, crs_of, geometry_kind
 from stopflow.sinks.projjson import projjson
 
-FileWriter = Callable[[str, Iterable[pa.RecordBatch]], pa.RecordBatch]
+FileWriter = Callable[[str, Iterable[pa.RecordBatch]], None]
 
-_ROW_GROUP_BYTES = 64 << 20
-_PART_NAME = re.compile(r"part-\d+\.parquet")
+_KNOWN_EXTENSION = re.compile(r"\.(parquet|geoparquet|geojsonl?|xlsx|csv)\Z", re.IGNORECASE)
+_FIRST_PART = "part-00000.parquet"
 
 
 def geoparquet_path(folder: str, name: str) -> str:
-    """Where an export lies: its name with the last extension replaced and its subfolder kept."""
-    return f"{folder}/{posixpath.splitext(name)[0]}.parquet"
+    """Where an export lies: its name with any known extension replaced and its subfolder kept."""
+    return f"{folder}/{_KNOWN_EXTENSION.sub('', name)}.parquet"
 
 
-def _part_name(number: int) -> str:
-    return f"part-{number:05d}.parquet"
+def with_geometry_column(schema: pa.Schema, name: str, kind: str, crs: str) -> pa.Schema:
+    """A file's schema with a last column of well-known binary, and the footer that declares it."""
+    types = [] if kind == MIXED else [kind]
+    column = {"encoding": "WKB", "geometry_types": types, "crs": projjson(crs)}
+    geo = {"version": "1.1.0", "primary_column": name, "columns": {name: column}}
+    return schema.append(pa.field(name, pa.binary())).with_metadata({"geo": json.dumps(geo)})
 
 
 def _file_writer(geo_table: DataFrame, folder: str, options: dict) -> FileWriter:
     """A function for tasks that writes batches of ``geo_table`` as one named GeoParquet file."""
-    kind = geometry_kind(geo_table)
-    if kind == MIXED:
-        raise ValueError("GeoParquet export takes a table of points or of lines")
-    column = {"encoding": "WKB", "geometry_types": [kind], "crs": projjson(crs_of(geo_table))}
-    geo = {"version": "1.1.0", "primary_column": GEOMETRY, "columns": {GEOMETRY: column}}
-    plain = to_arrow_schema(geo_table.drop(GEOMETRY).schema)
-    schema = plain.append(pa.field(GEOMETRY, pa.binary())).with_metadata({"geo": json.dumps(geo)})
+    kind, plain = geometry_kind(geo_table), to_arrow_schema(geo_table.drop(GEOMETRY).schema)
+    schema = with_geometry_column(plain, GEOMETRY, kind, crs_of(geo_table))
     folder_uri = storage.to_uri(geo_table.sparkSession, folder)
-    encode = wkb.encode
-
-    def write(name: str, batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
-        with (
-            atomic_output(folder_uri, name) as stream,
-            pq.ParquetWriter(stream, schema, **options) as writer,
-        ):
-            held: list[pa.RecordBatch] = []
-            for batch in batches:
-                columns = [*batch.select(plain.names).columns, encode(batch[GEOMETRY], kind)]
-                held.append(pa.RecordBatch.from_arrays(columns, schema=schema))
-                if sum(part.nbytes for part in held) >= _ROW_GROUP_BYTES:
-                    writer.write_table(pa.Table.from_batches(held))
-                    held.clear()
-            if held:
-                writer.write_table(pa.Table.from_batches(held))
-        return pa.record_batch({"name": [name]})
+
+    def encoded(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [*batch.select(plain.names).columns, encode(batch[GEOMETRY], kind)]
+        return pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    def write(name: str, batches: Iterable[pa.RecordBatch]) -> None:
+        write_parquet_file(folder_uri, name, schema, map(encoded, batches), **options)
 
     return write
 
 
+def _well_formed(geo_table: DataFrame) -> DataFrame:
+    """GeoJSON geometries as they were read may be malformed or have heights; projected ones not."""
+    if geometry_kind(geo_table) == MIXED and crs_of(geo_table) == WGS84:
+        return geo_table.withColumn(GEOMETRY, project_shape(F.col(GEOMETRY), WGS84))
+    return geo_table
+
+
 def write_geoparquet(geo_table: DataFrame, folder: str, name: str, **options) -> str:
     """Export a geo table as a folder with one GeoParquet file per partition; return its path.
 
-    Parts have fixed names, so a retried task or a repeated export replaces its own earlier files.
-    Parts of a larger, earlier export are left without rows. ``options`` go to Arrow's writer.
+    Tasks write the parts into a draft folder, which replaces an earlier export only when all are
+    whole. ``options`` go to Arrow's writer.
     """
     spark, path = geo_table.sparkSession, geoparquet_path(folder, name)
-    earlier = {part for part in storage.list_names(spark, path) if part[0] not in "._"}
-    if not all(map(_PART_NAME.fullmatch, earlier)):
+    if not storage.exists(spark, f"{path}/{_FIRST_PART}") and storage.list_names(spark, path):
         raise FileExistsError(f"{path} holds something other than an earlier GeoParquet export")
-    write = _file_writer(geo_table, path, options)
-
-    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield write(_part_name(TaskContext.get().partitionId()), batches)
-
-    written = {row.name for row in geo_table.mapInArrow(write_partition, "name string").collect()}
-    for part in ((earlier | written) or {_part_name(0)}) - written:
-        write(part, [])
+    parent, leaf = posixpath.split(path)
+    with storage.replacing(spark, parent) as draft:
+        write = _file_writer(geo_table, f"{draft}/{leaf}", options)
+        write(_FIRST_PART, [])
+        write_in_tasks(
+            _well_formed(geo_table), lambda batches: write(part_name(".parquet"), batches)
+        )
     return path
 
 
@@ -91,7 +86,7 @@ def write_geoparquet_files(geo_table: DataFrame, folder: str, name_column: str,
     def write_group(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        yield write(key[0].as_py(), batches)
+        write(key[0].as_py(), batches)
+        yield from ()
 
-    written = geo_table.groupBy(name_column).applyInArrow(write_group, "name string")
-    written.write.format("noop").mode("append").save()
+    _well_formed(geo_table).groupBy(name_column).applyInArrow(write_group, "nothing int").collect()

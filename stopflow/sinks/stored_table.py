@@ -1,6 +1,6 @@
 """A partitioned Parquet table that is updated by rewriting only the partitions that change."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,7 +38,7 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of the latest update, or -1. Finishes that update if it was cut short."""
-        if (mark := self._mark()) is None:
+        if (mark := storage.read_mark(self.spark, self._journal("mark"))) is None:
             return -1
         number, state = mark.split(".")
         if state == "staged":
@@ -77,34 +77,11 @@ class StoredTable:
         self._set_mark(f"{version}.staged")
         self._apply(version)
 
-    def upsert(self, rows: DataFrame, key: list[str], version: int) -> None:
-        """Insert ``rows`` in place of the stored rows with their key. Nulls in a key are equal."""
-        rows, partitions = self.hold(rows)
-        keyed = self.read(partitions).withColumn("key", F.struct(*key))
-        kept = keyed.join(rows.select(F.struct(*key).alias("key")), "key", "left_anti")
-        self.replace(partitions, kept.drop("key").union(rows), version)
-
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int
-    ) -> None:
-        """Add ``rows`` to their partitions, and keep what ``combine`` makes of old and new."""
-        partitions = self.partitions_of(rows)
-        together = self.read(partitions).union(rows.to(self.schema))
-        self.replace(partitions, combine(together), version)
-
     def _journal(self, name: str = "") -> str:
         return f"{self.path}/_journal/{name}"
 
-    def _mark(self) -> str | None:
-        """The name of the one empty file that tells the latest update's number and state."""
-        return next(iter(storage.list_names(self.spark, self._journal("mark"))), None)
-
-    def _set_mark(self, name: str) -> None:
-        folder = self._journal("mark")
-        if earlier := self._mark():
-            storage.rename(self.spark, f"{folder}/{earlier}", f"{folder}/{name}")
-        else:
-            storage.touch(self.spark, f"{folder}/{name}")
+    def _set_mark(self, mark: str) -> None:
+        storage.set_mark(self.spark, self._journal("mark"), mark)
 
     def _partition(self) -> Column:
         return F.col(self.partition_column).cast("string")

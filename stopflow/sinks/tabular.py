@@ -1,5 +1,6 @@
 """Parquet and CSV output. Every write replaces its target through Spark's commit protocol."""
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stopflow.functions.columns import quoted
 from stopflow.sources.delimited import CSV_OPTIONS, scan_csv
+from stopflow.storage import replacing
 
 # Cells may hold line breaks, so a CSV file cannot be split between tasks and has to stay small.
 _CSV_ROWS_PER_FILE = 1_000_000
@@ -14,6 +16,7 @@ _CSV_ROWS_PER_FILE = 1_000_000
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace whatever is at ``path``, stale partitions included, by a Parquet dataset."""
+    rows = rows.hint("rebalance", *partition_by) if partition_by else rows
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
 
@@ -39,5 +42,7 @@ def publish_dataset(spark: SparkSession, source: str, public_folder: str, public
     """
     rows = scan_csv(spark, source) if source.endswith(".csv") else spark.read.parquet(source)
     target = f"{public_folder}/{public_name}"
-    (write_csv if public_name.endswith(".csv") else write_parquet)(rows, target)
+    folder, name = posixpath.split(target)
+    with replacing(spark, folder) as draft:
+        (write_csv if name.endswith(".csv") else write_parquet)(rows, f"{draft}/{name}")
     return target

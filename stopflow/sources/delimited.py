@@ -7,6 +7,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from stopflow import schemas
 from stopflow.functions.columns import quoted
 from stopflow.functions.text import empty_to_null
+from stopflow.storage import literal_path
 
 # RFC 4180 with a header row. Outer spaces belong to the cell.
 CSV_OPTIONS = {
@@ -19,6 +20,7 @@ CSV_OPTIONS = {
 
 def scan_csv(spark: SparkSession, paths: str | list[str], **options) -> DataFrame:
     """Read CSV files as text columns, so that IDs keep their leading zeros."""
+    paths = [literal_path(path) for path in ([paths] if isinstance(paths, str) else paths)]
     return spark.read.options(**CSV_OPTIONS, multiLine=True).options(**options).csv(paths)
 
 

@@ -1,17 +1,21 @@
 """GeoJSON FeatureCollections and line-delimited features as geo tables, parsed in the JVM."""
 
-import posixpath
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, StructField, StructType
 
-from stopflow.arrow_files import empty_files
 from stopflow.functions.columns import computed_once, quoted
+from stopflow.functions.text import without_byte_order_mark
 from stopflow.operators.geo import GEOMETRY, with_geometry
+from stopflow.scaling import spread
 from stopflow.schemas import TEXT, struct_of
-from stopflow.sources.landing import unescaped
-from stopflow.storage import to_uri
+from stopflow.sources.folders import (
+    in_runs_of_lines,
+    list_files,
+    unescaped,
+    unpack_files,
+    with_content,
+)
 
 COLLECTION = "geojson"
 LINES = "geojsonl"
@@ -86,19 +90,15 @@ def read_documents(
     split between tasks; a collection has to be read whole.
     """
     path = geojson_path(folder, name or "", geojson_type)
-    source = path if name else folder
-    text = spark.read.text(
-        source,
-        wholetext=geojson_type == COLLECTION,
-        pathGlobFilter=f"*.{geojson_type}",
-        recursiveFileLookup=True,
+    files = list_files(spark, path if name else folder, geojson_type)
+    text = without_byte_order_mark(F.col("content").cast("string"))
+    source_file = unescaped(F.col("relative_path")).alias("source_file")
+    if geojson_type == COLLECTION:
+        return with_content(files).select(source_file, text.alias("value"))
+    lines = in_runs_of_lines(files).select(
+        source_file, F.explode(F.split(text, "\n")).alias("value")
     )
-    documents = text.select(unescaped(F.col("_metadata.file_name")).alias("source_file"), "value")
-    if geojson_type == LINES:
-        return documents
-    names = [posixpath.basename(file) for file, _ in empty_files(to_uri(spark, source))]
-    empty = [dict(source_file=file, value="") for file in names if file.endswith(f".{COLLECTION}")]
-    return documents.union(spark.createDataFrame(empty, documents.schema)) if empty else documents
+    return lines.withColumn("value", F.explode(F.split("value", "\r")))
 
 
 def read_geojson(
@@ -113,6 +113,17 @@ def read_geojson(
     return parse_features(documents, properties, geojson_type)
 
 
+def unpack_layers(geo_files: DataFrame, folder: str) -> None:
+    """Restore a folder of map layers from a table of them, each in a subfolder named by its ID."""
+    elements = [F.col("geo_file_id").cast("string"), "file_name"]
+    unpack_files(spread(geo_files, "geo_file_id"), elements, folder)
+
+
+def layer_id() -> Column:
+    """The ID of the layer that a feature came from, in a folder made by ``unpack_layers``."""
+    return F.substring_index("source_file", "/", 1).cast("long").alias("geo_file_id")
+
+
 def layer_features(geo_files: DataFrame, properties: StructType, geojson_type: str) -> DataFrame:
     """The features of one type of file in a table of GeoJSON texts."""
     content = F.col("content")

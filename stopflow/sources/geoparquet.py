@@ -1,4 +1,4 @@
-"""GeoParquet points and lines as geo tables."""
+"""GeoParquet files as geo tables."""
 
 import json
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stopflow.arrow_files import open_input
 from stopflow.functions.columns import quoted
 from stopflow.functions.projection import WGS84
-from stopflow.functions.wkb import LINE, POINT, from_wkb
+from stopflow.functions.wkb import LINE, MIXED, POINT, from_wkb
 from stopflow.operators.geo import GEOMETRY, with_geometry
+from stopflow.storage import literal_path
 
 
 def _declared_crs(column: dict) -> str:
@@ -25,13 +26,14 @@ def _declared_crs(column: dict) -> str:
 
 def read_geoparquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a GeoParquet file or folder. One footer tells the geometry column, type and system."""
-    rows = spark.read.option("recursiveFileLookup", True).parquet(path)
+    rows = spark.read.option("recursiveFileLookup", True).parquet(literal_path(path))
     with open_input(rows.inputFiles()[0]) as file:
         geo = json.loads(pq.read_metadata(file).metadata[b"geo"])
     name = geo["primary_column"]
     column = geo["columns"][name]
-    if column["encoding"] != "WKB" or column["geometry_types"] not in ([POINT], [LINE]):
-        raise ValueError(f"only WKB points or lines can be read, not {column['geometry_types']}")
-    geometry = from_wkb(quoted(name), column["geometry_types"][0])
+    if column["encoding"] != "WKB":
+        raise ValueError(f"only WKB geometries can be read, not {column['encoding']}")
+    types = column["geometry_types"]
+    geometry = from_wkb(quoted(name), types[0] if types in ([POINT], [LINE]) else MIXED)
     geo_table = with_geometry(rows, geometry, _declared_crs(column))
     return geo_table if name == GEOMETRY else geo_table.drop(name)

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from stopflow import schemas
 from stopflow.operators.feeds import SNAPSHOT
 from stopflow.operators.geo import split_axes
-from stopflow.scaling import spread
 from stopflow.sinks.tabular import write_parquet
 from stopflow.sources import geojson
-from stopflow.sources.landing import unpack_files
-from stopflow.sources.sheets import decode_files, has_extension, labelled_cells, sheet_records
+from stopflow.sources.sheets import (
+    WORKBOOKS,
+    decode_files,
+    has_extension,
+    labelled_cells,
+    sheet_records,
+)
 from stopflow.sources.tables import Tables
 from stopflow.sources.warehouse import extract, register_table
 from stopflow.storage import scratch_path
@@ -22,7 +26,7 @@ log = logging.getLogger(__name__)
 
 def _raw_records(spark: SparkSession, data_dir: str, extension: str) -> DataFrame:
     files = Tables(spark, data_dir).uploads.where(has_extension(extension))
-    blocks = decode_files(files, ["file_id"])
+    blocks = decode_files(files, ["file_id"], WORKBOOKS if extension in WORKBOOKS else {})
     return sheet_records(blocks).select("file_id", "row_no", labelled_cells())
 
 
@@ -149,16 +153,13 @@ def _read_layers(spark: SparkSession, data_dir: str, geojson_type: str) -> DataF
     """Unpack one type of map layer to a folder, report the damaged ones and read the rest."""
     files = Tables(spark, data_dir).geo_files.where(F.col("file_name").endswith(f".{geojson_type}"))
     folder, report = scratch_path(spark, "layers"), scratch_path(spark, "broken-layers")
-    name = F.concat_ws("~", "geo_file_id", "file_name")
-    unpack_files(spread(files, "geo_file_id"), [name], folder)
+    geojson.unpack_layers(files, folder)
 
     documents = geojson.read_documents(spark, folder, geojson_type)
     write_parquet(geojson.broken_documents(documents, geojson_type), report)
     log.info("damaged GeoJSON is listed in %s", report)
-    return geojson.parse_features(documents, schemas.LAYER_PROPERTIES, geojson_type).select(
-        F.substring_index("source_file", "~", 1).cast("long").alias("geo_file_id"),
-        *_feature_columns(),
-    )
+    features = geojson.parse_features(documents, schemas.LAYER_PROPERTIES, geojson_type)
+    return features.select(geojson.layer_id(), *_feature_columns())
 
 
 def read_geojson(spark: SparkSession, data_dir: str) -> DataFrame:

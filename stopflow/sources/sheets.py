@@ -1,45 +1,37 @@
 """Decode CSV files and workbooks whose headers differ from file to file.
 
-Spark's CSV reader applies one schema to all files and there is no workbook reader, so a Python
-task splits each file into blocks of text cells. Everything else, from header cleaning to typing,
-is done by column expressions, and what depends only on the header is done once per block.
+Spark's CSV reader applies one schema to all files, and cannot number a file's records or refuse it
+whole. So files are split into records and cells by column expressions, in the JVM. Python only
+rewrites workbooks, for which Spark has no reader, as CSV text that then takes the same path.
 """
 
 import csv
 import io
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator, Mapping
 from xml.etree import ElementTree
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
-from pyspark.sql.types import StructType
 
-from stopflow.functions.text import clean_header
+from stopflow.functions.columns import computed_once
+from stopflow.functions.text import clean_header, without_byte_order_mark
 from stopflow.sources.xlsx import first_sheet
 
 Records = Iterator[tuple[int, list[str]]]
-
-# The column in which a workbook that was converted to Parquet keeps its row numbers.
-ROW_NUMBER_COLUMN = "__row_no__"
-
-LARGE_FILE_BYTES = 4 << 20
+Decoders = Mapping[str, Callable[[bytes], Records]]
 
 _RECORDS_PER_BLOCK = 2048
-_RECORDS_PER_BATCH = 32768
 
-_TEXTS = pa.list_(pa.string())
-_RECORD = pa.struct([("row_no", pa.int32()), ("cells", _TEXTS)])
-_BLOCK = pa.schema([("header", _TEXTS), ("block_no", pa.int32()), ("records", pa.list_(_RECORD))])
+# RFC 4180. A record must start where the last one ended, so matching stops at any damage.
+_CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
+_RECORD = rf"\G{_CELL}(?:,{_CELL})*+(?:\r\n?|\n|\z)"
 
 # What the decoders raise on bytes that are not the format they claim to be.
 _DAMAGE = (
-    csv.Error,
     ElementTree.ParseError,
     EOFError,
     LookupError,
@@ -51,87 +43,105 @@ _DAMAGE = (
 )
 
 
-def _csv_records(content: bytes) -> Records:
-    csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
-    return enumerate(csv.reader(text, strict=True), start=1)
-
-
 def _converted_records(content: bytes) -> Records:
+    """A workbook that was converted to Parquet. Its first column holds the row numbers."""
     table = pq.read_table(pa.BufferReader(content), use_threads=False)
-    cells = table.drop_columns(ROW_NUMBER_COLUMN)
-    yield 1, cells.column_names
-    rows = zip(*(column.fill_null("").to_pylist() for column in cells.columns))
-    yield from zip(table[ROW_NUMBER_COLUMN].to_pylist(), map(list, rows))
+    yield 1, table.column_names[1:]
+    rows = zip(*(column.fill_null("").to_pylist() for column in table.columns[1:]))
+    yield from zip(table[0].to_pylist(), map(list, rows))
+
+
+WORKBOOKS = {"xlsx": first_sheet}
+CONVERTED_WORKBOOKS = {"parquet": _converted_records}
 
 
-AGENCY_FORMATS = {"csv": _csv_records, "xlsx": first_sheet}
-CONVERTED_FORMATS = {"parquet": _converted_records}
+def _as_csv(decoder: Callable[[bytes], Records], content: bytes) -> str | None:
+    """CSV text with a blank line for each skipped row; None if there is damage anywhere."""
+    text, n_written = io.StringIO(newline=""), 0
+    writer = csv.writer(text)
+    try:
+        for row_no, cells in decoder(content):
+            text.write("\n" * (row_no - n_written - 1))
+            writer.writerow(cells)
+            n_written = row_no
+    except _DAMAGE:
+        return None
+    return text.getvalue()
 
 
-def _blocks(decoder: Callable[[bytes], Records], content: bytes) -> tuple[list[str], list]:
-    """A file's header, and its data records cut to the header's width in compact blocks."""
-    records = decoder(content)
-    header = next((cells for _, cells in records if cells), None)
-    if header is None:
-        raise ValueError("the file has no header")
-    under_header = ((row_no, cells[: len(header)]) for row_no, cells in records)
-    data = (record for record in under_header if any(record[1]))
-    chunks = iter(lambda: list(islice(data, _RECORDS_PER_BLOCK)), [])
-    return header, [pa.array(chunk, _RECORD) for chunk in chunks]
+def _csv_text(decoders: Decoders) -> Column:
+    """Each file as CSV text; null if it is of another format, damaged or not UTF-8."""
 
+    @F.arrow_udf("string")
+    def convert(extensions: pa.Array, contents: pa.Array) -> pa.Array:
+        files = zip(extensions.to_pylist(), contents.to_pylist())
+        return pa.array(
+            [_as_csv(decoders[kind], data) if data else None for kind, data in files], pa.string()
+        )
 
-def _file_blocks(files: pa.RecordBatch, formats: dict) -> Iterator[tuple]:
-    """Each block with its file's position and header. Damage anywhere voids the whole file."""
-    for index, name in enumerate(files["file_name"].to_pylist()):
-        try:
-            decoder = formats[name.lower().rsplit(".", 1)[1]]
-            header, blocks = _blocks(decoder, files["content"][index].as_py())
-        except _DAMAGE:
-            header, blocks = None, []
-        for number, block in enumerate(blocks or [pa.array([], _RECORD)]):
-            yield index, header, number, block
+    extension = F.regexp_extract(F.lower("file_name"), r"\.(\w+)\z", 1)
+    text = F.when(extension == "csv", F.try_validate_utf8(F.col("content").cast("string")))
+    if decoders:
+        text = text.otherwise(
+            convert(extension, F.when(extension.isin(*decoders), F.col("content")))
+        )
+    return without_byte_order_mark(text)
 
 
-def _as_batch(files: pa.RecordBatch, found: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    indices, headers, numbers, blocks = zip(*found)
-    records = pa.concat_arrays([pa.ListArray.from_arrays([0, len(b)], b) for b in blocks])
-    described = files.drop_columns("content").take(list(indices)).columns
-    columns = [*described, pa.array(headers, _TEXTS), pa.array(numbers, pa.int32()), records]
-    return pa.RecordBatch.from_arrays(columns, schema=schema)
+def _bare(line: Column) -> Column:
+    return F.rtrim(line, F.lit("\r\n"))
+
+
+def _cells(line: Column) -> Column:
+    """Split a record. One without quotes, as most are, needs no pattern."""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
+    return F.when(line.contains('"'), F.transform(written, unquoted)).otherwise(
+        F.split(_bare(line), ",")
+    )
 
 
-def decode_files(files: DataFrame, keep: list[str], formats: dict = AGENCY_FORMATS) -> DataFrame:
+def decode_files(files: DataFrame, keep: list[str], decoders: Decoders = WORKBOOKS) -> DataFrame:
     """Each file as one or more blocks of ``header`` and ``records``, with the columns in ``keep``.
 
-    The extension of ``file_name`` picks the format, and an unreadable file has a null header.
-    Blocks are counted by ``block_no`` from 0. Those of a large file are dealt out over all tasks,
-    so that only the splitting into cells is serial; other files are not shuffled.
+    The extension of ``file_name`` picks the format: CSV or one of ``decoders``. An unreadable file
+    has a null header. Blocks are counted by ``block_no`` from 0 and dealt out over all tasks before
+    their records are split into cells, so a large file holds up no task for long.
     """
     described = list(dict.fromkeys([*keep, "file_id", "file_name"]))
-    schema = StructType([*files.select(described).schema, *from_arrow_schema(_BLOCK)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, n_records = [], 0
-            for entry in _file_blocks(batch, formats):
-                found.append(entry)
-                n_records += len(entry[-1])
-                if n_records >= _RECORDS_PER_BATCH:
-                    yield _as_batch(batch, found, arrow_schema)
-                    found, n_records = [], 0
-            if found:
-                yield _as_batch(batch, found, arrow_schema)
-
-    # A folder scan knows the length of a file without reading it.
-    n_bytes = F.col("length") if "length" in files.columns else F.octet_length("content")
-    small, large = (
-        files.where(is_wanted).select(*described, "content").mapInArrow(decode, schema)
-        for is_wanted in (n_bytes <= LARGE_FILE_BYTES, n_bytes > LARGE_FILE_BYTES)
+    lines, first_line = F.col("lines"), F.col("block_no") * _RECORDS_PER_BLOCK + 1
+    is_whole = F.try_element_at(lines, F.lit(-1)) == ""
+    header_no = F.array_position(F.transform(lines, lambda line: _bare(line) != ""), True)
+    starts = F.sequence(F.lit(1), F.size(lines), F.lit(_RECORDS_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice(lines, start, _RECORDS_PER_BLOCK))
+
+    def record(line: Column, index: Column) -> Column:
+        cells = F.slice(_cells(line), 1, F.size("header"))
+        return F.struct((first_line + index).alias("row_no"), cells.alias("cells"))
+
+    def is_data(row: Column) -> Column:
+        return (row["row_no"] > F.col("header_no")) & (F.array_max(row["cells"]) != "")
+
+    return (
+        files.select(*described, computed_once(_csv_text(decoders)).alias("text"))
+        .withColumn("lines", computed_once(F.regexp_extract_all("text", F.lit(_RECORD), 0)))
+        .withColumn("header_no", computed_once(F.when(is_whole, header_no).cast("int")))
+        .withColumn("header", computed_once(_cells(F.get(lines, F.col("header_no") - 1))))
+        .select(
+            *described,
+            "header",
+            "header_no",
+            F.posexplode_outer(F.when(F.col("header_no") > 0, blocks)).alias("block_no", "lines"),
+        )
+        .fillna({"block_no": 0})
+        .repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id", "block_no")
+        .withColumn("records", F.coalesce(F.filter(F.transform(lines, record), is_data), F.array()))
+        .drop("lines", "header_no")
     )
-    n_tasks = files.sparkSession.sparkContext.defaultParallelism
-    return small.union(large.repartition(n_tasks, "file_id", "block_no"))
 
 
 def is_first_block() -> Column:
@@ -144,12 +154,14 @@ def has_extension(extension: str) -> Column:
     return F.lower("file_name").endswith(f".{extension}")
 
 
-def read_sheets(files: DataFrame, keep: list[str], clean_headers: bool) -> DataFrame:
+def read_sheets(
+    files: DataFrame, keep: list[str], clean_headers: bool, decoders: Decoders = WORKBOOKS
+) -> DataFrame:
     """``decode_files`` with a ``refusal``: ``unreadable``, ``bad_header`` or null.
 
     A header is bad if one of its names is empty or occurs twice, after cleaning if that is asked.
     """
-    blocks, header = decode_files(files, keep), F.col("header")
+    blocks, header = decode_files(files, keep, decoders), F.col("header")
     if clean_headers:
         blocks = blocks.withColumn("header", F.transform(header, clean_header))
     is_bad = F.array_contains(header, "") | (F.size(F.array_distinct(header)) < F.size(header))
@@ -165,8 +177,8 @@ def refused_files(sheets: DataFrame, file_columns: list[str]) -> DataFrame:
 
 def sheet_records(blocks: DataFrame, keep_empty_files: bool = False) -> DataFrame:
     """One row per data record with its ``row_no`` and ``cells``, which an empty file has null."""
-    records = F.inline_outer("records") if keep_empty_files else F.inline("records")
-    return blocks.select("*", records).drop("records")
+    records = blocks.select("*", F.inline_outer("records")).drop("records")
+    return records if keep_empty_files else records.where(F.col("row_no").isNotNull())
 
 
 def column_position(name: Column | str) -> Column:

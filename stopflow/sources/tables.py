@@ -53,7 +53,7 @@ class Tables:
     @property
     def datasets(self) -> DataFrame:
         """The manifest: what each agency declares about its dataset."""
-        return self.read("agency_datasets")
+        return read_parquet(self.spark, self.path("agency_datasets"), schemas.MANIFEST)
 
     @property
     def uploads(self) -> DataFrame:

@@ -2,15 +2,21 @@
 
 import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
-# The built-in number format for dates, and the day from which workbooks count them.
-_DATE_FORMAT_ID = "14"
-_DAY_ZERO = date(1899, 12, 30)
-_DAY_ZERO_1904 = date(1904, 1, 1)
+# The built-in number formats for dates and for a date with a time, and the days from which
+# workbooks count them.
+_DATE_FORMATS = [*range(14, 18), *range(27, 32), *range(34, 37), *range(50, 59)]
+_DATE_TIME_FORMAT = 22
+_DAY_ZERO = datetime(1899, 12, 30)
+_DAY_ZERO_1904 = datetime(1904, 1, 1)
+
+# What a custom number format shows literally, or uses for colours, locales and durations.
+_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hs]+\])[^\]]*\]|am/pm')
 
 
 def _elements(book: zipfile.ZipFile, part: str | None, name: str) -> Iterator[ElementTree.Element]:
@@ -40,8 +46,30 @@ def _column_number(address: str) -> int:
     return number
 
 
-def first_sheet(content: bytes) -> Iterator[tuple[int, list[str]]]:
-    """Row numbers and cells, with numbers in their stored digits and dates as ``yyyy-MM-dd``."""
+def _date_styles(book: zipfile.ZipFile, part: str | None) -> dict[str, bool]:
+    """The cell styles that show a date, and whether each shows a time of day too."""
+    has_time = dict.fromkeys(_DATE_FORMATS, False) | {_DATE_TIME_FORMAT: True}
+    for custom in (entry for listed in _elements(book, part, "numFmts") for entry in listed):
+        letters = set(_LITERALS.sub("", custom.attrib["formatCode"].lower()))
+        number, shows_time = int(custom.attrib["numFmtId"]), bool(letters & set("hs"))
+        has_time.pop(number, None)
+        if letters & set("dy") or "m" in letters and not shows_time:
+            has_time[number] = shows_time
+    formats = (
+        int(style.get("numFmtId", 0))
+        for listed in _elements(book, part, "cellXfs")
+        for style in listed
+    )
+    return {
+        str(index): has_time[number] for index, number in enumerate(formats) if number in has_time
+    }
+
+
+def first_sheet(content: bytes, date_mark: str = "") -> Iterator[tuple[int, list[str]]]:
+    """Row numbers and cells, with numbers in their stored digits.
+
+    A date is ``date_mark`` and ``yyyy-MM-dd``, and then ``HH:mm:ss`` if its format shows a time.
+    """
     book = zipfile.ZipFile(io.BytesIO(content))
     parts = {}
     for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
@@ -54,12 +82,7 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, list[str]]]:
     from_1904 = any(pr.get("date1904") in ("1", "true") for pr in workbook.findall("{*}workbookPr"))
     day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
     shared = [_text(string) for string in _elements(book, parts.get("sharedStrings"), "si")]
-    date_styles = {
-        str(index)
-        for styles in _elements(book, parts.get("styles"), "cellXfs")
-        for index, style in enumerate(styles)
-        if style.get("numFmtId") == _DATE_FORMAT_ID
-    }
+    date_styles = _date_styles(book, parts.get("styles"))
 
     def cell_text(cell: ElementTree.Element, namespace: str) -> str:
         kind = cell.get("t", "n")
@@ -68,8 +91,11 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, list[str]]]:
         value = cell.findtext(namespace + "v") or ""
         if value and kind == "s":
             return shared[int(value)]
-        if value and kind == "n" and cell.get("s", "0") in date_styles:
-            return (day_zero + timedelta(days=float(value) // 1)).isoformat()
+        if value and kind == "n" and (has_time := date_styles.get(cell.get("s", "0"))) is not None:
+            moment = day_zero + timedelta(seconds=round(float(value) * 86_400))
+            return date_mark + str(moment if has_time else moment.date())
+        if value and kind == "d":
+            return date_mark + value[:19].replace("T", " ").removesuffix(" 00:00:00")
         return value
 
     row_no = 0

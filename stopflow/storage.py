@@ -1,16 +1,19 @@
 """Paths on Hadoop file systems, and scratch space that outlives any one executor."""
 
+import re
 import tempfile
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stopflow.session import is_local
 
+REPLACED = "_replaced"
+
 _RUN_FOLDER = f"stopflow-{uuid.uuid4().hex}"
 
 
@@ -59,6 +62,56 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def read_mark(spark: SparkSession, folder: str) -> str | None:
+    """What ``set_mark`` last recorded in a folder."""
+    return next(iter(list_names(spark, folder)), None)
+
+
+def set_mark(spark: SparkSession, folder: str, mark: str) -> None:
+    """Record a short text in one step, as the name of a folder's only file."""
+    if earlier := read_mark(spark, folder):
+        rename(spark, f"{folder}/{earlier}", f"{folder}/{mark}")
+    else:
+        touch(spark, f"{folder}/{mark}")
+
+
+def _swap_in(spark: SparkSession, draft: str, folder: str, stale: str | None) -> None:
+    fresh, present = list_names(spark, draft), list_names(spark, folder)
+    outdated = [name for name in present if name in fresh or stale and re.fullmatch(stale, name)]
+    archive = f"{folder}/{REPLACED}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    if outdated:
+        filesystem, location = _resolve(spark, archive)
+        filesystem.mkdirs(location)
+    with ExitStack() as undo:
+        for names, source, target in ((outdated, folder, archive), (fresh, draft, folder)):
+            for name in names:
+                rename(spark, f"{source}/{name}", f"{target}/{name}")
+                undo.callback(rename, spark, f"{target}/{name}", f"{source}/{name}")
+        undo.pop_all()
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str, stale: str | None = None) -> Iterator[str]:
+    """Yield a draft folder, whose entries replace their namesakes in ``folder`` if all goes well.
+
+    A failure leaves ``folder`` as it was. Entries whose names match the pattern ``stale`` go too.
+    Nothing that was there is deleted: it is kept under ``_replaced``, where readers do not look.
+    """
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, draft)
+    filesystem.mkdirs(location)
+    try:
+        yield draft
+        _swap_in(spark, draft, folder, stale)
+    finally:
+        filesystem.delete(location, True)
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, and not as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def to_uri(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded URI of ``path``, which means the same on every machine."""
     filesystem, location = _resolve(spark, path)

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stopflow import schemas
-from stopflow.analysis.trends import MONTH, monthly_stop_averages
-from stopflow.functions.calendar import Holidays, standard_label
+from stopflow.analysis.trends import MONTH, stop_months
+from stopflow.functions.calendar import Holidays, day_type, standard_label
 from stopflow.functions.keys import IDENTITY, PERIOD, SERVICE, STOP, folder_key, id_key, stop_key
 from stopflow.functions.measures import MEASURES, sums
 from stopflow.functions.text import fold
 from stopflow.operators.catalog import attach_catalog
 from stopflow.scaling import broadcast_if_small
 from stopflow.schemas import DATE, DOUBLE, INT, LONG, TEXT, extended, struct_of
+from stopflow.sinks.merged_table import MergedTable
 from stopflow.sinks.stored_table import StoredTable
 from stopflow.storage import materialize
 from stopflow.streaming import runner
@@ -25,6 +26,8 @@ MONTHLY_AVERAGES = struct_of(
     gtfs_stop_name=TEXT,
     n_days=INT,
     avg_daily_boardings=DOUBLE,
+    boardings=DOUBLE,
+    days=LONG,
 )
 
 LATEST_PERIOD = struct_of(
@@ -39,12 +42,25 @@ LATEST_PERIOD = struct_of(
     service_key=TEXT,
 )
 
-CURRENT_RECORDS = extended(schemas.STOP_COUNTS, stop_key=TEXT, n_versions=LONG, end_month=DATE)
+CURRENT_RECORDS = extended(schemas.STOP_COUNTS, stop_key=TEXT, n_versions=LONG)
+
 
+def _merged_months(parts: DataFrame) -> DataFrame:
+    n_days = F.bit_count("days")
+    return (
+        parts.groupBy(*STOP, MONTH, "day_type")
+        .agg(
+            *sums("boardings"),
+            F.bit_or("days").alias("days"),
+            F.max("gtfs_stop_name").alias("gtfs_stop_name"),
+        )
+        .withColumns({"n_days": n_days, "avg_daily_boardings": F.col("boardings") / n_days})
+    )
 
-def averages_table(spark: SparkSession, store: str) -> StoredTable:
-    """Each stop's average daily boardings per month and day type."""
-    return StoredTable(spark, f"{store}/averages", MONTHLY_AVERAGES, MONTH)
+
+def averages_table(spark: SparkSession, store: str) -> MergedTable:
+    """Each stop's average daily boardings per month and day type, with their sum and dates."""
+    return MergedTable(spark, f"{store}/averages", MONTHLY_AVERAGES, _merged_months)
 
 
 def start_stop_averages(
@@ -52,19 +68,21 @@ def start_stop_averages(
 ) -> StreamingQuery:
     """Keep ``averages_table`` current, with stops named from ``feed_stops``.
 
-    The state of a stop's month is one sum and one bit set of dates, so a day that arrives in
+    A stop's month is stored as one sum and one bit set of dates, so a day that arrives in
     several batches still counts once.
     """
     table = averages_table(counts.sparkSession, store)
     names = feed.select("dataset_name", id_key(), "stop_name").toDF(*STOP, "gtfs_stop_name")
     names = materialize(names, "feed-names")
 
-    def store_batch(changed: DataFrame, number: int) -> None:
-        table.upsert(changed.join(names, STOP, "left"), [*STOP, MONTH, "day_type"], number)
+    def store_batch(rows: DataFrame, number: int) -> None:
+        months = stop_months(rows, day_type("service_date", holidays)).join(names, STOP, "left")
+        table.upsert(
+            months.withColumns(dict.fromkeys(["n_days", "avg_daily_boardings"], F.lit(None))),
+            number,
+        )
 
-    averages = monthly_stop_averages(counts, holidays)
-    changes = averages.withColumnRenamed("avg_boardings", "avg_daily_boardings")
-    return runner.start(changes, store_batch, f"{store}/checkpoint", every)
+    return runner.start(counts, store_batch, f"{store}/checkpoint", every)
 
 
 def latest_period_table(spark: SparkSession, store: str) -> StoredTable:
@@ -107,16 +125,16 @@ def start_latest_period(
     return runner.start(rows, store_batch, f"{store}/checkpoint", every)
 
 
-def current_records_table(spark: SparkSession, store: str) -> StoredTable:
+def current_records_table(spark: SparkSession, store: str) -> MergedTable:
     """The current version of each count record, with the number of versions seen."""
-    return StoredTable(spark, f"{store}/current_records", CURRENT_RECORDS, "end_month")
+    return MergedTable(spark, f"{store}/current_records", CURRENT_RECORDS, _current_versions)
 
 
 def _current_versions(versions: DataFrame) -> DataFrame:
     """The version received last wins whole; on a tie, the one with the greatest measures."""
     rest = ["stop_id", "stop_name", "stop_lat", "stop_lon", "route_name"]
     return (
-        versions.groupBy(*IDENTITY, "end_month")
+        versions.groupBy(*IDENTITY)
         .agg(F.max(F.struct("received_at", *MEASURES, *rest)).alias("winner"), *sums("n_versions"))
         .select("*", "winner.*")
     )
@@ -138,9 +156,8 @@ def start_corrections(
                 "stop_key": stop_key(),
                 "day_label": fold("day_label"),
                 "n_versions": F.lit(1),
-                "end_month": F.trunc("end_date", "month"),
             }
         )
-        table.merge(versions, _current_versions, number)
+        table.upsert(versions, number)
 
     return runner.start(counts, store_batch, f"{store}/checkpoint", every)

@@ -54,7 +54,7 @@ def stream_stop_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Tables(spark, data_dir), scratch_path(spark, "averages")
     rows = replay_table(tables, "stop_counts", [*_STOP_PERIOD, "boardings"])
     counts.start_stop_averages(rows, feed_of(tables), tables.holidays, store).awaitTermination()
-    return counts.averages_table(spark, store).read()
+    return counts.averages_table(spark, store).read().drop("boardings", "days")
 
 
 def stream_latest_period(spark: SparkSession, data_dir: str) -> DataFrame:

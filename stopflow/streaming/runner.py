@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stopflow.session import is_local
-from stopflow.sources.landing import as_uploads, with_relative_path
-from stopflow.sources.tables import Tables
-from stopflow.storage import order_by_name, scratch_path
-
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+from stopflow.sources.folders import FILES, list_files, with_content
+from stopflow.sources.landing import as_uploads
+from stopflow.sources.tables import Tables, read_parquet
+from stopflow.storage import materialize_counted, order_by_name, scratch_path, touch
 
 # State grows with the data, so it is kept on disk and only its changes are checkpointed.
 _STATE_ON_DISK = {
@@ -34,13 +33,30 @@ def read_deliveries(
 
 
 def watch_landing(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, store: str, every: str | None = None
 ) -> DataFrame:
-    """The files that arrive in a landing folder, as a stream of uploads. Empty ones are skipped."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(folder, recursiveFileLookup=True, **options)
-    return as_uploads(with_relative_path(files, folder))
+    """The files that have arrived in a landing folder, as a stream of uploads.
+
+    Spark's file stream overlooks empty files and some names. So new files are entered in the table
+    ``<store>/arrivals``, now and then at the interval ``every``, and the stream follows that table.
+    """
+    arrivals = f"{store}/arrivals"
+    touch(spark, f"{arrivals}/_SUCCESS")
+
+    def enter_new_files(*_) -> None:
+        known = read_parquet(spark, arrivals, FILES)
+        unknown = list_files(spark, folder).join(
+            known, ["relative_path", "modified_at"], "left_anti"
+        )
+        new, n_new = materialize_counted(unknown, "arrivals")
+        if n_new:
+            new.write.mode("append").parquet(arrivals)
+
+    enter_new_files()
+    if every:
+        clock = spark.readStream.format("rate").load().writeStream.trigger(processingTime=every)
+        clock.foreachBatch(enter_new_files).start(checkpointLocation=scratch_path(spark, "clock"))
+    return with_content(as_uploads(read_deliveries(spark, arrivals, FILES)))
 
 
 def replay_table(

@@ -10,7 +10,7 @@ from stopflow.operators.catalog import presence_facts, window_facts
 from stopflow.operators.standardize import checked_records
 from stopflow.plans.stages import store_checked
 from stopflow.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, TRACKED_FIELDS, struct_of
-from stopflow.sinks.stored_table import StoredTable
+from stopflow.sinks.merged_table import MergedTable
 from stopflow.streaming import runner
 
 _FLAGS = [f"{field}_exists" for field in TRACKED_FIELDS]
@@ -27,9 +27,9 @@ DATASET_FACTS = struct_of(
 )
 
 
-def facts_table(spark: SparkSession, store: str) -> StoredTable:
+def facts_table(spark: SparkSession, store: str) -> MergedTable:
     """What is known so far about each dataset that has delivered rows."""
-    return StoredTable(spark, f"{store}/facts", DATASET_FACTS, "dataset_id")
+    return MergedTable(spark, f"{store}/facts", DATASET_FACTS, _combined)
 
 
 def _file_facts(long_rows: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def start_submissions(
 
     def store_batch(checked: DataFrame, number: int) -> None:
         targets = (f"{store}/{name}/batch={number}" for name in ("long", "quarantine"))
-        facts.merge(_file_facts(store_checked(checked, *targets)), _combined, number)
+        facts.upsert(_file_facts(store_checked(checked, *targets)), number)
 
     records = checked_records(uploads, datasets)
     return runner.start(records, store_batch, f"{store}/checkpoint", every)

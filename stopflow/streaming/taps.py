@@ -1,17 +1,16 @@
 """Tables that follow fare transactions as they are uploaded, late and repeated ones included."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopflow.functions.calendar import date_array, hour_start
+from stopflow.functions.calendar import hour_start
 from stopflow.functions.columns import all_present
 from stopflow.functions.measures import riders_paid_for, sums
-from stopflow.operators.counts import tap_totals
-from stopflow.schemas import DATE, LOCAL_TIME, LONG, TEXT, TEXTS, struct_of
-from stopflow.sinks.stored_table import StoredTable
+from stopflow.schemas import LOCAL_TIME, LONG, TEXT, TEXTS, struct_of
+from stopflow.sinks.merged_table import MergedTable
 from stopflow.streaming import runner
 
 # A tap at most this long after the card's previous one continues its journey.
@@ -25,7 +24,6 @@ HOURLY_TAPS = struct_of(
     hour_start=LOCAL_TIME,
     n_transactions=LONG,
     ridership=LONG,
-    service_date=DATE,
 )
 
 _TAP = struct_of(tapped_at=LOCAL_TIME, tap_id=LONG, stop_id=TEXT)
@@ -37,7 +35,6 @@ JOURNEYS = struct_of(
     last_tap=_TAP,
     n_taps=LONG,
     route_ids=TEXTS,
-    end_date=DATE,
 )
 
 
@@ -46,31 +43,34 @@ def _first_deliveries(taps: DataFrame, *required: str) -> DataFrame:
     return taps.where(all_present("tapped_at", *required)).dropDuplicates(["tap_id"])
 
 
-def hourly_table(spark: SparkSession, store: str) -> StoredTable:
+def hourly_table(spark: SparkSession, store: str) -> MergedTable:
     """Transactions and riders per stop and clock hour."""
-    return StoredTable(spark, f"{store}/hourly", HOURLY_TAPS, "service_date")
 
+    def added_up(hours: DataFrame) -> DataFrame:
+        return hours.groupBy("dataset_name", "stop_id", "hour_start").agg(
+            *sums("n_transactions", "ridership")
+        )
 
-def start_hourly(taps: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``hourly_table`` current."""
-    table, key = hourly_table(taps.sparkSession, store), ["dataset_name", "stop_id", "hour_start"]
-    hours = (
-        _first_deliveries(taps)
-        .withColumns({"hour_start": hour_start("tapped_at"), "riders": riders_paid_for()})
-        .groupBy(*key)
-        .agg(*tap_totals())
-        .withColumn("service_date", F.col("hour_start").cast("date"))
-    )
+    return MergedTable(spark, f"{store}/hourly", HOURLY_TAPS, added_up)
 
-    def store_batch(changed: DataFrame, number: int) -> None:
-        table.upsert(changed, key, number)
 
-    return runner.start(hours, store_batch, f"{store}/checkpoint", every)
+def start_hourly(taps: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
+    """Keep ``hourly_table`` current by adding each batch's sums to it."""
+    new_taps = _first_deliveries(taps).withColumns(
+        {
+            "hour_start": hour_start("tapped_at"),
+            "n_transactions": F.lit(1),
+            "ridership": riders_paid_for(),
+        }
+    )
+    return runner.start(
+        new_taps, hourly_table(taps.sparkSession, store).upsert, f"{store}/checkpoint", every
+    )
 
 
-def journey_table(spark: SparkSession, store: str) -> StoredTable:
+def journey_table(spark: SparkSession, store: str) -> MergedTable:
     """One row per journey, with its first and last tap and the routes that it used."""
-    return StoredTable(spark, f"{store}/journeys", JOURNEYS, "end_date")
+    return MergedTable(spark, f"{store}/journeys", JOURNEYS, _join_up)
 
 
 def _started() -> Column:
@@ -84,19 +84,18 @@ def _ended() -> Column:
 def _hourly_pieces(taps: DataFrame) -> DataFrame:
     """A card's taps of one clock hour are always one journey, so they travel on as one row."""
     tap = F.struct(*_TAP.names)
-    pieces = taps.groupBy(*CARD, hour_start("tapped_at")).agg(
+    return taps.groupBy(*CARD, hour_start("tapped_at")).agg(
         F.min(tap).alias("first_tap"),
         F.max(tap).alias("last_tap"),
         F.count("*").alias("n_taps"),
         F.collect_set("route_id").alias("route_ids"),
     )
-    return pieces.withColumn("end_date", _ended().cast("date")).select(*JOURNEYS.names)
 
 
 def _join_up(pieces: DataFrame) -> DataFrame:
     """Merge journeys that are within the transfer window of each other.
 
-    However busy a card is, it has at most two pieces per hour here: one stored and one new. A piece
+    However busy a card is, it has at most one piece per hour in each stored segment. A piece
     lists its distinct routes, never its taps.
     """
     in_order = Window.partitionBy(*CARD).orderBy("first_tap")
@@ -112,16 +111,6 @@ def _join_up(pieces: DataFrame) -> DataFrame:
             *sums("n_taps"),
             F.array_distinct(F.flatten(F.collect_list("route_ids"))).alias("route_ids"),
         )
-        .withColumn("end_date", _ended().cast("date"))
-    )
-
-
-def _reaches(days: list[date]) -> Column:
-    """Whether a tap on one of the days could belong to a stored journey."""
-    first, last = _started() - TRANSFER_WINDOW, _ended() + TRANSFER_WINDOW
-    is_recent = F.col("end_date") >= min(days) - timedelta(days=1)
-    return is_recent & F.exists(
-        date_array(days), lambda day: day.between(first.cast("date"), last.cast("date"))
     )
 
 
@@ -130,11 +119,7 @@ def start_journeys(taps: DataFrame, store: str, every: str | None = None) -> Str
     table = journey_table(taps.sparkSession, store)
 
     def store_batch(new_taps: DataFrame, number: int) -> None:
-        pieces, days = table.hold(_hourly_pieces(new_taps))
-        if days:
-            within_reach = table.read().where(_reaches([*map(date.fromisoformat, days)]))
-            touched = {*days, *table.partitions_of(within_reach)}
-            table.replace(touched, _join_up(table.read(touched).union(pieces)), number)
+        table.upsert(_hourly_pieces(new_taps), number)
 
     new_taps = _first_deliveries(taps, "card_id").select(*CARD, *_TAP.names, "route_id")
     return runner.start(new_taps, store_batch, f"{store}/checkpoint", every)

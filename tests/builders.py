@@ -2,8 +2,8 @@
 
 import io
 import zipfile
-from datetime import date, datetime
-from xml.sax.saxutils import escape
+from datetime import date, datetime, timedelta
+from xml.sax.saxutils import escape, quoteattr
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,13 +62,16 @@ def gtfs_stop(stop_id: str, name: str | None, lat=34.0, lon=-118.0, **fields) ->
     return usual | dict(stop_id=stop_id, stop_name=name, stop_lat=lat, stop_lon=lon) | fields
 
 
-def workbook(rows: dict[int, list], shared_strings: bool = True) -> bytes:
+def workbook(
+    rows: dict[int, list], shared_strings: bool = True, date_format: int | str = 14
+) -> bytes:
     """An ``.xlsx`` file with ``rows`` by number on its first sheet, which is stored second."""
     strings: list[str] = []
 
     def cell(address: str, value) -> str:
         if isinstance(value, date):
-            return f'<c r="{address}" s="1"><v>{(value - date(1899, 12, 30)).days}</v></c>'
+            days = (datetime.fromisoformat(str(value)) - datetime(1899, 12, 30)) / timedelta(days=1)
+            return f'<c r="{address}" s="1"><v>{days:.15g}</v></c>'
         if not isinstance(value, str):
             return f'<c r="{address}"><v>{value}</v></c>'
         runs = "".join(f"<r><t>{escape(run)}</t></r>" for run in (value[:2], value[2:]))
@@ -94,7 +97,9 @@ def workbook(rows: dict[int, list], shared_strings: bool = True) -> bytes:
         for key, (kind, target) in targets.items()
     )
     sheets = '<sheets><sheet name="Data" r:id="a"/><sheet name="Notes" r:id="b"/></sheets>'
-    styles = '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/></cellXfs>'
+    number = date_format if isinstance(date_format, int) else 164
+    custom = f'<numFmts><numFmt numFmtId="164" formatCode={quoteattr(str(date_format))}/></numFmts>'
+    styles = f'{custom}<cellXfs><xf numFmtId="0"/><xf numFmtId="{number}"/></cellXfs>'
     parts = {
         "workbook.xml": f'<workbook {_SHEET_NS} xmlns:r="{_LINK_NS}">{sheets}</workbook>',
         "_rels/workbook.xml.rels": f"<Relationships {_PACKAGE_NS}>{links}</Relationships>",

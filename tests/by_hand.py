@@ -32,6 +32,10 @@ def number(cell: str | None) -> float | None:
     return float(text) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) else None
 
 
+class DateCell(str):
+    """The text of a workbook cell that holds a date."""
+
+
 def _sheet_rows(content: bytes) -> list[tuple[int, list[str]]]:
     book = zipfile.ZipFile(io.BytesIO(content))
 
@@ -56,7 +60,7 @@ def _sheet_rows(content: bytes) -> list[tuple[int, list[str]]]:
             if cell.getAttribute("t") == "s":
                 value = shared[int(value)]
             elif styles[int(cell.getAttribute("s") or 0)].getAttribute("numFmtId") == "14":
-                value = str(date(1899, 12, 30) + timedelta(int(value)))
+                value = DateCell(date(1899, 12, 30) + timedelta(int(value)))
             cells[26 * sum(letter - 64 for letter in before) + last - 65] = value
         rows.append((int(row.getAttribute("r")), [cells.get(i, "") for i in range(max(cells) + 1)]))
     return rows
@@ -203,8 +207,8 @@ def sites(data_dir: str) -> list[tuple]:
     return found
 
 
-def zones(data_dir: str) -> list[tuple[dict, list]]:
-    """The properties and polygons of every zone feature in the map layers."""
+def map_features(data_dir: str) -> list[tuple[int, dict, dict]]:
+    """The layer, properties and geometry of every feature in the map layers."""
     features = []
     for file in rows_of(data_dir, "geo_files"):
         by_line = file["file_name"].endswith(".geojsonl")
@@ -213,10 +217,17 @@ def zones(data_dir: str) -> list[tuple[dict, list]]:
                 document = dict(json.loads(text))
             except (TypeError, ValueError):
                 continue
-            features += [document] if by_line else document.get("features", [])
+            for feature in [document] if by_line else document.get("features", []):
+                if not by_line or feature.get("type") == "Feature":
+                    parts = (feature.get(part) or {} for part in ("properties", "geometry"))
+                    features.append((file["geo_file_id"], *parts))
+    return features
+
+
+def zones(data_dir: str) -> list[tuple[dict, list]]:
+    """The properties and polygons of every zone feature in the map layers."""
     found = []
-    for feature in features:
-        properties, geometry = feature.get("properties") or {}, feature.get("geometry") or {}
+    for _, properties, geometry in map_features(data_dir):
         if properties.get("layer") == "zone" and properties.get("feature_id") is not None:
             if geometry.get("type") == "MultiPolygon":
                 found.append((properties, geometry["coordinates"]))

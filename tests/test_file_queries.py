@@ -3,10 +3,14 @@
 import hashlib
 import struct
 from collections import Counter, defaultdict
+from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from stopflow import schemas
+from stopflow.functions.sql import metres
 from stopflow.plans.sql import AVG_DAILY_STOP_RIDERSHIP
 from stopflow.registry import QUERIES
 from tests import by_hand
@@ -144,3 +148,95 @@ def test_streamed_dataset_facts(check, files):
         for name, rows in datasets.items()
     ]
     check("stream_submissions", expected)
+
+
+def test_release_after_new_files_without_settings(spark, data_dir):
+    incoming, database = by_hand.latest_rows(data_dir), connect(data_dir)
+    resent = set(map(by_hand.identity, incoming))
+    kept = [
+        row
+        for row in by_hand.rows_of(data_dir, "stop_counts")
+        if by_hand.identity(row) not in resent
+    ]
+    database.from_arrow(arrow_table(schemas.STOP_COUNTS, kept + incoming)).create_view(
+        "stop_counts", replace=True
+    )
+    published = QUERIES["release_after_new_files"](spark, data_dir, {}, {})
+    assert_same_rows(published.collect(), database.execute(AVG_DAILY_STOP_RIDERSHIP).fetchall())
+
+
+def _typed_column(cells: list[str], is_id: bool) -> tuple:
+    times = [datetime.fromisoformat(cell) for cell in cells if isinstance(cell, by_hand.DateCell)]
+    numbers = [number for number in map(by_hand.number, cells) if number is not None]
+    texts = [cell.strip(" ") for cell in cells]
+    if not is_id and not any(text[0] == "0" and text[1:2].isdigit() for text in texts):
+        if 2 * len(times) > len(cells):
+            return (
+                "timestamp_ntz",
+                len(times),
+                len(cells) - len(times),
+                None,
+                min(times),
+                max(times),
+                None,
+            )
+        if 2 * len(numbers) > len(cells):
+            return "double", len(numbers), len(cells) - len(numbers), sum(numbers), None, None, None
+    return "string", len(cells), 0, None, None, None, min(texts, default=None)
+
+
+def test_typed_tables(check, data_dir):
+    ids = {
+        (entry["dataset_name"], by_hand.cleaned((entry["headers"] or {}).get(field) or ""))
+        for entry in by_hand.rows_of(data_dir, "agency_datasets")
+        for field in ("stop_id", "route_id", "trip_id")
+    }
+    columns = defaultdict(list)
+    for upload in by_hand.rows_of(data_dir, "agency_files"):
+        header, records = by_hand.read_file(upload)
+        if header and by_hand.is_good_header(names := [by_hand.cleaned(name) for name in header]):
+            for n, name in enumerate(names):
+                cells = [
+                    cell for _, record in records for cell in record[n : n + 1] if cell.strip(" ")
+                ]
+                columns[upload["dataset_name"], upload["file_kind"], name] += cells
+    check(
+        "ingest_typed_tables",
+        [(*key, *_typed_column(cells, key[::2] in ids)) for key, cells in columns.items()],
+    )
+
+
+def test_layers_as_projected_geoparquet(check, data_dir):
+    database, expected = connect(data_dir), []
+
+    def projected(ring: list) -> np.ndarray:
+        places = database.from_arrow(
+            pa.table(list(np.array([at[:2] for at in ring], float).T), ["stop_lon", "stop_lat"])
+        )
+        return np.array(places.select(f"unnest({metres()})").fetchall())
+
+    def area(ring: np.ndarray) -> float:
+        return abs(np.trapezoid(*(ring - ring[0]).T))
+
+    for layer, properties, geometry in by_hand.map_features(data_dir):
+        kind, parts, measured = geometry.get("type"), geometry.get("coordinates") or [], [None] * 9
+        for _ in range(dict(Point=3, LineString=2, Polygon=1).get(kind, 0) if parts else 0):
+            parts = [parts]
+        places = [at for part in parts for ring in part for at in ring]
+        if places and all(-125 <= at[0] <= -114 and 32 <= at[1] <= 43 for at in places):
+            rings = [
+                (1 if n == 0 else -1, projected(ring))
+                for part in parts
+                for n, ring in enumerate(part)
+            ]
+            points, is_area = np.vstack([ring for _, ring in rings]), kind.endswith("Polygon")
+            length = sum(np.hypot(*np.diff(ring, axis=0).T).sum() for _, ring in rings)
+            sizes = (
+                *points.min(0),
+                *points.max(0),
+                length,
+                is_area * sum(sign * area(ring) for sign, ring in rings),
+            )
+            measured = [kind, is_area * len(rings), len(points), *map(float, sizes)]
+        expected.append((layer, *map(properties.get, schemas.LAYER_PROPERTIES.names), *measured))
+    check("geojson_to_geoparquet", expected)

@@ -3,19 +3,23 @@
 import json
 import struct
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stopflow import schemas
+from stopflow import schemas, storage
 from stopflow.functions.projection import ALBERS_METRES
+from stopflow.functions.shapes import measures, parts_of
 from stopflow.operators import geo
 from stopflow.sinks.geojson import write_geojson
-from stopflow.sinks.geoparquet import write_geoparquet
+from stopflow.sinks.geoparquet import geoparquet_path, write_geoparquet
 from stopflow.sources import geojson
 from stopflow.sources.geoparquet import read_geoparquet
+from tests.builders import table
 
 
 @pytest.fixture
@@ -99,3 +103,109 @@ def test_geoparquet_export_leaves_foreign_folders_alone(points, tmp_path):
     (tmp_path / "stops.parquet" / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
         write_geoparquet(points(1, 1), str(tmp_path), "stops")
+
+
+@pytest.mark.parametrize("write", [write_geoparquet, write_geojson])
+def test_a_failed_export_leaves_the_earlier_one_whole(points, tmp_path, write):
+    path = Path(write(points(40, 4), str(tmp_path), "stops"))
+    before = {file: file.read_bytes() for file in path.iterdir()}
+    doomed = points(40, 2).withColumn(
+        "id", F.when(F.col("id") < 30, 1).otherwise(F.raise_error("lost"))
+    )
+    with pytest.raises(PySparkException, match="lost"):
+        write(doomed, str(tmp_path), "stops")
+    assert {file: file.read_bytes() for file in path.iterdir()} == before
+
+
+def test_a_swap_that_fails_halfway_is_undone(spark, tmp_path):
+    rename = storage.rename
+
+    def fail_on_the_second(spark, source, target):
+        if "_draft" in source and source.endswith("b"):
+            raise OSError("no space")
+        rename(spark, source, target)
+
+    for name in "ab":
+        (tmp_path / name).write_text("old")
+    with patch.object(storage, "rename", fail_on_the_second), pytest.raises(OSError):
+        with storage.replacing(spark, str(tmp_path)) as draft:
+            for name in "ab":
+                Path(draft, name).write_text("new")
+    assert [(tmp_path / name).read_text() for name in "ab"] == ["old", "old"]
+
+
+def test_dotted_export_names_stay_apart():
+    names = ["shapes_2025.09", "shapes_2025.09.parquet", "shapes_2025.10", "maps/a.b.geojson"]
+    paths = ["x/shapes_2025.09.parquet"] * 2 + ["x/shapes_2025.10.parquet", "x/maps/a.b.parquet"]
+    assert [geoparquet_path("x", name) for name in names] == paths
+
+
+@pytest.mark.parametrize("name", ["zones [2]", "_zones {a,b}* 10:30.geojson"])
+def test_a_layer_is_read_by_its_literal_name(spark, tmp_path, name):
+    layer = dict(
+        type="FeatureCollection", features=[dict(type="Feature", properties=dict(name=name))]
+    )
+    Path(
+        geojson.geojson_path(str(tmp_path), name, geojson.COLLECTION)
+    ).write_text(json.dumps(layer))
+    features = geojson.read_geojson(spark, str(tmp_path), schemas.LAYER_PROPERTIES, name=name)
+    assert [row.name for row in features.collect()] == [name]
+
+
+def test_geojson_of_every_type_becomes_well_known_binary(spark, home, run):
+    ring = [[-118.0, 34.0], [-117.5, 34.0], [-118.0, 34.125], [-118.0, 34.0]]
+    positions = struct.pack("<I8d", 4, *sum(ring, []))
+    point, polygon = (
+        struct.pack("<BIdd", 1, 1, *ring[0]), struct.pack("<BII", 1, 3, 2) + positions * 2
+    )
+    cases = [
+        ("Point", [*ring[0], 12.5], point),
+        ("LineString", ring, struct.pack("<BI", 1, 2) + positions),
+        ("Polygon", [ring, ring], polygon),
+        ("MultiPoint", ring[:1], struct.pack("<BII", 1, 4, 1) + point),
+        ("MultiPolygon", [[ring, ring]] * 2, struct.pack("<BII", 1, 6, 2) + polygon * 2),
+        ("LineString", [ring[0], [0, 0]], None),
+        ("Polygon", [], None),
+        ("Polygon", ring, None),
+    ]
+    features = [
+        dict(
+            type="Feature", properties=dict(n=n), geometry=dict(type=kind, coordinates=coordinates)
+        )
+        for n, (kind, coordinates, _) in enumerate(cases)
+    ]
+    (home / "layers").mkdir()
+    (home / "layers/a.geojson").write_text(
+        json.dumps(dict(type="FeatureCollection", features=features[:3]))
+    )
+    (home / "layers/b.geojsonl").write_text("\n".join(map(json.dumps, features[3:])))
+    (home / "layers/empty.geojson").touch()
+    run("convert-geojson --source @layers --properties 'n int' --target @map")
+    assert (
+        pq.read_table(home / "map/features.parquet").sort_by("n")["geometry"].to_pylist()
+        == [c[2] for c in cases]
+    )
+    assert pq.read_table(home / "map/damaged")["source_file"].to_pylist() == ["empty.geojson"]
+    shapes = (
+        read_geoparquet(spark, f"{home}/map/features.parquet")
+        .orderBy("n")
+        .select("geometry.*")
+        .collect()
+    )
+    assert (
+        [(kind, json.loads(text)) for kind, text in shapes[1:5]]
+        == [case[:2] for case in cases[1:5]]
+    )
+
+
+def test_holes_are_in_the_length_but_not_in_the_area(spark):
+    outer, hole = [[0, 0], [10, 0], [10, 10], [0, 10], [0, 0]], [[1, 1], [4, 1], [4, 5], [1, 1]]
+    shapes = [
+        ("MultiPolygon", [[outer, hole], [outer[::-1]]]), ("LineString", hole), ("Point", [3, 4])
+    ]
+    rows = table(spark, "type string, coordinates string", [(kind, str(at)) for kind, at in shapes])
+    assert rows.select(*measures(F.col("type"), parts_of(F.struct("*"))).values()).collect() == [
+        (3, 14, 0, 0, 10, 10, 92, 194),
+        (0, 4, 1, 1, 4, 5, 12, 0),
+        (0, 1, 3, 4, 3, 4, 0, 0),
+    ]

@@ -1,6 +1,7 @@
 """What the batch jobs leave on disk, also when they are repeated or stopped halfway."""
 
 from datetime import date, datetime
+from itertools import permutations
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -75,7 +76,15 @@ def test_replacing_a_dataset_leaves_nothing_stale(spark, tmp_path, before):
 
 
 @pytest.mark.parametrize(
-    "name", ["ingest_agency_csv", "ingest_new_files", "feed_stop_versions", "export_geoparquet"]
+    "name",
+    [
+        "ingest_agency_csv",
+        "ingest_typed_tables",
+        "ingest_new_files",
+        "feed_stop_versions",
+        "export_geoparquet",
+        "geojson_to_geoparquet",
+    ],
 )
 def test_jobs_take_empty_tables(spark, tmp_path, name):
     for table_name, schema in TABLE_SCHEMAS.items():
@@ -157,3 +166,70 @@ def test_merging_a_snapshot_twice_changes_nothing(spark, tmp_path):
         history.read().select("stop_id", "version_no", "valid_from", "valid_to").collect(),
         [("1", 1, january, march), ("2", 1, march, may), ("1", 2, may, None)],
     )
+
+
+@pytest.mark.parametrize("order", list(permutations(range(3)))[1::2])
+def test_snapshots_give_the_same_history_in_any_order(spark, tmp_path, order):
+    days = january, march, may = [date(2025, month, 1) for month in (1, 3, 5)]
+    history = updates.stop_history_table(spark, f"{tmp_path}/history")
+    for number in order:
+        names = {"renamed": "ABA"[number], "steady": "A"} | ({} if number == 1 else {"paused": "A"})
+        snapshot = [gtfs_stop(*stop, gtfs_snapshot_date=days[number]) for stop in names.items()]
+        updates.merge_snapshots(table(spark, schemas.GTFS_STOPS, snapshot), history)
+    assert_same_rows(
+        history.read()
+        .select("stop_id", "version_no", "stop_name", "valid_from", "valid_to")
+        .collect(),
+        [
+            ("renamed", 1, "A", january, march),
+            ("renamed", 2, "B", march, may),
+            ("renamed", 3, "A", may, None),
+            ("steady", 1, "A", january, None),
+            ("paused", 1, "A", january, march),
+            ("paused", 2, "A", may, None),
+        ],
+    )
+
+
+def test_a_late_row_leaves_the_files_of_other_datasets_untouched(spark, tmp_path):
+    stored = updates.long_table(spark, f"{tmp_path}/long")
+    old = [count("2025-09-02", dataset_name=name) for name in ("bus", "van")]
+    updates.store_counts(table(spark, schemas.STOP_COUNTS, old), stored)
+
+    def files() -> dict:
+        return dict(stored.read().selectExpr("dataset_name", "input_file_name()").collect())
+
+    before = files()
+    updates.merge_counts(table(spark, schemas.LONG_TABLE, [count("2025-09-03", file_id=1)]), stored)
+    assert files()["van"] == before["van"] and files()["bus"] != before["bus"]
+
+
+def test_a_later_collection_can_be_repeated_and_a_failed_one_keeps_the_release(spark, home, run):
+    earlier = [
+        count("2025-09-02", boardings=99),
+        count("2025-09-04", boardings=60, stop_id=None, stop_name="M [1]"),
+    ]
+    updates.store_counts(
+        table(spark, schemas.STOP_COUNTS, earlier), updates.long_table(spark, f"{home}/long")
+    )
+    inputs = "--source @landing --long-table @long --manifest @manifest --gtfs-stops @gtfs"
+
+    def collect_again() -> None:
+        run(f"collect-again {inputs} --work @work --target @public --aliases bus=parts")
+
+    def published() -> list:
+        release = load_release(spark, f"{home}/public/{stages.PUBLIC_RELEASE}")
+        catalog = load_catalog(spark, f"{home}/public/{stages.PUBLIC_CATALOG}")
+        return (
+            release.join(catalog, "dataset_id")
+            .select("avg_daily_boardings", "end_date_collected")
+            .collect()
+        )
+
+    for _ in range(2):
+        collect_again()
+        assert published() == [(30.0, date(2025, 9, 4))]
+    (home / "landing/bus/later.csv").write_text("Date,Stop ID,Ons\n2025-09-05,1,2\n")
+    with patch.object(stages, "write_indexed_catalog", side_effect=Stopped), pytest.raises(Stopped):
+        collect_again()
+    assert published() == [(30.0, date(2025, 9, 4))]

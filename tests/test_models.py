@@ -149,3 +149,56 @@ def test_regional_estimate_recovers_a_known_year(spark):
     truth = 3 * sum(map(true_boardings, days_from(date(2025, 1, 1), 365)))
     found = {row.dataset_name: row.estimated_boardings for row in estimates.collect()}
     assert found == pytest.approx({None: truth, "bus": truth / 2, "van": truth / 2}, rel=0.02)
+
+
+def test_missing_day_types_are_scaled_by_regional_ratios_and_never_taken_as_zero(spark):
+    averages = {
+        "complete": dict(weekday=100, weekend=50),
+        "one Tuesday": dict(weekday=10),
+        "null average": dict(weekday=None, weekend=5),
+        "only all": dict(all=6),
+        "mixed": dict(weekday=10, all=12),
+    }
+    week = dict(dataset_name="bus", start_date=date(2025, 9, 1), end_date=date(2025, 9, 7))
+    rows = [
+        week | dict(stop_key=stop, day_type=kind, avg_daily_boardings=figure)
+        for stop, figures in averages.items()
+        for kind, figure in figures.items()
+    ]
+    release = table(
+        spark,
+        schemas.extended(schemas.RELEASE, dataset_name=schemas.TEXT, stop_key=schemas.TEXT),
+        rows,
+    )
+    found = {
+        row.stop_key: row.unadjusted_boardings
+        for row in regional.yearly_boardings(release, 2025, []).collect()
+    }
+    daily = dict(zip(averages, [(100, 50), (10, 5), (10, 5), (7, 3.5), (10, 7)]))
+    assert (
+        found
+        == pytest.approx(
+            {stop: 261 * weekday + 104 * weekend for stop, (weekday, weekend) in daily.items()}
+        )
+    )
+
+
+def test_every_learnt_rewrite_is_applied(spark):
+    examples = [
+        (f"{side} long{n}", f"{side} l{n}") for n in range(300) for side in ("east", "west")
+    ]
+    rewrites = matcher.learn_rewrites(table(spark, "name string, true_name string", examples))
+    names = table(spark, "name string", [(f"north long{n} long{n}",) for n in range(301)])
+    found = dict(matcher.rewrite_names(names, rewrites).collect())
+    assert found == {f"north long{n} long{n}": f"north l{n} l{n}" for n in range(300)}
+
+
+def test_the_stored_score_is_that_of_the_returned_rows(spark, sample, tmp_path):
+    tested = (
+        queries.learned_stop_matcher(spark, sample, f"{tmp_path}/scores")
+        .where("split = 'test'")
+        .collect()
+    )
+    share = np.mean([row.stop_key == f"id:{row.predicted_stop_id}" for row in tested])
+    stored = spark.read.parquet(f"{tmp_path}/scores").select("figure", "value")
+    assert dict(stored.collect()) == pytest.approx({"n_stops": len(tested), "share": share})

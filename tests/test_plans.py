@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopflow import scaling
+from stopflow.operators.averages import AveragingRules
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.queries import release_of
+from stopflow.plans.stages import release_stage
 from stopflow.registry import QUERIES
 from stopflow.sources import sheets
 from stopflow.sources.tables import Tables
@@ -44,7 +46,7 @@ def test_extract_filters_and_columns_reach_the_scan(spark, data_dir, plan):
 
 
 @pytest.mark.parametrize(
-    "name", ["ridership_grid", "reproject_points", "scan_geojson", "stops_along_shapes"]
+    "name", ["ridership_grid", "reproject_points", "scan_geojson", "stops_along_shapes", "scan_csv"]
 )
 def test_geometry_and_release_stay_in_the_jvm_and_use_equi_joins(spark, data_dir, plan, name):
     text = plan(QUERIES[name](spark, data_dir))
@@ -56,6 +58,21 @@ def test_the_release_reads_no_stop_details_that_are_not_asked_for(spark, data_di
     assert "stop_lat" not in plan(averages)
 
 
+def test_the_release_scans_the_counts_once(spark, data_dir, tmp_path):
+    tables, n_read = Tables(spark, data_dir), spark.sparkContext.accumulator(0)
+
+    def tallied(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    counts = tables.counts.mapInArrow(tallied, tables.counts.schema)
+    release_stage(
+        counts, tables.datasets, tables.gtfs_stops, AveragingRules(), str(tmp_path)
+    ).collect()
+    assert n_read.value == tables.counts.count()
+
+
 def test_the_manifest_is_broadcast_only_while_it_is_small(spark, data_dir, plan, request):
     tables = Tables(spark, data_dir)
     assert "Broadcast" in plan(attach_catalog(tables.counts, tables.datasets))

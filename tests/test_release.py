@@ -6,7 +6,8 @@ import pytest
 
 from stopflow import schemas
 from stopflow.operators.averages import AveragingRules, left_out_records, with_methods
-from stopflow.operators.counts import merge_aliases
+from stopflow.operators.catalog import with_settings
+from stopflow.operators.counts import reduce_counts
 from stopflow.operators.release import stop_ridership
 from stopflow.plans.stages import enrich_stage
 from tests.builders import count, dataset, gtfs_stop, table
@@ -56,7 +57,8 @@ def test_totals_are_divided_by_the_days_that_they_cover(inputs):
     rows = [count(*year, boardings=3660), count(*year, boardings=5, day_label="Holiday")]
     tables = inputs([*rows, count("2022-07-01", "2023-06-30", stop_id="2", boardings=1)], "total")
     assert boardings(tables) == {("id:1", "all"): 10, ("id:1", "holiday"): None}
-    partial = boardings(tables, counted_through=date(2023, 7, 10), holidays=[date(2023, 7, 4)])
+    unfinished = with_settings(tables[1], counted_through={"bus": date(2023, 7, 10)})
+    partial = boardings([tables[0], unfinished, tables[2]], holidays=[date(2023, 7, 4)])
     assert partial == {("id:1", "all"): 366, ("id:1", "holiday"): 5}
 
 
@@ -71,12 +73,37 @@ def test_reported_bands_add_up_and_weekend_days_are_weighted(inputs):
     assert averages == {("id:1", "weekday"): 35, ("id:1", "weekend"): 14}
 
 
-@pytest.mark.parametrize(("how", "expected"), [("sum", 40), ("max", 30)])
+@pytest.mark.parametrize(("how", "expected"), [("parts", 40), ("copies", 30)])
 def test_aliases_merge_as_parts_or_as_copies(inputs, how, expected):
     plain = count("2025-09-02", stop_name="Main St", boardings=30)
     alias = count("2025-09-02", stop_name="Main St [1]", boardings=10, stop_id=None)
-    counts, *others = inputs([plain, alias])
-    assert boardings([merge_aliases(counts, how), *others]) == {("id:1", "weekday"): expected}
+    counts, datasets, feed = inputs([plain, alias])
+    assert (
+        boardings([counts, with_settings(datasets, {"bus": how}), feed])
+        == {("id:1", "weekday"): expected}
+    )
+
+
+def test_a_setting_changes_only_its_own_dataset(spark):
+    september = "2025-09-01", "2025-09-30"
+    manifest = [
+        dataset("plain", "total"),
+        dataset("early", "total", counted_through=date(2025, 9, 10)),
+        dataset("unbegun", "total", counted_through=date(2025, 8, 31)),
+        dataset("copied", "total", alias_rule="copies"),
+    ]
+    rows = [
+        count(*september, dataset_name=entry["dataset_name"], stop_name=name, boardings=total)
+        for entry in manifest
+        for name, total in (("Main St", 240), ("Main St [1]", 60))
+    ]
+    release = stop_ridership(
+        table(spark, schemas.STOP_COUNTS, rows),
+        table(spark, schemas.MANIFEST, manifest),
+        table(spark, schemas.GTFS_STOPS, FEED),
+    )
+    found = {row.dataset_name: row.avg_daily_boardings for row in release.collect()}
+    assert found == {"plain": 10, "early": 30, "unbegun": None, "copied": 8}
 
 
 def test_every_record_is_enriched_from_its_stop(spark, inputs, tmp_path):
@@ -115,7 +142,9 @@ def test_left_out_records_are_reported_with_their_reason(spark):
     ]
     methods = with_methods(table(spark, schemas.AGENCY_DATASETS, manifest))
     assert_same_rows(
-        left_out_records(table(spark, schemas.STOP_COUNTS, rows), methods).collect(),
+        left_out_records(
+            reduce_counts(table(spark, schemas.STOP_COUNTS, rows), methods), methods
+        ).collect(),
         [
             ("bus", "reversed_period", 1),
             ("bus", "unknown_label", 2),

@@ -6,10 +6,11 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from stopflow import schemas
+from stopflow import schemas, storage
 from stopflow.operators.feeds import feed_stops
-from stopflow.sinks.stored_table import StoredTable
+from stopflow.sinks.merged_table import MergedTable
 from stopflow.streaming import counts, runner, submissions, taps
 from tests.builders import arrow_table, count, dataset, gtfs_stop, table
 from tests.comparing import assert_same_rows
@@ -20,13 +21,14 @@ NIGHT = datetime(2025, 10, 20, 23, 30)
 
 def killed_and_restarted(start) -> None:
     """Let a job die between storing a batch and recording that it did, then run it again."""
-    store = StoredTable.replace
+    set_mark = storage.set_mark
 
-    def store_and_die(*arguments):
-        store(*arguments)
-        raise RuntimeError("killed")
+    def store_and_die(spark, folder, mark):
+        set_mark(spark, folder, mark)
+        if not mark.endswith("staged"):
+            raise RuntimeError("killed")
 
-    with patch.object(StoredTable, "replace", store_and_die):
+    with patch.object(storage, "set_mark", store_and_die):
         with pytest.raises(StreamingQueryException, match="killed"):
             start().awaitTermination()
     start().awaitTermination()
@@ -87,7 +89,7 @@ def test_a_day_split_over_batches_counts_once(spark, deliver, datasets):
         lambda rows, store: counts.start_stop_averages(rows, feed, [], store),
     )
     averages = counts.averages_table(spark, store).read()
-    assert [row[4:] for row in averages.collect()] == [("Main St", 2, 15.0)]
+    assert [row[4:7] for row in averages.collect()] == [("Main St", 2, 15.0)]
 
 
 def test_an_older_period_never_comes_back(spark, deliver, datasets):
@@ -115,14 +117,44 @@ def test_an_older_version_that_arrives_later_never_wins(spark, deliver, datasets
 def test_landed_files_are_standardized_once(spark, datasets, tmp_path):
     landing, store = tmp_path / "landing", f"{tmp_path}/store"
     (landing / "bus").mkdir(parents=True)
-    uploads = runner.watch_landing(spark, str(landing))
-    (landing / "bus/first.csv").write_text("Date,Ons\n2025-09-02,1\n")
+
+    def start():
+        uploads = runner.watch_landing(spark, str(landing), store)
+        return submissions.start_submissions(uploads, datasets, store)
+
+    (landing / "bus/_first.csv").write_text("Date,Ons\n2025-09-02,1\n")
     (landing / "bus/colliding.csv").write_text("Ons,ONS\n1,2\n")
-    submissions.start_submissions(uploads, datasets, store).awaitTermination()
-    (landing / "bus/second, late.csv").write_text("Date,Ons\n2025-01-02,2\n")
-    killed_and_restarted(lambda: submissions.start_submissions(uploads, datasets, store))
+    start().awaitTermination()
+    (landing / "bus/second, 10:30.csv").write_text("Date,Ons\n2025-01-02,2\n")
+    (landing / "bus/empty.csv").touch()
+    killed_and_restarted(start)
 
     facts = submissions.facts_table(spark, store).read()
     assert facts.select("n_files", "n_records", "boardings").collect() == [(2, 2, 3.0)]
     assert pq.read_table(f"{store}/long").num_rows == 2
-    assert pq.read_table(f"{store}/quarantine")["reason"].to_pylist() == ["bad_header"]
+    reasons = pq.read_table(f"{store}/quarantine")["reason"].to_pylist()
+    assert sorted(reasons) == ["bad_header", "unreadable"]
+
+
+def test_a_batch_leaves_stored_files_alone_and_compaction_loses_nothing(spark, tmp_path):
+    def added_up(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def batch(number: int):
+        return table(spark, "key int, n long", [(0, 1 << number), (number + 1, 1)])
+
+    totals = MergedTable(spark, str(tmp_path), batch(0).schema, added_up, fan_in=3)
+    assert totals.read().isEmpty()
+    for number in range(11):
+        before = set(tmp_path.glob("level-*/*/*.parquet"))
+        with patch.object(storage, "set_mark", side_effect=OSError), pytest.raises(OSError):
+            totals.upsert(batch(number), number)
+        assert totals.read().count() == number + (number > 0)
+        for _ in range(2):
+            totals.upsert(batch(number), number)
+        assert number > 2 or before < set(tmp_path.glob("level-*/*/*.parquet"))
+        assert (
+            dict(totals.read().collect())
+            == dict.fromkeys(range(number + 2), 1) | {0: (2 << number) - 1}
+        )
+    assert len({file.rpartition("/")[0] for file in totals.read().inputFiles()}) == 3
