@@ -9,8 +9,9 @@ Windows are single words because compressed lengths are whole bytes: in longer w
 matches of the other words drown the few bytes that an insult saves.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,23 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from stopflow.llm.arrays import ALPHANUMERIC, WordMemo, Words, run_heads, split_words
-from stopflow.llm.frames import annotate, per_worker
+from stopflow.llm.arrays import ALPHANUMERIC, WordMemo, Words, run_heads, slices, split_words
+from stopflow.llm.frames import SLICE_BYTES, annotate, per_worker
 from stopflow.storage import materialize
 
 _FOLDS = 4
 _GAIN_THRESHOLDS = range(1, 9)
+_FOLD = pa.schema(
+    {
+        "left_out": pa.int32(),
+        "toxic": pa.binary(),
+        "ordinary": pa.binary(),
+        "labels": pa.list_(pa.bool_()),
+        "evidence": pa.list_(pa.list_(pa.list_(pa.int64()))),
+    }
+)
 
 # A stem is a word or its first 4 to 12 bytes. It is toxic if toxic documents have it this many
 # times as often as ordinary ones, and it explains so many more of them than chance would.
@@ -71,6 +82,10 @@ class Dictionaries:
         framing = _compressed_lengths(self.ordinary, [b""]) - 1
         return np.rint(10 * (ordinary - toxic) / np.maximum(ordinary - framing, 1)).astype(np.int64)
 
+    def memo(self) -> WordMemo:
+        """``gains`` for Arrow arrays, with each window compressed only once."""
+        return WordMemo(lambda words: pa.array(self.gains(words.to_numpy(zero_copy_only=False))))
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -110,32 +125,48 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray):
     return stands_for @ np.logaddexp(0, np.where(toxic, -logits, logits)), weights
 
 
-def _trained(words: Sequence[bytes]) -> bytes:
-    """Dictionary content for some running text: all of it if it fits, else what COVER selects."""
-    lines = [b" %b " % b" ".join(words[start : start + 16]) for start in range(0, len(words), 16)]
+def _lines(words: Sequence[bytes]) -> list[bytes]:
+    return [b" %b " % b" ".join(some) for some in batched(words, 16)]
+
+
+def _trained(lines: list[bytes]) -> bytes:
+    """Dictionary content for some text: all of it if it fits, else what Zstandard's trainer selects."""
     if sum(map(len, lines)) <= 2 * _DICTIONARY_BYTES or len(lines) < 16:
         return b"".join(lines).rjust(8)
     return zstandard.train_dictionary(_DICTIONARY_BYTES, lines, k=48, d=6).as_bytes()
 
 
+def _in_slices(texts: pa.Array) -> Iterator[tuple[slice, Words]]:
+    return ((part, _words(texts[part])) for part in slices(texts, SLICE_BYTES // 2))
+
+
 class _Sample:
     """Labelled texts, with the distinct words of each and the stems of each word."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        self.words, self.toxic = _words(texts), toxic
-        self.vocabulary = self.words.distinct()
-        pairs = np.sort(self.words.text_of_word << 32 | self.words.ids)
-        self._text, self._word = np.divmod(pairs[run_heads(pairs)], 1 << 32)
-        whole = pa.array([word + b" " for word in self.vocabulary], pa.binary())
-        length = pc.binary_length(self.words.vocabulary)
-        stems = [
-            pc.if_else(pc.greater(length, size), pc.binary_slice(whole, 0, size), whole)
-            for size in _STEM_BYTES
-        ]
-        encoded = pa.concat_arrays([*stems, whole]).dictionary_encode()
-        self._stems = encoded.indices.to_numpy().reshape(len(stems) + 1, -1).copy()
-        self._stem_sizes = np.append(pc.binary_length(encoded.dictionary).to_numpy(), 0)
-        self._stems[:-1][self._stems[:-1] == self._stems[-1]] = len(encoded.dictionary)
+        self.texts, self.toxic, owners, held = texts, toxic, [], []
+        for part, words in _in_slices(texts):
+            pairs = np.sort((words.text_of_word + part.start) << 32 | words.ids)
+            text, word = (half.astype(np.int32) for half in np.divmod(pairs[run_heads(pairs)], 1 << 32))
+            owners.append(text)
+            held.append(pa.DictionaryArray.from_arrays(word, words.vocabulary))
+        unified = pa.chunked_array(held).unify_dictionaries().combine_chunks()
+        self._text, self._word = np.concatenate(owners), unified.indices.to_numpy()
+        self._vocabulary = unified.dictionary
+
+        # Stem 0 stands for the prefixes that a word is too short to have.
+        lengths = pc.binary_length(self._vocabulary).to_numpy()
+        stems, self._stem_sizes = [np.arange(len(lengths), dtype=np.int32) + 1], np.append(0, lengths + 1)
+        for size in _STEM_BYTES:
+            longer = self._vocabulary.filter(lengths > size)
+            prefixes = pc.binary_slice(longer, 0, size).dictionary_encode()
+            stems.append(np.zeros_like(stems[0]))
+            stems[-1][lengths > size] = prefixes.indices.to_numpy() + len(self._stem_sizes)
+            self._stem_sizes = np.append(self._stem_sizes, np.full(len(prefixes.dictionary), size))
+        self._stems = np.stack(stems)
+
+    def _spelt(self, words: np.ndarray) -> np.ndarray:
+        return self._vocabulary.take(words).to_numpy(zero_copy_only=False)
 
     def _per_stem(self, per_word: np.ndarray) -> np.ndarray:
         return sum(np.bincount(row, per_word, len(self._stem_sizes)) for row in self._stems)
@@ -166,7 +197,7 @@ class _Sample:
         """
         toxic, ordinary = used & self.toxic, used & ~self.toxic
         in_toxic, in_ordinary = (
-            np.bincount(self._word[texts[self._text]], minlength=len(self.vocabulary))
+            np.bincount(self._word[texts[self._text]], minlength=len(self._vocabulary))
             for texts in (toxic, ordinary)
         )
         odds = (toxic.sum() + 1) / (ordinary.sum() + 1)
@@ -174,33 +205,46 @@ class _Sample:
         able = (seen >= 3) & (seen >= _MIN_LIFT * by_chance) & (self._stem_sizes > 0)
         stems = self._toxic_stems(toxic[self._text], 2 * by_chance, able)
         marked = np.isin(self._stems, stems).any(axis=0) & (in_toxic > in_ordinary * odds * 2)
-        text_of, ids = self.words.text_of_word, self.words.ids
+        insults = np.flatnonzero(marked)
+        running = (words.distinct()[words.ids] for _, words in _in_slices(self.texts.filter(ordinary)))
         first = Dictionaries(
-            _trained(self.vocabulary[marked][in_toxic[marked].argsort(kind="stable")]),
-            _trained(self.vocabulary[ids[ordinary[text_of]]]),
+            _trained(_lines(self._spelt(insults[in_toxic[insults].argsort(kind="stable")]))),
+            _trained([line for words in running for line in _lines(words)]),
         )
         common = np.argsort(-in_ordinary, kind="stable")[:_COMMON_WORDS]
-        common = self.vocabulary[common[(in_ordinary[common] > 0) & ~marked[common]]]
+        common = self._spelt(common[(in_ordinary[common] > 0) & ~marked[common]])
         look_alikes = common[first.gains(common) > 0]
-        return Dictionaries(first.toxic, first.ordinary + _trained(look_alikes[::-1]))
-
-
-def _fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
+        return Dictionaries(first.toxic, first.ordinary + _trained(_lines(look_alikes[::-1])))
+
+
+def _train_without_fold(rows: pa.Table) -> pa.Table:
+    """Train dictionaries on all folds but ``left_out``, and gather that fold's evidence with them."""
+    rows, left_out = rows.sort_by([("toxic", "ascending"), ("place", "ascending")]), rows["left_out"][0].as_py()
+    texts, toxic = rows["text"].combine_chunks(), rows["toxic"].to_numpy()
+    unseen = rows["place"].to_numpy() % _FOLDS == left_out
+    dictionaries = _Sample(texts, toxic).dictionaries(~unseen)
+    gains_of, evidence = dictionaries.memo(), []
+    for _, words in _in_slices(texts.filter(unseen)):
+        gains = gains_of(words.vocabulary).to_numpy()
+        evidence += np.stack([_evidence(words, gains, gain) for gain in _GAIN_THRESHOLDS], 1).tolist()
+    fold = dict(asdict(dictionaries), left_out=left_out, labels=toxic[unseen], evidence=evidence)
+    return pa.Table.from_pylist([fold], _FOLD)
+
+
+def _fit(sample: DataFrame, toxic_share: float) -> ToxicityModel:
+    """Train each fold, and the final dictionaries, in a task; then calibrate on the folds' evidence."""
+    copies = sample.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
+    by_fold = copies.repartitionById(_FOLDS + 1, "left_out").groupBy("left_out")
+    folds = sorted(by_fold.applyInArrow(_train_without_fold, from_arrow_schema(_FOLD)).collect())
+    toxic = np.array([label for fold in folds for label in fold.labels], bool)
     if toxic.all() or not toxic.any():
         prior = np.log((toxic.sum() + 1) / ((~toxic).sum() + 2))
         return ToxicityModel(Dictionaries(_trained([]), _trained([])), 1, np.array([prior, 0, 0, 0]))
-    sample = _Sample(texts, toxic)
-    folds = np.arange(len(toxic)) % _FOLDS
-    evidence = {min_gain: np.zeros((len(toxic), 3)) for min_gain in _GAIN_THRESHOLDS}
-    for fold in range(_FOLDS):
-        unseen = _words(texts.filter(folds == fold))
-        gains = sample.dictionaries(folds != fold).gains(unseen.distinct())
-        for min_gain, table in evidence.items():
-            table[folds == fold] = _evidence(unseen, gains, min_gain)
+    evidence = np.array([text for fold in folds for text in fold.evidence]).swapaxes(0, 1)
     stands_for = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (~toxic).mean())
-    fits = {gain: _calibrate(table, toxic, stands_for) for gain, table in evidence.items()}
+    fits = {gain: _calibrate(own, toxic, stands_for) for gain, own in zip(_GAIN_THRESHOLDS, evidence)}
     min_gain = min(fits, key=lambda gain: fits[gain][0])
-    return ToxicityModel(sample.dictionaries(folds >= 0), min_gain, fits[min_gain][1])
+    return ToxicityModel(Dictionaries(folds[-1].toxic, folds[-1].ordinary), min_gain, fits[min_gain][1])
 
 
 def train_toxicity(
@@ -233,12 +277,11 @@ def train_toxicity(
         .select("toxic", "text")
         .distinct()
         .withColumn("bytes_so_far", F.sum(F.octet_length("text") + 1).over(in_turn))
+        .withColumn("place", F.row_number().over(in_turn))
         .where(F.col("bytes_so_far") <= max_bytes_per_class)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("bytes_so_far", "ascending")])
     )
     toxic_share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share)
+    return _fit(sample, toxic_share)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -248,11 +291,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     the score of a text without evidence. Repeated rows stay and score alike, other columns pass
     through unless a result replaces them, and an empty table stays empty.
     """
-
-    def gains(words: pa.Array) -> pa.Array:
-        return pa.array(model.dictionaries.gains(words.to_numpy(zero_copy_only=False)))
-
-    memo = per_worker(docs.sparkSession, lambda: WordMemo(gains))
+    memo = per_worker(docs.sparkSession, model.dictionaries.memo)
 
     def scores(texts: pa.Array):
         words = _words(texts)
