@@ -23,7 +23,7 @@ from stopflow.operators.feeds import (
     snapshot_stops,
 )
 from stopflow.operators.proximity import join_within
-from stopflow.scaling import spread
+from stopflow.scaling import spread, summary
 from stopflow.storage import materialize
 
 _MATCHED = ("by_id", "by_name")
@@ -48,7 +48,7 @@ def match_outcomes(counts: DataFrame, feed: DataFrame) -> DataFrame:
     )
     return (
         stops.join(feed_keys, STOP, "left")
-        .join(with_feed, "dataset_name", "left")
+        .join(summary(with_feed), "dataset_name", "left")
         .select(*STOP, outcome.alias("outcome"), "n_records", "boardings")
     )
 

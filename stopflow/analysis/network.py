@@ -18,7 +18,7 @@ from stopflow.operators.feeds import (
 from stopflow.operators.graph import follow_chains
 from stopflow.operators.hops import fewest_hops
 from stopflow.operators.proximity import chain_clusters, join_within
-from stopflow.scaling import salted_lookup
+from stopflow.scaling import broadcast_if_small, salted_lookup
 from stopflow.storage import materialize
 
 FEED_STOP = [FEED, "stop_id"]
@@ -102,6 +102,6 @@ def rides_from_busiest_stop(schedule: DataFrame) -> DataFrame:
     return (
         calls.select(*FEED_STOP)
         .distinct()
-        .join(origins.withColumnRenamed("stop_id", "origin_stop_id"), FEED)
+        .join(broadcast_if_small(origins.withColumnRenamed("stop_id", "origin_stop_id")), FEED)
         .join(reached.toDF(*FEED_STOP, "n_rides"), FEED_STOP, "left")
     )

@@ -18,7 +18,7 @@ from stopflow.functions.measures import MEASURES, sum_or_zero, sums
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import daily_rows, stop_days
 from stopflow.operators.standardize import expected_headers, submitted_sheets
-from stopflow.scaling import broadcast_if_small, shuffled
+from stopflow.scaling import broadcast_if_small, shuffled, summary
 from stopflow.sources.sheets import is_first_block
 from stopflow.storage import materialize
 
@@ -92,7 +92,7 @@ def collection_gaps(counts: DataFrame) -> DataFrame:
         return months.select(*keys, F.explode(days_of_bits(month, "days")).alias("service_date"))
 
     day_no = F.row_number().over(Window.partitionBy("dataset_name").orderBy(day))
-    numbered = reporting_days("dataset_name").withColumn("day_no", day_no)
+    numbered = summary(reporting_days("dataset_name").withColumn("day_no", day_no))
     gaps = (
         reporting_days(*STOP)
         .withColumn("before", F.lag(day).over(Window.partitionBy(*STOP).orderBy(day)))

@@ -18,6 +18,7 @@ from stopflow.functions.measures import ratio, sums
 from stopflow.functions.text import fold
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import daily_boardings, stop_days
+from stopflow.scaling import summary
 
 MONTH = "month_first_day"
 
@@ -184,7 +185,7 @@ def averaging_sensitivity(counts: DataFrame, holidays: Holidays) -> DataFrame:
         stop_months(counts, day_type("service_date", holidays))
         .groupBy(*STOP, "day_type")
         .agg(*sums("boardings"), F.sum(F.bit_count("days")).alias("own_days"))
-        .join(divisors, ["dataset_name", "day_type"])
+        .join(summary(divisors), ["dataset_name", "day_type"])
         .select(*STOP, "day_type", "boardings", *averages)
     )
 

@@ -20,7 +20,7 @@ from stopflow.models.holdout import train_or_test
 from stopflow.operators.edit_distance import join_similar
 from stopflow.operators.feeds import STOP_DETAILS
 from stopflow.operators.proximity import join_within
-from stopflow.scaling import spread
+from stopflow.scaling import spread, summary
 from stopflow.storage import materialize
 
 MAX_EDITS = 2
@@ -49,7 +49,7 @@ def _reported_stops(counts: DataFrame, feed: DataFrame) -> DataFrame:
         .join(usual_positions(counts).select(*STOP, "position"), STOP, "left")
         .where((F.col("stop_key") != UNKNOWN_STOP) & (F.col("is_named") | all_present("position")))
         .join(truth, STOP, "left")
-        .join(feed.select("dataset_name").distinct(), "dataset_name", "left_semi")
+        .join(summary(feed.select("dataset_name").distinct()), "dataset_name", "left_semi")
         .withColumn("split", split)
     )
 

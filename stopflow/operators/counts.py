@@ -13,6 +13,7 @@ from stopflow.functions.keys import PERIOD, stop_key
 from stopflow.functions.measures import MEASURES, riders_paid_for, sums, total_ridership
 from stopflow.functions.text import extract_stop_id, fold, without_stop_id
 from stopflow.operators.catalog import attach_catalog, with_settings
+from stopflow.scaling import summary
 from stopflow.storage import materialize
 
 
@@ -104,7 +105,7 @@ def reduce_counts(counts: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def collapse_stop_aliases(counts: DataFrame) -> DataFrame:
     """For datasets that use ``name [id]`` aliases, each stop's boardings under both readings."""
-    aliased_datasets = (
+    aliased_datasets = summary(
         counts.where(F.col("stop_name").endswith("]") & extract_stop_id("stop_name").isNotNull())
         .select("dataset_name")
         .distinct()

@@ -20,6 +20,7 @@ from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.counts import reduce_counts
 from stopflow.operators.enrich import enrich_spellings, reduced_spellings
 from stopflow.operators.feeds import feed_stops
+from stopflow.scaling import summary
 from stopflow.session import concurrently
 from stopflow.storage import materialize
 
@@ -74,7 +75,7 @@ def ridership_history(
     ranks = reporting_periods(reduced, methods, rules).select(*dataset_period, "period_rank")
     return (
         stop_averages(records, rules, feed)
-        .join(ranks, dataset_period)
+        .join(summary(ranks), dataset_period)
         .select(*STOP, "day_type", *PERIOD, METHOD, *AVERAGES, "period_rank")
     )
 

@@ -138,18 +138,14 @@ def ingest_typed(
     )
     x, y = (parse_number(cell_at(column_position(axis))) for axis in "xy")
     point = F.when(F.col("file_kind") == "sites", make_point(x, y)).alias("point")
+    rows = records.select("table", with_origin(F.col("stored")), point)
     misfits = records.select(
         *FILE, "file_kind", "row_no", F.inline(F.array_compact(F.transform("stored", misfit)))
     )
     with storage.replacing(spark, target, stale="tables") as draft:
         concurrently(
             spark,
-            partial(
-                write_tables,
-                records.select("table", with_origin(F.col("stored")), point),
-                layouts,
-                draft,
-            ),
+            partial(write_tables, rows, layouts, draft),
             partial(write_parquet, misfits, f"{draft}/misfits"),
             partial(set_aside, sheets, draft),
         )

@@ -29,6 +29,15 @@ def broadcast_if_small(rows: DataFrame, bound: DataFrame | None = None) -> DataF
     return F.broadcast(rows) if is_small(rows if bound is None else bound) else rows
 
 
+def summary(aggregated: DataFrame) -> DataFrame:
+    """Store an aggregate that is to be joined back to rows whose keys may be hot.
+
+    Its true size then decides on a broadcast. If it is too large, the join is a stage of its own,
+    in which Spark can split the rows of a hot key over tasks.
+    """
+    return broadcast_if_small(materialize(aggregated, "summary"))
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Make a join with ``rows`` a sort-merge join, which spills and is split where it is skewed.
 
@@ -54,7 +63,7 @@ def with_salt(rows: DataFrame, sizes: DataFrame, on: list[str], n_salts: Column)
     content first, so that a retried task sends the same rows to the same places.
     """
     hot_keys = sizes.select(*on, n_salts.alias("n_salts")).where(F.col("n_salts") > 1)
-    split = rows.join(broadcast_if_small(materialize(hot_keys, "hot-keys")), on, "left")
+    split = rows.join(summary(hot_keys), on, "left")
     content = F.when(F.col("n_salts") > 1, F.xxhash64(*rows.columns))
     in_order = split.fillna({"n_salts": 1}).sortWithinPartitions(content)
     return in_order.withColumn(
