@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+MEMO_BYTES = 64 << 20
+
 _BYTES = np.arange(256)
 
 # Which UTF-8 bytes belong to a word: all but ASCII white space, or all but ASCII non-alphanumerics.
@@ -135,7 +137,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, alphabet: np.ndarray) -> Word
 class WordMemo:
     """Remembers what a costly function gives for each word, and starts afresh when it is full."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = MEMO_BYTES):
         self._compute, self._max_bytes = compute, max_bytes
         self._words = pa.array([], pa.binary())
         self._values = compute(self._words)

@@ -3,7 +3,7 @@
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document, a word between two spaces, is compressed with both, and its *gain* is the share of bytes
 that the toxic dictionary saves. The gain from which a window counts as toxic, and the probability
-that a document with so many such windows is toxic, are calibrated by cross-validation.
+that a document with so many such windows is toxic, are calibrated by cross-validation on all labelled documents.
 
 Windows are single words because compressed lengths are whole bytes: in longer windows the chance
 matches of the other words drown the few bytes that an insult saves.
@@ -14,28 +14,24 @@ from dataclasses import asdict, dataclass
 from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from stopflow.llm.arrays import ALPHANUMERIC, WordMemo, Words, run_heads, slices, split_words
+from stopflow.llm.arrays import ALPHANUMERIC, MEMO_BYTES, WordMemo, Words, run_heads, slices, split_words
 from stopflow.llm.frames import SLICE_BYTES, annotate, per_worker
+from stopflow.scaling import broadcast_if_small
 from stopflow.storage import materialize
 
 _FOLDS = 4
 _GAIN_THRESHOLDS = range(1, 9)
-_FOLD = pa.schema(
-    {
-        "left_out": pa.int32(),
-        "toxic": pa.binary(),
-        "ordinary": pa.binary(),
-        "labels": pa.list_(pa.bool_()),
-        "evidence": pa.list_(pa.list_(pa.list_(pa.int64()))),
-    }
-)
+_EVIDENCE = ["windows", "toxic_windows", "surplus"]
+
+# The log odds against toxicity where there was none to learn from.
+_UNLIKELY = 5.0
 
 # A stem is a word or its first 4 to 12 bytes. It is toxic if toxic documents have it this many
 # times as often as ordinary ones, and it explains so many more of them than chance would.
@@ -82,9 +78,13 @@ class Dictionaries:
         framing = _compressed_lengths(self.ordinary, [b""]) - 1
         return np.rint(10 * (ordinary - toxic) / np.maximum(ordinary - framing, 1)).astype(np.int64)
 
-    def memo(self) -> WordMemo:
-        """``gains`` for Arrow arrays, with each window compressed only once."""
-        return WordMemo(lambda words: pa.array(self.gains(words.to_numpy(zero_copy_only=False))))
+    def memo(self, n_sharing: int = 1) -> WordMemo:
+        """``gains`` for Arrow arrays, remembered in memory that ``n_sharing`` memos divide."""
+
+        def compute(words: pa.Array) -> pa.Array:
+            return pa.array(self.gains(words.to_numpy(zero_copy_only=False)))
+
+        return WordMemo(compute, MEMO_BYTES // n_sharing)
 
 
 @dataclass(frozen=True)
@@ -103,26 +103,26 @@ def _evidence(words: Words, gains: np.ndarray, min_gain: int) -> np.ndarray:
     return np.column_stack(counts)
 
 
-def _features(evidence: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence)])
+def _probabilities(log_evidence: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh((weights[0] + log_evidence @ weights[1:]) / 2)
 
 
-def _probabilities(evidence: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(_features(evidence) @ weights / 2)
+def _calibrate(cells: pd.DataFrame) -> tuple[float, np.ndarray]:
+    """Ridge logistic regression by damped Newton steps. Returns the loss and the weights."""
+    evidence, toxic, n_texts = (cells[part].to_numpy() for part in (_EVIDENCE, "toxic", "count"))
+    features, ridge = np.column_stack([np.ones(len(cells)), evidence]), np.diag([0.01, 0.3, 0.1, 0.1])
 
+    def loss(weights: np.ndarray) -> float:
+        errors = np.logaddexp(0, np.where(toxic, -1, 1) * (features @ weights))
+        return n_texts @ errors + weights @ ridge @ weights / 2
 
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray, stands_for: np.ndarray):
-    """Ridge logistic regression by Newton's method. Returns the log loss and the weights."""
-    features = _features(evidence)
-    weights = np.zeros(features.shape[1])
-    ridge = np.diag([0.01, 0.3, 0.1, 0.1])
+    weights = np.zeros(len(ridge))
     for _ in range(25):
         likely = _probabilities(evidence, weights)
-        curvature = (features.T * (stands_for * likely * (1 - likely))) @ features + ridge
-        slope = features.T @ (stands_for * (likely - toxic)) + ridge @ weights
-        weights -= np.linalg.solve(curvature, slope)
-    logits = features @ weights
-    return stands_for @ np.logaddexp(0, np.where(toxic, -logits, logits)), weights
+        curvature = (features.T * (n_texts * likely * (1 - likely))) @ features + ridge
+        step = np.linalg.solve(curvature, features.T @ (n_texts * (likely - toxic)) + ridge @ weights)
+        weights = min((weights - step / 4**damping for damping in range(4)), key=loss)
+    return loss(weights), weights
 
 
 def _lines(words: Sequence[bytes]) -> list[bytes]:
@@ -218,33 +218,42 @@ class _Sample:
 
 
 def _train_without_fold(rows: pa.Table) -> pa.Table:
-    """Train dictionaries on all folds but ``left_out``, and gather that fold's evidence with them."""
-    rows, left_out = rows.sort_by([("toxic", "ascending"), ("place", "ascending")]), rows["left_out"][0].as_py()
-    texts, toxic = rows["text"].combine_chunks(), rows["toxic"].to_numpy()
-    unseen = rows["place"].to_numpy() % _FOLDS == left_out
-    dictionaries = _Sample(texts, toxic).dictionaries(~unseen)
-    gains_of, evidence = dictionaries.memo(), []
-    for _, words in _in_slices(texts.filter(unseen)):
-        gains = gains_of(words.vocabulary).to_numpy()
-        evidence += np.stack([_evidence(words, gains, gain) for gain in _GAIN_THRESHOLDS], 1).tolist()
-    fold = dict(asdict(dictionaries), left_out=left_out, labels=toxic[unseen], evidence=evidence)
-    return pa.Table.from_pylist([fold], _FOLD)
-
-
-def _fit(sample: DataFrame, toxic_share: float) -> ToxicityModel:
-    """Train each fold, and the final dictionaries, in a task; then calibrate on the folds' evidence."""
+    rows, left_out = rows.sort_by("text"), rows["left_out"][0].as_py()
+    sample = _Sample(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+    trained = sample.dictionaries(rows["fold"].to_numpy() != left_out)
+    return pa.Table.from_pylist([{"left_out": left_out, **asdict(trained)}])
+
+
+def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
+    """Dictionaries that have not seen one fold, for each fold, and last those that saw all."""
     copies = sample.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
     by_fold = copies.repartitionById(_FOLDS + 1, "left_out").groupBy("left_out")
-    folds = sorted(by_fold.applyInArrow(_train_without_fold, from_arrow_schema(_FOLD)).collect())
-    toxic = np.array([label for fold in folds for label in fold.labels], bool)
-    if toxic.all() or not toxic.any():
-        prior = np.log((toxic.sum() + 1) / ((~toxic).sum() + 2))
-        return ToxicityModel(Dictionaries(_trained([]), _trained([])), 1, np.array([prior, 0, 0, 0]))
-    evidence = np.array([text for fold in folds for text in fold.evidence]).swapaxes(0, 1)
-    stands_for = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (~toxic).mean())
-    fits = {gain: _calibrate(own, toxic, stands_for) for gain, own in zip(_GAIN_THRESHOLDS, evidence)}
-    min_gain = min(fits, key=lambda gain: fits[gain][0])
-    return ToxicityModel(Dictionaries(folds[-1].toxic, folds[-1].ordinary), min_gain, fits[min_gain][1])
+    rows = by_fold.applyInArrow(_train_without_fold, "left_out long, toxic binary, ordinary binary")
+    blank = [Dictionaries(_trained([]), _trained([]))] * (_FOLDS + 1)
+    return [Dictionaries(row.toxic, row.ordinary) for row in sorted(rows.collect())] or blank
+
+
+def _evidence_histogram(labelled: DataFrame, by_fold: list[Dictionaries]) -> pd.DataFrame:
+    """How many texts of each label have which evidence at each ``min_gain``, out of fold.
+
+    The logarithms of the evidence are rounded, which bounds the histogram for any number of texts.
+    """
+    memos = per_worker(labelled.sparkSession, lambda: [own.memo(_FOLDS) for own in by_fold])
+
+    def measure(texts: pa.Array, folds: pa.Array):
+        evidence = np.zeros((len(texts), len(_GAIN_THRESHOLDS), len(_EVIDENCE)))
+        for fold in range(_FOLDS):
+            rows = np.flatnonzero(folds.to_numpy() == fold)
+            words = _words(texts.take(rows))
+            gains = memos()[fold](words.vocabulary).to_numpy()
+            evidence[rows] = np.stack([_evidence(words, gains, n) for n in _GAIN_THRESHOLDS], 1)
+        return [np.log1p(evidence).round(1).tolist()]
+
+    measured = annotate(labelled, "evidence array<array<double>>", measure, ["text", "fold"])
+    figures = (F.col("col")[number].alias(name) for number, name in enumerate(_EVIDENCE))
+    min_gain = (F.col("pos") + _GAIN_THRESHOLDS.start).alias("min_gain")
+    cells = measured.select("toxic", F.posexplode("evidence")).groupBy(min_gain, "toxic", *figures)
+    return cells.count().toArrow().to_pandas().sort_values(["min_gain", "toxic", *_EVIDENCE])
 
 
 def train_toxicity(
@@ -253,35 +262,39 @@ def train_toxicity(
     max_texts_per_class: int = 4000,
     max_bytes_per_class: int = 12 << 20,
 ) -> ToxicityModel:
-    """Fit a model on a bounded sample of the documents that ``labels`` (doc_id, toxic) covers.
+    """Fit a model on the documents that ``labels`` (doc_id, toxic) covers.
+
+    The dictionaries learn from a sample chosen by a hash: per class at most ``max_texts_per_class``
+    distinct whole texts and ``max_bytes_per_class`` bytes, of which no text may take over an eighth.
+    The thresholds are calibrated on all labelled documents.
 
-    Each class gives at most ``max_texts_per_class`` whole texts, chosen by a hash, and of those at
-    most ``max_bytes_per_class`` bytes. Equal texts count once. Null IDs, labels and texts teach
-    nothing, and a document labelled both ways is toxic. Unless both classes occur, the model gives
-    every text the same score, which is below 0.5 if nothing was labelled toxic.
+    Null IDs, labels and texts teach nothing, and a document labelled both ways is toxic. If nothing
+    is labelled toxic, every score is below 0.5.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    labelled = materialize(present.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
-    toxic, ordinary = (
-        labelled.where(F.col("toxic") == value)
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_texts_per_class)
-        for value in (True, False)
-    )
+    known = materialize(present.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
+    texts = docs.select("doc_id", "text", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")).dropna()
+
+    by_hash = known.orderBy(F.xxhash64("doc_id"), "doc_id")
+    toxic, ordinary = (by_hash.where(side).limit(max_texts_per_class) for side in ("toxic", "NOT toxic"))
     in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
     sample = (
-        docs.select("doc_id", "text")
-        .dropna()
+        texts.where(F.octet_length("text") <= max_bytes_per_class / 8)
         .join(F.broadcast(toxic.union(ordinary)), "doc_id")
-        .select("toxic", "text")
+        .select("toxic", "text", "fold")
         .distinct()
         .withColumn("bytes_so_far", F.sum(F.octet_length("text") + 1).over(in_turn))
-        .withColumn("place", F.row_number().over(in_turn))
         .where(F.col("bytes_so_far") <= max_bytes_per_class)
     )
-    toxic_share = labelled.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    return _fit(sample, toxic_share)
+    *by_fold, final = _train_dictionaries(sample)
+
+    histogram = _evidence_histogram(texts.join(broadcast_if_small(known), "doc_id"), by_fold)
+    if not histogram["toxic"].any():
+        return ToxicityModel(final, _GAIN_THRESHOLDS[-1], np.array([-_UNLIKELY, 0, 0, 0]))
+    fits = {min_gain: _calibrate(cells) for min_gain, cells in histogram.groupby("min_gain")}
+    min_gain = min(fits, key=lambda gain: fits[gain][0])
+    return ToxicityModel(final, min_gain, fits[min_gain][1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -296,7 +309,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def scores(texts: pa.Array):
         words = _words(texts)
         evidence = _evidence(words, memo()(words.vocabulary).to_numpy(), model.min_gain)
-        score = _probabilities(evidence, model.weights)
+        score = _probabilities(np.log1p(evidence), model.weights)
         return score, (score >= 0.5).astype(np.int32), evidence[:, 1]
 
     return annotate(docs, "score double, predicted int, n_toxic_windows long", scores)
