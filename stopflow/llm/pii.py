@@ -67,10 +67,20 @@ class _Region(NamedTuple):
 
 @cache
 def default_tagger(n_examples: int = 3000) -> SemiCRF:
-    """A tagger trained on ``n_examples`` made-up texts. Use ``train_semi_crf`` for your own."""
+    """A tagger trained on ``n_examples`` made-up texts."""
     return train_semi_crf(made_up_examples(n_examples), CLUE)
 
 
+def train_tagger(labelled: DataFrame, max_texts: int = 5000, n_made_up: int = 3000) -> SemiCRF:
+    """A tagger that also learns from short annotated texts: ``text``, and ``spans`` like the result's.
+
+    At most ``max_texts`` of them, chosen by a hash, join ``n_made_up`` examples. Kinds may be new.
+    """
+    sample = labelled.select("text", "spans").dropna().orderBy(F.xxhash64("text")).take(max_texts)
+    own = [(text, [(span.start, span.end, span.kind) for span in spans]) for text, spans in sample]
+    return train_semi_crf(own + made_up_examples(n_made_up), CLUE)
+
+
 def _base_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     return {
         kind: [match.span() for match in regex.finditer(pattern, text) if is_valid(match[0])]
@@ -103,7 +113,7 @@ def _is_new(span: Span, base: dict[str, list[tuple[int, int]]]) -> bool:
 
 
 def _scan(tagger: SemiCRF, column: pa.Array) -> tuple[list, list]:
-    has_clue = pc.match_substring_regex(column, f"[0-9@]|{tagger.clue.pattern}").fill_null(False)
+    has_clue = pc.match_substring_regex(column, tagger.clue.pattern).fill_null(False)
     texts = dict(zip(np.flatnonzero(has_clue).tolist(), column.filter(has_clue).to_pylist()))
     regions = [region for row, text in texts.items() for region in _regions(row, text, tagger.clue)]
     tagged = {row: set() for row in texts}

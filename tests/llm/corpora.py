@@ -42,7 +42,9 @@ def prose(random: Random, n_words: int, vocabulary: int = 400) -> str:
 def with_odd_rows(texts: list[str]) -> list[tuple]:
     """Number the texts and add odd ones, a repeated row, a repeated ID and a null ID."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
-    return [*rows, rows[0], (1, "another text under the same number"), (None, "a text without a number")]
+    return [
+        *rows, rows[0], (1, "another text under the same number"), (None, "a text without a number")
+    ]
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -40,12 +40,16 @@ def benchmark(spark, items):
     return corpora.table(spark, items, "item_id long, text string")
 
 
-@given(st.lists(st.integers(1, 5), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 5), max_size=150), st.lists(st.integers(1, 5), min_size=1, max_size=4)
+)
 @settings(deadline=None, database=None)
 def test_the_index_locates_every_occurrence(text, phrase):
     text = [5, *text]
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    assert (
+        suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    )
     index = FMIndex(np.array(text), sample_every=4)
     (first,), (last,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))
     expected = [i for i in range(len(text)) if text[i : i + len(phrase)] == phrase]
@@ -56,23 +60,32 @@ def test_the_index_locates_every_occurrence(text, phrase):
 def test_hits_items_and_clean_texts_are_those_of_a_scan(spark, block_bytes):
     random = Random(1)
     items = [(number, corpora.prose(random, random.randint(4, 12), 4)) for number in range(8, 16)]
-    items += [(1, "ÉTÉ été x y"), (2, None), (3, "..."), (None, "One"), items[0], (9, "same number")]
+    items += [
+        (1, "ÉTÉ été x y"), (2, None), (3, "..."), (None, "One"), items[0], (9, "same number")
+    ]
     joints = [" ", ", ", " é ", "\n", "_"]
     texts = [
-        "".join(random.choice([word, word.upper()]) + random.choice(joints) for word in corpora.words(random, 60, 4))
+        "".join(
+            random.choice([word, word.upper()]) + random.choice(joints)
+            for word in corpora.words(random, 60, 4)
+        )
         for _ in range(60)
     ]
     rows = corpora.with_odd_rows([*texts, items[0][1], items[1][1] + " " + items[2][1]])
-    found = decontaminate(corpora.documents(spark, rows), benchmark(spark, items), 5, block_bytes).collect()
+    found = decontaminate(
+        corpora.documents(spark, rows), benchmark(spark, items), 5, block_bytes
+    ).collect()
     assert sum(row.n_hit > 0 for row in found) > 20
-    assert corpora.bag((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.clean_text) for r in found) == corpora.bag(
-        (doc_id, *by_hand(text, items, 5)) for doc_id, text in rows
-    )
+    results = ((r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.clean_text) for r in found)
+    expected = ((doc_id, *by_hand(text, items, 5)) for doc_id, text in rows)
+    assert corpora.bag(results) == corpora.bag(expected)
 
 
 def test_no_window_spans_two_documents_and_long_texts_are_searched_whole(spark):
     long = "é la " * 800_000
-    docs = corpora.documents(spark, [(0, "x alpha"), (1, "beta y"), (2, long + "Alpha, beta!")]).coalesce(1)
+    docs = corpora.documents(
+        spark, [(0, "x alpha"), (1, "beta y"), (2, long + "Alpha, beta!")]
+    ).coalesce(1)
     found = decontaminate(docs, benchmark(spark, [(1, "alpha beta")])).orderBy("doc_id").collect()
     assert [row.n_hit for row in found] == [0, 0, 2]
     assert found[2].spans == [(len(long), len(long) + 11, 1_600_000, 2)]

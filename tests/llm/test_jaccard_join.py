@@ -14,7 +14,12 @@ from hypothesis import strategies as st
 from stopflow.llm import jaccard_join
 from stopflow.llm.arrays import offsets_of
 from stopflow.llm.divide_skip import SetShard, merge_skip
-from stopflow.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_classes
+from stopflow.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    similar_pairs,
+    similarity_classes,
+)
 from tests.llm import corpora
 
 SMALL_SHARDS = Similarity(4, Fraction(85, 100), sets_per_shard=6)
@@ -36,54 +41,80 @@ def classes_by_hand(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     for a, b in combinations(range(len(rows)), 2):
         if jaccard(sets[a], sets[b]) >= similarity.threshold:
             group = [group[a] if own == group[b] else own for own in group]
-    ids = [[i for (i, _), other in zip(rows, group) if other == own and i is not None] for own in group]
-    return [(row[0], len(own), min(known, default=None)) for row, own, known in zip(rows, sets, ids)]
+    ids = [
+        [i for (i, _), other in zip(rows, group) if other == own and i is not None] for own in group
+    ]
+    return [
+        (row[0], len(own), min(known, default=None)) for row, own, known in zip(rows, sets, ids)
+    ]
 
 
 def edited_corpus(seed: int) -> list[tuple]:
-    """Clouds and chains of edited copies around the threshold, many of them with a shared passage."""
+    """Clouds and chains of edited copies around the threshold, many with a shared passage."""
     random, texts = Random(seed), []
     passage = corpora.words(random, 40)
     for _ in range(8):
-        family = [corpora.words(random, random.choice([3, 8, 60, 150])) + passage * random.randint(0, 1)]
+        family = [
+            corpora.words(random, random.choice([3, 8, 60, 150])) + passage * random.randint(0, 1)
+        ]
         for _ in range(random.choice([1, 8, 45])):
             words = list(random.choice([family[0], family[-1]]))
             for _ in range(random.randint(0, 3)):
                 place = random.randrange(len(words) + 1)
-                words[place : place + random.randint(0, 1)] = corpora.words(random, random.randint(0, 1), 3)
+                words[place : place + random.randint(0, 1)] = corpora.words(
+                    random, random.randint(0, 1), 3
+                )
             family.append(words)
         texts += [random.choice(" \n").join(words) for words in family]
     random.shuffle(texts)
     return corpora.with_odd_rows([*texts, texts[0].upper(), "", "ONE"])
 
 
-@given(st.lists(st.sets(st.integers(0, 19), min_size=1), min_size=1), st.integers(1, 4), st.sets(st.integers(0, 19)))
+@given(
+    st.lists(st.sets(st.integers(0, 19), min_size=1), min_size=1),
+    st.integers(1, 4),
+    st.sets(st.integers(0, 19)),
+)
 @settings(deadline=None, database=None)
 def test_merge_skip_counts_like_a_scan(lists, needed, unwanted):
-    postings, offsets = np.concatenate([sorted(own) for own in lists]), offsets_of(list(map(len, lists)))
+    postings, offsets = (
+        np.concatenate([sorted(own) for own in lists]), offsets_of(list(map(len, lists)))
+    )
     wanted = bytearray(entry not in unwanted for entry in range(20))
     counts = sorted(Counter(postings.tolist()).items())
     found = merge_skip(postings.data, list(zip(offsets, offsets[1:])), needed, wanted)
     assert list(found) == [(entry, n) for entry, n in counts if n >= needed and wanted[entry]]
 
 
-@given(st.lists(st.frozensets(st.integers(-8, 8), min_size=1), min_size=1, max_size=12), st.integers(1, 10))
+@given(
+    st.lists(st.frozensets(st.integers(-8, 8), min_size=1), min_size=1, max_size=12),
+    st.integers(1, 10),
+)
 @settings(deadline=None, database=None)
 def test_divide_skip_alone_finds_every_match_and_the_bounds_lose_none(sets, tenths):
     threshold = Fraction(tenths, 10)
     tokens = pa.array([list(own) for own in sets], pa.list_(pa.int64()))
     shard = SetShard(np.array(list(map(len, sets))), tokens, len(sets), threshold)
     for query, own in enumerate(sets):
-        expected = [(n, len(own & other)) for n, other in enumerate(sets) if jaccard(own, other) >= threshold]
+        expected = [
+            (n, len(own & other))
+            for n, other in enumerate(sets)
+            if jaccard(own, other) >= threshold
+        ]
         assert list(shard.search(query, bytearray([1] * len(sets)))) == expected
         assert all(shard.within_reach(query)[n] for n, _ in expected)
 
 
-@pytest.mark.parametrize("seed, similarity", [(1, SMALL_SHARDS), (2, SMALL_SHARDS), (3, Similarity())])
+@pytest.mark.parametrize(
+    "seed, similarity", [(1, SMALL_SHARDS), (2, SMALL_SHARDS), (3, Similarity())]
+)
 def test_classes_are_those_of_all_pairs(spark, seed, similarity):
     rows = edited_corpus(seed)
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
-    assert corpora.bag(similarity_classes(docs, similarity).collect()) == corpora.bag(classes_by_hand(rows, similarity))
+    assert (
+        corpora.bag(similarity_classes(docs, similarity).collect())
+        == corpora.bag(classes_by_hand(rows, similarity))
+    )
 
 
 def test_pairs_and_membership_lose_no_link(spark):
@@ -93,32 +124,55 @@ def test_pairs_and_membership_lose_no_link(spark):
     scored = [(*sorted([first[a], first[b]]), jaccard(a, b)) for a, b in combinations(first, 2)]
     expected = [(a, b, float(score)) for a, b, score in scored if score >= SMALL_SHARDS.threshold]
     assert len(expected) > 50 and corpora.bag(pairs.collect()) == corpora.bag(expected)
-    assert dict(members.collect()) == {i: first[shingles(t, 4)] if shingles(t, 4) else i for i, t in rows}
+    assert (
+        dict(members.collect())
+        == {i: first[shingles(t, 4)] if shingles(t, 4) else i for i, t in rows}
+    )
 
 
 def test_a_tie_with_the_threshold_links_and_long_texts_count_whole(spark):
     words, long = [f"w{n}" for n in range(23)], [f"v{n}" for n in range(60_000)]
     texts = [words, words[:20], words[4:], long, long[:-99], long[:50_000] + words]
     rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
-    found = similarity_classes(corpora.documents(spark, rows), SMALL_SHARDS).orderBy("doc_id").collect()
+    found = (
+        similarity_classes(corpora.documents(spark, rows), SMALL_SHARDS).orderBy("doc_id").collect()
+    )
     assert [row.component_id for row in found] == [0, 0, 2, 3, 3, 5]
 
 
 def test_a_large_group_is_split_and_connected_without_pairing_it_up(spark, monkeypatch):
     random, stored, store = Random(5), {}, jaccard_join.materialize
-    monkeypatch.setattr(jaccard_join, "materialize", lambda rows, name: stored.setdefault(name, store(rows, name)))
+    monkeypatch.setattr(
+        jaccard_join, "materialize", lambda rows, name: stored.setdefault(name, store(rows, name))
+    )
     base = corpora.words(random, 300)
     places = (random.randrange(300) for _ in range(600))
-    rows = [(n, " ".join([*base[:place], f"edit{n}", *base[place:]])) for n, place in enumerate(places)]
+    rows = [
+        (n, " ".join([*base[:place], f"edit{n}", *base[place:]])) for n, place in enumerate(places)
+    ]
     similarity = Similarity(4, Fraction(85, 100), sets_per_shard=50)
-    assert {row.component_id for row in similarity_classes(corpora.documents(spark, rows), similarity).collect()} == {0}
+    assert (
+        {
+            row.component_id
+            for row in similarity_classes(corpora.documents(spark, rows), similarity).collect()
+        }
+        == {0}
+    )
     assert max(row["count"] for row in stored["homes"].groupBy("shard").count().collect()) < 100
     assert stored["visits"].count() < len(rows)
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     text = corpora.prose(Random(6), 80)
-    rows = [(7, text), (3, text + " more"), (3, text + " more"), (None, text), (4, None), (5, ""), (3, "apart")]
+    rows = [
+        (7, text),
+        (3, text + " more"),
+        (3, text + " more"),
+        (None, text),
+        (4, None),
+        (5, ""),
+        (3, "apart"),
+    ]
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

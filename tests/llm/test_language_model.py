@@ -25,7 +25,10 @@ class ModelByHand:
     def __init__(self, texts: list[str], order: int, smoothing: float):
         self.order, self.smoothing = order, smoothing
         self.grams = Counter(
-            own[end - n : end] for own in map(tokens, texts) for n in range(1, order + 1) for end in range(max(n, 2), len(own) + 1)
+            own[end - n : end]
+            for own in map(tokens, texts)
+            for n in range(1, order + 1)
+            for end in range(max(n, 2), len(own) + 1)
         )
         self.contexts = Counter()
         for gram, count in self.grams.items():
@@ -42,7 +45,10 @@ class ModelByHand:
     def row(self, text: str | None) -> tuple:
         own = tokens(text)
         scores = (
-            sum(log10(self.probability(own[max(end - n, 0) : end])) for end in range(2, len(own) + 1))
+            sum(
+                log10(self.probability(own[max(end - n, 0) : end]))
+                for end in range(2, len(own) + 1)
+            )
             for n in (1, self.order)
         )
         return len(own) - 1, sum((word,) in self.grams for word in own), self.contexts[()], *scores
@@ -58,21 +64,34 @@ def test_packed_integers_come_back(values):
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_scores_are_those_of_the_formula(spark, order):
     random = Random(order)
-    texts = [corpora.prose(random, random.choice([1, 2, 30, 400]), random.choice([3, 40])) for _ in range(60)]
+    texts = [
+        corpora.prose(random, random.choice([1, 2, 30, 400]), random.choice([3, 40]))
+        for _ in range(60)
+    ]
     rows = corpora.with_odd_rows([*texts, texts[3].upper(), corpora.prose(random, 40_000, 900)])
-    model = ModelByHand([text for doc_id, text in rows if doc_id is not None and doc_id % 4 != 1], order, 1.5)
+    model = ModelByHand(
+        [text for doc_id, text in rows if doc_id is not None and doc_id % 4 != 1], order, 1.5
+    )
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
     found = score_texts(docs, F.col("doc_id") % 4 != 1, order, 1.5).fillna({"doc_id": -1}).collect()
     expected = sorted((-1 if doc_id is None else doc_id, *model.row(text)) for doc_id, text in rows)
-    assert np.array(sorted((row.doc_id, *row[2:7]) for row in found)) == pytest.approx(np.array(expected), rel=1e-9)
+    assert (
+        np.array(sorted((row.doc_id, *row[2:7]) for row in found))
+        == pytest.approx(np.array(expected), rel=1e-9)
+    )
     for context in [("start",), (b"baba",), (b"baba", b"beba"), (b"unseen", b"baba")]:
-        following = (model.probability((*context, word)[-order:]) for word in [*model.vocabulary, "unknown"])
+        following = (
+            model.probability((*context, word)[-order:]) for word in [*model.vocabulary, "unknown"]
+        )
         assert sum(following) == pytest.approx(1)
 
 
 def test_without_training_rows_or_any_rows(spark):
     scored = score_texts(corpora.documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
-    assert sorted(scored.collect()) == [(1, False, 3, 0, 0, 0.0, 0.0, 1.0), (2, False, 1, 0, 0, 0.0, 0.0, 1.0)]
+    assert (
+        sorted(scored.collect())
+        == [(1, False, 3, 0, 0, 0.0, 0.0, 1.0), (2, False, 1, 0, 0, 0.0, 0.0, 1.0)]
+    )
     assert score_texts(corpora.documents(spark, []), F.lit(True)).count() == 0
 
 

@@ -6,14 +6,21 @@ from stopflow.llm.queries import document_licenses
 from tests.llm import corpora
 
 BSD = [
-    " * Copyright (c) 2001 Example Co. All rights reserved.\n *\n * Redistribution and use in source and binary\n"
+    " * Copyright (c) 2001 Example Co. All rights reserved.\n *\n"
+    " * Redistribution and use in source and binary\n"
     " * forms, with or without modification, are permitted provided that these conditions are met:",
     " * 1. Redistributions of source code must retain the above copyright\n *    notice.",
     " * 2. Redistributions in binary form must reproduce the above copyright notice.",
-    " * 3. No name may be used to endorse or promote products derived from this\n * software without permission.",
+    " * 3. No name may be used to endorse or promote products derived from this\n"
+    " * software without permission.",
 ]
-MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software.\n\n"
-MIT_CONDITION = "The above copyright notice and this permission notice shall be included in all copies.\n"
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining\n"
+    "a copy of this software.\n\n"
+)
+MIT_CONDITION = (
+    "The above copyright notice and this permission notice shall be included in all copies.\n"
+)
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 
 CASES = {
@@ -23,17 +30,24 @@ CASES = {
     MIT_GRANT + MIT_CONDITION + AS_IS: (["MIT"], "permissive"),
     MIT_GRANT + AS_IS: (["MIT-0"], "permissive"),
     MIT_CONDITION + MIT_GRANT: ([], "unknown"),
-    "menu | home |\nLicensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive"),
+    "menu | home |\nLicensed under the Apache License, Version 2.0.": (
+        ["Apache-2.0"], "permissive"
+    ),
     "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;": (["Apache-2.0", "MIT"], "permissive"),
     "# SPDX-License-Identifier: LGPL-2.1-or-later": (["LGPL-2.1"], "copyleft"),
-    "You can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+    "You can redistribute it and/or modify\n"
+    "it under the terms of the GNU General Public License as published by\n"
     "the Free Software Foundation; either version 2 of the License.": (["GPL-2.0"], "copyleft"),
     "Released under GPLv3.": (["GPL-3.0"], "copyleft"),
     "Distributed under the GPL.": (["GPL"], "copyleft"),
-    "This form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (["MPL-2.0"], "copyleft"),
-    "Text is available under a Creative Commons Attribution-ShareAlike Licence.": (["CC-BY-SA"], "copyleft"),
+    "This form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (
+        ["MPL-2.0"], "copyleft"
+    ),
+    "Text is available under a Creative Commons Attribution-ShareAlike Licence.": (
+        ["CC-BY-SA"], "copyleft"
+    ),
     "LICENSED UNDER CC BY 4.0": (["CC-BY"], "permissive"),
-    "Licensed under CC BY-NC-SA 4.0. Released under the MIT License. Released under the MIT License.": (
+    "Licensed under CC BY-NC-SA 4.0." + " Released under the MIT License." * 2: (
         ["CC-BY-NC-SA", "MIT"],
         "noncommercial",
     ),
@@ -51,7 +65,9 @@ def test_notices_and_odd_rows(spark):
     found = scan_licenses(corpora.documents(spark, rows)).collect()
     assert corpora.bag(row[:2] for row in found) == corpora.bag(rows)
     for row in found:
-        assert (row.licenses, row.category) == CASES.get(row.text, ([], "none")), row.sentence_ids[:9]
+        assert (
+            row.licenses, row.category
+        ) == CASES.get(row.text, ([], "none")), row.sentence_ids[:9]
     identifiers = {row.text: row.sentence_ids for row in found}
     assert identifiers[MIT_GRANT + MIT_CONDITION + AS_IS] == ["mit_grant", "mit_condition", "as_is"]
 
@@ -63,11 +79,22 @@ def test_rules_use_only_known_sentences_and_categories():
 
 def test_the_sample_corpus_is_scanned_natively_without_missing_a_line(spark, sample_root):
     folder = sample_root / "sf0.1"
-    marks = {"Apache-2.0": "Apache", "MIT": "MIT Lic", "GPL-3.0": "GNU", "CC-BY-NC": "BY-NC", "All-Rights-Reserved": "All rights"}
+    marks = {
+        "Apache-2.0": "Apache",
+        "MIT": "MIT Lic",
+        "GPL-3.0": "GNU",
+        "CC-BY-NC": "BY-NC",
+        "All-Rights-Reserved": "All rights",
+    }
     scanned = document_licenses(spark, str(folder))
     assert not corpora.runs_python(scanned)
-    for row in scanned.join(spark.read.parquet(str(folder / "documents.parquet")), "doc_id").collect():
-        assert set(row.licenses.split(",")) - {""} == {name for name, mark in marks.items() if mark in row.text}
+    for row in scanned.join(
+        spark.read.parquet(str(folder / "documents.parquet")), "doc_id"
+    ).collect():
+        assert (
+            set(row.licenses.split(",")) - {""}
+            == {name for name, mark in marks.items() if mark in row.text}
+        )
 
 
 def test_clashing_columns_and_an_empty_table(spark):

@@ -56,7 +56,9 @@ def test_a_plan_holds_exactly_the_demand(demand):
 def test_every_token_comes_back_from_the_sequences(spark, name):
     random, tokenizer = Random(1), Tokenizer.from_file(tokenizer_file(name))
     texts = [corpora.prose(random, random.randint(1, 90)) for _ in range(80)]
-    texts += ["a " * 63, "a " * 127, corpora.prose(random, 30_000), "It's ΟΔΟΣ é ́J̌<|endoftext|>x"]
+    texts += [
+        "a " * 63, "a " * 127, corpora.prose(random, 30_000), "It's ΟΔΟΣ é ́J̌<|endoftext|>x"
+    ]
     rows = corpora.with_odd_rows(texts)
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
     packed = pack_pieces(cut_into_pieces(docs, tokenizer_file(name), 2, 64), 64)
@@ -69,19 +71,31 @@ def test_every_token_comes_back_from_the_sequences(spark, name):
         filled[piece.sequence_id] += piece.length
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length]
         found.append((piece.doc_id, piece.start, piece.doc_tokens, *ids.tolist()))
-    assert all(len(row.ids) == 256 and row.n_tokens == filled[n] <= 64 for n, row in sequences.items())
-    encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
+    assert all(
+        len(row.ids) == 256 and row.n_tokens == filled[n] <= 64 for n, row in sequences.items()
+    )
+    encoded = [
+        (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2])
+        for doc_id, text in rows
+    ]
     assert corpora.bag(found) == corpora.bag(
-        (doc_id, start, len(ids), *ids[start : start + 64]) for doc_id, ids in encoded for start in range(0, len(ids), 64)
+        (doc_id, start, len(ids), *ids[start : start + 64])
+        for doc_id, ids in encoded
+        for start in range(0, len(ids), 64)
     )
 
 
 def test_little_is_padded_and_partitioning_does_not_matter(spark):
     random = Random(2)
-    lengths = [min(int(random.lognormvariate(6.5, 1)) + 1, 4096) for _ in range(4000)] + [700] * 2000
+    lengths = (
+        [min(int(random.lognormvariate(6.5, 1)) + 1, 4096) for _ in range(4000)] + [700] * 2000
+    )
     packed = pack_pieces(lengths_table(spark, lengths)).collect()
     assert sum(lengths) / (4096 * len({row.sequence_id for row in packed})) > 0.985
-    assert corpora.bag(pack_pieces(lengths_table(spark, lengths).repartition(3)).collect()) == corpora.bag(packed)
+    assert (
+        corpora.bag(pack_pieces(lengths_table(spark, lengths).repartition(3)).collect())
+        == corpora.bag(packed)
+    )
 
 
 @pytest.mark.parametrize("length", [None, -1, 4097])
@@ -93,4 +107,6 @@ def test_a_piece_that_cannot_fit_is_refused(spark, length):
 def test_clashing_columns_and_an_empty_table(spark):
     packed = pack_pieces(corpora.with_clashing_columns(lengths_table(spark, [5, 9])))
     corpora.assert_passes_columns_through(packed, {"offset", "sequence_id"})
-    assert pack_pieces(cut_into_pieces(corpora.documents(spark, []), tokenizer_file(), 2)).count() == 0
+    assert (
+        pack_pieces(cut_into_pieces(corpora.documents(spark, []), tokenizer_file(), 2)).count() == 0
+    )

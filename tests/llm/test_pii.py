@@ -9,14 +9,17 @@ from random import Random
 import numpy as np
 import pytest
 
-from stopflow.llm.pii import CLUE, default_tagger, find_pii
+from stopflow.llm.pii import CLUE, default_tagger, find_pii, train_tagger
 from stopflow.llm.pii_examples import made_up_examples
 from stopflow.llm.semi_crf import Lattice, SemiCRF, train_semi_crf
 from tests.llm import corpora
 
 
 def passes_luhn(digits: list[int]) -> bool:
-    return sum(sum(divmod(digit * (1 + n % 2), 10)) for n, digit in enumerate(reversed(digits))) % 10 == 0
+    return (
+        sum(sum(divmod(digit * (1 + n % 2), 10)) for n, digit in enumerate(reversed(digits))) % 10
+        == 0
+    )
 
 
 def base_by_hand(text: str) -> set[tuple]:
@@ -41,7 +44,7 @@ def base_by_hand(text: str) -> set[tuple]:
 
 
 def segmentations(scores: np.ndarray, transitions: np.ndarray, start: int = 0, previous: int = 0):
-    """Every way to label a text from ``start`` on, as its score and its (last, length - 1, label)."""
+    """Every way to label a text from ``start`` on, as a score and (last, length - 1, label)."""
     if start == len(scores):
         yield 0.0, []
     for last in range(start, len(scores)):
@@ -54,15 +57,27 @@ def segmentations(scores: np.ndarray, transitions: np.ndarray, start: int = 0, p
 @pytest.mark.parametrize("seed", range(3))
 def test_viterbi_and_forward_backward_agree_with_enumeration(seed):
     random = np.random.default_rng(seed)
-    weights, transitions = (random.normal(0, 0.4, shape).astype("f") for shape in ((1 << 18, 2), (3, 3)))
-    model, lattice = SemiCRF(("x", "y"), CLUE, weights, transitions), Lattice(["a 1-2\nb 3", "", "4 c"], CLUE, {})
+    weights, transitions = (
+        random.normal(0, 0.4, shape).astype("f") for shape in ((1 << 18, 2), (3, 3))
+    )
+    model, lattice = (
+        SemiCRF(("x", "y"), CLUE, weights, transitions),
+        Lattice(["a 1-2\nb 3", "", "4 c"], CLUE, {}),
+    )
     scores = model.potentials(lattice)
     probabilities, _ = model.expectations(scores, lattice.lengths)
     for text, entities in enumerate(model.decode(lattice)):
         ways = list(segmentations(scores[text, : lattice.lengths[text]], transitions))
         best = max(ways, key=lambda way: way[0])[1]
         starts, ends = lattice.starts[text], lattice.ends[text]
-        assert entities == [(starts[last - more], ends[last], "xy"[label - 1]) for last, more, label in best if label]
+        assert (
+            entities
+            == [
+                (starts[last - more], ends[last], "xy"[label - 1])
+                for last, more, label in best
+                if label
+            ]
+        )
         expected, total = np.zeros_like(scores[text]), sum(np.exp(score) for score, _ in ways)
         for score, segments in ways:
             for segment in segments:
@@ -77,6 +92,26 @@ def test_held_out_spans_are_found_exactly():
     assert n_right / sum(map(len, found)) > 0.98 and n_right / sum(map(len, truth)) > 0.98
 
 
+def test_a_new_kind_is_learnt_from_annotated_texts(spark):
+    random = Random(1)
+    prefixes = (corpora.prose(random, 3) + " " for _ in range(200))
+    rows = [
+        (
+            f"{prefix}BADGE/{random.randrange(1000, 9999)} {corpora.prose(random, 2)}",
+            [(len(prefix), len(prefix) + 10, "badge")],
+        )
+        for prefix in prefixes
+    ]
+    labelled = corpora.table(
+        spark, rows, "text string, spans array<struct<start: long, end: long, kind: string>>"
+    )
+    docs = corpora.documents(spark, [(1, "lost BADGE/4711 in room 4711")])
+    assert (
+        find_pii(docs, train_tagger(labelled, n_made_up=500)).first().masked_text
+        == "lost [BADGE] in room 4711"
+    )
+
+
 def test_an_entity_that_no_candidate_covers_is_refused():
     with pytest.raises(ValueError, match="needs a clue"):
         train_semi_crf([("plain words 1", [(0, 5, "name")])], CLUE)
@@ -84,12 +119,30 @@ def test_an_entity_that_no_candidate_covers_is_refused():
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     random = Random(1)
-    parts = ["a", "b.c", "@", "@x.y", ".", "-", "_", " ", "+", "+1 (555) 010-", "4111111111111111", "0", "25", "256"]
+    parts = [
+        "a",
+        "b.c",
+        "@",
+        "@x.y",
+        ".",
+        "-",
+        "_",
+        " ",
+        "+",
+        "+1 (555) 010-",
+        "4111111111111111",
+        "0",
+        "25",
+        "256",
+    ]
     parts += ["10.0.0.", "é😀", "\n", "0000", ")"]
     rows = corpora.with_odd_rows(["".join(random.choices(parts, k=25)) for _ in range(600)])
     found = find_pii(corpora.documents(spark, rows)).collect()
     assert corpora.bag(row[:2] for row in found) == corpora.bag(rows)
-    assert {span.kind for row in found for span in row.spans if span.base} == {"email", "ip", "card", "phone"}
+    assert (
+        {span.kind for row in found for span in row.spans if span.base}
+        == {"email", "ip", "card", "phone"}
+    )
     for row in found:
         assert {span[:3] for span in row.spans if span.base} == base_by_hand(row.text or "")
         assert [span.start for span in row.spans] == sorted(span.start for span in row.spans)
@@ -100,10 +153,14 @@ def test_the_model_masks_what_the_rules_miss_and_spares_look_alikes(spark):
     expected = {
         "Écris à jo.doe [at] example [dot] org today": "Écris à [EMAIL] today",
         "Reach us on (555) 210-0199, or jo@example.org.": "Reach us on [PHONE], or [EMAIL].",
-        "Her number is 000-12-3456 and password=hunter2abc is weak": "Her number is [SSN] and password=[SECRET] is weak",
+        "The number is 000-12-3456 and no other": "The number is [SSN] and no other",
+        "and password=hunter2abc is weak": "and password=[SECRET] is weak",
         "Ask Dr. Jo Doe in 12 Example Street about it": "Ask [NAME] in [ADDRESS] about it",
     }
-    plain = ["Version 2.0 of 2021-03-14 cost $19.99 at 10:30", "Order 4111111111111112 went to 999.1.1.1 again"]
+    plain = [
+        "Version 2.0 of 2021-03-14 cost $19.99 at 10:30",
+        "Order 4111111111111112 went to 999.1.1.1 again",
+    ]
     rows = list(enumerate([*expected, *plain]))
     masked = dict(find_pii(corpora.documents(spark, rows)).select("text", "masked_text").collect())
     assert masked == expected | dict(zip(plain, plain))
@@ -111,7 +168,10 @@ def test_the_model_masks_what_the_rules_miss_and_spares_look_alikes(spark):
 
 def test_very_long_runs_are_read_whole(spark):
     fillers = ["a" * 500_000, "7" * 100_000 + ".1.1.1", "12, " * 10_000, "word " * 1_000_000]
-    rows = [(number, f"{filler} and (555) 210-0199 or jo@example.org") for number, filler in enumerate(fillers)]
+    rows = [
+        (number, f"{filler} and (555) 210-0199 or jo@example.org")
+        for number, filler in enumerate(fillers)
+    ]
     for row in find_pii(corpora.documents(spark, rows)).collect():
         assert row.masked_text.endswith(" and [PHONE] or [EMAIL]")
 

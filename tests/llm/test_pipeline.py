@@ -31,14 +31,22 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
         1005: item,
         1006: "Write to jo@example.org soon",
     }
-    rows = [(*row, None, "source", len(row[1] or "")) for row in [*corpora.with_odd_rows(texts[1:]), *planted.items()]]
+    rows = [
+        (*row, None, "source", len(row[1] or ""))
+        for row in [*corpora.with_odd_rows(texts[1:]), *planted.items()]
+    ]
     labels = [(doc_id, None, label) for doc_id, label in enumerate(toxic[1:])]
-    folder = data_folder(spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, item), (2, None)])
+    folder = data_folder(
+        spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, item), (2, None)]
+    )
 
     docs, changes = corpora.with_clashing_columns(read_table(spark, folder, "documents")), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, folder), name)
-        assert docs.dtypes == before.dtypes and docs.where(F.col("n_chars") != F.length("text")).isEmpty()
+        assert (
+            docs.dtypes == before.dtypes
+            and docs.where(F.col("n_chars") != F.length("text")).isEmpty()
+        )
         old, new = (corpora.bag(version.collect()) for version in (before, docs))
         changes[name] = sorted(row[0] for row in old - new), [row[:2] for row in new - old]
     assert changes == {
@@ -48,7 +56,10 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
         "pii": ([1006], [(1006, "Write to [EMAIL] soon")]),
     }
     firsts = corpus_pipeline.pack_sequences(spark, docs, folder).where("start = 0")
-    assert corpora.bag(firsts.select("doc_id").collect()) == corpora.bag(docs.select("doc_id").collect())
+    assert (
+        corpora.bag(firsts.select("doc_id").collect())
+        == corpora.bag(docs.select("doc_id").collect())
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]])

@@ -16,7 +16,17 @@ def messages(spark, rows):
 def test_nested_quote_levels_are_parsed(spark):
     text = F.lit("own\n> one\n>still one\n > > two\n>>> three\n> back\nown > again")
     blocks = spark.range(1).select(F.inline(quote_blocks(text))).collect()
-    assert blocks == [(0, "own"), (1, " one\nstill one"), (2, " two"), (3, " three"), (1, " back"), (0, "own > again")]
+    assert (
+        blocks
+        == [
+            (0, "own"),
+            (1, " one\nstill one"),
+            (2, " two"),
+            (3, " three"),
+            (1, " back"),
+            (0, "own > again"),
+        ]
+    )
 
 
 def test_random_reply_trees_come_back_in_reading_order(spark):
@@ -25,10 +35,17 @@ def test_random_reply_trees_come_back_in_reading_order(spark):
         own, full, replies = {}, {}, {None: []}
         for turn in range(0, 40 * 37, 37):
             parent = pick_parent(list(own)) if own and random.random() < 0.95 else None
-            own[turn] = full[turn] = f"Point {turn}: {corpora.prose(random, 25)}. Thanks!\nAlso {turn} {corpora.prose(random, 4)}?"
+            own[turn] = full[turn] = (
+                f"Point {turn}: {corpora.prose(random, 25)}. Thanks!\n"
+                f"Also {turn} {corpora.prose(random, 4)}?"
+            )
             if parent is not None:
-                rewrapped = full[parent].replace(own[parent], textwrap.fill(own[parent].upper(), 40))
-                full[turn] += f"\n\nOn day {parent}, Kim wrote:\n> " + rewrapped.replace("\n", "\n> ")
+                rewrapped = full[parent].replace(
+                    own[parent], textwrap.fill(own[parent].upper(), 40)
+                )
+                full[turn] += (
+                    f"\n\nOn day {parent}, Kim wrote:\n> " + rewrapped.replace("\n", "\n> ")
+                )
             replies[turn] = []
             replies[parent].append(turn)
             rows.append((conv_id, turn, "user", full[turn]))
@@ -38,7 +55,10 @@ def test_random_reply_trees_come_back_in_reading_order(spark):
             expected.append((conv_id, turn, "user", own[turn], parent, depth, position))
             waiting += [(reply, turn, depth + 1) for reply in reversed(replies[turn])]
     random.shuffle(rows)
-    assert corpora.bag(row[:7] for row in link_quotations(messages(spark, rows)).collect()) == corpora.bag(expected)
+    assert (
+        corpora.bag(row[:7] for row in link_quotations(messages(spark, rows)).collect())
+        == corpora.bag(expected)
+    )
 
 
 def test_odd_messages(spark):

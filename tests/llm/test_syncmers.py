@@ -14,13 +14,20 @@ from tests.llm import corpora
 
 def anchors_by_hand(text: str | None, k: int, s: int) -> list[int]:
     data = (text or "").encode()
-    smers = (int.from_bytes(data[start : start + s].rjust(8, b"\0"), "little") for start in range(len(data) - s + 1))
+    smers = (
+        int.from_bytes(data[start : start + s].rjust(8, b"\0"), "little")
+        for start in range(len(data) - s + 1)
+    )
     ranks = [smer * 0x9E3779B97F4A7C15 % 2**64 >> 32 for smer in smers]
     windows = (ranks[start : start + k - s + 1] for start in range(len(data) - k + 1))
     return [start for start, own in enumerate(windows) if min(own) in (own[0], own[-1])] or [0]
 
 
-@given(st.lists(st.none() | st.text("abé ", max_size=120), min_size=1), st.integers(9, 40), st.integers(1, 8))
+@given(
+    st.lists(st.none() | st.text("abé ", max_size=120), min_size=1),
+    st.integers(9, 40),
+    st.integers(1, 8),
+)
 @settings(deadline=None, database=None)
 def test_anchors_follow_the_definition_and_survive_their_encoding(texts, k, s):
     anchors = closed_syncmers(pa.array(texts, pa.string()), k, s)
@@ -32,8 +39,12 @@ def test_anchors_follow_the_definition_and_survive_their_encoding(texts, k, s):
 
 def test_an_anchor_does_not_depend_on_its_surroundings():
     passage = corpora.prose(Random(1), 100)
-    alone, embedded = (closed_syncmers(pa.array([text]), 32, 8) for text in (passage, f"before {passage} after"))
-    assert set(zip(alone.hashes, alone.positions + 7)) <= set(zip(embedded.hashes, embedded.positions))
+    alone, embedded = (
+        closed_syncmers(pa.array([text]), 32, 8) for text in (passage, f"before {passage} after")
+    )
+    assert (
+        set(zip(alone.hashes, alone.positions + 7)) <= set(zip(embedded.hashes, embedded.positions))
+    )
 
 
 def test_likeness_is_the_share_of_text_in_common(spark):
@@ -42,11 +53,16 @@ def test_likeness_is_the_share_of_text_in_common(spark):
     long = corpora.prose(random, 300_000)
     cases = [
         (a, a, 1), (None, "", 1), ("hi", "hi", 1), ("hi", "ho", 0), (a, b, 0), (a, None, 0),
-        (a + b + c, a + b + d, 2 / 3), (a + b, b + a, 1), (a + b, c + a, 1 / 2), (a + a + a, a, 1 / 2),
+        (a + b + c, a + b + d, 2 / 3),
+        (a + b, b + a, 1),
+        (a + b, c + a, 1 / 2),
+        (a + a + a, a, 1 / 2),
         ("x" * 999, "x" * 999, 1), (long[::-1] + long, long, 2 / 3),
     ]
     docs = corpora.table(spark, cases, "text string, other string, expected double")
-    compared = with_likeness(fingerprint(docs, {"other": "other"}), "other_fingerprint", "fingerprint")
+    compared = with_likeness(
+        fingerprint(docs, {"other": "other"}), "other_fingerprint", "fingerprint"
+    )
     for row in compared.collect():
         assert row.near_other == row.likeness == pytest.approx(row.expected, abs=0.04)
 
@@ -60,5 +76,7 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     pairs = {(row.text or "", row.fingerprint) for row in found}
     assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
     assert fingerprint(corpora.documents(spark, [])).count() == 0
-    missing = corpora.table(spark, [(None, None), (found[0].fingerprint, None)], "a string, b string")
+    missing = corpora.table(
+        spark, [(None, None), (found[0].fingerprint, None)], "a string, b string"
+    )
     assert [row.likeness for row in with_likeness(missing, "a", "b").collect()] == [0, 0]

@@ -9,7 +9,9 @@ from stopflow.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm import corpora
 
 # Made-up insults: two stems that take endings, and a word of its own.
-INSULTS = ["grumph", *(stem + end for stem in ("snarv", "zwirk") for end in ("er", "ish", "ling", "o"))]
+INSULTS = [
+    "grumph", *(stem + end for stem in ("snarv", "zwirk") for end in ("er", "ish", "ling", "o"))
+]
 
 
 def labelled_texts(seed: int, n_texts: int) -> list[tuple[str, int]]:
@@ -70,14 +72,22 @@ def test_odd_rows_each_get_a_score(spark, model):
 @pytest.mark.parametrize("known", [[], [(0, 0), (1, 0)]])
 def test_without_toxic_labels_nothing_is_toxic(spark, known):
     docs = corpora.documents(spark, [(0, "grumph"), (1, "bade")])
-    assert [row.predicted for row in score_toxicity(docs, train_toxicity(docs, labels(spark, known))).collect()] == [0, 0]
+    assert (
+        [
+            row.predicted
+            for row in score_toxicity(docs, train_toxicity(docs, labels(spark, known))).collect()
+        ]
+        == [0, 0]
+    )
 
 
 def test_tiny_and_empty_tables(spark):
     empty, known = corpora.documents(spark, []), labels(spark, [(0, 1), (1, 0)])
     assert score_toxicity(empty, train_toxicity(empty, known)).count() == 0
     blank = corpora.documents(spark, [(0, ""), (1, " ")])
-    assert all(0 <= row.score <= 1 for row in score_toxicity(blank, train_toxicity(blank, known)).collect())
+    assert all(
+        0 <= row.score <= 1 for row in score_toxicity(blank, train_toxicity(blank, known)).collect()
+    )
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_root):
