@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from stopflow.llm.arrays import NON_SPACE, mix, offsets_of, ranges, run_heads, split_words
 from stopflow.llm.block_counts import CorpusCounts, Tally, apply_with_corpus_counts, corpus_bytes
 from stopflow.llm.divide_skip import SetShard
+from stopflow.llm.frames import summary
 from stopflow.operators.graph import connected_components
 from stopflow.scaling import shuffled
 from stopflow.storage import materialize
@@ -148,7 +149,7 @@ def _prefixes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     )
     leaders = entries.groupBy("shingle").agg(F.max("standing").alias("leader"), F.count("*").alias("n"))
     max_partner = F.expr(f"(n_shared - place) * {top + bottom} div {top} - size")
-    met = entries.join(shuffled(leaders.where(F.col("n") > 1)), "shingle")
+    met = entries.join(shuffled(summary(leaders.where(F.col("n") > 1))), "shingle")
     return met.select("shingle", "node", "size", "leader", max_partner.alias("max_partner"))
 
 
@@ -156,7 +157,7 @@ def _homes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     followers = prefixes.groupBy("node", "size").agg(F.max("leader")["node"].alias("pivot"))
     parts = followers.groupBy("pivot").agg(similarity.n_parts())
     shard = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "n_parts"))
-    return followers.join(parts, "pivot").select("node", "pivot", shard.alias("shard"))
+    return followers.join(summary(parts), "pivot").select("node", "pivot", shard.alias("shard"))
 
 
 def _search(threshold: Fraction, every_link: bool, rows: pa.Table) -> pa.Table:
@@ -212,7 +213,7 @@ def _visits(prefixes: DataFrame, homes: DataFrame) -> DataFrame:
         F.max("max_partner").alias("max_visitor"),
     )
     return (
-        holders.join(shuffled(usual), "shingle")
+        holders.join(summary(usual), "shingle")
         .where(F.col("label") != F.col("usual"))
         .hint("rebalance")
         .join(shuffled(hosts), "shingle")
@@ -225,7 +226,7 @@ def _visits(prefixes: DataFrame, homes: DataFrame) -> DataFrame:
 def _visit_tasks(visits: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring visitors and hosts together. A host is copied for each shard's worth of visitors."""
     visits = materialize(visits, "visits")
-    parts = visits.groupBy("host").agg(similarity.n_parts())
+    parts = summary(visits.groupBy("host").agg(similarity.n_parts()))
     visitors = visits.join(parts, "host").withColumns(
         {"part": F.pmod(F.xxhash64("node", "host"), "n_parts"), "asking": F.lit(True)}
     )
@@ -285,7 +286,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     parts = materialize(parts.withColumn("component", F.coalesce("component", "node")), "parts")
     firsts = parts.groupBy("component").agg(F.min("first").alias("first"))
-    return _with_first(sets, parts.drop("first").join(firsts, "component"))
+    return _with_first(sets, parts.drop("first").join(summary(firsts), "component"))
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
