@@ -128,7 +128,9 @@ def _compressed(texts: pa.Array) -> list[list]:
 
 def _with_plain_text(rows: pa.Table) -> pa.Table:
     texts = map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist())
-    return rows.drop_columns("text").append_column("text", pa.array(texts, pa.binary()).view(pa.string()))
+    return rows.drop_columns("text").append_column(
+        "text", pa.array(texts, pa.binary()).view(pa.string())
+    )
 
 
 def corpus_bytes(docs: DataFrame) -> int:
@@ -151,7 +153,9 @@ def apply_with_corpus_counts[T](
     and into tallies. It is called twice, as that is cheaper than storing its result, and its keys
     must not depend on row order.
     """
-    n_blocks = max(math.ceil(n_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = max(
+        math.ceil(n_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism
+    )
     block = F.pmod(F.hash(*docs.columns), F.lit(n_blocks))
     packed = annotate(docs.withColumn("block", block), "text binary", _compressed)
     blocks = packed.repartitionById(n_blocks, "block").groupBy("block")
@@ -168,7 +172,9 @@ def apply_with_corpus_counts[T](
         parsed, tallies = parse(_with_plain_text(rows))
         return finish(rows, parsed, _corpus_counts(tallies, answers))
 
-    requests = blocks.applyInArrow(ask, "block int, bucket int, kind int, keys binary, counts binary")
+    requests = blocks.applyInArrow(
+        ask, "block int, bucket int, kind int, keys binary, counts binary"
+    )
     buckets = requests.repartitionById(n_blocks, "bucket").groupBy("bucket")
     answers = buckets.applyInArrow(_answer, "block int, bucket int, kind int, counts binary")
     if with_totals:

@@ -62,7 +62,9 @@ def solve_relaxation(
 def _fullest_pattern(left: Counter, capacity: int) -> Pattern:
     """The largest item left, with those others that fill its bin best: a bounded subset sum."""
     largest, *others = (
-        size for size in sorted(left, reverse=True) for _ in range(min(left[size], capacity // size))
+        size
+        for size in sorted(left, reverse=True)
+        for _ in range(min(left[size], capacity // size))
     )
     reachable, fitting = [1], (2 << (capacity - largest)) - 1
     for size in others:

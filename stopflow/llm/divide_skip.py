@@ -43,9 +43,11 @@ def merge_skip(
 
 
 class SetShard:
-    """Sets of ``sizes`` with the ``tokens`` that they may share. The first ``n_indexed`` are indexed."""
+    """Sets of ``sizes`` with the ``tokens`` they may share; the first ``n_indexed`` are hosts."""
 
-    def __init__(self, sizes: np.ndarray, tokens: pa.ListArray, n_indexed: int, threshold: Fraction):
+    def __init__(
+        self, sizes: np.ndarray, tokens: pa.ListArray, n_indexed: int, threshold: Fraction
+    ):
         self._sizes, self._n_indexed, self._threshold = sizes, n_indexed, threshold
         self._tokens, self._offsets = tokens.flatten().to_numpy(), tokens.offsets.to_numpy()
         self._n_private = sizes - np.diff(self._offsets)

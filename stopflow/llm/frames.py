@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from stopflow.functions.columns import as_column, quoted
 from stopflow.llm.arrays import slices
 from stopflow.scaling import estimated_bytes
-from stopflow.storage import materialize
 
 SLICE_BYTES = 4 << 20
 
@@ -38,14 +37,6 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
-def summary(aggregated: DataFrame) -> DataFrame:
-    """Store an aggregate before joining it back to its rows.
-
-    Otherwise both run in one stage, where Spark cannot split the rows of a hot key over tasks.
-    """
-    return materialize(aggregated, "summary")
-
-
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """Broadcast a recipe of bounded size; each Python worker follows it once for all its tasks."""
     shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
@@ -69,7 +60,8 @@ def annotate(
     """Add the columns ``fields``, replacing any of the same name, without a shuffle.
 
     ``compute`` takes one Arrow array per input and returns one array per field. It sees at most
-    ``slice_bytes`` of the first input plus one whole value at a time. Other columns stay in the JVM.
+    ``slice_bytes`` of the first input plus one whole value at a time. Other columns stay in the
+    JVM.
     """
     schema = StructType.fromDDL(fields)
     result = list(to_arrow_type(schema))

@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 from stopflow.llm.arrays import NON_SPACE, mix, offsets_of, ranges, run_heads, split_words
 from stopflow.llm.block_counts import CorpusCounts, Tally, apply_with_corpus_counts, corpus_bytes
 from stopflow.llm.divide_skip import SetShard
-from stopflow.llm.frames import summary
 from stopflow.operators.graph import connected_components
-from stopflow.scaling import shuffled
+from stopflow.scaling import shuffled, summary
 from stopflow.storage import materialize
 
 
@@ -104,6 +103,11 @@ def _describe(threshold: Fraction, rows: pa.Table, sets: tuple, corpus: CorpusCo
     return described.append_column("linkable", pa.array(linkable, _LINKABLE))
 
 
+def _seniority() -> Column:
+    """Orders rows by ID, with null last."""
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")
+
+
 def _sets_and_nodes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """One row per document, and one numbered ``node`` per distinct set that may link."""
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
@@ -122,13 +126,15 @@ def _sets_and_nodes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         .groupBy("digest", "size", "prefix_frequency")
         .agg(
             F.count("*").alias("n_copies"),
-            F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash")).alias("first"),
+            F.min(_seniority()).alias("first"),
             F.max("centrality").alias("centrality"),
             F.any_value("shared").alias("shared"),
         )
     )
     beyond_copies = F.when(F.col("prefix_frequency") > F.col("n_copies"), F.col("shared"))
-    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "shared": beyond_copies})
+    numbered = distinct.withColumns(
+        {"node": F.monotonically_increasing_id(), "shared": beyond_copies}
+    )
     return sets, materialize(numbered, "nodes")
 
 
@@ -147,9 +153,11 @@ def _prefixes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         F.size("shared").cast("long").alias("n_shared"),
         F.posexplode(prefix).alias("place", "shingle"),
     )
-    leaders = entries.groupBy("shingle").agg(F.max("standing").alias("leader"), F.count("*").alias("n"))
+    leaders = entries.groupBy("shingle").agg(
+        F.max("standing").alias("leader"), F.count("*").alias("n")
+    )
     max_partner = F.expr(f"(n_shared - place) * {top + bottom} div {top} - size")
-    met = entries.join(shuffled(summary(leaders.where(F.col("n") > 1))), "shingle")
+    met = entries.join(summary(leaders.where(F.col("n") > 1)), "shingle")
     return met.select("shingle", "node", "size", "leader", max_partner.alias("max_partner"))
 
 
@@ -184,7 +192,9 @@ def _search(threshold: Fraction, every_link: bool, rows: pa.Table) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 3).T), ["a", "b", "overlap"])
 
 
-def _searched(tasks: DataFrame, nodes: DataFrame, threshold: Fraction, every_link: bool) -> DataFrame:
+def _searched(
+    tasks: DataFrame, nodes: DataFrame, threshold: Fraction, every_link: bool
+) -> DataFrame:
     sets = nodes.where(F.col("shared").isNotNull()).select("node", "size", "centrality", "shared")
 
     def search(rows: pa.Table) -> pa.Table:
@@ -196,7 +206,9 @@ def _searched(tasks: DataFrame, nodes: DataFrame, threshold: Fraction, every_lin
 
 def _home_tasks(homes: DataFrame) -> DataFrame:
     members = homes.select(F.explode(F.array("node", "pivot")).alias("node"), "shard").distinct()
-    return members.selectExpr("node", "node AS label", "shard AS task", "true AS indexed", "true AS asking")
+    return members.selectExpr(
+        "node", "node AS label", "shard AS task", "true AS indexed", "true AS asking"
+    )
 
 
 def _visits(prefixes: DataFrame, homes: DataFrame) -> DataFrame:
@@ -206,7 +218,9 @@ def _visits(prefixes: DataFrame, homes: DataFrame) -> DataFrame:
     """
     holders = materialize(prefixes.drop("leader").join(homes.drop("pivot"), "node"), "holders")
     per_label = holders.groupBy("shingle", "label").count()
-    usual = per_label.groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("usual"))
+    usual = per_label.groupBy("shingle").agg(
+        F.max(F.struct("count", "label"))["label"].alias("usual")
+    )
     hosts = holders.groupBy("shingle", F.col("shard").alias("host")).agg(
         F.when(F.min("label") == F.max("label"), F.min("label")).alias("only_label"),
         F.min("size").alias("min_size"),
@@ -237,7 +251,9 @@ def _visit_tasks(visits: DataFrame, homes: DataFrame, similarity: Similarity) ->
     return visitors.selectExpr(*columns).union(residents.selectExpr(*columns))
 
 
-def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity()
+) -> tuple[DataFrame, DataFrame]:
     """Every link between different shingle sets, and the set that each document belongs to.
 
     A set is represented by its smallest ``doc_id``. Pairs are (``doc_a``, ``doc_b``, ``jaccard``),
@@ -263,11 +279,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 
 
 def _with_first(sets: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Give each row the ``first`` row of its digest. One that cannot link is its own, unshuffled."""
+    """Give each row the ``first`` row of its digest, or itself if it cannot link."""
     columns, settled = ["doc_id", "text_hash", "size"], F.col("digest").isNull()
-    itself = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash").alias("first")
     linked = sets.where(~settled).join(firsts, "digest").select(*columns, "first")
-    return sets.where(settled).select(*columns, itself).union(linked)
+    return sets.where(settled).select(*columns, _seniority().alias("first")).union(linked)
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -293,10 +308,10 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     """Every row's ``doc_id``, ``n_shingles`` and ``component_id``: the least ID that links reach.
 
     Words lie between ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one
-    shingle, and a long one is used whole. A null, empty or blank text has none and links to nothing.
-    A similarity equal to the threshold links. Every row is a document, even if its ID is repeated
-    or null; a class is named null only if all its IDs are. Other columns are ignored, and an empty
-    table stays empty.
+    shingle, and a long one is used whole. A null, empty or blank text has none and links to
+    nothing. A similarity equal to the threshold links. Every row is a document, even if its ID is
+    repeated or null; a class is named null only if all its IDs are. Other columns are ignored, and
+    an empty table stays empty.
     """
     classified = _classified(docs, similarity)
     return classified.selectExpr("doc_id", "size AS n_shingles", "first.doc_id AS component_id")
@@ -309,7 +324,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     classified = _classified(docs, similarity)
     firsts = classified.where("doc_id <=> first.doc_id AND text_hash = first.text_hash")
-    own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    own_key = F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
+    )
     keyed = docs.select(F.struct("*").alias("row"), own_key.alias("key"))
     keys = firsts.select(F.struct("doc_id", "text_hash").alias("key"))
     return keyed.join(shuffled(keys), "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -53,8 +53,8 @@ SENTENCES = {
     "names_cc0": f"{_GRANT}(?:cc0|creative commons zero)",
     # Sentences of licence texts.
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mit_condition": "the above copyright notice and this permission notice .{0,40}shall be included",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "mit_condition": "copyright notice and this permission notice .{0,40}shall be included",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
@@ -72,7 +72,9 @@ SENTENCES = {
 }
 
 # From the least to the most restrictive.
-CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "noncommercial", "reserved")
+CATEGORIES = (
+    "public_domain", "permissive", "copyleft", "no_derivatives", "noncommercial", "reserved"
+)
 
 
 class Rule(NamedTuple):
@@ -85,7 +87,11 @@ class Rule(NamedTuple):
 
 # A rule uses up the sentences that it matches, so a longer licence comes before its shorter form.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement"),
+    Rule(
+        "BSD-4-Clause",
+        "permissive",
+        "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement",
+    ),
     Rule("BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", "bsd_grant bsd_source bsd_binary"),
     Rule("MIT", "permissive", "mit_grant mit_condition"),

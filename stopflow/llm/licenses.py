@@ -31,7 +31,9 @@ _OWNER = r"(?:<copyright><rights_reserved>(?:<unknown>){0,2})?"
 def _is_legal(lowered: Column) -> Column:
     stems = [stem for stem in LEGAL_STEMS if " " not in stem]
     phrases = [stem.split() for stem in LEGAL_STEMS if " " in stem]
-    wrapped = (lowered.contains(first) & lowered.rlike(rf"{first}\W++{last}") for first, last in phrases)
+    wrapped = (
+        lowered.contains(first) & lowered.rlike(rf"{first}\W++{last}") for first, last in phrases
+    )
     return reduce(or_, [*map(lowered.contains, stems), *wrapped])
 
 
@@ -43,7 +45,8 @@ def _normalised(sentence: Column) -> Column:
 def _identifiers(sentence: Column) -> Column:
     """The known sentences that a normalised one is or holds, each in angle brackets."""
     known = (
-        F.when(sentence.rlike(rf"\b(?:{pattern})\b"), f"<{name}>") for name, pattern in SENTENCES.items()
+        F.when(sentence.rlike(rf"\b(?:{pattern})\b"), f"<{name}>")
+        for name, pattern in SENTENCES.items()
     )
     identifiers = F.regexp_replace(F.concat_ws("", *known), "^$", "<unknown>")
     return F.when(sentence.rlike(DENIAL), "<denial>").otherwise(identifiers)
@@ -56,7 +59,9 @@ def _sequence(lowered: Column) -> Column:
 
 
 def _apply(sequence: Column, rule: Rule) -> Column:
-    steps = (f"(?:<{name.rstrip('?')}>){'?' * name.endswith('?')}" for name in rule.sentences.split())
+    steps = (
+        f"(?:<{name.rstrip('?')}>){'?' * name.endswith('?')}" for name in rule.sentences.split()
+    )
     return F.regexp_replace(sequence, _OWNER + "".join(steps), f"[{rule.license}]")
 
 
@@ -84,8 +89,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
       no rule matches, and ``none`` if there are none, as in a null or empty text;
     - ``sentence_ids``: the identifiers of the legal sentences, in order.
 
-    Where rules compete for a sentence, the earlier rule wins. Repeated rows stay, other columns pass
-    through unless a result replaces them, and an empty table stays empty.
+    Where rules compete for a sentence, the earlier rule wins. Repeated rows stay, other columns
+    pass through unless a result replaces them, and an empty table stays empty.
     """
     findings = let(let(F.lower("text"), _sequence), _findings)
     others = docs.drop("licenses", "category", "sentence_ids")

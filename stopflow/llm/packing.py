@@ -32,7 +32,7 @@ from stopflow.llm.arrays import (
 )
 from stopflow.llm.cutting_stock import Pattern, plan_bins
 from stopflow.llm.frames import SLICE_BYTES, per_worker
-from stopflow.scaling import ROWS_PER_TASK, broadcast_if_small
+from stopflow.scaling import ROWS_PER_TASK, summary
 from stopflow.storage import materialize
 
 _ID_BYTES = 4
@@ -100,12 +100,16 @@ def cut_into_pieces(
                         "start": start,
                         "length": length,
                         "doc_tokens": doc_tokens[doc],
-                        "ids": binaries(offsets_of(length) * _ID_BYTES, ids.astype("<u4", copy=False)),
+                        "ids": binaries(
+                            offsets_of(length) * _ID_BYTES, ids.astype("<u4", copy=False)
+                        ),
                     }
                 )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return rows.mapInArrow(
+        pieces, "doc_id long, start long, length long, doc_tokens long, ids binary"
+    )
 
 
 def _quotas(plan: dict[Pattern, int]) -> Iterator[tuple[int, ...]]:
@@ -126,7 +130,7 @@ def _ranked(items: DataFrame, n_salts: int) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("salt")) - F.col("count")
     parts = salted.groupBy("size", "salt").count().select("size", "salt", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy("size", "salt").orderBy("piece"))
-    placed = salted.join(broadcast_if_small(materialize(parts, "ranks")), ["size", "salt"])
+    placed = salted.join(summary(parts), ["size", "salt"])
     return placed.select("piece", "size", (F.col("earlier") + within - 1).alias("rank"))
 
 
@@ -165,9 +169,11 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 4096, n_sizes: int = 2
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, sequence_length: int = 4096) -> DataFrame:
-    """One row per sequence: its padded ``ids``, ``n_tokens`` and the ``boundaries`` of its pieces."""
+    """One row per sequence: its padded ``ids``, ``n_tokens`` and its pieces' ``boundaries``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    grouped = packed.groupBy("sequence_id").agg(pieces.alias("pieces"), F.sum("length").alias("n_tokens"))
+    grouped = packed.groupBy("sequence_id").agg(
+        pieces.alias("pieces"), F.sum("length").alias("n_tokens")
+    )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
     return grouped.select(

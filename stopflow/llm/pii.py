@@ -25,6 +25,7 @@ from stopflow.llm.semi_crf import SemiCRF, Span, luhn_sum, train_semi_crf
 from stopflow.llm.spans import replaced
 
 KINDS = tuple(FORMATS)
+SPANS = "array<struct<start: long, end: long, kind: string, base: boolean>>"
 
 # Every entity holds one of these: a digit, an at sign, a disguise of an address, or a title.
 CLUE = re.compile(r"[0-9@]|[\[(]at[\])]|\b(?:dot|Mrs?|Ms|Dr|Prof|Herr|Mme|Señora?)\b", re.ASCII)
@@ -72,7 +73,7 @@ def default_tagger(n_examples: int = 3000) -> SemiCRF:
 
 
 def train_tagger(labelled: DataFrame, max_texts: int = 5000, n_made_up: int = 3000) -> SemiCRF:
-    """A tagger that also learns from short annotated texts: ``text``, and ``spans`` like the result's.
+    """A tagger that also learns from short annotated rows of ``text`` and ``spans``.
 
     At most ``max_texts`` of them, chosen by a hash, join ``n_made_up`` examples. Kinds may be new.
     """
@@ -138,13 +139,15 @@ def _scan(tagger: SemiCRF, column: pa.Array) -> tuple[list, list]:
 def find_pii(docs: DataFrame, tagger: SemiCRF | None = None) -> DataFrame:
     """Add ``spans`` and ``masked_text``, in which each span is replaced by its kind, as ``[IP]``.
 
-    A span has ``start`` and ``end`` in code points, ``kind``, and ``base`` if a rule found it. Spans
-    are listed by start and then in the order of ``KINDS``; overlapping ones are masked as one.
-    Texts are read whole. A null or empty text has no spans and is its own masked text. Repeated rows
-    stay, other columns pass through unless a result replaces them, and an empty table stays empty.
+    A span has ``start`` and ``end`` in code points, ``kind``, and ``base`` if a rule found it.
+    Spans are listed by start and then in the order of ``KINDS``; overlapping ones are masked as
+    one. Texts are read whole. A null or empty text has no spans and is its own masked text.
+    Repeated rows stay, other columns pass through unless a result replaces them, and an empty table
+    stays empty.
     """
     tagger = tagger or default_tagger()
     shared = per_worker(docs.sparkSession, lambda: tagger)
-    fields = "spans array<struct<start: long, end: long, kind: string, base: boolean>>, masked_text string"
-    found = annotate(docs, fields, lambda texts: _scan(shared(), texts))
+    found = annotate(
+        docs, f"spans {SPANS}, masked_text string", lambda texts: _scan(shared(), texts)
+    )
     return found.withColumn("masked_text", F.coalesce("masked_text", "text"))

@@ -107,7 +107,9 @@ def _fill(field: str, so_far: str, random: Random) -> str:
         case "user":
             return word() + random.choice(["", "", f".{word()}", f"_{word()}", "7", ".4", ".42"])
         case "octet":
-            return str(random.choice([random.randrange(10), random.randrange(256), random.randrange(256)]))
+            return str(
+                random.choice([random.randrange(10), random.randrange(256), random.randrange(256)])
+            )
         case "hex4":
             return run(_HEX, 3, 4)
         case "hex40":

@@ -28,7 +28,9 @@ def _held_out_of_toxicity() -> Column:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
     """Learn toxicity from a folder's labels, keeping a fifth of them back for evaluation."""
-    return train_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out_of_toxicity()))
+    return train_toxicity(
+        docs, read_table(spark, data_dir, "labels").where(~_held_out_of_toxicity())
+    )
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -122,4 +124,6 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
     scored = score_texts(read_table(spark, data_dir, "documents"), training=~in_fold(7, 2))
-    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+    return scored.withColumn(
+        "training", ~F.col("training")
+    ).withColumnRenamed("training", "held_out")

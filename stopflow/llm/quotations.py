@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stopflow.functions.columns import let
-from stopflow.llm.frames import summary
+from stopflow.scaling import summary
 from stopflow.storage import materialize
 
 _MARKERS = r"^[ \t>]*>"
@@ -22,7 +22,7 @@ _TURNS_PER_BUCKET = 128
 
 
 def quote_blocks(text: Column) -> Column:
-    """The runs of lines with the same number of ``>`` marks, as (``level``, ``body``) without them."""
+    """The runs of lines with the same number of ``>`` marks, as ``level`` and bare ``body``."""
 
     def line(written: Column) -> Column:
         marks = F.translate(F.regexp_extract(written, _MARKERS, 0), " \t", "")
@@ -165,22 +165,25 @@ def _walked(steps: DataFrame) -> DataFrame:
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
-    """Put messages (``conv_id``, ``turn``, ``role``, ``text``) in reply order, without their quotes.
+    """Put messages (``conv_id``, ``turn``, ``role``, ``text``) in reply order, without quotes.
 
-    A line that starts with ``>`` is quoted, once per mark; it goes, as does a line like "Ann wrote:"
-    above it. A quoted sentence links to the first message of its conversation that wrote it, if that
-    came earlier, whatever its case and wrapping. A message replies to the one that it quotes most at
-    the lowest level that links; of equals, the later. Besides the input's four columns, returns:
+    A line that starts with ``>`` is quoted, once per mark; it goes, as does a line like "Ann
+    wrote:" above it. A quoted sentence links to the first message of its conversation that wrote
+    it, if that came earlier, whatever its case and wrapping. A message replies to the one that it
+    quotes most at the lowest level that links; of equals, the later. Besides the input's four
+    columns, returns:
 
     - ``parent_turn`` and ``depth`` in the reply tree: null and 0 if no quote links;
     - ``position``, gapless from 0: each message is followed by its replies, siblings in turn order;
     - ``n_quoted`` sentences, and ``n_linked`` of them.
 
-    Texts are used whole, and a null text is empty. Rows without a ``conv_id`` form one conversation.
-    Null turns come last, and equal turns are ordered by a hash. Repeated rows are one message. Other
-    columns are ignored, and an empty table stays empty.
+    Texts are used whole, and a null text is empty. Rows without a ``conv_id`` form one
+    conversation. Null turns come last, and equal turns are ordered by a hash. Repeated rows are one
+    message. Other columns are ignored, and an empty table stays empty.
     """
-    numbered = materialize(_numbered(messages), "messages").withColumn("node", F.col("message.node"))
+    numbered = materialize(_numbered(messages), "messages").withColumn(
+        "node", F.col("message.node")
+    )
     links = materialize(_reply_links(numbered), "replies")
     entries = _walked(_euler_tours(numbered.join(links, "node", "left"))).where("step % 2 = 0")
     places = entries.selectExpr(

@@ -114,7 +114,9 @@ class Lattice:
             coarse_run = mix(coarse_run, _earlier(coarse, back) + joint)
             present = present | np.uint64(1) << _earlier(coarse, back) % 61 | (1 - joint) << 63
             luhn = (luhn + np.where(n_digits % 2, odd_sum, even_sum)) % 10
-            n_chars, n_digits, n_over_255 = n_chars + chars, n_digits + digits, n_over_255 + over_255
+            n_chars, n_digits, n_over_255 = (
+                n_chars + chars, n_digits + digits, n_over_255 + over_255
+            )
             grown.append((fine_run, coarse_run, present, n_chars, n_digits, luhn, n_over_255))
         fine_run, coarse_run, present, n_chars, n_digits, luhn, n_over_255 = (
             np.stack(by_length, 2)[self.candidates] for by_length in zip(*grown)
@@ -122,7 +124,9 @@ class Lattice:
         text, end, back = self.candidates
         first, last = (text, end - back), (text, end)
         place = np.maximum.accumulate((word > 0) * np.arange(word.shape[1]), axis=1)
-        cue, cue_shape = (_earlier(np.take_along_axis(v, place, 1), 1)[first] for v in (word, coarse))
+        cue, cue_shape = (
+            _earlier(np.take_along_axis(v, place, 1), 1)[first] for v in (word, coarse)
+        )
         before = mix(_earlier(coarse, 1)[first], glued[first])
         after = mix(_earlier(coarse, -1)[last], _earlier(glued, -1)[last])
         templates = [
@@ -185,7 +189,7 @@ class SemiCRF:
         return scores
 
     def _forward(self, scores: np.ndarray, combine) -> tuple[np.ndarray, np.ndarray]:
-        """By boundary and label: the score up to a segment that ends, or that is to start, there."""
+        """By boundary and label: the score up to a segment that ends there, or starts there."""
         n_texts, n_tokens, _, n_labels = scores.shape
         ended = np.full((n_texts, n_tokens + 1, n_labels), _IMPOSSIBLE, np.float32)
         ended[:, 0, 0] = 0
@@ -209,7 +213,9 @@ class SemiCRF:
             openings = starting[texts[:, None], np.maximum(firsts, 0), label[:, None]]
             first = boundary - 1 - (openings + scores[texts, boundary - 1, :, label]).argmax(1)
             for at in np.flatnonzero(label):
-                start, end = lattice.starts[texts[at], first[at]], lattice.ends[texts[at], boundary[at] - 1]
+                start, end = (
+                    lattice.starts[texts[at], first[at]], lattice.ends[texts[at], boundary[at] - 1]
+                )
                 entities[texts[at]].append((int(start), int(end), self.kinds[label[at] - 1]))
             label = (ended[texts, first] + self.transitions.T[label]).argmax(1)
             texts, boundary, label = texts[first > 0], first[first > 0], label[first > 0]
@@ -223,7 +229,9 @@ class SemiCRF:
             entities.update(zip(batch, self.decode(lattice)))
         return [entities[number] for number in range(len(texts))]
 
-    def expectations(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def expectations(
+        self, scores: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each segment's probability and the expected transitions, by forward-backward."""
         ended, starting = self._forward(scores, _log_sum)
         total = _log_sum(ended[np.arange(len(lengths)), lengths], 1)[:, None, None]
@@ -241,7 +249,9 @@ class SemiCRF:
         return segments, transitions
 
 
-def _truth(lattice: Lattice, entities: list[list[Span]], kinds: tuple) -> tuple[np.ndarray, np.ndarray]:
+def _truth(
+    lattice: Lattice, entities: list[list[Span]], kinds: tuple
+) -> tuple[np.ndarray, np.ndarray]:
     """Which candidates are entities of which kind, and how often each transition is taken."""
     segments = np.zeros((*lattice.starts.shape, MAX_TOKENS, len(kinds)), np.float32)
     transitions = np.zeros((len(kinds) + 1, len(kinds) + 1), np.float32)
@@ -286,5 +296,7 @@ def train_semi_crf(
         squares[slots] += slope**2
         weights[slots] += rate * slope / np.sqrt(squares[slots])
         transition_squares += (true_transitions - transitions) ** 2
-        model.transitions[:] += rate * (true_transitions - transitions) / np.sqrt(transition_squares)
+        model.transitions[:] += rate * (
+            true_transitions - transitions
+        ) / np.sqrt(transition_squares)
     return model

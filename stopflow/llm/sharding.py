@@ -48,11 +48,13 @@ def _lookup(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
     """A broadcast table of integers with at most one row per cell, built inside the JVM."""
     text = F.lit(str([list(row) for row in rows]))
     values = spark.range(1).select(F.explode(F.from_json(text, "array<array<long>>")).alias("row"))
-    return F.broadcast(values.select(*(F.col("row")[i].alias(name) for i, name in enumerate(names))))
+    return F.broadcast(
+        values.select(*(F.col("row")[i].alias(name) for i, name in enumerate(names)))
+    )
 
 
 def _with_cell(rows: DataFrame, first_width: int, cuts: list[dict[int, int]]) -> DataFrame:
-    """Add each ``key``'s ``cell``, named by its lowest key, and the last round's ``width`` for it."""
+    """Add each ``key``'s ``cell``, named by its lowest key, and the last round's ``width``."""
     floor = F.col("key") - F.col("key") % F.col("width")
     rows = rows.withColumn("width", F.lit(first_width)).withColumn("cell", floor)
     for widths in cuts:
@@ -123,7 +125,9 @@ def assign_shards(
     keyed = docs.select(F.struct("*").alias("row"), _key(seed).alias("key"), _size().alias("size"))
     keys = materialize(keyed.select("key", "size"), "sort-keys")
     total_bytes = keys.agg(F.sum("size")).first()[0] or 1
-    bits = min(max(math.ceil(math.log2(total_bytes / BYTES_PER_TASK)), _MIN_CELL_BITS), _MAX_CELL_BITS)
+    bits = min(
+        max(math.ceil(math.log2(total_bytes / BYTES_PER_TASK)), _MIN_CELL_BITS), _MAX_CELL_BITS
+    )
     first_width, heavy_bytes = 1 << (_KEY_BITS - bits), _HEAVY * total_bytes / 2**bits
 
     cuts: list[dict[int, int]] = []
@@ -133,7 +137,9 @@ def assign_shards(
         whole = [cell for cell in cells if cell.cell not in widths]
         cells = sorted(whole + _histogram(keys, first_width, cuts))
 
-    places = _lookup(spark, _placements(cells, n_shards, total_bytes), "cell", "shard", "first_slot")
+    places = _lookup(
+        spark, _placements(cells, n_shards, total_bytes), "cell", "shard", "first_slot"
+    )
     within = F.row_number().over(Window.partitionBy("cell").orderBy("key", "row.doc_id", "size"))
     return (
         _with_cell(keyed, first_width, cuts)

@@ -94,15 +94,19 @@ def closed_syncmers(texts: pa.Array, k: int, s: int) -> Anchors:
 def likeness(ours: Anchors, theirs: Anchors) -> np.ndarray:
     """The share of two texts' anchors that match by position, row by row.
 
-    The n-th occurrences of a hash in both texts form a pair. A pair matches if it is not shifted, or
-    if another pair is shifted just as far, as in a passage that has moved.
+    The n-th occurrences of a hash in both texts form a pair. A pair matches if it is not shifted,
+    or if another pair is shifted just as far, as in a passage that has moved.
     """
     (keys, positions), (their_keys, their_positions) = ours.by_hash(), theirs.by_hash()
     numbers = np.arange(len(keys))
-    partners = their_keys.searchsorted(keys) + numbers - np.maximum.accumulate(numbers * run_heads(keys))
+    partners = (
+        their_keys.searchsorted(keys) + numbers - np.maximum.accumulate(numbers * run_heads(keys))
+    )
     paired = np.flatnonzero(np.append(their_keys, -1).take(partners, mode="clip") == keys)
     shifts = positions[paired] - their_positions[partners[paired]]
-    diagonals, n_pairs = np.unique(keys[paired] >> 32 << 32 | shifts & 0xFFFFFFFF, return_counts=True)
+    diagonals, n_pairs = np.unique(
+        keys[paired] >> 32 << 32 | shifts & 0xFFFFFFFF, return_counts=True
+    )
     n_matches = n_pairs * ((n_pairs > 1) | (diagonals & 0xFFFFFFFF == 0))
     n_anchors = np.diff(ours.offsets) + np.diff(theirs.offsets)
     return 2 * np.bincount(diagonals >> 32, n_matches, len(n_anchors)) / np.maximum(n_anchors, 1)
@@ -117,8 +121,8 @@ def fingerprint(
     ``near_<name>``, its likeness to the text from 0 to 1.
 
     A null text is empty. Equal texts have equal fingerprints and a likeness of 1, even if empty. A
-    smallest substring that is tied counts if it is at an edge. Repeated rows stay, other columns pass
-    through unless a result replaces them, and an empty table stays empty.
+    smallest substring that is tied counts if it is at an edge. Repeated rows stay, other columns
+    pass through unless a result replaces them, and an empty table stays empty.
     """
     if not 1 <= s <= 8 <= k <= 255 or s == k:
         raise ValueError("s must be from 1 to 8, and k greater and from 8 to 255")

@@ -3,7 +3,8 @@
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
 document, a word between two spaces, is compressed with both, and its *gain* is the share of bytes
 that the toxic dictionary saves. The gain from which a window counts as toxic, and the probability
-that a document with so many such windows is toxic, are calibrated by cross-validation on all labelled documents.
+that a document with so many such windows is toxic, are calibrated by cross-validation on all
+labelled documents.
 
 Windows are single words because compressed lengths are whole bytes: in longer windows the chance
 matches of the other words drown the few bytes that an insult saves.
@@ -21,7 +22,15 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopflow.llm.arrays import ALPHANUMERIC, MEMO_BYTES, WordMemo, Words, run_heads, slices, split_words
+from stopflow.llm.arrays import (
+    ALPHANUMERIC,
+    MEMO_BYTES,
+    WordMemo,
+    Words,
+    run_heads,
+    slices,
+    split_words,
+)
 from stopflow.llm.frames import SLICE_BYTES, annotate, per_worker
 from stopflow.scaling import broadcast_if_small
 from stopflow.storage import materialize
@@ -89,7 +98,7 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the gain that makes a window toxic, and logistic weights on the evidence."""
+    """Two dictionaries, the gain that makes a window toxic, and weights on the evidence."""
 
     dictionaries: Dictionaries
     min_gain: int
@@ -110,7 +119,9 @@ def _probabilities(log_evidence: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _calibrate(cells: pd.DataFrame) -> tuple[float, np.ndarray]:
     """Ridge logistic regression by damped Newton steps. Returns the loss and the weights."""
     evidence, toxic, n_texts = (cells[part].to_numpy() for part in (_EVIDENCE, "toxic", "count"))
-    features, ridge = np.column_stack([np.ones(len(cells)), evidence]), np.diag([0.01, 0.3, 0.1, 0.1])
+    features, ridge = (
+        np.column_stack([np.ones(len(cells)), evidence]), np.diag([0.01, 0.3, 0.1, 0.1])
+    )
 
     def loss(weights: np.ndarray) -> float:
         errors = np.logaddexp(0, np.where(toxic, -1, 1) * (features @ weights))
@@ -120,7 +131,9 @@ def _calibrate(cells: pd.DataFrame) -> tuple[float, np.ndarray]:
     for _ in range(25):
         likely = _probabilities(evidence, weights)
         curvature = (features.T * (n_texts * likely * (1 - likely))) @ features + ridge
-        step = np.linalg.solve(curvature, features.T @ (n_texts * (likely - toxic)) + ridge @ weights)
+        step = np.linalg.solve(
+            curvature, features.T @ (n_texts * (likely - toxic)) + ridge @ weights
+        )
         weights = min((weights - step / 4**damping for damping in range(4)), key=loss)
     return loss(weights), weights
 
@@ -130,7 +143,7 @@ def _lines(words: Sequence[bytes]) -> list[bytes]:
 
 
 def _trained(lines: list[bytes]) -> bytes:
-    """Dictionary content for some text: all of it if it fits, else what Zstandard's trainer selects."""
+    """Dictionary content: all the text if it fits, else what Zstandard's trainer selects."""
     if sum(map(len, lines)) <= 2 * _DICTIONARY_BYTES or len(lines) < 16:
         return b"".join(lines).rjust(8)
     return zstandard.train_dictionary(_DICTIONARY_BYTES, lines, k=48, d=6).as_bytes()
@@ -147,7 +160,9 @@ class _Sample:
         self.texts, self.toxic, owners, held = texts, toxic, [], []
         for part, words in _in_slices(texts):
             pairs = np.sort((words.text_of_word + part.start) << 32 | words.ids)
-            text, word = (half.astype(np.int32) for half in np.divmod(pairs[run_heads(pairs)], 1 << 32))
+            text, word = (
+                half.astype(np.int32) for half in np.divmod(pairs[run_heads(pairs)], 1 << 32)
+            )
             owners.append(text)
             held.append(pa.DictionaryArray.from_arrays(word, words.vocabulary))
         unified = pa.chunked_array(held).unify_dictionaries().combine_chunks()
@@ -156,7 +171,9 @@ class _Sample:
 
         # Stem 0 stands for the prefixes that a word is too short to have.
         lengths = pc.binary_length(self._vocabulary).to_numpy()
-        stems, self._stem_sizes = [np.arange(len(lengths), dtype=np.int32) + 1], np.append(0, lengths + 1)
+        stems, self._stem_sizes = (
+            [np.arange(len(lengths), dtype=np.int32) + 1], np.append(0, lengths + 1)
+        )
         for size in _STEM_BYTES:
             longer = self._vocabulary.filter(lengths > size)
             prefixes = pc.binary_slice(longer, 0, size).dictionary_encode()
@@ -178,7 +195,9 @@ class _Sample:
         """
         pairs = np.flatnonzero(toxic_pairs & able[self._stems].any(axis=0)[self._word])
         stems = self._stems[:, self._word[pairs]]
-        stem, text = np.divmod(np.unique((stems.astype(np.int64) << 32 | self._text[pairs])[able[stems]]), 1 << 32)
+        stem, text = np.divmod(
+            np.unique((stems.astype(np.int64) << 32 | self._text[pairs])[able[stems]]), 1 << 32
+        )
         names, stem = np.unique(stem, return_inverse=True)
         bonus = self._stem_sizes[names] / 1000 - cost[names]
         weights, chosen = np.ones(len(self.toxic)), []
@@ -206,7 +225,9 @@ class _Sample:
         stems = self._toxic_stems(toxic[self._text], 2 * by_chance, able)
         marked = np.isin(self._stems, stems).any(axis=0) & (in_toxic > in_ordinary * odds * 2)
         insults = np.flatnonzero(marked)
-        running = (words.distinct()[words.ids] for _, words in _in_slices(self.texts.filter(ordinary)))
+        running = (
+            words.distinct()[words.ids] for _, words in _in_slices(self.texts.filter(ordinary))
+        )
         first = Dictionaries(
             _trained(_lines(self._spelt(insults[in_toxic[insults].argsort(kind="stable")]))),
             _trained([line for words in running for line in _lines(words)]),
@@ -265,8 +286,8 @@ def train_toxicity(
     """Fit a model on the documents that ``labels`` (doc_id, toxic) covers.
 
     The dictionaries learn from a sample chosen by a hash: per class at most ``max_texts_per_class``
-    distinct whole texts and ``max_bytes_per_class`` bytes, of which no text may take over an eighth.
-    The thresholds are calibrated on all labelled documents.
+    distinct whole texts and ``max_bytes_per_class`` bytes, of which no text may take over an
+    eighth. The thresholds are calibrated on all labelled documents.
 
     Null IDs, labels and texts teach nothing, and a document labelled both ways is toxic. If nothing
     is labelled toxic, every score is below 0.5.
@@ -274,10 +295,14 @@ def train_toxicity(
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     known = materialize(present.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
-    texts = docs.select("doc_id", "text", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")).dropna()
+    texts = docs.select(
+        "doc_id", "text", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")
+    ).dropna()
 
     by_hash = known.orderBy(F.xxhash64("doc_id"), "doc_id")
-    toxic, ordinary = (by_hash.where(side).limit(max_texts_per_class) for side in ("toxic", "NOT toxic"))
+    toxic, ordinary = (
+        by_hash.where(side).limit(max_texts_per_class) for side in ("toxic", "NOT toxic")
+    )
     in_turn = Window.partitionBy("toxic").orderBy(F.xxhash64("text"), "text")
     sample = (
         texts.where(F.octet_length("text") <= max_bytes_per_class / 8)
