@@ -6,7 +6,6 @@ Matching runs once per stop, not once per count. ``feed`` is always the result o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopflow.functions.geometry import has_pair
 from stopflow.functions.keys import STOP, id_key, stop_key
 from stopflow.functions.measures import sums
 from stopflow.operators.counts import pair_bounds

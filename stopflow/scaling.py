@@ -56,21 +56,25 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
 
 
-def with_salt(rows: DataFrame, sizes: DataFrame, on: list[str], n_salts: Column) -> DataFrame:
-    """Add ``n_salts``, the parts that a key of ``sizes`` is split into, and each row's ``salt``.
+def with_place_hash(rows: DataFrame, name: str, content: Column) -> DataFrame:
+    """Add a hash of each row's position, which tells even equal rows apart.
 
-    The salt follows a row's position, so equal rows are spread too. Each partition is sorted by
-    content first, so that a retried task sends the same rows to the same places.
+    Each partition is sorted by ``content``, a hash of the row, so that a retried task gives the
+    same rows the same places, in whatever order it reads them.
     """
-    hot_keys = sizes.select(*on, n_salts.alias("n_salts")).where(F.col("n_salts") > 1)
-    split = rows.join(summary(hot_keys), on, "left")
-    content = F.when(F.col("n_salts") > 1, F.xxhash64(*rows.columns))
-    in_order = split.fillna({"n_salts": 1}).sortWithinPartitions(content)
-    return in_order.withColumn(
-        "salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "n_salts")
+    return rows.sortWithinPartitions(content).withColumn(
+        name, F.xxhash64(F.monotonically_increasing_id())
     )
 
 
+def with_salt(rows: DataFrame, sizes: DataFrame, on: list[str], n_salts: Column) -> DataFrame:
+    """Add ``n_salts``, the parts that a key of ``sizes`` is split into, and each row's ``salt``."""
+    hot_keys = sizes.select(*on, n_salts.alias("n_salts")).where(F.col("n_salts") > 1)
+    split = rows.join(summary(hot_keys), on, "left").fillna({"n_salts": 1})
+    placed = with_place_hash(split, "salt", F.when(F.col("n_salts") > 1, F.xxhash64(*rows.columns)))
+    return placed.withColumn("salt", F.pmod("salt", "n_salts"))
+
+
 def with_every_salt(rows: DataFrame, n_salts: Column) -> DataFrame:
     """Repeat each row for every ``salt`` of its key."""
     return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
