@@ -5,8 +5,8 @@ per token would shuffle many times the input. Instead each block tallies its own
 to the buckets that own their ranges. A bucket adds up what it was sent and answers with the sums.
 Keys travel as packed arrays, and the answers carry no keys at all.
 
-However frequent a key is, it reaches its bucket once per block, and blocks are dealt by a hash of
-the whole row, so neither a hot phrase nor a large group of copies skews a task.
+However frequent a key is, it reaches its bucket once per block, and rows are dealt to blocks by
+their position, so neither a hot phrase nor a large group of copies skews a task.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stopflow.llm.arrays import distinct, offsets_of, run_heads
 from stopflow.llm.frames import annotate
+from stopflow.scaling import with_place_hash
 
 BLOCK_BYTES = 4 << 20
 
@@ -115,6 +116,8 @@ def _corpus_counts(tallies: list[Tally], answers: pa.Table) -> CorpusCounts:
     rows = answers.sort_by("bucket").to_pylist()
     for row in rows:
         sums[row["kind"]].append(unpack(row["counts"], decompressor))
+    if any(sum(map(len, own)) != len(tally.keys) for own, tally in zip(sums, tallies)):
+        raise RuntimeError("a block changed between its two readings; store the input first")
     counts = [np.concatenate(own).view(np.int64)[t.key_of] for own, t in zip(sums, tallies)]
     totals = rows[0] if rows else {}
     return CorpusCounts(counts, totals.get("n_keys"), totals.get("total"))
@@ -156,9 +159,10 @@ def apply_with_corpus_counts[T](
     n_blocks = max(
         math.ceil(n_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism
     )
-    block = F.pmod(F.hash(*docs.columns), F.lit(n_blocks))
-    packed = annotate(docs.withColumn("block", block), "text binary", _compressed)
-    blocks = packed.repartitionById(n_blocks, "block").groupBy("block")
+    packed = annotate(docs, "text binary", _compressed)
+    placed = with_place_hash(packed, "block", F.xxhash64(*docs.columns))
+    dealt = placed.withColumn("block", F.pmod("block", F.lit(n_blocks)).cast("int"))
+    blocks = dealt.repartitionById(n_blocks, "block").groupBy("block")
     request = pa.schema(
         dict.fromkeys(["block", "bucket", "kind"], pa.int32())
         | dict.fromkeys(["keys", "counts"], pa.binary())

@@ -32,7 +32,7 @@ from stopflow.llm.arrays import (
 )
 from stopflow.llm.cutting_stock import Pattern, plan_bins
 from stopflow.llm.frames import SLICE_BYTES, per_worker
-from stopflow.scaling import ROWS_PER_TASK, summary
+from stopflow.scaling import ROWS_PER_TASK, summary, with_salt
 from stopflow.storage import materialize
 
 _ID_BYTES = 4
@@ -125,8 +125,9 @@ def _quotas(plan: dict[Pattern, int]) -> Iterator[tuple[int, ...]]:
 
 def _ranked(items: DataFrame, n_salts: int) -> DataFrame:
     """Number the pieces of each ``size`` from 0. A size is sorted in salted parts, never whole."""
-    salt = F.pmod(F.xxhash64("piece"), F.lit(n_salts))
-    salted = items.withColumn("salt", salt)
+    n_parts = F.ceil(F.col("count") / ROWS_PER_TASK)
+    repeats_apart = with_salt(items, items.groupBy("content").count(), ["content"], n_parts)
+    salted = repeats_apart.withColumn("salt", F.pmod(F.xxhash64("content", "salt"), F.lit(n_salts)))
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("salt")) - F.col("count")
     parts = salted.groupBy("size", "salt").count().select("size", "salt", earlier.alias("earlier"))
     within = F.row_number().over(Window.partitionBy("size", "salt").orderBy("piece"))
@@ -140,14 +141,16 @@ def pack_pieces(pieces: DataFrame, sequence_length: int = 4096, n_sizes: int = 2
     For planning, lengths are rounded up to ``n_sizes`` equal steps, so each piece leaves on average
     half a step of padding. A length that is null, negative or over ``sequence_length`` raises a
     ``ValueError``. Repeated pieces are each placed. Ties are broken by a hash and then by the
-    columns' values, so the result does not depend on partitioning. Other columns pass through
-    unless a result replaces them, and an empty table stays empty.
+    columns' values, so the result does not depend on partitioning unless one piece is repeated more
+    often than a task should sort. Other columns pass through unless a result replaces them, and an
+    empty table stays empty.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     n_sizes = min(n_sizes, sequence_length)
     steps = F.greatest(F.ceil(F.col("length") * n_sizes / sequence_length), F.lit(1))
     size = F.when(F.col("length").between(0, sequence_length), steps)
-    items = materialize(pieces.select(F.struct("*").alias("piece"), size.alias("size")), "pieces")
+    sized = pieces.select(F.struct("*").alias("piece"), size.alias("size"))
+    items = materialize(sized.withColumn("content", F.xxhash64("piece")), "pieces")
     histogram = dict(items.groupBy("size").count().collect())
     if None in histogram:
         raise ValueError(f"every piece needs a length from 0 to {sequence_length}")

@@ -8,13 +8,15 @@ the documents themselves are exchanged once, by cell, so no task ever sorts a wh
 
 import math
 from bisect import bisect_right
+from collections.abc import Callable
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stopflow.scaling import BYTES_PER_TASK
+from stopflow.scaling import BYTES_PER_TASK, with_place_hash
 from stopflow.storage import materialize
 
 # The text decides a key's high bits, so copies are neighbours; the ID's low bits can part them.
@@ -92,6 +94,34 @@ def _cells_to_cut(
     }
 
 
+def _refined_cells(
+    keyed: DataFrame, n_shards: int, tolerance: float, group_share: float
+) -> tuple[list[_Cell], Callable[[DataFrame], DataFrame]]:
+    """Probe until no cell needs cutting. Returns the cells and the step that adds ``cell``."""
+    keys = materialize(keyed.select("key", "size"), "sort-keys")
+    total_bytes = keys.agg(F.sum("size")).first()[0] or 1
+    bits = min(
+        max(math.ceil(math.log2(total_bytes / BYTES_PER_TASK)), _MIN_CELL_BITS), _MAX_CELL_BITS
+    )
+    first_width, heavy_bytes = 1 << (_KEY_BITS - bits), _HEAVY * total_bytes / 2**bits
+
+    cuts: list[dict[int, int]] = []
+    cells = sorted(_histogram(keys, first_width, cuts))
+    while widths := _cells_to_cut(cells, n_shards, tolerance, group_share, heavy_bytes):
+        cuts.append(widths)
+        whole = [cell for cell in cells if cell.cell not in widths]
+        cells = sorted(whole + _histogram(keys, first_width, cuts))
+    return cells, partial(_with_cell, first_width=first_width, cuts=cuts)
+
+
+def _told_apart(keyed: DataFrame, repeated: list[int]) -> DataFrame:
+    """Give the rows of much-repeated keys low bits of their own, and store them with those."""
+    is_repeated, key = F.col("key").isin(repeated), F.col("key")
+    placed = with_place_hash(keyed, "place", F.when(is_repeated, key))
+    own_bits = F.when(is_repeated, F.pmod("place", F.lit(1 << _ID_BITS))).otherwise(0)
+    return materialize(placed.withColumn("key", key.bitwiseXOR(own_bits)).drop("place"), "rekeyed")
+
+
 def _placements(cells: list[_Cell], n_shards: int, total_bytes: int) -> list[tuple[int, int, int]]:
     """Each cell's shard, which is the one that holds its middle byte, and its first slot there."""
     placed, n_slots, below = [], [0] * n_shards, 0
@@ -116,33 +146,27 @@ def assign_shards(
     documents allow. Equal texts take consecutive slots, and a splitter does not part them for the
     sake of balance unless they fill more than ``group_share`` of a shard.
 
-    A null text has size 1, and a null ID is a value like any other. Repeated rows share a shard and
-    get a slot each. A text larger than a shard stays whole, and shards beside it may be empty. The
-    result depends on ``seed`` but not on partitioning. Other columns pass through unless a result
-    replaces them, and an empty table stays empty.
+    A null text has size 1, and a null ID is a value like any other. Repeated rows get a slot each,
+    and are parted like other copies. A text larger than a shard stays whole, and shards beside it
+    may be empty. The result depends on ``seed`` and, only if repeated rows must be parted, on
+    partitioning. Other columns pass through unless a result replaces them, and an empty table stays
+    empty.
     """
     spark, docs = docs.sparkSession, docs.drop("size", "shard", "slot")
     keyed = docs.select(F.struct("*").alias("row"), _key(seed).alias("key"), _size().alias("size"))
-    keys = materialize(keyed.select("key", "size"), "sort-keys")
-    total_bytes = keys.agg(F.sum("size")).first()[0] or 1
-    bits = min(
-        max(math.ceil(math.log2(total_bytes / BYTES_PER_TASK)), _MIN_CELL_BITS), _MAX_CELL_BITS
-    )
-    first_width, heavy_bytes = 1 << (_KEY_BITS - bits), _HEAVY * total_bytes / 2**bits
-
-    cuts: list[dict[int, int]] = []
-    cells = sorted(_histogram(keys, first_width, cuts))
-    while widths := _cells_to_cut(cells, n_shards, tolerance, group_share, heavy_bytes):
-        cuts.append(widths)
-        whole = [cell for cell in cells if cell.cell not in widths]
-        cells = sorted(whole + _histogram(keys, first_width, cuts))
+    cells, locate = _refined_cells(keyed, n_shards, tolerance, group_share)
+    total_bytes = sum(cell.n_bytes for cell in cells)
+    too_large = (cell for cell in cells if cell.n_bytes > group_share * total_bytes / n_shards)
+    if repeated := [c.min_key for c in too_large if c.min_key == c.max_key and c.n_rows > 1]:
+        keyed = _told_apart(keyed, repeated)
+        cells, locate = _refined_cells(keyed, n_shards, tolerance, group_share)
 
     places = _lookup(
         spark, _placements(cells, n_shards, total_bytes), "cell", "shard", "first_slot"
     )
     within = F.row_number().over(Window.partitionBy("cell").orderBy("key", "row.doc_id", "size"))
     return (
-        _with_cell(keyed, first_width, cuts)
+        locate(keyed)
         .join(places, "cell")
         .withColumn("slot", F.col("first_slot") + within - 1)
         .select("row.*", "size", F.col("shard").cast("int"), "slot")

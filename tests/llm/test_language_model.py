@@ -5,13 +5,14 @@ from math import log10, sqrt
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stopflow.llm.block_counts import pack, unpack
+from stopflow.llm.block_counts import Tally, apply_with_corpus_counts, pack, unpack
 from stopflow.llm.language_model import score_texts
 from stopflow.llm.queries import language_model_scores
 from tests.llm import corpora
@@ -61,6 +62,22 @@ def test_packed_integers_come_back(values):
     assert unpack(packed, zstandard.ZstdDecompressor()).tolist() == values
 
 
+def test_identical_rows_are_spread_over_blocks_and_counted_together(spark):
+    def parse(rows):
+        return None, [Tally.of(np.ones(len(rows), np.uint64), None, 64)]
+
+    def finish(rows, _, corpus):
+        return pa.table({"n_rows": [len(rows)], "n_everywhere": corpus.counts[0][:1]})
+
+    docs = corpora.documents(spark, [(1, "same")] * 3000)
+    blocks = apply_with_corpus_counts(
+        docs, 3000, parse, finish, "n_rows long, n_everywhere long", block_bytes=300
+    ).collect()
+    assert (
+        len(blocks) >= 10 and all(row.n_rows < 400 and row.n_everywhere == 3000 for row in blocks)
+    )
+
+
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
 def test_scores_are_those_of_the_formula(spark, order):
     random = Random(order)

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from stopflow.llm import packing
 from stopflow.llm.cutting_stock import best_pattern, plan_bins, solve_relaxation
 from stopflow.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tests.llm import corpora
@@ -98,6 +99,12 @@ def test_little_is_padded_and_partitioning_does_not_matter(spark):
     )
 
 
+def test_a_much_repeated_piece_is_ranked_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ROWS_PER_TASK", 100)
+    packed = pack_pieces(spark.range(3000).selectExpr("1024L AS length")).collect()
+    assert sorted(row[1:] for row in packed) == list(product(range(750), range(0, 4096, 1024)))
+
+
 @pytest.mark.parametrize("length", [None, -1, 4097])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     with pytest.raises(ValueError, match="needs a length"):

@@ -25,9 +25,10 @@ def checked_shards(spark, rows, n_shards, **options):
     return sharded
 
 
-@pytest.mark.parametrize("n_copies", [0, 3000])
-def test_every_splitter_is_within_half_a_document_of_its_target(spark, n_copies):
+@pytest.mark.parametrize("n_copies, n_repeats", [(0, 0), (3000, 0), (0, 3000)])
+def test_every_splitter_is_within_half_a_document_of_its_target(spark, n_copies, n_repeats):
     rows = corpora.with_odd_rows(corpus(6000) + ["the same text again and again, " * 3] * n_copies)
+    rows += [(None, "the very same row, " * 5)] * n_repeats
     sharded = checked_shards(spark, rows, 7, tolerance=0)
     total, largest = sum(row.size for row in sharded), max(row.size for row in sharded)
     for shard in range(1, 7):
