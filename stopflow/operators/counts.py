@@ -14,7 +14,6 @@ from stopflow.functions.measures import MEASURES, riders_paid_for, sums, total_r
 from stopflow.functions.text import extract_stop_id, fold, without_stop_id
 from stopflow.operators.catalog import attach_catalog, with_settings
 from stopflow.scaling import summary
-from stopflow.storage import materialize
 
 
 def daily_rows(counts: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def pair_bounds() -> list[Column]:
 
 
 def reduce_counts(counts: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The one pass over the counts that a release needs, as a stored table.
+    """The one pass over the counts that a release needs. Store it if it is used twice.
 
     It has a row per way of writing a stop, period and label, with the summed measures,
     ``pair_bounds`` and ``n_records``. Where a dataset has an ``alias_rule``, its ``name [id]`` rows
@@ -98,9 +97,7 @@ def reduce_counts(counts: DataFrame, datasets: DataFrame) -> DataFrame:
     ruled = attach_catalog(summed, with_settings(datasets), ["alias_rule"])
     stripped = strip_aliases(ruled, F.col("alias_rule").isin("parts", "copies"))
     is_copy = F.col("is_alias") & (F.col("alias_rule") == "copies")
-    return materialize(
-        stripped.withColumn("is_copy", is_copy).drop("alias_rule", "is_alias"), "reduced"
-    )
+    return stripped.withColumn("is_copy", is_copy).drop("alias_rule", "is_alias")
 
 
 def collapse_stop_aliases(counts: DataFrame) -> DataFrame:

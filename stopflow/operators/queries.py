@@ -11,6 +11,7 @@ from stopflow.functions.projection import ALBERS_FEET, ALBERS_METRES, project_po
 from stopflow.operators import averages, catalog, counts, enrich, feeds, geo, release, standardize
 from stopflow.operators.averages import METHOD, AveragingRules
 from stopflow.sources.tables import Tables
+from stopflow.storage import materialize
 
 
 def feed_of(tables: Tables) -> DataFrame:
@@ -55,7 +56,10 @@ def _averaged(tables: Tables, method: str) -> DataFrame:
     rules = AveragingRules(tables.holidays, "window" if method == FROM_DAILY else "day")
     methods = averages.with_methods(tables.datasets, only=method)
     suited = catalog.attach_catalog(tables.counts, methods, [], "left_semi")
-    records = averages.in_every_period(counts.reduce_counts(suited, methods), methods, rules)
+    reduced = counts.reduce_counts(suited, methods).drop("min_lat", "max_lat", "min_lon", "max_lon")
+    if method == FROM_DAILY:
+        reduced = materialize(reduced, "reduced")
+    records = averages.in_every_period(reduced, methods, rules)
     return averages.stop_averages(records, rules).drop(METHOD)
 
 

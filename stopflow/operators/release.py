@@ -45,10 +45,10 @@ def release_rows(
 def release_inputs(
     counts: DataFrame, datasets: DataFrame, gtfs_stops: DataFrame
 ) -> list[DataFrame]:
-    """The reduced counts and the stored ``feed_stops``, each made in one scan of its source."""
+    """``reduce_counts`` and ``feed_stops``, each stored after one scan of its source."""
     return concurrently(
         counts.sparkSession,
-        lambda: reduce_counts(counts, datasets),
+        lambda: materialize(reduce_counts(counts, datasets), "reduced"),
         lambda: materialize(feed_stops(datasets, gtfs_stops), "feed"),
     )
 
