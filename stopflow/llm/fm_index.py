@@ -6,7 +6,7 @@ from stopflow.llm.arrays import offsets_of, run_heads
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Sort suffixes by prefix doubling. Each round touches only those that are still tied.
+    """Sort suffixes by prefix doubling. Each pass touches only those that are still tied.
 
     The last symbol must be the only one of its value.
     """

@@ -1,8 +1,8 @@
 """Shards of near-equal bytes by histogram sort (Kale and Krishnan, 1993), in DataFrame functions.
 
 Rows are sorted by a hash key, which also shuffles the corpus. The key range is cut into cells, and
-each round counts the exact bytes and rows below every cell boundary. Only the cells in which a
-splitter is still too far from its target are cut further. The rounds read 16 bytes per document;
+each pass counts the exact bytes and rows below every cell boundary. Only the cells in which a
+splitter is still too far from its target are cut further. The passes read 16 bytes per document;
 the documents themselves are exchanged once, by cell, so no task ever sorts a whole shard.
 """
 
@@ -22,7 +22,7 @@ from stopflow.storage import materialize
 # The text decides a key's high bits, so copies are neighbours; the ID's low bits can part them.
 _KEY_BITS, _ID_BITS = 62, 20
 
-# The first round has between 2**10 and 2**18 cells, and a later one cuts a cell into 2**6.
+# The first pass has between 2**10 and 2**18 cells, and a later one cuts a cell into 2**6.
 _MIN_CELL_BITS, _MAX_CELL_BITS, _PROBE_BITS = 10, 18, 6
 
 # A cell with this many times its share of the bytes is cut even if no splitter falls in it.
@@ -56,7 +56,7 @@ def _lookup(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
 
 
 def _with_cell(rows: DataFrame, first_width: int, cuts: list[dict[int, int]]) -> DataFrame:
-    """Add each ``key``'s ``cell``, named by its lowest key, and the last round's ``width``."""
+    """Add each ``key``'s ``cell``, named by its lowest key, and the last pass's ``width``."""
     floor = F.col("key") - F.col("key") % F.col("width")
     rows = rows.withColumn("width", F.lit(first_width)).withColumn("cell", floor)
     for widths in cuts:
@@ -67,7 +67,7 @@ def _with_cell(rows: DataFrame, first_width: int, cuts: list[dict[int, int]]) ->
 
 
 def _histogram(keys: DataFrame, first_width: int, cuts: list[dict[int, int]]) -> list[_Cell]:
-    """Count the cells that the last round made."""
+    """Count the cells that the last pass made."""
     new = _with_cell(keys, first_width, cuts).where(F.col("width").isNotNull())
     cells = new.groupBy("cell").agg(F.sum("size"), F.count("*"), F.min("key"), F.max("key"))
     return [_Cell(*row) for row in cells.collect()]
