@@ -74,6 +74,8 @@ def annotate(
                 values = compute(*(column[part] for column in columns))
                 arrays = [pa.array(value, field.type) for value, field in zip(values, result)]
                 yield pa.StructArray.from_arrays(arrays, fields=result)
+            # A worker is reused, and Arrow would keep the most memory that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     given = F.struct(*(as_column(value).alias(f"input{n}") for n, value in enumerate(inputs)))
     kept = [quoted(name) for name in rows.columns if name.lower() not in schema.names]

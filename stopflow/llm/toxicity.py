@@ -241,6 +241,7 @@ class _Sample:
 def _train_without_fold(rows: pa.Table) -> pa.Table:
     rows, left_out = rows.sort_by("text"), rows["left_out"][0].as_py()
     sample = _Sample(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+    pa.default_memory_pool().release_unused()
     trained = sample.dictionaries(rows["fold"].to_numpy() != left_out)
     return pa.Table.from_pylist([{"left_out": left_out, **asdict(trained)}])
 
