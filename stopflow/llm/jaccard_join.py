@@ -9,6 +9,7 @@
 4. For each prefix shingle, the nodes outside its largest connected part are then searched in the
    other shards that hold it. So no link is missed, and a connected group is never paired up.
 
+Aggregates are stored before they are joined back, which lets Spark split the join of a hot key.
 Shingles are compared by 64-bit hashes.
 """
 
@@ -28,7 +29,7 @@ from stopflow.llm.arrays import NON_SPACE, mix, offsets_of, ranges, run_heads, s
 from stopflow.llm.block_counts import CorpusCounts, Tally, apply_with_corpus_counts, corpus_bytes
 from stopflow.llm.divide_skip import SetShard
 from stopflow.operators.graph import connected_components
-from stopflow.scaling import shuffled, summary
+from stopflow.scaling import shuffled
 from stopflow.storage import materialize
 
 
@@ -157,7 +158,7 @@ def _prefixes(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         F.max("standing").alias("leader"), F.count("*").alias("n")
     )
     max_partner = F.expr(f"(n_shared - place) * {top + bottom} div {top} - size")
-    met = entries.join(summary(leaders.where(F.col("n") > 1)), "shingle")
+    met = entries.join(shuffled(materialize(leaders.where("n > 1"), "leaders")), "shingle")
     return met.select("shingle", "node", "size", "leader", max_partner.alias("max_partner"))
 
 
@@ -165,7 +166,9 @@ def _homes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     followers = prefixes.groupBy("node", "size").agg(F.max("leader")["node"].alias("pivot"))
     parts = followers.groupBy("pivot").agg(similarity.n_parts())
     shard = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "n_parts"))
-    return followers.join(summary(parts), "pivot").select("node", "pivot", shard.alias("shard"))
+    return followers.join(materialize(parts, "followings"), "pivot").select(
+        "node", "pivot", shard.alias("shard")
+    )
 
 
 def _search(threshold: Fraction, every_link: bool, rows: pa.Table) -> pa.Table:
@@ -227,7 +230,7 @@ def _visits(prefixes: DataFrame, homes: DataFrame) -> DataFrame:
         F.max("max_partner").alias("max_visitor"),
     )
     return (
-        holders.join(summary(usual), "shingle")
+        holders.join(materialize(usual, "usual-labels"), "shingle")
         .where(F.col("label") != F.col("usual"))
         .hint("rebalance")
         .join(shuffled(hosts), "shingle")
@@ -240,7 +243,7 @@ def _visits(prefixes: DataFrame, homes: DataFrame) -> DataFrame:
 def _visit_tasks(visits: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
     """Bring visitors and hosts together. A host is copied for each shard's worth of visitors."""
     visits = materialize(visits, "visits")
-    parts = summary(visits.groupBy("host").agg(similarity.n_parts()))
+    parts = materialize(visits.groupBy("host").agg(similarity.n_parts()), "hosts")
     visitors = visits.join(parts, "host").withColumns(
         {"part": F.pmod(F.xxhash64("node", "host"), "n_parts"), "asking": F.lit(True)}
     )
@@ -301,7 +304,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     parts = materialize(parts.withColumn("component", F.coalesce("component", "node")), "parts")
     firsts = parts.groupBy("component").agg(F.min("first").alias("first"))
-    return _with_first(sets, parts.drop("first").join(summary(firsts), "component"))
+    return _with_first(sets, parts.drop("first").join(materialize(firsts, "firsts"), "component"))
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stopflow.functions.columns import let
-from stopflow.scaling import summary
 from stopflow.storage import materialize
 
 _MARKERS = r"^[ \t>]*>"
@@ -93,7 +92,7 @@ def _reply_links(messages: DataFrame) -> DataFrame:
     source = F.when(F.col("original") < F.col("message"), F.col("original"))
     votes = (
         passages.where("level > 0")
-        .join(summary(originals), key, "left")
+        .join(materialize(originals, "originals"), key, "left")
         .groupBy(F.col("message.node").alias("node"), "level", source.alias("source"))
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
     )
