@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages that each store their result.
 
-Every stage takes a session, documents and the data folder with the labels and the benchmark. All but
-the last return the columns that they were given, whatever those are called. Texts are used whole, a
-null text stays null and an empty table stays empty. Repeated rows are treated alike, until the second
-stage keeps one of them.
+Every stage takes a session, documents and the data folder with the labels and the benchmark. All
+but the last return the columns that they were given, whatever those are called. Texts are used
+whole, a null text stays null and an empty table stays empty. Repeated rows are treated alike, until
+the second stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
