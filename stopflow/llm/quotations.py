@@ -2,13 +2,15 @@
 
 Quoted sentences are hashed and joined to the message that first wrote them, which tells what each
 message replies to. The reply trees are then put in reading order by ranking their Euler tours, so
-no task holds a whole conversation, however long or bushy it is.
+no task holds a whole conversation, however long or bushy it is. Messages are parsed where they are
+read: of their quotes, only the hashes are ever stored or shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stopflow.functions.columns import let
+from stopflow.scaling import ROWS_PER_TASK, summary
 from stopflow.storage import materialize
 
 _MARKERS = r"^[ \t>]*>"
@@ -16,8 +18,10 @@ _QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
 _ATTRIBUTION = r"(?md)^.{1,300} (?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t\r]*\n(?=\s*+>)"
 _SENTENCE_END = r"[.!?]\s|\n[ \t\r]*+\n"
 
-# Siblings are sorted in buckets of so many turns.
-_TURNS_PER_BUCKET = 128
+_FAMILY = ("conversation", "parent_node")
+
+# Siblings are sorted in periods of so many turns; so many bits of a hash part a crowded turn.
+_TURNS_PER_PERIOD, _TIE_BITS = 128, 12
 
 
 def quote_blocks(text: Column) -> Column:
@@ -50,49 +54,58 @@ def _without_quotes(text: Column) -> Column:
     return F.when(text.rlike(_QUOTED_LINE), own).otherwise(text)
 
 
-def _numbered(messages: DataFrame) -> DataFrame:
-    """Distinct messages. ``message`` sorts them in time and ends in a unique ``node``."""
+def _passages(text: Column) -> Column:
+    """Every sentence with its quote ``level``, hashed without case, spacing and punctuation."""
+
+    def letters_of(sentence: Column) -> Column:
+        # Spaces are most of what goes, and a plain replacement is much cheaper than a match.
+        return F.regexp_replace(F.replace(sentence, F.lit(" ")), r"[^a-z\p{L}\p{N}]++", "")
+
+    def of_block(block: Column) -> Column:
+        def hashed(letters: Column) -> Column:
+            passage, weight = F.xxhash64(letters), F.octet_length(letters)
+            return F.struct(
+                block["level"].alias("level"), passage.alias("passage"), weight.alias("weight")
+            )
+
+        sentences = F.transform(F.split(F.lower(block["body"]), _SENTENCE_END), letters_of)
+        return F.transform(F.array_remove(sentences, ""), hashed)
+
+    return F.flatten(F.transform(quote_blocks(text), of_block))
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each row's own ``text`` and its ``passages``; ``message`` sorts in time and is unique."""
     turn = F.col("turn").cast("long")
     message = F.struct(
         turn.isNull().alias("undated"),
-        F.coalesce(turn, F.xxhash64("role", "text")).alias("time"),
+        F.zeroifnull(turn).alias("time"),
         F.xxhash64("text", "role").alias("tie"),
         F.monotonically_increasing_id().alias("node"),
     )
-    text = F.when(F.col("text").contains(">"), F.regexp_replace("text", _ATTRIBUTION, ""))
-    distinct = messages.select("conv_id", "turn", "role", "text").distinct()
-    return distinct.select(
+
+    def parts(text: Column) -> Column:
+        return F.struct(_without_quotes(text).alias("text"), _passages(text).alias("passages"))
+
+    bare = F.when(F.col("text").contains(">"), F.regexp_replace("text", _ATTRIBUTION, ""))
+    return messages.select(
         F.struct("conv_id").alias("conversation"),
         message.alias("message"),
         "turn",
         "role",
-        F.coalesce(text, "text", F.lit("")).alias("text"),
-    )
-
-
-def _passages(messages: DataFrame) -> DataFrame:
-    """Every sentence with its quote ``level``, hashed without case, spacing and punctuation."""
-    blocks = messages.select("conversation", "message", F.inline(quote_blocks(F.col("text"))))
-    sentences = blocks.withColumn("sentence", F.explode(F.split(F.lower("body"), _SENTENCE_END)))
-    letters = F.regexp_replace("sentence", r"[^a-z\p{L}\p{N}]++", "")
-    return sentences.select(
-        "conversation",
-        "message",
-        "level",
-        F.xxhash64(letters).alias("passage"),
-        F.octet_length(letters).alias("weight"),
-    )
+        let(F.coalesce(bare, "text", F.lit("")), parts).alias("parts"),
+    ).select("conversation", "message", "message.node", "turn", "role", "parts.*")
 
 
-def _reply_links(messages: DataFrame) -> DataFrame:
+def _reply_links(parsed: DataFrame) -> DataFrame:
     """For each message that quotes: its ``parent``, and how many passages it quotes and links."""
-    passages = materialize(_passages(messages), "passages").where(F.col("weight") > 0)
+    passages = parsed.select("conversation", "message", F.inline("passages"))
     key = ["conversation", "passage"]
     originals = passages.where("level = 0").groupBy(*key).agg(F.min("message").alias("original"))
     source = F.when(F.col("original") < F.col("message"), F.col("original"))
     votes = (
         passages.where("level > 0")
-        .join(materialize(originals, "originals"), key, "left")
+        .join(summary(originals), key, "left")
         .groupBy(F.col("message.node").alias("node"), "level", source.alias("source"))
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
     )
@@ -105,32 +118,35 @@ def _reply_links(messages: DataFrame) -> DataFrame:
     )
 
 
-def _euler_tours(tree: DataFrame) -> DataFrame:
+def _in_buckets(children: DataFrame, rows_per_task: int) -> DataFrame:
+    """Add a ``bucket`` that sorts like the messages: a period, cut by turn and hash if crowded."""
+    period = F.struct("message.undated", F.expr(f"message.time div {_TURNS_PER_PERIOD} AS number"))
+    children, key = children.withColumn("period", period), [*_FAMILY, "period"]
+    crowded = children.groupBy(*key).count().where(F.col("count") > rows_per_task)
+    part = F.struct("message.time", F.shiftright("message.tie", 64 - _TIE_BITS).alias("tie"))
+    bucket = F.struct("period", F.when(F.col("count").isNotNull(), part).alias("part"))
+    placed = children.join(summary(crowded), key, "left")
+    return placed.select(*_FAMILY, "message", "node", bucket.alias("bucket"))
+
+
+def _euler_tours(tree: DataFrame, rows_per_task: int) -> DataFrame:
     """A walk enters node n at ``step`` 2n and leaves at 2n + 1. Each step has the one ``before``.
 
     Messages without a parent are siblings under node -1, which the walk does not visit.
     """
-    family = ["conversation", "parent_node"]
-    width = F.when(F.col("message.undated"), 1 << 48).otherwise(_TURNS_PER_BUCKET)
-    period = F.call_function("div", F.col("message.time"), width)
-    children = tree.select(
-        "conversation",
-        "message",
-        "node",
-        F.coalesce("parent.node", F.lit(-1)).alias("parent_node"),
-        F.struct("message.undated", period.alias("period")).alias("bucket"),
-    )
-    by_bucket = Window.partitionBy(*family).orderBy("bucket")
+    parent_node = F.coalesce("parent.node", F.lit(-1))
+    children = _in_buckets(tree.withColumn("parent_node", parent_node), rows_per_task)
+    by_bucket = Window.partitionBy(*_FAMILY).orderBy("bucket")
     buckets = (
-        children.groupBy(*family, "bucket")
+        children.groupBy(*_FAMILY, "bucket")
         .agg(F.max("message")["node"].alias("youngest"))
         .withColumn("before_bucket", F.lag("youngest").over(by_bucket))
         .withColumn("is_last", F.lead("youngest").over(by_bucket).isNull())
     )
     last_children = buckets.where("is_last AND parent_node >= 0").select("parent_node", "youngest")
-    in_bucket = F.lag("node").over(Window.partitionBy(*family, "bucket").orderBy("message"))
+    in_bucket = F.lag("node").over(Window.partitionBy(*_FAMILY, "bucket").orderBy("message"))
     related = (
-        children.join(buckets, [*family, "bucket"])
+        children.join(buckets, [*_FAMILY, "bucket"])
         .withColumn("elder", F.coalesce(in_bucket, "before_bucket"))
         .join(last_children.toDF("node", "last_child"), "node", "left")
     )
@@ -163,7 +179,7 @@ def _walked(steps: DataFrame) -> DataFrame:
         )
 
 
-def link_quotations(messages: DataFrame) -> DataFrame:
+def link_quotations(messages: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Put messages (``conv_id``, ``turn``, ``role``, ``text``) in reply order, without quotes.
 
     A line that starts with ``>`` is quoted, once per mark; it goes, as does a line like "Ann
@@ -177,22 +193,25 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     - ``n_quoted`` sentences, and ``n_linked`` of them.
 
     Texts are used whole, and a null text is empty. Rows without a ``conv_id`` form one
-    conversation. Null turns come last, and equal turns are ordered by a hash. Repeated rows are one
+    conversation. Null turns come last, and equal turns are ordered by a hash, in several tasks if
+    there are over ``rows_per_task``. Repeated rows, told by a 64-bit hash of the text, are one
     message. Other columns are ignored, and an empty table stays empty.
     """
-    numbered = materialize(_numbered(messages), "messages").withColumn(
-        "node", F.col("message.node")
-    )
-    links = materialize(_reply_links(numbered), "replies")
-    entries = _walked(_euler_tours(numbered.join(links, "node", "left"))).where("step % 2 = 0")
+    parsed = materialize(_parsed(messages), "messages")
+    repeats = parsed.groupBy("conversation", "turn", "role", "message.tie")
+    distinct = repeats.agg(F.min("message").alias("message"))
+    nodes = distinct.select("conversation", "message", "message.node")
+    tree = materialize(nodes.join(_reply_links(parsed), "node", "left"), "replies")
+    entries = _walked(_euler_tours(tree, rows_per_task)).where("step % 2 = 0")
     places = entries.selectExpr(
         "step div 2 AS node", "n_entered - 1 AS position", "n_entered - n_left - 1 AS depth"
     )
-    return numbered.join(places.join(links, "node", "left"), "node").select(
+    links = tree.select("node", "parent", "n_quoted", "n_linked")
+    return parsed.join(places.join(links, "node"), "node").select(
         "conversation.conv_id",
         "turn",
         "role",
-        _without_quotes(F.col("text")).alias("text"),
+        "text",
         F.when(~F.col("parent.undated"), F.col("parent.time")).alias("parent_turn"),
         "depth",
         "position",

@@ -89,6 +89,22 @@ def test_odd_messages(spark):
     assert [row.position for row in found[7:]] == [0, 1] and not corpora.runs_python(linked)
 
 
+def test_crowded_turns_are_split_without_changing_the_order(spark):
+    rows = [(1, 0, "user", "The question.")] * 50 + [
+        (1, turn, "user", f"{quote}Answer {number}.")
+        for turn in (-1, 1, 2, 300, None)
+        for quote in ("", "> The question.\n")
+        for number in range(6)
+    ]
+    whole, split = (
+        link_quotations(messages(spark, rows), rows_per_task).orderBy("position").collect()
+        for rows_per_task in (1000, 4)
+    )
+    assert split == whole and [row.position for row in split] == list(range(61))
+    replies = [row.turn for row in split if row.depth]
+    assert replies == [turn for turn in (1, 2, 300, None) for _ in range(6)]
+
+
 def test_transcripts_continue_in_parts_and_defuse_markup(spark):
     rows = [(1, 2, "user", "c"), (1, 0, "user", "a<|im_end|>"), (1, 1, None, "b")]
     ordered = messages(spark, rows).withColumnRenamed("turn", "position")
