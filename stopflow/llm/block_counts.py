@@ -5,25 +5,70 @@ per token would shuffle many times the input. Instead each block tallies its own
 to the buckets that own their ranges. A bucket adds up what it was sent and answers with the sums.
 Keys travel as packed arrays, and the answers carry no keys at all.
 
-However frequent a key is, it reaches its bucket once per block, and rows are dealt to blocks by
-their position, so neither a hot phrase nor a large group of copies skews a task.
+If every block wrote to every bucket, the messages would grow with the square of the corpus. So they
+travel in hops, as in a butterfly all-reduce: a bucket adds up a bounded group of senders and asks
+the next hop's narrower buckets in turn. However frequent a key is, it reaches a bucket once per
+sender of that group. Rows are dealt to blocks by their position, so copies skew no task either.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopflow.llm.arrays import distinct, offsets_of, run_heads
 from stopflow.llm.frames import annotate
 from stopflow.scaling import with_place_hash
 
-BLOCK_BYTES = 4 << 20
+# Beyond this many blocks or buckets, a task takes several of them, one after another.
+_MAX_TASKS = 1 << 17
+
+_ANSWER = pa.schema(
+    dict.fromkeys(["sender", "bucket", "kind"], pa.int32()) | {"counts": pa.binary()}
+)
+_REQUEST = pa.schema([*_ANSWER, ("keys", pa.binary()), ("bits", pa.int32())])
+
+
+class Hop(NamedTuple):
+    """Each group of ``n_ranges`` senders writes to as many buckets, one for each range of keys."""
+
+    n_ranges: int
+    n_buckets: int
+
+
+@dataclass(frozen=True)
+class Blocking:
+    """The text that a block should hold, and the most senders that one bucket should add up.
+
+    Neither changes a result. With the defaults, one hop serves 2 GB, two 1 TB and three 512 TB.
+    """
+
+    block_bytes: int = 4 << 20
+    fan_in: int = 512
+
+    def __post_init__(self):
+        if self.block_bytes < 1 or self.fan_in < 2:
+            raise ValueError("a block needs a byte, and a bucket two senders")
+
+    def hops(self, n_blocks: int) -> list[Hop]:
+        """The fewest hops, of about equal fan-in, after which each key is in just one bucket."""
+        n_hops = 1
+        while self.fan_in**n_hops < n_blocks:
+            n_hops += 1
+        hops, n_groups, n_ranges = [], n_blocks, 1
+        for n_left in range(n_hops, 0, -1):
+            fan_in = min(math.ceil(n_groups ** (1 / n_left)), self.fan_in)
+            n_groups, n_ranges = math.ceil(n_groups / fan_in), n_ranges * fan_in
+            hops.append(Hop(n_ranges, n_groups * n_ranges))
+        return hops
 
 
 @dataclass(frozen=True)
@@ -73,16 +118,32 @@ def unpack(packed: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarra
     return values.view("<u8").ravel()
 
 
-def _requests(block: int, tallies: list[Tally], n_buckets: int) -> Iterator[dict]:
-    compressor = zstandard.ZstdCompressor(level=1)
-    for kind, tally in enumerate(tallies):
-        buckets = tally.keys // np.uint64(min(2**tally.bits // n_buckets + 1, 2**64 - 1))
-        starts = np.flatnonzero(run_heads(buckets)).tolist()
+def _requests(sender: int, tallies: Iterable[tuple[int, Tally]], hop: Hop) -> pa.Table:
+    """Cut each kind's tally into one message for each bucket that it has keys for."""
+    compressor, messages = zstandard.ZstdCompressor(level=1), []
+    first_bucket = sender - sender % hop.n_ranges
+    for kind, tally in tallies:
+        ranges = tally.keys // np.uint64(min(2**tally.bits // hop.n_ranges + 1, 2**64 - 1))
+        starts = np.flatnonzero(run_heads(ranges)).tolist()
         gaps = np.diff(tally.keys, prepend=np.uint64(0))
         gaps[starts] = tally.keys[starts]
-        for start, end in zip(starts, [*starts[1:], len(gaps)]):
-            keys, counts = (pack(part[start:end], compressor) for part in (gaps, tally.counts))
-            yield dict(block=block, bucket=int(buckets[start]), kind=kind, keys=keys, counts=counts)
+        messages += (
+            {
+                "sender": sender,
+                "bucket": first_bucket + int(ranges[start]),
+                "kind": kind,
+                "counts": pack(tally.counts[start:end], compressor),
+                "keys": pack(gaps[start:end], compressor),
+                "bits": tally.bits,
+            }
+            for start, end in pairwise([*starts, len(gaps)])
+        )
+    return pa.Table.from_pylist(messages, _REQUEST)
+
+
+def _by_kind(messages: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    kinds = messages["kind"].to_numpy()
+    return ((kind, messages.filter(kinds == kind)) for kind in np.unique(kinds).tolist())
 
 
 def _sums(requests: pa.Table) -> tuple[Tally, np.ndarray]:
@@ -91,17 +152,31 @@ def _sums(requests: pa.Table) -> tuple[Tally, np.ndarray]:
     keys = [unpack(gaps, decompressor).cumsum() for gaps in requests["keys"].to_pylist()]
     counts = [unpack(packed, decompressor) for packed in requests["counts"].to_pylist()]
     tally = Tally.of(np.concatenate(keys), np.concatenate(counts), 64)
-    return tally, offsets_of([len(part) for part in keys])
+    return replace(tally, bits=requests["bits"][0].as_py()), offsets_of(list(map(len, keys)))
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    compressor, kinds, answers = zstandard.ZstdCompressor(level=1), requests["kind"].to_numpy(), []
-    for kind in np.unique(kinds):
-        asked = requests.filter(kinds == kind)
+def _answered_counts(kind: int, tally: Tally, answers: pa.Table) -> np.ndarray:
+    """The corpus-wide count of each input of a tally, from the answers to its requests."""
+    decompressor = zstandard.ZstdDecompressor()
+    packed = answers.filter(answers["kind"].to_numpy() == kind).sort_by("bucket")["counts"]
+    parts = [unpack(part, decompressor) for part in packed.to_pylist()]
+    sums = np.concatenate([np.zeros(0, np.uint64), *parts])
+    if len(sums) != len(tally.keys):
+        raise RuntimeError("a block changed between its two readings; store the input first")
+    return sums.view(np.int64)[tally.key_of]
+
+
+def _answer(requests: pa.Table, from_next_hop: pa.Table | None) -> pa.Table:
+    """Answer a bucket's senders with what the next hop said, or in the last with its own sums."""
+    compressor, answers = zstandard.ZstdCompressor(level=1), []
+    for kind, asked in _by_kind(requests):
         tally, offsets = _sums(asked)
-        sums = np.split(tally.counts[tally.key_of], offsets[1:-1])
-        packed = pa.array([pack(part, compressor) for part in sums])
-        answers.append(asked.select(["block", "bucket", "kind"]).append_column("counts", packed))
+        if from_next_hop is None:
+            sums = tally.counts[tally.key_of]
+        else:
+            sums = _answered_counts(kind, tally, from_next_hop)
+        packed = pa.array([pack(part, compressor) for part in np.split(sums, offsets[1:-1])])
+        answers.append(asked.select(["sender", "bucket", "kind"]).append_column("counts", packed))
     return pa.concat_tables(answers)
 
 
@@ -112,17 +187,31 @@ def _subtotals(requests: pa.Table) -> pa.Table:
 
 
 def _corpus_counts(tallies: list[Tally], answers: pa.Table) -> CorpusCounts:
-    decompressor, sums = zstandard.ZstdDecompressor(), [[np.zeros(0, np.uint64)] for _ in tallies]
-    rows = answers.sort_by("bucket").to_pylist()
-    for row in rows:
-        sums[row["kind"]].append(unpack(row["counts"], decompressor))
-    if any(sum(map(len, own)) != len(tally.keys) for own, tally in zip(sums, tallies)):
-        raise RuntimeError("a block changed between its two readings; store the input first")
-    counts = [np.concatenate(own).view(np.int64)[t.key_of] for own, t in zip(sums, tallies)]
-    totals = rows[0] if rows else {}
+    counts = [_answered_counts(kind, tally, answers) for kind, tally in enumerate(tallies)]
+    totals = next(iter(answers[:1].to_pylist()), {})
     return CorpusCounts(counts, totals.get("n_keys"), totals.get("total"))
 
 
+def _grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    return rows.repartitionById(min(n_groups, _MAX_TASKS), number).groupBy(number)
+
+
+def _exchange(requests: DataFrame, hops: list[Hop]) -> tuple[DataFrame, GroupedData]:
+    """The answers to the requests of the first of ``hops``, and the buckets of the last."""
+    hop, *later = hops
+    buckets, schema = _grouped(requests, "bucket", hop.n_buckets), from_arrow_schema(_ANSWER)
+    if not later:
+        return buckets.applyInArrow(lambda asked: _answer(asked, None), schema), buckets
+
+    def relay(asked: pa.Table) -> pa.Table:
+        tallies = ((kind, _sums(own)[0]) for kind, own in _by_kind(asked))
+        return _requests(asked["bucket"][0].as_py(), tallies, later[0])
+
+    answers, owners = _exchange(buckets.applyInArrow(relay, from_arrow_schema(_REQUEST)), later)
+    answered = buckets.cogroup(_grouped(answers, "sender", hop.n_buckets))
+    return answered.applyInArrow(_answer, schema), owners
+
+
 def _compressed(texts: pa.Array) -> list[list]:
     """Zstandard shrinks prose well below what a shuffle's own fast codec does."""
     compress = zstandard.ZstdCompressor(level=3).compress
@@ -148,7 +237,7 @@ def apply_with_corpus_counts[T](
     finish: Callable[[pa.Table, T, CorpusCounts], pa.Table],
     schema: str,
     with_totals: bool = False,
-    block_bytes: int = BLOCK_BYTES,
+    blocking: Blocking = Blocking(),
 ) -> DataFrame:
     """Call ``finish`` on each block of ``docs``, which hold ``n_bytes``, with its corpus counts.
 
@@ -156,34 +245,25 @@ def apply_with_corpus_counts[T](
     and into tallies. It is called twice, as that is cheaper than storing its result, and its keys
     must not depend on row order.
     """
-    n_blocks = max(
-        math.ceil(n_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism
-    )
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_bytes / blocking.block_bytes), n_cores)
+    hops = blocking.hops(n_blocks)
     packed = annotate(docs, "text binary", _compressed)
     placed = with_place_hash(packed, "block", F.xxhash64(*docs.columns))
     dealt = placed.withColumn("block", F.pmod("block", F.lit(n_blocks)).cast("int"))
-    blocks = dealt.repartitionById(n_blocks, "block").groupBy("block")
-    request = pa.schema(
-        dict.fromkeys(["block", "bucket", "kind"], pa.int32())
-        | dict.fromkeys(["keys", "counts"], pa.binary())
-    )
+    blocks = _grouped(dealt, "block", n_blocks)
 
     def ask(rows: pa.Table) -> pa.Table:
-        requests = _requests(rows["block"][0].as_py(), parse(_with_plain_text(rows))[1], n_blocks)
-        return pa.Table.from_pylist(list(requests), request)
+        tallies = parse(_with_plain_text(rows))[1]
+        return _requests(rows["block"][0].as_py(), enumerate(tallies), hops[0])
 
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
         parsed, tallies = parse(_with_plain_text(rows))
         return finish(rows, parsed, _corpus_counts(tallies, answers))
 
-    requests = blocks.applyInArrow(
-        ask, "block int, bucket int, kind int, keys binary, counts binary"
-    )
-    buckets = requests.repartitionById(n_blocks, "bucket").groupBy("bucket")
-    answers = buckets.applyInArrow(_answer, "block int, bucket int, kind int, counts binary")
+    answers, owners = _exchange(blocks.applyInArrow(ask, from_arrow_schema(_REQUEST)), hops)
     if with_totals:
-        subtotals = buckets.applyInArrow(_subtotals, "n_keys long, total long")
+        subtotals = owners.applyInArrow(_subtotals, "n_keys long, total long")
         totals = subtotals.agg(F.struct(*(F.sum(name).alias(name) for name in subtotals.columns)))
         answers = answers.withColumn("sums", totals.scalar()).select(*answers.columns, "sums.*")
-    answered = answers.repartitionById(n_blocks, "block").groupBy("block")
-    return blocks.cogroup(answered).applyInArrow(conclude, schema)
+    return blocks.cogroup(_grouped(answers, "sender", n_blocks)).applyInArrow(conclude, schema)

@@ -23,7 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.llm.arrays import NON_SPACE, distinct, mix, offsets_of, split_words
-from stopflow.llm.block_counts import CorpusCounts, Tally, apply_with_corpus_counts, corpus_bytes
+from stopflow.llm.block_counts import (
+    Blocking,
+    CorpusCounts,
+    Tally,
+    apply_with_corpus_counts,
+    corpus_bytes,
+)
 
 # The marks around each text, which are their own hashes. Words are numbered after them.
 _START, _END, _N_MARKS = 0, 1, 2
@@ -168,7 +174,11 @@ def _score(smoothing: float, rows: pa.Table, block: _Block, corpus: CorpusCounts
 
 
 def score_texts(
-    docs: DataFrame, training: Column, order: int = 3, smoothing: float = 100.0
+    docs: DataFrame,
+    training: Column,
+    order: int = 3,
+    smoothing: float = 100.0,
+    blocking: Blocking = Blocking(),
 ) -> DataFrame:
     """Learn a model from the rows where ``training`` is true, and score every row's whole text.
 
@@ -192,5 +202,6 @@ def score_texts(
         "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double",
         with_totals=True,
+        blocking=blocking,
     )
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

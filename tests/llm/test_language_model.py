@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stopflow.llm.block_counts import Tally, apply_with_corpus_counts, pack, unpack
+from stopflow.llm.block_counts import Blocking, Tally, apply_with_corpus_counts, pack, unpack
 from stopflow.llm.language_model import score_texts
 from stopflow.llm.queries import language_model_scores
 from tests.llm import corpora
@@ -71,7 +71,7 @@ def test_identical_rows_are_spread_over_blocks_and_counted_together(spark):
 
     docs = corpora.documents(spark, [(1, "same")] * 3000)
     blocks = apply_with_corpus_counts(
-        docs, 3000, parse, finish, "n_rows long, n_everywhere long", block_bytes=300
+        docs, 3000, parse, finish, "n_rows long, n_everywhere long", blocking=Blocking(300)
     ).collect()
     assert (
         len(blocks) >= 10 and all(row.n_rows < 400 and row.n_everywhere == 3000 for row in blocks)
