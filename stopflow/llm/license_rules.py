@@ -14,10 +14,17 @@ LEGAL_STEMS = (
 )
 
 _VERB = "(?:licensed|released|distributed|available|published|provided|modify it)"
-_GRANT = rf"(?:{_VERB} under|subject to the terms of|^license|license identifier)\b.{{0,120}}? "
+_SUBJECT = "subject to the terms of|file (?:is|are) subject to"
+_GRANT = rf"(?:{_VERB} under|{_SUBJECT}|^license|license identifier)\b.{{0,120}}? "
 _CC_BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*)"
 _LATER = r"(?:(?!license).){0,80}?"
+_MONTH = "(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]*"
+
+
+def _title(name: str, version: str) -> str:
+    """A licence's own heading: its name and version, and then its date or nothing."""
+    return rf"^{name} license (?:version|v) {version}(?:$| (?:\d+ )?{_MONTH} \d{{4}})"
 
 
 def _gnu(kind: str, letters: str, version: str = "") -> str:
@@ -25,8 +32,11 @@ def _gnu(kind: str, letters: str, version: str = "") -> str:
     return rf"{name}(?:{_LATER} version | ?v| ){version}" if version else rf"{name}(?:v\d)?"
 
 
-# A sentence that denies a grant names no licence.
-DENIAL = rf"\b(?:not|never|no longer) (?:be |been )?{_VERB} under\b"
+# Sentences that name a licence without granting it, whatever else they hold.
+NO_GRANT = {
+    "denial": f"(?:not|never|no longer) (?:be |been )?{_VERB} under",
+    "other_work": f"with (?:a|any|other) works? {_VERB} under",
+}
 
 SENTENCES = {
     # Notices that name a licence.
@@ -37,9 +47,13 @@ SENTENCES = {
     "names_gpl3": _gnu("", "gpl", "3"),
     "names_gpl2": _gnu("", "gpl", "2"),
     "names_gpl": _gnu("", "gpl"),
+    "names_gfdl": f"{_GRANT}(?:gnu free documentation license|gfdl)",
     "names_apache2": f"{_GRANT}apache (?:software )?(?:license )?(?:version |v)?2",
     "names_mpl2": f"{_GRANT}(?:mozilla public license|mpl) (?:version |v ?)?2",
+    "names_mpl11": f"{_GRANT}(?:mozilla public license|mpl) (?:version |v ?)?1 1",
+    "names_epl1": f"{_GRANT}(?:eclipse public license|epl) (?:version |v ?)?1",
     "names_epl2": f"{_GRANT}(?:eclipse public license|epl) (?:version |v ?)?2",
+    "names_artistic": f"{_GRANT}artistic (?:license|[12] 0)",
     "names_mit": f"{_GRANT}mit",
     "names_isc": f"{_GRANT}isc",
     "names_bsd3": f"{_GRANT}(?:bsd 3 clause|(?:3 clause|new|modified) bsd)",
@@ -51,6 +65,19 @@ SENTENCES = {
     "names_cc_by_sa": f"{_GRANT}{_CC_BY} {_SA}",
     "names_cc_by": rf"{_GRANT}{_CC_BY}(?! (?:{_NC}|{_SA}|{_ND})\b)",
     "names_cc0": f"{_GRANT}(?:cc0|creative commons zero)",
+    # Headings of licence texts.
+    "title_agpl3": _title("gnu affero general public", "3"),
+    "title_lgpl3": _title("gnu lesser general public", "3"),
+    "title_lgpl21": _title("gnu lesser general public", "2 1"),
+    "title_gpl3": _title("gnu general public", "3"),
+    "title_gpl2": _title("gnu general public", "2"),
+    "title_gfdl": _title("gnu free documentation", "1 [123]"),
+    "title_apache2": _title("apache", "2 0"),
+    "title_mpl2": _title("mozilla public", "2 0"),
+    "title_mpl11": _title("mozilla public", "1 1"),
+    "title_epl1": _title("eclipse public", "1 0"),
+    "title_epl2": _title("eclipse public", "2 0"),
+    "title_artistic": "^the artistic license(?: 2 0)?$",
     # Sentences of licence texts.
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": "copyright notice and this permission notice .{0,40}shall be included",
@@ -64,6 +91,8 @@ SENTENCES = {
     "zlib_origin": "the origin of this software must not be misrepresented",
     "unlicense_grant": "this is free and unencumbered software released into the public domain",
     "public_domain": "(?:is|placed|released|dedicated) (?:in|into|to) the public domain",
+    "obtain_copy": "you may obtain a copy of the license",
+    "see_license": "see the license for the specific language governing",
     "as_is": "is (?:provided|distributed) .{0,80}as is",
     "no_liability": "in no event (?:shall|will) .{0,120}be (?:held )?liable",
     # Claims of ownership.
@@ -78,7 +107,10 @@ CATEGORIES = (
 
 
 class Rule(NamedTuple):
-    """A licence applies where these ``sentences`` follow one another; ``?`` marks optional ones."""
+    """A licence applies where these ``sentences`` follow one another.
+
+    ``|`` separates alternatives, and ``?`` marks a sentence that may be missing.
+    """
 
     license: str
     category: str
@@ -99,16 +131,23 @@ RULES = (
     Rule("ISC", "permissive", "isc_grant as_is"),
     Rule("Zlib", "permissive", "zlib_grant zlib_origin"),
     Rule("Unlicense", "public_domain", "unlicense_grant public_domain"),
-    Rule("AGPL-3.0", "copyleft", "names_agpl3"),
-    Rule("LGPL-3.0", "copyleft", "names_lgpl3 names_lgpl?"),
-    Rule("LGPL-2.1", "copyleft", "names_lgpl21 names_lgpl?"),
+    Rule(
+        "MPL-1.1", "copyleft", "names_mpl11 obtain_copy as_is see_license copyright rights_reserved"
+    ),
+    Rule("AGPL-3.0", "copyleft", "names_agpl3|title_agpl3"),
+    Rule("LGPL-3.0", "copyleft", "names_lgpl3|title_lgpl3 names_lgpl?"),
+    Rule("LGPL-2.1", "copyleft", "names_lgpl21|title_lgpl21 names_lgpl?"),
     Rule("LGPL", "copyleft", "names_lgpl"),
-    Rule("GPL-3.0", "copyleft", "names_gpl3 names_gpl?"),
-    Rule("GPL-2.0", "copyleft", "names_gpl2 names_gpl?"),
+    Rule("GPL-3.0", "copyleft", "names_gpl3|title_gpl3 names_gpl?"),
+    Rule("GPL-2.0", "copyleft", "names_gpl2|title_gpl2 names_gpl?"),
     Rule("GPL", "copyleft", "names_gpl"),
-    Rule("Apache-2.0", "permissive", "names_apache2"),
-    Rule("MPL-2.0", "copyleft", "names_mpl2"),
-    Rule("EPL-2.0", "copyleft", "names_epl2"),
+    Rule("GFDL", "copyleft", "names_gfdl|title_gfdl"),
+    Rule("Apache-2.0", "permissive", "names_apache2|title_apache2"),
+    Rule("MPL-2.0", "copyleft", "names_mpl2|title_mpl2"),
+    Rule("MPL-1.1", "copyleft", "names_mpl11|title_mpl11"),
+    Rule("EPL-1.0", "copyleft", "names_epl1|title_epl1"),
+    Rule("EPL-2.0", "copyleft", "names_epl2|title_epl2"),
+    Rule("Artistic", "copyleft", "names_artistic|title_artistic"),
     Rule("MIT", "permissive", "names_mit"),
     Rule("ISC", "permissive", "names_isc"),
     Rule("BSD-3-Clause", "permissive", "names_bsd3"),

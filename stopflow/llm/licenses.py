@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.functions.columns import let, look_up
-from stopflow.llm.license_rules import CATEGORIES, DENIAL, LEGAL_STEMS, RULES, SENTENCES, Rule
+from stopflow.llm.license_rules import CATEGORIES, LEGAL_STEMS, NO_GRANT, RULES, SENTENCES, Rule
 
 # A sentence ends at a stop that is no abbreviation's, at a colon that ends its line, at a line
 # without letters, and before a line that opens a notice. Other line breaks are only wrapping.
@@ -44,12 +44,15 @@ def _normalised(sentence: Column) -> Column:
 
 def _identifiers(sentence: Column) -> Column:
     """The known sentences that a normalised one is or holds, each in angle brackets."""
-    known = (
-        F.when(sentence.rlike(rf"\b(?:{pattern})\b"), f"<{name}>")
-        for name, pattern in SENTENCES.items()
-    )
-    identifiers = F.regexp_replace(F.concat_ws("", *known), "^$", "<unknown>")
-    return F.when(sentence.rlike(DENIAL), "<denial>").otherwise(identifiers)
+
+    def found(patterns: dict[str, str]) -> list[Column]:
+        return [
+            F.when(sentence.rlike(rf"\b(?:{pattern})\b"), f"<{name}>")
+            for name, pattern in patterns.items()
+        ]
+
+    known = F.regexp_replace(F.concat_ws("", *found(SENTENCES)), "^$", "<unknown>")
+    return F.coalesce(*found(NO_GRANT), known)
 
 
 def _sequence(lowered: Column) -> Column:
@@ -60,7 +63,8 @@ def _sequence(lowered: Column) -> Column:
 
 def _apply(sequence: Column, rule: Rule) -> Column:
     steps = (
-        f"(?:<{name.rstrip('?')}>){'?' * name.endswith('?')}" for name in rule.sentences.split()
+        f"(?:<(?:{names.rstrip('?')})>){'?' * names.endswith('?')}"
+        for names in rule.sentences.split()
     )
     return F.regexp_replace(sequence, _OWNER + "".join(steps), f"[{rule.license}]")
 

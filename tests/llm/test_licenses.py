@@ -1,5 +1,10 @@
 """Licence notices worked by hand. Owners and prose are made up; licence wording is abridged."""
 
+import re
+from pathlib import Path
+
+import pytest
+
 from stopflow.llm.license_rules import CATEGORIES, RULES, SENTENCES
 from stopflow.llm.licenses import scan_licenses
 from stopflow.llm.queries import document_licenses
@@ -53,12 +58,44 @@ CASES = {
     ),
     "© 2020 Example. All rights\nreserved.": (["All-Rights-Reserved"], "reserved"),
     "This file is not licensed under the MIT License.": ([], "unknown"),
+    "You may combine it with a work licensed under the AGPL.": ([], "unknown"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": (["LGPL-3.0"], "copyleft"),
+    "\n Apache License\n Version 2.0, January 2004\n\nTERMS": (["Apache-2.0"], "permissive"),
+    "Eclipse Public License - v 1.0\n\n1. DEFINITIONS": (["EPL-1.0"], "copyleft"),
+    "Apache License Version 2.0 is the one that we compare with.": ([], "unknown"),
+    "The poet took artistic license.": ([], "unknown"),
     "She renewed her driving licence at MIT.": ([], "unknown"),
     "Er kam mit dem Apache.": ([], "none"),
     "Plain words. " * 200_000 + "Released under the MIT License.": (["MIT"], "permissive"),
     "license " * 100_000: ([], "unknown"),
 }
 
+# The whole texts that Debian and its derivatives install, and what each of them is.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+SYSTEM_LICENSES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL",
+    "GFDL-1.3": "GFDL",
+    "GPL-1": "GPL",
+    "GPL-2": "GPL-2.0",
+    "GPL-3": "GPL-3.0",
+    "LGPL-2": "LGPL",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3": "LGPL-3.0",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="the system has no licence texts")
+def test_a_whole_licence_text_is_that_licence_and_no_other(spark):
+    rows = [(name, (SYSTEM_TEXTS / name).read_text()) for name in SYSTEM_LICENSES]
+    found = scan_licenses(corpora.table(spark, rows, "name string, text string")).collect()
+    assert {row.name: ",".join(row.licenses) for row in found} == SYSTEM_LICENSES
+
 
 def test_notices_and_odd_rows(spark):
     rows = corpora.with_odd_rows(list(CASES))
@@ -73,7 +110,7 @@ def test_notices_and_odd_rows(spark):
 
 
 def test_rules_use_only_known_sentences_and_categories():
-    assert {name.rstrip("?") for rule in RULES for name in rule.sentences.split()} <= set(SENTENCES)
+    assert {name for rule in RULES for name in re.findall(r"\w+", rule.sentences)} <= set(SENTENCES)
     assert {rule.category for rule in RULES} == set(CATEGORIES)
 
 
