@@ -13,7 +13,7 @@ from stopflow.llm.decontamination import decontaminate
 from stopflow.llm.frames import read_table
 from stopflow.llm.jaccard_join import drop_near_duplicates
 from stopflow.llm.pii import find_pii
-from stopflow.llm.queries import NEAR_DUPLICATES, packing_manifest, toxicity_model
+from stopflow.llm.queries import packing_manifest, toxicity_model
 from stopflow.llm.toxicity import score_toxicity
 from stopflow.storage import materialize
 
@@ -39,8 +39,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ID of each group of near duplicates. Texts without words are in no group."""
-    return drop_near_duplicates(docs, NEAR_DUPLICATES)
+    """Keep the least ID of each group of near duplicates. Texts without words are in no group.
+
+    Two texts link if their five-word shingles have a Jaccard similarity of 0.8 or more.
+    """
+    return drop_near_duplicates(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
