@@ -22,13 +22,14 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     random = Random(1)
     texts, toxic = zip(*labelled_texts(3, 150))
     item, original = corpora.prose(random, 25), corpora.prose(random, 30_000)
+    other_item = corpora.prose(random, 25)
     planted = {
         1000: original,
         1001: original,
         1002: f"{original} bade",
         1003: "bade snarvish kilo zwirker grumph",
         1004: f"Before. {item.upper()}. After.",
-        1005: item,
+        1005: other_item,
         1006: "Write to jo@example.org soon",
     }
     rows = [
@@ -36,9 +37,8 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
         for row in [*corpora.with_odd_rows(texts[1:]), *planted.items()]
     ]
     labels = [(doc_id, None, label) for doc_id, label in enumerate(toxic[1:])]
-    folder = data_folder(
-        spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, item), (2, None)]
-    )
+    benchmark = [(1, item), (2, None), (3, other_item)]
+    folder = data_folder(spark, tmp_path, documents=rows, labels=labels, benchmark=benchmark)
 
     docs, changes = corpora.with_clashing_columns(read_table(spark, folder, "documents")), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -62,6 +62,17 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     )
 
 
+def test_near_duplicates_share_four_fifths_of_their_five_word_shingles(spark):
+    def text(prefix: str, n_shingles: int) -> str:
+        return " ".join(f"{prefix}{number}" for number in range(n_shingles + 4))
+
+    # The first pair is at 0.8 exactly. The second would reach it only with shingles of four words.
+    texts = [text("a", 20), text("a", 25), text("b", 19), text("b", 24)]
+    docs = corpora.documents(spark, list(enumerate(texts)))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]])
 def test_empty_tables_and_null_rows_pass_through(spark, tmp_path, rows):
     folder = data_folder(spark, tmp_path, documents=rows, labels=[], benchmark=[])
