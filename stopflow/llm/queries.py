@@ -124,6 +124,5 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
     scored = score_texts(read_table(spark, data_dir, "documents"), training=~in_fold(7, 2))
-    return scored.withColumn(
-        "training", ~F.col("training")
-    ).withColumnRenamed("training", "held_out")
+    renamed = scored.withColumnRenamed("training", "held_out")
+    return renamed.withColumn("held_out", ~F.col("held_out"))

@@ -119,9 +119,8 @@ def _probabilities(log_evidence: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def _calibrate(cells: pd.DataFrame) -> tuple[float, np.ndarray]:
     """Ridge logistic regression by damped Newton steps. Returns the loss and the weights."""
     evidence, toxic, n_texts = (cells[part].to_numpy() for part in (_EVIDENCE, "toxic", "count"))
-    features, ridge = (
-        np.column_stack([np.ones(len(cells)), evidence]), np.diag([0.01, 0.3, 0.1, 0.1])
-    )
+    features = np.column_stack([np.ones(len(cells)), evidence])
+    ridge = np.diag([0.01, 0.3, 0.1, 0.1])
 
     def loss(weights: np.ndarray) -> float:
         errors = np.logaddexp(0, np.where(toxic, -1, 1) * (features @ weights))
@@ -171,9 +170,8 @@ class _Sample:
 
         # Stem 0 stands for the prefixes that a word is too short to have.
         lengths = pc.binary_length(self._vocabulary).to_numpy()
-        stems, self._stem_sizes = (
-            [np.arange(len(lengths), dtype=np.int32) + 1], np.append(0, lengths + 1)
-        )
+        stems = [np.arange(len(lengths), dtype=np.int32) + 1]
+        self._stem_sizes = np.append(0, lengths + 1)
         for size in _STEM_BYTES:
             longer = self._vocabulary.filter(lengths > size)
             prefixes = pc.binary_slice(longer, 0, size).dictionary_encode()
