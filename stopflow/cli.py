@@ -28,7 +28,7 @@ from stopflow.sinks.tabular import write_csv, write_parquet
 from stopflow.sources import geojson, warehouse
 from stopflow.sources.delimited import scan_csv
 from stopflow.sources.landing import read_uploads, unpack_uploads
-from stopflow.sources.tables import read_holidays, read_parquet
+from stopflow.sources.tables import read_counts, read_holidays, read_parquet
 from stopflow.streaming import counts, runner, submissions, taps
 
 Arguments = argparse.Namespace
@@ -127,7 +127,7 @@ def _holidays(spark: SparkSession, args: Arguments) -> tuple[date, ...]:
 
 
 def _release_inputs(spark: SparkSession, args: Arguments) -> tuple[DataFrame, ...]:
-    rows = union_agencies(read_parquet(spark, path, schemas.STOP_COUNTS) for path in args.counts)
+    rows = union_agencies(read_counts(spark, path) for path in args.counts)
     return rows, _datasets(spark, args), _gtfs_stops(spark, args)
 
 
@@ -246,7 +246,7 @@ def load_new(spark: SparkSession, args: Arguments) -> None:
 @_command("counts target")
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Upsert standardized rows into the stored long table."""
-    rows = union_agencies(read_parquet(spark, path, schemas.LONG_TABLE) for path in args.counts)
+    rows = union_agencies(read_counts(spark, path, schemas.LONG_TABLE) for path in args.counts)
     updates.merge_counts(rows, updates.long_table(spark, args.target))
 
 

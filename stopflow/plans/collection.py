@@ -17,7 +17,7 @@ from stopflow.session import concurrently
 from stopflow.sinks.tabular import write_parquet
 from stopflow.sources.folders import with_content
 from stopflow.sources.landing import is_upload_table, list_uploads, read_uploads
-from stopflow.sources.tables import read_parquet
+from stopflow.sources.tables import read_counts, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ def run_collection(
 
     def current_counts() -> DataFrame:
         schema = schemas.extended(schemas.LONG_TABLE, is_latest=schemas.FLAG)
-        return read_parquet(spark, f"{standardized}/long", schema).where("is_latest")
+        return read_counts(spark, f"{standardized}/long", schema).where("is_latest")
 
     def standardize() -> None:
         uploads = read_uploads(spark, source) if is_upload_table(source) else with_content(listed)
