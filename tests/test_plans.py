@@ -99,3 +99,11 @@ def test_a_large_file_is_dealt_out_over_tasks(spark):
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_a_lookup_without_hot_keys_is_not_salted(spark, nothing_is_small, plan):
+    rows = table(spark, "key long", [(1,), (1,), (2,), (None,)])
+    lookup = table(spark, "key long, name string, n long", [(1, "one", 2)])
+    joined = scaling.salted_lookup(rows, lookup, ["key"], "n")
+    assert "salt" not in plan(joined)
+    assert joined.orderBy("key").collect() == [(None, None), (1, "one"), (1, "one"), (2, None)]
