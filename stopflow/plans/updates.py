@@ -19,13 +19,15 @@ from stopflow.operators.feed_history import STOP_VERSIONS, fold_snapshots, unmer
 from stopflow.operators.feeds import FEED, STOP_DETAILS
 from stopflow.operators.release import stop_ridership
 from stopflow.operators.versions import from_latest_files
-from stopflow.scaling import broadcast_if_small, salted_lookup, shuffled
+from stopflow.scaling import broadcast_if_small, salted_lookup, shuffled, sized_session
 from stopflow.schemas import DATE, DOUBLE, TEXT, extended, struct_of
 from stopflow.sinks.stored_table import StoredTable
 from stopflow.sinks.tabular import write_parquet
 
 RECORD = ["dataset_id", "stop_key", "day_type", *PERIOD]
 
+_DATASET_PERIOD = ["dataset_name", *PERIOD]
+
 CHANGE_LOG = struct_of(
     dataset_id=TEXT,
     stop_key=TEXT,
@@ -44,7 +46,8 @@ AVERAGE_TOLERANCE = 1e-6
 def long_table(spark: SparkSession, path: str) -> StoredTable:
     """The stored long table. ``origin`` says if a row was ``kept``, ``updated`` or ``inserted``."""
     schema = extended(schemas.LONG_TABLE, origin=TEXT, dataset_month=TEXT)
-    return StoredTable(spark, path, schema, "dataset_month")
+    sized = sized_session(spark, storage.stored_bytes(spark, path))
+    return StoredTable(sized, path, schema, "dataset_month")
 
 
 def _dataset_month() -> Column:
@@ -52,10 +55,22 @@ def _dataset_month() -> Column:
     return F.concat_ws("_", folder_key("dataset_name"), F.trunc("end_date", "month"))
 
 
+def _periods_of(rows: DataFrame) -> DataFrame:
+    """Each dataset's periods with their ``dataset_month``, stored."""
+    periods = rows.select(*_DATASET_PERIOD).distinct()
+    return storage.materialize(periods.withColumn("dataset_month", _dataset_month()), "periods")
+
+
+def _with_dataset_month(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Look each record's partition up in ``_periods_of``, which costs less than a digest a row."""
+    found = rows.drop("dataset_month").join(broadcast_if_small(periods), _DATASET_PERIOD, "left")
+    return found.withColumn("dataset_month", F.coalesce("dataset_month", _dataset_month()))
+
+
 def store_counts(counts: DataFrame, table: StoredTable) -> None:
     """Start the stored long table from earlier counts."""
-    added = {"file_id": F.lit(None), "origin": F.lit("kept"), "dataset_month": _dataset_month()}
-    table.create(counts.withColumns(added))
+    kept = counts.withColumns({"file_id": F.lit(None), "origin": F.lit("kept")})
+    table.create(_with_dataset_month(kept, _periods_of(counts)))
 
 
 def _resent_identities(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -74,11 +89,11 @@ def merge_counts(new_rows: DataFrame, table: StoredTable) -> None:
 
     Only the stored rows of periods that were sent again are compared by identity.
     """
-    dataset_period = ["dataset_name", *PERIOD]
-    periods = storage.materialize(new_rows.select(*dataset_period).distinct(), "periods")
-    months = table.partitions_of(periods.withColumn("dataset_month", _dataset_month()))
+    periods = _periods_of(new_rows)
+    months = table.partitions_of(periods)
+    stored = table.read(months)
     contested, untouched = (
-        table.read(months).join(broadcast_if_small(periods), dataset_period, how)
+        stored.join(broadcast_if_small(periods), _DATASET_PERIOD, how)
         for how in ("left_semi", "left_anti")
     )
     resent = _resent_identities(contested, new_rows)
@@ -87,11 +102,8 @@ def merge_counts(new_rows: DataFrame, table: StoredTable) -> None:
         return salted_lookup(rows.select("*", record_identity()), resent, ["identity"], n_rows)
 
     is_new = F.col("is_resent").isNull() | (F.col("inserted_from") == F.col("file_id"))
-    merged = marked(from_latest_files(new_rows), "n_sent").withColumns(
-        {
-            "origin": F.when(is_new, "inserted").otherwise("updated"),
-            "dataset_month": _dataset_month(),
-        }
+    merged = _with_dataset_month(marked(from_latest_files(new_rows), "n_sent"), periods).withColumn(
+        "origin", F.when(is_new, "inserted").otherwise("updated")
     )
     kept = marked(contested, "n_stored").where(F.col("is_resent").isNull())
     parts = (part.to(table.schema) for part in (untouched, kept, merged))
