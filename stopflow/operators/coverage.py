@@ -4,7 +4,9 @@ Areas have a ``key`` and one row per ``polygon``: rings of points in metres, the
 outer one. The polygons of a key may overlap.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopflow.functions.geometry import closest_fraction, distance, point_between, segments
@@ -16,6 +18,9 @@ from stopflow.scaling import shuffled
 # many per radius, and at most so many across its tallest polygon.
 _LINES_PER_POLYGON, _LINES_PER_RADIUS, _MAX_LINES_PER_POLYGON = 256, 8, 1 << 16
 
+# Lines go to tasks in bands, and a task sorts about this many crossings of its lines at a time.
+_LINES_PER_BAND, _CROSSINGS_AT_ONCE = 256, 1 << 16
+
 
 def _edges() -> Column:
     closed = F.transform("polygon", lambda ring: F.concat(ring, F.slice(ring, 1, 1)))
@@ -70,12 +75,60 @@ def points_near_areas(points: DataFrame, areas: DataFrame, key: str, radius: flo
     )
 
 
+def _swept(y: np.ndarray, edges: np.ndarray, centres: np.ndarray, radius: float) -> np.ndarray:
+    """The covered and the whole length inside the polygons, on lines at the heights ``y``.
+
+    ``y`` is a column. The rows of ``edges`` are sorted by polygon: its number, ax, ay, bx and by.
+    """
+    part, ax, ay, bx, by = edges.T
+    spans = (ay > y) != (by > y)
+    x = ax + np.divide((y - ay) * (bx - ax), by - ay, out=np.zeros(spans.shape), where=spans)
+    by_part = np.lexsort((x, np.broadcast_to(part, x.shape)))
+    x, spans = np.take_along_axis(x, by_part, 1), np.take_along_axis(spans, by_part, 1)
+    n_before = spans.cumsum(1) - spans
+    is_entry = (n_before - n_before[:, part.searchsorted(part)]) % 2 == 0
+
+    half_chord = np.sqrt(np.maximum(radius**2 - (y - centres[:, 1]) ** 2, 0))
+    x = np.hstack([x, centres[:, 0] - half_chord, centres[:, 0] + half_chord])
+    polygons = np.zeros(x.shape, np.int8)
+    polygons[:, : len(edges)] = spans * np.where(is_entry, 1, -1)
+    circles = np.repeat([0, 1, -1], [len(edges), len(centres), len(centres)])
+    along = x.argsort(1)
+    is_inside = np.take_along_axis(polygons, along[:, :-1], 1).cumsum(1) > 0
+    lengths = np.diff(np.take_along_axis(x, along, 1)) * is_inside
+    return np.array([(lengths * (circles[along[:, :-1]].cumsum(1) > 0)).sum(), lengths.sum()])
+
+
+def _band_lengths(band: pa.StructScalar, radius: float) -> np.ndarray:
+    """``_swept`` over a band, a few lines at a time with the edges and circles that reach them."""
+    edges = band["edges"].values.flatten().to_numpy().reshape(-1, 5)
+    centres = band["centres"].values.flatten().to_numpy().reshape(-1, 2)
+    edges = edges[edges[:, 0].argsort()]
+    lowest, highest = np.sort(edges[:, [2, 4]]).T
+    lines = band["band"].as_py() * _LINES_PER_BAND + np.arange(_LINES_PER_BAND)
+    heights = band["bottom"].as_py() + (lines + 0.5) * band["step"].as_py()
+    n_lines = max(_CROSSINGS_AT_ONCE // (len(edges) + 2 * len(centres)), 1)
+    lengths = np.zeros(2)
+    for first in range(0, _LINES_PER_BAND, n_lines):
+        y = heights[first : first + n_lines, None]
+        if (crossed := (lowest <= y[-1]) & (highest > y[0])).any():
+            reached = (centres[:, 1] > y[0] - radius) & (centres[:, 1] < y[-1] + radius)
+            lengths += _swept(y, edges[crossed], centres[reached], radius)
+    return lengths
+
+
 def covered_shares(areas: DataFrame, near: DataFrame, key: str, radius: float) -> DataFrame:
     """The ``covered_share`` of each area that has ``points_near_areas``; null if it has no extent.
 
     Along each line, the stretches inside any polygon and inside any circle are measured exactly by
-    one sweep over their ends, so overlaps count once and no circle is compared with another.
+    one sweep over their ends, so overlaps count once and no circle is compared with another. Edges
+    and circles are exchanged once per band of lines, and meet the single lines only inside a task.
     """
+
+    @F.arrow_udf("array<double>")
+    def measured(bands: pa.Array) -> pa.Array:
+        return pa.array([_band_lengths(band, radius) for band in bands], pa.list_(pa.float64()))
+
     ys = F.flatten("polygon")["y"]
     height = F.nullif(F.array_max(ys) - F.array_min(ys), F.lit(0.0))
     finest = F.least(F.min(height) / _LINES_PER_POLYGON, F.lit(radius / _LINES_PER_RADIUS))
@@ -84,45 +137,39 @@ def covered_shares(areas: DataFrame, near: DataFrame, key: str, radius: float) -
         F.max(F.array_max(ys)).alias("top"),
         F.greatest(finest, F.max(height) / _MAX_LINES_PER_POLYGON).alias("step"),
     )
-    y, edge, centre = (
-        F.col("bottom") + (F.col("line") + 0.5) * F.col("step"), F.col("edge"), F.col("position")
-    )
+    a, b, centre = F.col("edge")["a"], F.col("edge")["b"], F.col("position")
+    band = ["band", "bottom", "step"]
 
-    def lines_between(*heights: Column) -> Column:
-        inside = (F.least(F.greatest(value, "bottom"), "top") for value in heights)
-        return F.explode(
-            F.sequence(*(F.floor((value - F.col("bottom")) / F.col("step")) for value in inside))
-        )
+    def bands_between(*heights: Column) -> Column:
+        above = (F.least(F.greatest(value, "bottom"), "top") - F.col("bottom") for value in heights)
+        ends = (F.floor(value / (F.col("step") * _LINES_PER_BAND)) for value in above)
+        return F.explode(F.sequence(*ends)).alias("band")
 
-    along = Window.partitionBy(key, "line").orderBy("x")
-    nth_crossing = F.row_number().over(Window.partitionBy(key, "line", "part").orderBy("x"))
+    # A polygon's number keeps the 53 bits of its hash that a double holds exactly.
     borders = (
         areas.join(lattices, key)
-        .withColumns({"part": F.xxhash64("polygon"), "edge": F.explode(_edges())})
-        .withColumn("line", lines_between(edge["a"]["y"], edge["b"]["y"]))
-        .where(_spans(edge, y))
-        .select(key, "line", "part", _x_at(edge, y).alias("x"), F.lit(0).alias("circles"))
+        .withColumn("part", F.shiftright(F.xxhash64("polygon"), 11).cast("double"))
+        .withColumn("edge", F.explode(_edges()))
+        .where((a["x"] + a["y"] + b["x"] + b["y"]).isNotNull())
+        .select("*", bands_between(a["y"], b["y"]))
+        .select(key, *band, F.array("part", a["x"], a["y"], b["x"], b["y"]).alias("edges"))
     )
-    half_chord = F.sqrt(F.greatest(radius**2 - F.pow(y - centre["y"], 2), F.lit(0.0)))
-    rims = (
+    circles = (
         near.join(lattices, key)
-        .withColumn("line", lines_between(centre["y"] - radius, centre["y"] + radius))
-        .withColumn("circles", F.explode(F.lit([1, -1])))
-        .select(key, "line", F.lit(None), centre["x"] - F.col("circles") * half_chord, "circles")
+        .select("*", bands_between(centre["y"] - radius, centre["y"] + radius))
+        .select(key, *band, F.array(centre["x"], centre["y"]).alias("centres"))
     )
-    polygons = F.when(F.col("circles") == 0, 2 * (nth_crossing % 2) - 1).otherwise(0)
-    stretches = {
-        "is_inside": F.sum("polygons").over(along) > 0,
-        "is_covered": F.sum("circles").over(along) > 0,
-        "length": F.lead("x").over(along) - F.col("x"),
-    }
+    lengths = F.col("lengths")
     return (
-        borders.union(rims)
-        .repartition(key, "line")
-        .withColumn("polygons", polygons)
-        .withColumns(stretches)
-        .where("is_inside")
-        .withColumn("covered", F.col("is_covered").cast("int") * F.col("length"))
+        borders.unionByName(circles, allowMissingColumns=True)
+        .repartition(key, "band")
+        .groupBy(key, "band")
+        .agg(
+            *(F.first(name).alias(name) for name in ("bottom", "step")),
+            *(F.collect_list(name).alias(name) for name in ("edges", "centres")),
+        )
+        .select(key, measured(F.struct(*band, "edges", "centres")).alias("lengths"))
+        .withColumns({"covered": lengths[0], "length": lengths[1]})
         .groupBy(key)
         .agg(*sums("covered", "length"))
         .select(key, ratio(F.least("covered", "length"), "length").alias("covered_share"))

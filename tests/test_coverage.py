@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 
 from stopflow.functions.sql import located, metres
+from stopflow.operators.coverage import covered_shares
 from stopflow.operators.sql import RELEASE
 from stopflow.registry import QUERIES
 from tests import by_hand
+from tests.builders import table
 from tests.comparing import connect
 
 
@@ -62,3 +64,20 @@ def test_stop_counts_are_exact_and_shares_are_close(spark, sample_root):
             ground = scatter[is_inside(scatter, polygons)]
             share = np.mean(abs(ground[:, None] - stops[near]).min(1) <= 400)
         assert row.covered_share == pytest.approx(share, abs=0.005)
+
+
+def test_overlaps_count_once_without_sorting_every_crossing_in_spark(spark, capsys):
+    def square(left: float, bottom: float, side: float) -> list[dict]:
+        corners = [(0, 0), (side, 0), (side, side), (0, side)]
+        return [{"x": left + x, "y": bottom + y} for x, y in corners]
+
+    point = "struct<x: double, y: double>"
+    polygons = [[square(0, 0, 2000), square(950, 950, 100)], [square(1900, 0, 200)]]
+    areas = table(spark, f"zone long, polygon array<array<{point}>>", [(1, p) for p in polygons])
+    stops = [(1, {"x": at, "y": at}) for at in [0] + [1000] * 300]
+    near = table(spark, f"zone long, position {point}", stops)
+    shares = covered_shares(areas, near, "zone", 400.0)
+    shares.explain()
+    assert "Window" not in capsys.readouterr().out
+    covered, whole = 1.25 * np.pi * 400**2 - 100**2, 2000**2 - 100**2 + 100 * 200
+    assert shares.collect() == [(1, pytest.approx(covered / whole, abs=1e-4))]
