@@ -17,6 +17,7 @@ SPLIT_BYTES = 4096
 ON_COUNTS = [
     "segment_passenger_miles",
     "enrich_stop_attributes",
+    "rollup_to_stop",
 ]
 
 
