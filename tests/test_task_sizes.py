@@ -18,6 +18,7 @@ ON_COUNTS = [
     "segment_passenger_miles",
     "enrich_stop_attributes",
     "rollup_to_stop",
+    "stop_ridership_history",
 ]
 
 
