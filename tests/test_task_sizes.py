@@ -19,6 +19,7 @@ ON_COUNTS = [
     "enrich_stop_attributes",
     "rollup_to_stop",
     "stop_ridership_history",
+    "refresh_release",
 ]
 
 
