@@ -7,15 +7,24 @@ from stopflow.functions.keys import record_identity
 from stopflow.scaling import salted_lookup
 from stopflow.storage import materialize
 
+# The hash comes first, so that a sort compares whole identities only where it is equal.
+HASHED_IDENTITY = ["identity_hash", "identity"]
+
+
+def with_identity(rows: DataFrame) -> DataFrame:
+    """Add the columns of ``HASHED_IDENTITY``, the key on which versions of a record meet."""
+    keyed = rows.withColumn("identity", record_identity())
+    return keyed.withColumn("identity_hash", F.xxhash64("identity"))
+
 
 def flag_latest_files(long_rows: DataFrame) -> DataFrame:
     """Add ``is_latest``: whether a row comes from the latest file that holds its identity.
 
     Only identities that several files hold are joined back, which is usually a small share.
     """
-    keyed = long_rows.withColumn("identity", record_identity())
+    keyed = with_identity(long_rows)
     contested = (
-        keyed.groupBy("identity")
+        keyed.groupBy(*HASHED_IDENTITY)
         .agg(
             F.max(F.struct("received_at", "file_id"))["file_id"].alias("latest_file"),
             (F.min("file_id") != F.max("file_id")).alias("is_contested"),
@@ -24,7 +33,7 @@ def flag_latest_files(long_rows: DataFrame) -> DataFrame:
         .where("is_contested")
         .drop("is_contested")
     )
-    judged = salted_lookup(keyed, materialize(contested, "contested"), ["identity"], "n_rows")
+    judged = salted_lookup(keyed, materialize(contested, "contested"), HASHED_IDENTITY, "n_rows")
     stands = F.col("latest_file").isNull() | (F.col("file_id") == F.col("latest_file"))
     return judged.select(*long_rows.columns, stands.alias("is_latest"))
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from stopflow import schemas, storage
 from stopflow.functions.calendar import local_time
-from stopflow.functions.keys import PERIOD, SERVICE, folder_key, record_identity
+from stopflow.functions.keys import PERIOD, SERVICE, folder_key
 from stopflow.functions.measures import AVERAGES
 from stopflow.operators.averages import AveragingRules
 from stopflow.operators.catalog import attach_catalog
 from stopflow.operators.feed_history import STOP_VERSIONS, fold_snapshots, unmerged_stops
 from stopflow.operators.feeds import FEED, STOP_DETAILS
 from stopflow.operators.release import stop_ridership
-from stopflow.operators.versions import from_latest_files
+from stopflow.operators.versions import HASHED_IDENTITY, from_latest_files, with_identity
 from stopflow.scaling import broadcast_if_small, salted_lookup, shuffled, sized_session
 from stopflow.schemas import DATE, DOUBLE, TEXT, extended, struct_of
 from stopflow.sinks.stored_table import StoredTable
@@ -76,11 +76,11 @@ def store_counts(counts: DataFrame, table: StoredTable) -> None:
 def _resent_identities(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The identities on both sides, with their row counts and the file that first inserted them."""
     inserted_from = F.max(F.when(F.col("origin") == "inserted", F.col("file_id")))
-    known = stored.groupBy(record_identity()).agg(
+    known = with_identity(stored).groupBy(*HASHED_IDENTITY).agg(
         F.count("*").alias("n_stored"), inserted_from.alias("inserted_from")
     )
-    sent = new_rows.groupBy(record_identity()).agg(F.count("*").alias("n_sent"))
-    resent = known.join(shuffled(sent), "identity").withColumn("is_resent", F.lit(True))
+    sent = with_identity(new_rows).groupBy(*HASHED_IDENTITY).agg(F.count("*").alias("n_sent"))
+    resent = known.join(shuffled(sent), HASHED_IDENTITY).withColumn("is_resent", F.lit(True))
     return storage.materialize(resent, "resent")
 
 
@@ -99,7 +99,7 @@ def merge_counts(new_rows: DataFrame, table: StoredTable) -> None:
     resent = _resent_identities(contested, new_rows)
 
     def marked(rows: DataFrame, n_rows: str) -> DataFrame:
-        return salted_lookup(rows.select("*", record_identity()), resent, ["identity"], n_rows)
+        return salted_lookup(with_identity(rows), resent, HASHED_IDENTITY, n_rows)
 
     is_new = F.col("is_resent").isNull() | (F.col("inserted_from") == F.col("file_id"))
     merged = _with_dataset_month(marked(from_latest_files(new_rows), "n_sent"), periods).withColumn(

@@ -1,6 +1,9 @@
 """Merging new files into a long table that is too large to broadcast."""
 
+import re
+
 from stopflow import scaling, schemas
+from stopflow.operators.versions import from_latest_files
 from stopflow.plans import updates
 from tests.builders import count, table
 
@@ -18,3 +21,21 @@ def test_a_stored_long_table_is_read_in_tasks_of_bounded_size(spark, tmp_path, m
     stored = updates.long_table(spark, path).read()
     assert stored.rdd.getNumPartitions() > 1
     assert [row.dataset_month[16:] for row in stored.collect()] == ["_2025-09-01"]
+
+
+def test_records_are_sorted_by_hash_and_matched_by_identity(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(scaling, "BROADCAST_BYTES", -1)
+    sent = long_rows(spark, ("b", 1, 3), ("c", 1, 4), ("c", 2, 5), ("d", 1, 6))
+    from_latest_files(sent).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"SortMergeJoin \[identity_hash#\w+, (cast\()?identity#", plan)
+    long = updates.long_table(spark, str(tmp_path / "long"))
+    updates.store_counts(long_rows(spark, *[("a", 0, 1), ("b", 0, 2)] * 2), long)
+    updates.merge_counts(sent, long)
+    assert sorted(long.read().select("stop_id", "boardings", "origin").collect()) == [
+        ("a", 1, "kept"),
+        ("a", 1, "kept"),
+        ("b", 3, "updated"),
+        ("c", 5, "inserted"),
+        ("d", 6, "inserted"),
+    ]
