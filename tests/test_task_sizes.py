@@ -20,6 +20,7 @@ ON_COUNTS = [
     "rollup_to_stop",
     "stop_ridership_history",
     "refresh_release",
+    "record_id",
 ]
 
 
