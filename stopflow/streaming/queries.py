@@ -70,7 +70,7 @@ def stream_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Tables(spark, data_dir), scratch_path(spark, "corrections")
     rows = replay_table(tables, "stop_counts")
     counts.start_corrections(rows, tables.datasets, store).awaitTermination()
-    by_stop = counts.current_records_table(spark, store).read().groupBy(*STOP)
+    by_stop = counts.current_records_table(rows.sparkSession, store).read().groupBy(*STOP)
     return by_stop.agg(
         F.count("*").alias("n_current"),
         F.sum(F.col("n_versions") - 1).alias("n_discarded"),

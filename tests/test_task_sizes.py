@@ -21,6 +21,7 @@ ON_COUNTS = [
     "stop_ridership_history",
     "refresh_release",
     "record_id",
+    "stream_corrections",
 ]
 
 
