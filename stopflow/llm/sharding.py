@@ -6,8 +6,10 @@ splitter is still too far from its target are cut further. The passes read 16 by
 the documents themselves are exchanged once, by cell, so no task ever sorts a whole shard.
 """
 
+import json
 import math
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
 from itertools import accumulate
@@ -55,22 +57,42 @@ def _lookup(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
     )
 
 
-def _with_cell(rows: DataFrame, first_width: int, cuts: list[dict[int, int]]) -> DataFrame:
-    """Add each ``key``'s ``cell``, named by its lowest key, and the last pass's ``width``."""
+def _cuts_by_first_cell(
+    spark: SparkSession, first_width: int, cuts: list[dict[int, int]]
+) -> DataFrame:
+    """A broadcast table of the first pass's cells that were cut, with every pass's ``cuts``."""
+    inside = defaultdict(lambda: [{} for _ in cuts])
+    for number, widths in enumerate(cuts):
+        for cell, width in widths.items():
+            inside[cell - cell % first_width][number][cell] = width
+    text = F.lit(json.dumps([{"cell": cell, "cuts": own} for cell, own in inside.items()]))
+    entries = F.from_json(text, "array<struct<cell: long, cuts: array<map<string, long>>>>")
+    return F.broadcast(spark.range(1).select(F.inline(entries)))
+
+
+def _with_cell(
+    rows: DataFrame, first_width: int, cuts: list[dict[int, int]], how: str = "left"
+) -> DataFrame:
+    """Add each ``key``'s ``cell``, named by its lowest key, and the last pass's ``width``.
+
+    One join serves any number of passes. With ``how="inner"``, cells that none has cut drop out.
+    """
     floor = F.col("key") - F.col("key") % F.col("width")
     rows = rows.withColumn("width", F.lit(first_width)).withColumn("cell", floor)
-    for widths in cuts:
-        finer = _lookup(rows.sparkSession, list(widths.items()), "cell", "width")
-        rows = rows.drop("width").join(finer, "cell", "left")
-        rows = rows.withColumn("cell", F.coalesce(floor, "cell"))
-    return rows
+    if cuts:
+        rows = rows.join(_cuts_by_first_cell(rows.sparkSession, first_width, cuts), "cell", how)
+    for number in range(len(cuts)):
+        width = F.try_element_at(F.col("cuts")[number], F.col("cell").cast("string"))
+        rows = rows.withColumn("width", width).withColumn("cell", F.coalesce(floor, "cell"))
+    return rows.drop("cuts")
 
 
 def _histogram(keys: DataFrame, first_width: int, cuts: list[dict[int, int]]) -> list[_Cell]:
     """Count the cells that the last pass made."""
-    new = _with_cell(keys, first_width, cuts).where(F.col("width").isNotNull())
-    cells = new.groupBy("cell").agg(F.sum("size"), F.count("*"), F.min("key"), F.max("key"))
-    return [_Cell(*row) for row in cells.collect()]
+    cells = _with_cell(keys, first_width, cuts, "inner").groupBy("cell").agg(
+        F.sum("size"), F.count("*"), F.min("key"), F.max("key"), F.max("width").alias("width")
+    )
+    return [_Cell(*row) for row in cells.dropna(subset="width").drop("width").collect()]
 
 
 def _cells_to_cut(

@@ -60,3 +60,9 @@ def test_clashing_columns_and_an_empty_table(spark):
     docs = corpora.with_clashing_columns(corpora.documents(spark, [(1, "a"), (2, "b")]))
     corpora.assert_passes_columns_through(assign_shards(docs, 2), {"size", "shard", "slot"})
     assert assign_shards(corpora.documents(spark, []), 16).count() == 0
+
+
+def test_a_large_group_of_copies_adds_no_join_per_pass(spark):
+    rows = list(enumerate(corpus(2000) + ["the same text again and again"] * 6000))
+    sharded = assign_shards(corpora.documents(spark, rows), 7, tolerance=0)
+    assert corpora.plan_of(sharded).count("LeftOuter") == 1
