@@ -1,9 +1,13 @@
 """Python holds few files at a time, however many a task reads. All files here are made up."""
 
+import io
+import tracemalloc
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stopflow import arrow_files
+from stopflow.sources.sheets import CONVERTED_WORKBOOKS
 
 
 def test_files_are_passed_on_before_later_ones_are_read():
@@ -19,3 +23,15 @@ def test_a_writer_holds_a_small_row_group(tmp_path):
     arrow_files.write_parquet_file(tmp_path.as_uri(), "rows.parquet", batch.schema, [batch] * 40)
     stored = pq.read_metadata(tmp_path / "rows.parquet")
     assert (stored.num_rows, stored.num_row_groups) == (40 * 1024, 3)
+
+
+def test_a_converted_workbook_is_read_a_block_at_a_time():
+    rows, file = range(2, 60_002), io.BytesIO()
+    pq.write_table(pa.table({"row": rows, "Stop": [f"Stop {n}" for n in rows]}), file)
+    records = CONVERTED_WORKBOOKS["parquet"](file.getvalue())
+    assert next(records) == (1, ["Stop"])
+    tracemalloc.start()
+    n_right = sum(record == (n, [f"Stop {n}"]) for n, record in zip(rows, records))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_right == len(rows) and peak < 2 << 20
