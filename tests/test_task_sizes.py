@@ -2,9 +2,11 @@
 
 import math
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stopflow import scaling
 from stopflow.registry import QUERIES
@@ -44,6 +46,23 @@ def folder(tmp_path, monkeypatch) -> str:
     return str(tmp_path)
 
 
+def rewrite(folder: str, name: str, rows: list[dict], row_group_size: int) -> None:
+    path = f"{folder}/{name}.parquet"
+    pq.write_table(arrow_table(TABLE_SCHEMAS[name], rows), path, row_group_size)
+
+
+def many_counts(n_rows: int) -> list[dict]:
+    """Counts that each come twice, some of them without a stop or a figure."""
+    return 2 * [
+        count(f"2025-09-0{1 + n % 9}", stop_id=str(n) if n % 5 else None, boardings=n % 7 or None)
+        for n in range(n_rows // 2)
+    ]
+
+
+def fullest_task(rows) -> int:
+    return max(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+
 def test_scans_and_shuffles_are_split_by_the_size_of_the_counts(spark, folder, capsys):
     settings = spark.conf.getAll
     counts = Tables(spark, folder).counts
@@ -60,3 +79,23 @@ def test_a_query_keeps_small_tasks_to_its_last_step(spark, folder, name):
     result = QUERIES[name](spark, folder)
     assert result.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == str(SPLIT_BYTES)
     assert_matches_sql(result.columns, result.collect(), STATEMENTS[name], folder)
+
+
+def test_tightly_packed_counts_are_split_by_their_rows(spark, folder, monkeypatch):
+    rewrite(folder, "stop_counts", many_counts(6000), 500)
+    n_bytes = scaling.estimated_bytes(Tables(spark, folder).counts)
+    monkeypatch.setattr(scaling, "SPLIT_BYTES", n_bytes - 1)
+    monkeypatch.setattr(scaling, "SPLIT_ROWS", 250, raising=False)
+    counts = Tables(spark, folder).counts
+    assert fullest_task(counts) == 500
+
+
+def test_a_large_row_group_of_counts_is_shared_among_tasks(spark, folder, monkeypatch):
+    rewrite(folder, "stop_counts", many_counts(1000), 1000)
+    monkeypatch.setattr(scaling, "MAX_SCAN_ROWS", 300, raising=False)
+    tables = Tables(spark, folder)
+    assert fullest_task(tables.counts) <= 300
+    stored = spark.read.parquet(tables.path("stop_counts"))
+    assert Counter(tables.counts.collect()) == Counter(stored.collect())
+    result = QUERIES["rollup_to_stop"](spark, folder)
+    assert_matches_sql(result.columns, result.collect(), STATEMENTS["rollup_to_stop"], folder)
