@@ -28,7 +28,7 @@ from stopflow.sinks.tabular import write_csv, write_parquet
 from stopflow.sources import geojson, warehouse
 from stopflow.sources.delimited import scan_csv
 from stopflow.sources.landing import read_uploads, unpack_uploads
-from stopflow.sources.tables import read_counts, read_holidays, read_parquet
+from stopflow.sources.tables import read_counts, read_gtfs_stops, read_holidays, read_parquet
 from stopflow.streaming import counts, runner, submissions, taps
 
 Arguments = argparse.Namespace
@@ -119,7 +119,7 @@ def _datasets(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _gtfs_stops(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_parquet(spark, _given(args, "gtfs-stops"), schemas.GTFS_STOPS)
+    return read_gtfs_stops(spark, _given(args, "gtfs-stops"))
 
 
 def _holidays(spark: SparkSession, args: Arguments) -> tuple[date, ...]:

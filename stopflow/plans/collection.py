@@ -17,7 +17,7 @@ from stopflow.session import concurrently
 from stopflow.sinks.tabular import write_parquet
 from stopflow.sources.folders import with_content
 from stopflow.sources.landing import is_upload_table, list_uploads, read_uploads
-from stopflow.sources.tables import read_counts, read_parquet
+from stopflow.sources.tables import read_counts, read_gtfs_stops, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def run_collection(
     run = f"{work}/{_fingerprint(listed, tables, rules)}"
     standardized, enriched, private = f"{run}/standardized", f"{run}/enriched", f"{run}/private"
     datasets = read_parquet(spark, manifest, schemas.MANIFEST)
-    feeds = read_parquet(spark, gtfs_stops, schemas.GTFS_STOPS)
+    feeds = read_gtfs_stops(spark, gtfs_stops)
 
     def current_counts() -> DataFrame:
         schema = schemas.extended(schemas.LONG_TABLE, is_latest=schemas.FLAG)

@@ -99,3 +99,15 @@ def test_a_large_row_group_of_counts_is_shared_among_tasks(spark, folder, monkey
     assert Counter(tables.counts.collect()) == Counter(stored.collect())
     result = QUERIES["rollup_to_stop"](spark, folder)
     assert_matches_sql(result.columns, result.collect(), STATEMENTS["rollup_to_stop"], folder)
+
+
+def test_the_history_reads_its_gtfs_stops_in_small_tasks_too(spark, folder, monkeypatch):
+    stops = [gtfs_stop(str(n % 900), f"Stop {n}", lat=34 + n / 1000) for n in range(1000)]
+    named = [count("2025-08-04", stop_id=None, stop_name=f"stop {n}") for n in range(0, 1000, 9)]
+    rewrite(folder, "gtfs_stops", stops, 1000)
+    rewrite(folder, "stop_counts", many_counts(600) + named, 1000)
+    monkeypatch.setattr(scaling, "MAX_SCAN_ROWS", 300, raising=False)
+    assert fullest_task(Tables(spark, folder).gtfs_stops) <= 300
+    name = "stop_ridership_history"
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result.columns, result.collect(), STATEMENTS[name], folder)
