@@ -111,3 +111,14 @@ def test_the_history_reads_its_gtfs_stops_in_small_tasks_too(spark, folder, monk
     name = "stop_ridership_history"
     result = QUERIES[name](spark, folder)
     assert_matches_sql(result.columns, result.collect(), STATEMENTS[name], folder)
+
+
+def test_tightly_packed_counts_are_shuffled_by_their_rows(spark, folder, monkeypatch, capsys):
+    rewrite(folder, "stop_counts", many_counts(6000), 500)
+    n_bytes = scaling.estimated_bytes(Tables(spark, folder).counts)
+    monkeypatch.setattr(scaling, "SPLIT_BYTES", n_bytes - 1)
+    monkeypatch.setattr(scaling, "SPLIT_ROWS", 250, raising=False)
+    result = QUERIES["record_id"](spark, folder)
+    result.explain()
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", capsys.readouterr().out)) == {"24"}
+    assert_matches_sql(result.columns, result.collect(), STATEMENTS["record_id"], folder)
